@@ -1,0 +1,50 @@
+"""Small file operations on any file system that the session can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A location on HDFS, an object store or the local disk. Nothing here deletes anything."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._hadoop_path(self.path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The location with its file system spelled out, as code outside the JVM needs it."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
+    def is_folder(self) -> bool:
+        """Whether the location exists and is a folder."""
+        return self._files.isDirectory(self._root)
+
+    def names(self) -> list[str]:
+        """The names of its entries; none if it doesn't exist."""
+        if not self.is_folder():
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file in it, or None if there is no such file."""
+        file = self._hadoop_path(self._root, name)
+        if not self._files.exists(file):
+            return None
+        stream = self._files.open(file)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, content: str) -> None:
+        """Add a small file, which appears whole or not at all."""
+        draft = self._hadoop_path(self._root, f"{name}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(content.encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._hadoop_path(self._root, name)):
+            raise OSError(f"could not create {self.path}/{name}")
