@@ -9,7 +9,7 @@ one scan of each table, without a join, however large one order or store is.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.functions.amounts import FINE_TOTAL, or_zero, ratio, total
+from weekbook.functions.amounts import FINE_TOTAL, ratio, total
 from weekbook.functions.cells import folded, trimmed
 from weekbook.functions.charges import billed_amount, charge_kind
 from weekbook.functions.packs import total_cogs
@@ -107,20 +107,21 @@ def order_activity(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_
     return (
         rows.groupBy(*PERIOD, "kind", "order_id", own_source)
         .agg(
-            F.min_by("source", or_zero("line_id")).alias("source"),
+            F.min_by("source", "line_id").alias("source"),
             F.count_if("is_entry").alias("entries"),
             F.count_if("is_charge").alias("charges"),
             *(F.sum(name).alias(name) for name in (*measures, "billed", "parcel_cost")),
         )
-        .drop("own_source")
         .withColumns(
             {
+                "source": F.coalesce("own_source", "source"),
                 "entry_repeats": F.when(is_order, times_listed).otherwise(1),
                 "cost_repeats": F.when(is_order, F.col("entries")).otherwise(
                     F.least("entries", F.lit(1))
                 ),
             }
         )
+        .drop("own_source")
     )
 
 
