@@ -1 +1,25 @@
 """Column expressions. All are built from Spark's own functions, so they run in the JVM."""
+
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
+
+Built = TypeVar("Built")
+
+
+def reusable(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep the expressions that ``build`` returns, for as long as Spark runs.
+
+    A large expression takes hundreds of calls into the JVM to put together, which a stream would
+    otherwise repeat for every batch. Arguments must be hashable, and callers must not change the
+    result.
+    """
+    kept = lru_cache(maxsize=256)(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reuse(*arguments: object) -> Built:
+        return kept(SparkContext._active_spark_context, *arguments)
+
+    return reuse

@@ -3,10 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What spreadsheets and export tools write for "no value", comma-separated. The first is blank.
+# What spreadsheets and export tools write for "no value".
 MISSING_MARKERS = (
-    ",N/A,n/a,NA,<NA>,#N/A,#NA,#N/A N/A,NULL,null,None"
-    ",NaN,nan,-NaN,-nan,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN"
+    "",
+    "N/A",
+    "n/a",
+    "NA",
+    "<NA>",
+    "#N/A",
+    "#NA",
+    "#N/A N/A",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
+# The characters that Unicode calls white space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Both types end at 10^12, so the cast also refuses numerals too large to be real amounts.
@@ -14,12 +37,11 @@ AMOUNT = "decimal(16,4)"
 FINE_AMOUNT = "decimal(24,12)"
 
 _NUMERAL = r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d{1,4})? *\z"
-_OUTER_SPACE = r"^\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 
 
 def text(cell: Column) -> Column:
     """The cell as written, or null if it is empty or one of the missing markers."""
-    return F.when(F.find_in_set(cell, F.lit(MISSING_MARKERS)) == 0, cell)
+    return F.when(~cell.isin(*MISSING_MARKERS), cell)
 
 
 def number(cell: Column, data_type: str = AMOUNT) -> Column:
@@ -39,7 +61,7 @@ def flag(cell: Column) -> Column:
 
 def trimmed(cell: Column | str) -> Column:
     """Text without outer Unicode white space; Spark's ``trim`` removes only plain spaces."""
-    return F.regexp_replace(cell, _OUTER_SPACE, "")
+    return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
 def folded(cell: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ def classify_sample(total_price: Column, quantity: Column, rules: Rules) -> Colu
 
 def to_base_units(pack: Column, quantity: Column) -> Column:
     """The bars in so many packs; 0 if the pack or the quantity is unknown."""
-    size = F.coalesce(*(F.when(pack == name, Decimal(n)) for name, n in BARS_PER_PACK.items()))
-    return or_zero(quantity * size)
+    sizes = F.create_map(*map(F.lit, chain(*BARS_PER_PACK.items())))
+    return or_zero(quantity * F.try_element_at(sizes, pack).cast("decimal(3,0)"))
 
 
 def line_cogs(bars: Column, rules: Rules = CURRENT_RULES) -> Column:

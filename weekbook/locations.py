@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """A location on HDFS, an object store or the local disk. Nothing here deletes anything."""
+class Location:
+    """A file or folder on HDFS, an object store or the local disk. Nothing here deletes anything."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -17,6 +17,10 @@ class Folder:
         """The location with its file system spelled out, as code outside the JVM needs it."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
+    def is_file(self) -> bool:
+        """Whether the location exists and is a file."""
+        return self._files.isFile(self._root)
+
     def is_folder(self) -> bool:
         """Whether the location exists and is a folder."""
         return self._files.isDirectory(self._root)

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.functions.amounts import or_zero, ratio, total
+from weekbook.functions.amounts import or_zero, ratio, tick_total, total
 from weekbook.functions.cells import text, trimmed
 from weekbook.functions.charges import (
     FEES,
@@ -72,7 +72,7 @@ def charge_coverage(activity: DataFrame) -> DataFrame:
         .groupBy(*PERIOD, bucket.alias("bucket"))
         .agg(
             F.sum("charges").alias("charges"),
-            total("billed").alias("billed"),
+            tick_total("billed").alias("billed"),
             (booked_shipment_cost() + booked_overhead()).alias("booked"),
         )
     )
@@ -80,15 +80,15 @@ def charge_coverage(activity: DataFrame) -> DataFrame:
 
 def fanout_overstatement(activity: DataFrame) -> DataFrame:
     """Per period, what the master ledger counts beyond each line and each shipment once."""
-    again = F.col("entry_repeats") - 1
+    again, billed_again = F.col("entry_repeats") - 1, F.col("cost_repeats") - 1
     return (
         activity.where(F.col("entries") > 0)
         .groupBy(*PERIOD)
         .agg(
             F.sum(F.col("entries") * again).alias("extra_rows"),
-            total(F.col("revenue") * again).alias("extra_revenue"),
-            total(F.col("bars_sold") * again).alias("extra_bars"),
-            total(F.col("parcel_cost") * (F.col("cost_repeats") - 1)).alias("extra_shipment_cost"),
+            tick_total(F.col("revenue") * again).alias("extra_revenue"),
+            tick_total(F.col("bars_sold") * again).alias("extra_bars"),
+            tick_total(F.col("parcel_cost") * billed_again).alias("extra_shipment_cost"),
         )
     )
 
@@ -99,18 +99,17 @@ def giveaway_costs(activity: DataFrame, rules: Rules = CURRENT_RULES) -> DataFra
     def of(kind: str, name: str) -> Column:
         return F.when(F.col("kind") == kind, F.col(name))
 
-    sample_bars = total(of("sample", "bars_sold"))
+    sample_bars = tick_total(of("sample", "bars_sold"))
+    sample_cost = total_cogs(sample_bars, rules) + tick_total(of("sample", "parcel_cost"))
     return (
         activity.groupBy(*PERIOD)
         .agg(
             total(of("sample", "entries"), "bigint").alias("samples"),
             sample_bars.alias("sample_bars"),
-            (total_cogs(sample_bars, rules) + total(of("sample", "parcel_cost"))).alias(
-                "sample_cost"
-            ),
+            sample_cost.alias("sample_cost"),
             total(of("sendout", "entries"), "bigint").alias("sendouts"),
-            total("sendout_bars").alias("sendout_bars"),
-            total(of("sendout", "parcel_cost")).alias("sendout_cost"),
+            tick_total("sendout_bars").alias("sendout_bars"),
+            tick_total(of("sendout", "parcel_cost")).alias("sendout_cost"),
             *booked("revenue"),
         )
         .where(F.col("samples") + F.col("sendouts") > 0)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekbook.functions import reusable
 from weekbook.functions.amounts import ratio
 from weekbook.functions.cells import AMOUNT
 from weekbook.functions.charges import is_order_shipment, is_sample, is_sendout, shipment_cost
@@ -62,32 +63,38 @@ def row_revenue() -> Column:
     return F.col("total") - F.col("tax") - F.col("shipping")
 
 
+@reusable
+def line_entry(rules: Rules) -> list[Column]:
+    """The ledger entry of an order line before any warehouse cost, as columns over the line."""
+    pack = classify_pack(F.col("lineitem_price"), rules.line_bands)
+    bars = to_base_units(pack, F.col("lineitem_quantity"))
+    entry = {
+        "order_id": F.col("order_name"),
+        "order_date": F.col("paid_at"),
+        "email": F.col("email"),
+        PACK: pack,
+        "source": F.col("order_source"),
+        "line_item_quantity": F.col("lineitem_quantity"),
+        "total_bars_sold": bars,
+        "line_item_price": F.col("lineitem_price"),
+        "subtotal": F.col("subtotal"),
+        "discount": F.col("discount_amount"),
+        "shipping": F.col("shipping"),
+        "tax": F.col("taxes"),
+        "total": F.col("total"),
+        "bar_cogs": line_cogs(bars, rules),
+        EXCLUDED: F.lit(False),
+    }
+    return [value.alias(name) for name, value in entry.items()]
+
+
 def project_order_lines(lines: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """One ledger row per order line, with pack, bars and cost of goods but no warehouse cost."""
-    pack = classify_pack(F.col("lineitem_price"), rules.line_bands)
-    bars = to_base_units(F.col(PACK), F.col("lineitem_quantity"))
-    return lines.withColumn(PACK, pack).select(
-        *PERIOD,
-        "line_id",
-        F.col("order_name").alias("order_id"),
-        F.col("paid_at").alias("order_date"),
-        "email",
-        PACK,
-        F.col("order_source").alias("source"),
-        F.col("lineitem_quantity").alias("line_item_quantity"),
-        bars.alias("total_bars_sold"),
-        F.col("lineitem_price").alias("line_item_price"),
-        "subtotal",
-        F.col("discount_amount").alias("discount"),
-        "shipping",
-        F.col("taxes").alias("tax"),
-        "total",
-        line_cogs(bars, rules).alias("bar_cogs"),
-        F.lit(False).alias(EXCLUDED),
-    )
+    return lines.select(*PERIOD, "line_id", *line_entry(rules))
 
 
-def sample_entry(rules: Rules = CURRENT_RULES) -> list[Column]:
+@reusable
+def sample_entry(rules: Rules) -> list[Column]:
     """The ledger entry of a sample, as columns over its charge row, with send-outs masked."""
     quantity, price = F.col("total_quantity"), F.col("total_price")
     pack = classify_sample(price, quantity, rules)

@@ -19,10 +19,10 @@ from weekbook.operators.stock import store_weeks
 from weekbook.rules import BARS_PER_PACK, CURRENT_RULES, IN_PERSON_SOURCE, ORDER, PERIOD, Rules
 from weekbook.session import checkpoint
 
-# Exports put these on an order's first line only.
-HEAD_FIELDS = ["email", "source", "subtotal", "discount", "shipping", "tax", "total"]
-
-BOOK_FIELDS = [
+BOOK_COLUMNS = [
+    *ORDER,
+    "first_period",
+    "last_period",
     "line_count",
     "quantity",
     "bars",
@@ -35,13 +35,26 @@ BOOK_FIELDS = [
     "revenue",
 ]
 
+# Read off the head's text before aggregating. Spark has to sort to aggregate text but can hash
+# fixed-width values, so steps that need only these run several times faster.
+HEAD_FACTS = ["paid_day", "in_person"]
+
+# Exports put these on an order's first line only.
+HEAD_FIELDS = ["paid_at", "email", "source", "subtotal", "discount", "shipping", "tax", "total"]
+
 
 def exported_orders(lines: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """One row per named order and export, with its head's fields and its lines' sums."""
     value = F.col("line_item_quantity") * F.col("line_item_price")
+    facts = {
+        "paid_at": F.col("order_date"),
+        "paid_day": paid_day(F.col("order_date")),
+        "in_person": F.col("source") == IN_PERSON_SOURCE,
+    }
     return (
         project_order_lines(lines, rules)
         .where(F.col("order_id").isNotNull())
+        .withColumns(facts)
         .groupBy(*PERIOD, F.col("order_id").alias("order_name"))
         .agg(
             F.count("*").alias("line_count"),
@@ -49,8 +62,7 @@ def exported_orders(lines: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame
             total("total_bars_sold").alias("bars"),
             total(row_revenue()).alias("ledger_revenue"),
             F.when(F.bool_and(value.isNotNull()), total(value, PRODUCT_TOTAL)).alias("goods"),
-            F.min_by("order_date", "line_id").alias("paid_at"),
-            *(F.min_by(name, "line_id").alias(name) for name in HEAD_FIELDS),
+            *(F.min_by(name, "line_id").alias(name) for name in (*HEAD_FIELDS, *HEAD_FACTS)),
         )
         .withColumn("revenue", row_revenue())
     )
@@ -60,15 +72,15 @@ def order_book(lines: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """One row per order, as its latest export shows it."""
     week = F.col("period_no")
     exports = exported_orders(lines, rules).withColumns({"first_period": week, "last_period": week})
-    return latest_exports(exports)
+    return latest_exports(exports.select(*BOOK_COLUMNS, *HEAD_FACTS))
 
 
 def latest_exports(versions: DataFrame) -> DataFrame:
     """Reduce order book rows to one per order. Repeating or regrouping them changes nothing."""
+    fields = versions.drop(*ORDER, "first_period").columns
     return versions.groupBy(*ORDER).agg(
         F.min("first_period").alias("first_period"),
-        F.max("last_period").alias("last_period"),
-        *(F.max_by(name, "last_period").alias(name) for name in BOOK_FIELDS),
+        *(F.max_by(name, "last_period").alias(name) for name in fields),
     )
 
 
@@ -104,7 +116,7 @@ def order_fulfilment(book: DataFrame, charges: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("shipped_period") > F.col("first_period"), "late")
         .when(F.col("shipped_period").isNotNull(), "on_time")
-        .when(F.col("source") == IN_PERSON_SOURCE, "in_person")
+        .when(F.col("in_person"), "in_person")
         .otherwise("open")
     )
     return book.join(shipped, ORDER, "left").withColumns(
@@ -112,7 +124,7 @@ def order_fulfilment(book: DataFrame, charges: DataFrame) -> DataFrame:
             "shipments": or_zero("shipments"),
             "shipment_cost": or_zero("shipment_cost"),
             "status": status,
-            "lag_days": F.datediff("shipped_day", paid_day(F.col("paid_at"))),
+            "lag_days": F.datediff("shipped_day", "paid_day"),
             "unshipped_quantity": F.col("quantity") - or_zero("shipped_quantity"),
         }
     )

@@ -9,9 +9,10 @@ one scan of each table, without a join, however large one order or store is.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.functions.amounts import FINE_TOTAL, ratio, total
+from weekbook.functions import reusable
+from weekbook.functions.amounts import FINE_TOTAL, ratio, tick_total, ticks, total
 from weekbook.functions.cells import folded, trimmed
-from weekbook.functions.charges import billed_amount, charge_kind
+from weekbook.functions.charges import billed_amount, charge_kind, is_overhead
 from weekbook.functions.packs import total_cogs
 from weekbook.operators.inputs import FIGURES, coerce_period_inputs
 from weekbook.operators.ledger import EXCLUDED, PACK, project_order_lines, row_revenue, sample_entry
@@ -39,6 +40,7 @@ SUMMARY_COLUMNS = [
 ]
 
 
+@reusable
 def ledger_measures() -> dict[str, Column]:
     """What one ledger row adds to each of its period's sums.
 
@@ -46,8 +48,10 @@ def ledger_measures() -> dict[str, Column]:
     marker was retyped in another case or padded, which is how it catches edited ledgers.
     """
     sold = ~F.col("source").eqNullSafe(SENDOUT_SOURCE)
-    marked_email = F.upper(trimmed("email")).eqNullSafe(SENDOUT_EMAIL)
-    unmarked = ~(marked_email | folded("source").eqNullSafe(SENDOUT_SOURCE))
+    # Looking for the markers' separators first spares nearly all rows the trimming.
+    marked_email = F.col("email").contains(" ") & (F.upper(trimmed("email")) == SENDOUT_EMAIL)
+    marked_source = F.col("source").contains("_") & (folded("source") == SENDOUT_SOURCE)
+    unmarked = ~(marked_email | marked_source).eqNullSafe(True)
 
     def units(pack: str, counted: Column) -> Column:
         return F.when((F.col(PACK) == pack) & counted, F.col("line_item_quantity"))
@@ -63,17 +67,6 @@ def ledger_measures() -> dict[str, Column]:
     }
 
 
-MEASURES = [
-    "revenue",
-    "shipping_collected",
-    "taxes_collected",
-    *UNITS_SOLD.values(),
-    *UNITS_RECOUNTED.values(),
-    "bars_sold",
-    "sendout_bars",
-]
-
-
 def ledger_totals(ledger: DataFrame) -> DataFrame:
     """Per period, the sums over a ledger that already exists, such as one loaded from files."""
     return ledger.groupBy(*PERIOD).agg(
@@ -95,12 +88,17 @@ def order_activity(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_
     - ``source``: that of the order's head;
     - ``entries``: its order lines or samples, and ``entry_repeats``: how often each is booked;
     - ``charges``, ``billed``: its rows on the bill and the sum of all their fees;
-    - ``parcel_cost``: their shipment cost, and ``cost_repeats``: how often that is booked.
+    - ``parcel_cost``: their shipment cost, and ``cost_repeats``: how often that is booked;
+    - ``overhead``: the fees of those that are overhead.
+
+    Amounts are in ticks; ``tick_total`` and the ``booked`` aggregates turn them back.
     """
-    measures = ledger_measures()
-    rows = _line_activity(lines, measures, rules).unionByName(
-        _charge_activity(charges, measures, rules), allowMissingColumns=True
+    of_lines = project_order_lines(lines, rules).select(*PERIOD, *_line_activity())
+    of_charges = charges.select(*PERIOD, *_charge_facts(), *sample_entry(rules)).select(
+        *PERIOD, *_charge_activity()
     )
+    rows = of_lines.unionByName(of_charges, allowMissingColumns=True)
+    amounts = (*ledger_measures(), "billed", "parcel_cost", "overhead")
     own_source = F.when(F.col("order_id").isNull(), F.col("source")).alias("own_source")
     is_order = F.col("kind") == "order"
     times_listed = F.col("charges") if rules.shipped_only else F.greatest("charges", F.lit(1))
@@ -110,7 +108,7 @@ def order_activity(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_
             F.min_by("source", "line_id").alias("source"),
             F.count_if("is_entry").alias("entries"),
             F.count_if("is_charge").alias("charges"),
-            *(F.sum(name).alias(name) for name in (*measures, "billed", "parcel_cost")),
+            *(F.sum(name).alias(name) for name in amounts),
         )
         .withColumns(
             {
@@ -125,19 +123,20 @@ def order_activity(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_
     )
 
 
+@reusable
 def booked(*measures: str) -> list[Column]:
     """Aggregates over :func:`order_activity`: each measure's sum over the master ledger."""
-    return [total(F.col(name) * F.col("entry_repeats")).alias(name) for name in measures]
+    return [tick_total(F.col(name) * F.col("entry_repeats")).alias(name) for name in measures]
 
 
 def booked_shipment_cost() -> Column:
     """Aggregate over :func:`order_activity`: the shipment cost that the master ledger holds."""
-    return total(F.col("parcel_cost") * F.col("cost_repeats"))
+    return tick_total(F.col("parcel_cost") * F.col("cost_repeats"))
 
 
 def booked_overhead() -> Column:
     """Aggregate over :func:`order_activity`: all fees of the charges that aren't shipments."""
-    return total(F.when(F.col("kind") == "overhead", F.col("billed")))
+    return tick_total("overhead")
 
 
 def period_totals(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
@@ -146,7 +145,7 @@ def period_totals(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_R
         order_activity(lines, charges, rules)
         .groupBy(*PERIOD)
         .agg(
-            *booked(*MEASURES),
+            *booked(*ledger_measures()),
             booked_shipment_cost().alias("shipment_cost"),
             booked_overhead().alias("overhead_cost"),
         )
@@ -182,35 +181,39 @@ def summarize(
     return attach_period_inputs(period_totals(lines, charges, rules), entries)
 
 
-def _line_activity(lines: DataFrame, measures: dict[str, Column], rules: Rules) -> DataFrame:
-    return project_order_lines(lines, rules).select(
-        *PERIOD,
+@reusable
+def _line_activity() -> list[Column]:
+    return [
         F.lit("order").alias("kind"),
-        "order_id",
-        "line_id",
-        "source",
+        *map(F.col, ("order_id", "line_id", "source")),
         F.lit(True).alias("is_entry"),
-        *(amount.alias(name) for name, amount in measures.items()),
-    )
+        *(ticks(amount).alias(name) for name, amount in ledger_measures().items()),
+    ]
 
 
-def _charge_activity(charges: DataFrame, measures: dict[str, Column], rules: Rules) -> DataFrame:
+@reusable
+def _charge_facts() -> list[Column]:
+    return [
+        F.col("store_order_number"),
+        charge_kind().alias("kind"),
+        ticks(billed_amount()).alias("billed"),
+        ticks(F.when(is_overhead(), billed_amount())).alias("overhead"),
+    ]
+
+
+@reusable
+def _charge_activity() -> list[Column]:
+    """Columns over a charge's facts and the ledger entry that it would make as a sample."""
     for_order, is_sample = F.col("kind") == "order_shipment", F.col("kind") == "sample"
     kind = F.when(for_order, "order").when(F.col(EXCLUDED), "sendout").otherwise(F.col("kind"))
-    return charges.select(
-        *PERIOD,
-        "store_order_number",
-        charge_kind().alias("kind"),
-        billed_amount().alias("billed"),
-        *sample_entry(rules),
-    ).select(
-        *PERIOD,
+    return [
         kind.alias("kind"),
         F.when(for_order, F.col("store_order_number")).alias("order_id"),
         F.when(is_sample, F.col("source")).alias("source"),
         is_sample.alias("is_entry"),
         F.lit(True).alias("is_charge"),
-        "billed",
-        F.col("total_shipping_cost").alias("parcel_cost"),
-        *(F.when(is_sample, amount).alias(name) for name, amount in measures.items()),
-    )
+        F.col("billed"),
+        F.col("overhead"),
+        ticks(F.col("total_shipping_cost")).alias("parcel_cost"),
+        *(F.when(is_sample, ticks(value)).alias(name) for name, value in ledger_measures().items()),
+    ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weekbook.functions.amounts import as_doubles
 from weekbook.operators.billing import latest_revisions
 from weekbook.operators.inputs import coerce_period_inputs
-from weekbook.operators.orders import latest_exports, order_book
+from weekbook.operators.orders import BOOK_COLUMNS, latest_exports, order_book
 from weekbook.operators.skew import having_keys
 from weekbook.operators.summary import SUMMARY_COLUMNS, summarize
 from weekbook.rules import CURRENT_RULES, ORDER, PERIOD, Rules
@@ -62,7 +62,7 @@ def merge_order_book(
             apply_exports(book, exports, rules)
 
     concurrently(spark, merge, partial(unnamed.upsert, lines.where(F.col("order_name").isNull())))
-    return as_doubles(book.read())
+    return as_doubles(book.read().select(*BOOK_COLUMNS))
 
 
 def apply_exports(book: StoredTable, lines: DataFrame, rules: Rules = CURRENT_RULES) -> None:

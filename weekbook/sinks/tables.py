@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weekbook.folders import Folder
+from weekbook.locations import Location
 from weekbook.functions.amounts import or_zero
 from weekbook.operators.skew import lookup
 
@@ -45,6 +45,7 @@ class _Version:
     change: str
     batch_id: int | None
     key: list[str]
+    by_week: bool
     file_format: str
     schema: dict
 
@@ -67,7 +68,7 @@ class StoredTable:
         file_format: str = "parquet",
     ):
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._folder = Location(spark, path)
         self.key = list(key)
         self.by_week = by_week
         self._file_format = file_format
@@ -115,7 +116,9 @@ class StoredTable:
 
     def compact(self) -> "StoredTable":
         """Fold all changes into one full version. Earlier folders are then only history."""
-        return self._write(self.read(), "full", self._live_versions()[-1].batch_id)
+        rows, last = self.read(), self._live_versions()[-1]
+        same = StoredTable(self._spark, self._folder.path, last.key, last.by_week, last.file_format)
+        return same._write(rows, "full", last.batch_id)
 
     def _write(self, rows: DataFrame, change: str, batch_id: int | None = None) -> "StoredTable":
         number = max(self._numbers(), default=0) + 1
@@ -126,7 +129,8 @@ class StoredTable:
             f"{self._folder.path}/{_VERSION}={number}"
         )
         schema = rows.drop(_WITHDRAWN).schema.jsonValue()
-        version = _Version(number, change, batch_id, self.key, self._file_format, schema)
+        layout = (self.key, self.by_week, self._file_format)
+        version = _Version(number, change, batch_id, *layout, schema)
         self._folder.write_text(f"{_VERSION}={number}/{_MARKER}", json.dumps(asdict(version)))
         if change != "full" and len(self._live_versions()) > MAX_CHANGES:
             self.compact()

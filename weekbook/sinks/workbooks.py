@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
-from weekbook.folders import Folder
+from weekbook.locations import Location
 from weekbook.functions.labels import NOT_AVAILABLE, escape_formula, value_kind
 from weekbook.sinks.xlsx import ROW_NUMBER, STYLES, Tab, pack_workbook
 from weekbook.sources.xlsx import MAX_ROWS, Workbook
@@ -68,7 +68,7 @@ def write_workbooks(
     label, note = (_text(escape_formula(F.col(name))) for name in ("label", "warning"))
     style = F.create_map(*map(F.lit, chain(*STYLES.items())))[value_kind(F.col("label"))]
     value = F.coalesce(_number(F.col("value"), style), _text(F.lit(NOT_AVAILABLE)))
-    root = Folder(ledger.sparkSession, folder).uri
+    root = Location(ledger.sparkSession, folder).uri
     written = (
         statement.select(workbook, "report_name", "line_no", _row(label, value, note))
         .unionByName(ledger.select(workbook, _row(*map(_cell, fields))), allowMissingColumns=True)

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekbook.functions import reusable
 from weekbook.functions.cells import fine_number, flag, number, text
 from weekbook.functions.charges import FEES, SHIPMENT_FEES
 
@@ -42,14 +43,13 @@ class Layout:
         if absent - self.optional:
             names = ", ".join(sorted(absent - self.optional))
             raise ValueError(f"{self.name} lacks required columns: {names}")
-        blank = F.lit(None).cast("string")
-        return raw.select(
-            *self.fixed,
-            *(
-                read(blank if name in absent else F.col(name)).alias(name)
-                for name, read in self.cells.items()
-            ),
-        )
+        cells = (_typed_cell(name, read, name in absent) for name, read in self.cells.items())
+        return raw.select(*self.fixed, *cells)
+
+
+@reusable
+def _typed_cell(name: str, read: Callable[[Column], Column], absent: bool) -> Column:
+    return read(F.lit(None).cast("string") if absent else F.col(name)).alias(name)
 
 
 _PERIOD = {"store_id": "bigint", "period_no": "int"}

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbook.folders import Folder
+from weekbook.locations import Location
 from weekbook.operators.skew import having_keys
 from weekbook.sinks.tables import StoredTable
 from weekbook.sources.layouts import Layout
@@ -26,7 +26,7 @@ def follow(
 
     def stream(layout: Layout) -> DataFrame:
         path = layout.path(data_dir)
-        if not Folder(spark, path).is_folder():
+        if not Location(spark, path).is_folder():
             # A stream takes a single file only in the form of a pattern.
             parent, _, name = path.rpartition("/")
             path = f"{parent}/{{{name}}}"
