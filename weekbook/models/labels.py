@@ -14,19 +14,21 @@ from weekbook.operators.metrics import (
 from weekbook.operators.skew import lookup
 from weekbook.operators.statement import PERIOD_STATEMENT
 
-# Everyday bookkeeping terms that share few letters with the statements' own labels.
+# Words that bookkeepers use for the statements' own, and whole terms that they use for a figure.
+EQUIVALENT_WORDS = {
+    "opening|beginning|initial": "starting",
+    "closing|final": "ending",
+    "stock": "inventory",
+    "turnover": "revenue",
+    "postage|delivery": "shipping",
+    "warehouse|fulfill?ment": "3pl",
+}
 SYNONYMS = {
     "sales": "revenue",
-    "turnover": "revenue",
-    "postage collected": "shipping_collected",
     "gross sales": "gross_revenue",
     "sales tax": "taxes_collected",
     "cost of goods sold": "cogs",
-    "fulfilment costs": "fulfilment_cost",
     "warehouse costs": "fulfilment_cost",
-    "opening stock": "starting_inventory",
-    "beginning inventory": "starting_inventory",
-    "closing stock": "ending_inventory",
     "warehouse stock": "warehouse_bars",
 }
 
@@ -35,6 +37,8 @@ MIN_SIMILARITY = 0.4
 # A label more likely means a figure that its report lacks than one that it already has.
 GAP_BONUS = 0.1
 
+_NOT_A_WORD = r"[^\p{L}\p{N}]+"
+
 
 def match_labels(metric_map: DataFrame, figures: DataFrame) -> DataFrame:
     """The most likely ``figure`` for each numbered line whose label isn't a standard one.
@@ -50,9 +54,8 @@ def match_labels(metric_map: DataFrame, figures: DataFrame) -> DataFrame:
     )
     vocabulary = _with_triples(known.toDF("wording", "figure"), "wording", "wording_size")
 
-    is_standard = F.array_contains(
-        F.array(*(_words(F.lit(label)) for label in standard)), _words(F.col("metric_key"))
-    )
+    unsigned = F.regexp_replace("metric_key", "^['+ -]+", "")
+    is_standard = unsigned.isin([label.lstrip("+- ").lower() for label in standard])
     reworded = metric_map.where(F.col("value").isNotNull() & ~is_standard)
     similarity = F.col("count") / F.sqrt(F.col("key_size") * F.col("wording_size"))
     candidates = (
@@ -96,9 +99,11 @@ def _wordings(statement: dict) -> dict[str, str]:
 
 
 def _words(label: Column) -> Column:
-    """A label's words in lower case, each with one space before and after."""
-    padded = F.concat(F.lit(" "), F.lower(label), F.lit(" "))
-    return F.regexp_replace(padded, r"[^\p{L}\p{N}]+", " ")
+    """A label in the statements' own words, lower-cased, each with one space before and after."""
+    words = F.regexp_replace(F.concat(F.lit(" "), F.lower(label), F.lit(" ")), _NOT_A_WORD, " ")
+    for others, own in EQUIVALENT_WORDS.items():
+        words = F.regexp_replace(words, rf"\b({others})\b", own)
+    return words
 
 
 def _with_triples(labels: DataFrame, label: str, size: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weekbook.functions.cells import contains_all, folded
 from weekbook.functions.dates import period_from_report_name, period_label
 from weekbook.operators.ledger import ENTRY_COLUMNS, EXCLUDED, harmonize_ledger
-from weekbook.operators.skew import BLOCK, earlier_max, running_sum
+from weekbook.operators.skew import BLOCK, earlier_max, having_keys, running_sum
 from weekbook.sources.layouts import LEDGER_CELLS
 
 # How far down an unnamed sheet is searched for a revenue line.
@@ -49,7 +49,7 @@ def has_metric_heading() -> Column:
     return F.exists("headings", lambda heading: F.lower(heading).contains("metric"))
 
 
-def is_revenue_line(cells: Column) -> Column:
+def is_revenue_line(cells: Column | str) -> Column:
     """Whether a sheet's row starts like a statement's gross revenue line."""
     return F.lower(F.get(cells, 0)).contains("gross revenue")
 
@@ -66,12 +66,12 @@ def select_report_sheets(archive: Archive) -> DataFrame:
     sheet that looks like one. Only reports without a statement sheet have their rows searched.
     """
     named = archive.sheets.where(named_as_statement()).select("report_id")
-    candidates = archive.sheets.join(named, "report_id", "left_anti").select("sheet_id")
+    candidates = archive.sheets.join(named, "report_id", "left_anti")
+    marked = archive.rows.select("sheet_id", "row_id", is_revenue_line("cells").alias("found"))
     # Spark applies this limit before the shuffle too, so a huge sheet sends on few rows.
     depth = F.row_number().over(Window.partitionBy("sheet_id").orderBy("row_id"))
     probed = (
-        archive.rows.select("sheet_id", "row_id", is_revenue_line(F.col("cells")).alias("found"))
-        .join(candidates, "sheet_id")
+        having_keys(marked, candidates, ["sheet_id"])
         .withColumn("depth", depth)
         .where(F.col("depth") <= PROBED_ROWS)
         .groupBy("sheet_id")

@@ -152,15 +152,14 @@ def orphan_shipments(lines: DataFrame, charges: DataFrame) -> DataFrame:
     loose = exported.groupBy("store_id", bare("order_name")).agg(
         F.min("period_no").alias("loose_period")
     )
+    shipments = charges.where(is_order_shipment()).select(
+        *PERIOD,
+        F.col("store_order_number").alias("order_name"),
+        "charge_id",
+        shipment_cost().alias("shipment_cost"),
+    )
     orphans = (
-        charges.where(is_order_shipment())
-        .select(
-            *PERIOD,
-            F.col("store_order_number").alias("order_name"),
-            "charge_id",
-            shipment_cost().alias("shipment_cost"),
-        )
-        .join(exported, [*PERIOD, "order_name"], "left_anti")
+        lookup(shipments, exported, [*PERIOD, "order_name"], "left_anti")
         .groupBy(*PERIOD, "order_name", bare("order_name"), "charge_id", "shipment_cost")
         .agg(F.count("*").alias("copies"))
     )
