@@ -12,11 +12,12 @@ from weekbook.functions.charges import FEES
 from weekbook.operators.statement import PERIOD_STATEMENT
 from weekbook.sources.layouts import LEDGER_CELLS, SAVED_SUMMARIES
 
-JUNK = [None, "", "N/A", "tbd", "$5", "1,200", "\t5", "5\n", "٥", "1e12", "NaN", "inf", "5d"]
+WEEKS = [12, 13, 14, 15, 17, 22, 27]
+JUNK = [None, "", "N/A", "tbd", "$5", "1,200", "\t5", "5\n", "\u0665", "1e12", "NaN", "inf", "5d"]
 AMOUNTS = ["0", "0.01", "5", " 7.5 ", "-3", "+12.345", "1.00005", "2.85E1", "30.", ".99", "700"]
 QUANTITIES = ["1", "1.0", "2", "2", "3", "0", "-1", "0.5", "2.5", "24"]
 PRICES = ["-1", "0", "4.99", "5", "6.49", "6.5", "20", "20.01", "30", "100", "250", "300", "500"]
-NAMES = ["#1", "#2", "#3", "#4", "#10", "#a", "#A", "#～", "#\U0001f600", "5", " #6 ", "NA"]
+NAMES = ["#1", "#2", "#3", "#4", "#10", "#a", "#A", "#\uff5e", "#\U0001f600", "5", " #6 ", "NA"]
 SOURCES = ["web", "Web", "quick_sale", "sales_team", "\xa0Sales_Team\t", " ", "null", None]
 EMAILS = ["a@example.com", " A@example.com", "b@example.com", "sent to sales team ", "\xa0", None]
 TEXTS = ['say "hi", twice', "two\nlines", "carriage\r\nreturn", " padded ", "back\\slash\\", "<&>"]
@@ -30,7 +31,8 @@ PAID = [
     "2026-01-05",
     None,
 ]
-DAYS = ["2026-01-05", "2026-01-01 09:30", "2026-02-16", "2026-02-17", "2026-13-01", "2026-1-5", None]
+DAYS = ["2026-01-05", "2026-01-01 09:30", "2026-02-16", "2026-02-17"]
+DAYS += ["2026-13-01", "2026-1-5", None]
 TYPES = ["Shipment Order"] * 12 + ["SHIPMENT ORDER", "Shipment Order ", "Storage", "N/A", "", None]
 DESCRIPTIONS = ["GTM stock", "Sales Team", "sales_team", "MARKETING", "sales-team", "gift", None]
 BILL_NAMES = ["1.5.26 to 1.11.26", "01.12.26TO1.5.26", "2.30.26 to 3.5.26", "bill.xlsx", None]
@@ -49,8 +51,10 @@ SHEET_NAMES += ["Financial Summary", "summary, financial 2025-13-01_to_2025-06-0
 STATEMENT_HEADINGS = [["Metric", "Value", "Note"]] * 3 + [["Line", None], ["Metric"], [], None]
 STATEMENT_HEADINGS += [["value", "METRIC no", " Metric ", "Actual Value"]]
 LABELS = [line.label for lines in PERIOD_STATEMENT.values() for line in lines]
-LABELS += ["Cases Sold", "Bars Sold (single)", "Total POS Bars", "Bars left (3PL)", "-", "N/A", "--x"]
-VALUES = ["0", "12.9", "-7", "$1,200.50", "($12.00)", " (\xa05%) ", "25%", "(-3)", "((1))", "%", "()"]
+LABELS += ["Cases Sold", "Bars Sold (single)", "Total POS Bars", "Bars left (3PL)"]
+LABELS += ["-", "N/A", "--x"]
+VALUES = ["0", "12.9", "-7", "$1,200.50", "($12.00)", " (\xa05%) ", "25%"]
+VALUES += ["(-3)", "((1))", "%", "()"]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
@@ -62,7 +66,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         return pick(JUNK) if random.random() < 0.12 else pick(pool)
 
     def period() -> dict:
-        return {"store_id": pick([1, 1, 1, 2, 3, 4]), "period_no": pick([12, 13, 14, 15, 17, 22, 27])}
+        return {"store_id": pick([1, 1, 1, 2, 3, 4]), "period_no": pick(WEEKS)}
 
     def order_name() -> str | None:
         return pick([*NAMES, None, f"#{random.randrange(100, 200)}"])
@@ -94,7 +98,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     def ledger_cell(heading: str | None) -> str | None:
         packs = ["box", "bar", "case", "Box", "", None]
         pools = {"order_id": NAMES, "email": EMAILS, "source": SOURCES, "order_date": PAID}
-        pools |= {"box_or_bar": packs, "box_or_bar_or_case": packs, "line_item_quantity": QUANTITIES}
+        pools |= {"box_or_bar": packs, "box_or_bar_or_case": packs}
+        pools |= {"line_item_quantity": QUANTITIES}
         pools |= {"exclude_from_bars_sold": ["True", " TRUE\xa0", "false", "1"]}
         return cell(pools.get((heading or "").strip().lower(), [*AMOUNTS, "17.620101590106007"]))
 
@@ -122,7 +127,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         sheets.append(sheet)
         rows += [{"sheet_id": sheet_id, "cells": row} for row in cells]
 
-    corrections = [charge(n) | {"revision": pick([1, 2]), "store_id": pick([1, 6])} for n in range(40)]
+    corrections = [
+        charge(n) | {"revision": pick([1, 2]), "store_id": pick([1, 6])} for n in range(40)
+    ]
     return write_tables(
         folder,
         order_lines=[order_line() for _ in range(450)] + [{"store_id": 5}],

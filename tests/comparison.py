@@ -27,7 +27,7 @@ def defined_result(name: str, data_dir: str | Path) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns and the same rows, as often, in any order. Only fractions may differ a bit."""
+    """The same columns and rows, as often, in any order. Only fractions may differ a bit."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -38,14 +38,14 @@ def test_plain_numerals_are_read_exactly(check):
 
 
 def test_anything_else_is_no_number(check):
-    junk = ["tbd", "$18.40", "1,240.00", "(3.10)", "-", ".", "1e12", "NaN", "1f", "\t1", "1\n", "٣"]
-    check(cells.number, dict.fromkeys([None, "", "1e-99999999", *junk]))
+    junk = ["tbd", "$18.40", "1,240.00", "(3.10)", "-", ".", "1e12", "NaN", "1f", "\t1", "1\n"]
+    check(cells.number, dict.fromkeys([None, "", "1e-99999999", "\u0663", *junk]))
 
 
 def test_trimming_covers_unicode_white_space(check):
     separators = (c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c)[0] == "Z")
     assert set(cells.WHITE_SPACE) == {*separators, *"\t\n\v\f\r\x85"}
-    check(cells.trimmed, {"\xa0\t a b　\n": "a b", " ": "", "​à": "​à"})
+    check(cells.trimmed, {"\xa0\t a b\u3000\n": "a b", "\u202f": "", "\u200bà": "\u200bà"})
 
 
 def test_price_bands_exclude_their_bounds(check):
@@ -93,7 +93,9 @@ def test_ticks_add_up_exactly_however_the_rows_are_split(spark):
 
 def test_payment_days_as_written_and_in_utc(check):
     late, early = "2025-12-31 23:30:00 -0600", "2026-01-01 05:29:59 +0530"
-    invalid = dict.fromkeys(["2026-02-30 10:00:00 -0600", "2026-01-05 24:00:00 -0600", "2026-01-05"])
+    invalid = dict.fromkeys(
+        ["2026-02-30 10:00:00 -0600", "2026-01-05 24:00:00 -0600", "2026-01-05", "pending"]
+    )
     check(dates.paid_day, {late: date(2025, 12, 31), early: date(2026, 1, 1)} | invalid)
     check(dates.paid_day_utc, {late: date(2026, 1, 1), early: date(2025, 12, 31)} | invalid)
 
@@ -124,7 +126,8 @@ def test_a_sheets_dates_come_before_its_files(check):
 def test_accounting_numbers(check):
     plain = {"$1,200.50": Decimal("1200.5"), " ($\xa012) ": -12, "(-3)": 3}
     plain |= dict.fromkeys(["N/A", "", "(1", "((1))", "5%%", None])
-    check(labels.parse_accounting_number, plain | {"25%": Decimal("0.25"), "(5%)": Decimal("-0.05")})
+    shares = {"25%": Decimal("0.25"), "(5%)": Decimal("-0.05")}
+    check(labels.parse_accounting_number, plain | shares)
     check(lambda cell: labels.parse_accounting_number(cell, False), plain | {"25%": None})
 
 

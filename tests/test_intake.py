@@ -66,7 +66,8 @@ def test_export_columns_are_found_by_heading(spark, tmp_path):
         delivered("orders", b"Name\n#3"),
     ]
     lines = intake.scan_order_exports(spark, write_tables(tmp_path, inbox_files=files))
-    assert sorted(lines.select("file_id", "record_no", "order_name", "total", "notes").collect()) == [
+    columns = ("file_id", "record_no", "order_name", "total", "notes")
+    assert sorted(lines.select(*columns).collect()) == [
         (1, 1, "#1", 9.5, ' a,"b"\r\nc\\'),
         (1, 2, None, None, None),
     ]
@@ -87,7 +88,7 @@ def test_rows_keep_their_numbers_across_blocks(spark, tmp_path, size):
 
 def test_exports_read_like_pandas_reads_them(spark, medium_dir):
     scanned = intake.scan_order_exports(spark, medium_dir).toPandas()
-    contents = {file["file_id"]: file["file_bytes"] for file in read_rows(medium_dir, "inbox_files")}
+    contents = {row["file_id"]: row["file_bytes"] for row in read_rows(medium_dir, "inbox_files")}
     assert scanned.file_id.nunique() > 10
     for file_id, lines in scanned.sort_values("record_no").groupby("file_id"):
         expected = pd.read_csv(io.BytesIO(contents[file_id]), dtype=str)

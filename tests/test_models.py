@@ -52,7 +52,8 @@ def test_distinct_buyers_are_close_to_the_exact_counts(spark, data_dir):
 
 
 def test_frequent_prices_miss_none_above_one_percent(spark, data_dir):
-    lines = exact("orders_only_ledger", data_dir, "line_item_price").dropna(subset="line_item_price")
+    lines = exact("orders_only_ledger", data_dir, "line_item_price")
+    lines = lines.dropna(subset="line_item_price")
     reported = JOBS["approx_frequent_prices"](spark, data_dir).collect()
     packs = dict(zip(lines.line_item_price, lines.box_or_bar_or_case))
     for week, rows in lines.groupby("period_no"):
@@ -93,8 +94,8 @@ def test_price_clusters_equal_plain_k_means(spark, data_dir, max_iterations):
         for cluster, members in rows.groupby(nearest):
             pack, prices = ("bar", "box", "case")[cluster], members.line_item_price
             differing = (members.box_or_bar_or_case != pack).sum()
-            figures = (math.exp(centres[cluster]), prices.min(), prices.max(), len(prices), differing)
-            expected[store, pack] = pytest.approx(figures)
+            figures = (math.exp(centres[cluster]), prices.min(), prices.max(), len(prices))
+            expected[store, pack] = pytest.approx((*figures, differing))
     clusters = price_bands.cluster_prices(
         InputTables(spark, data_dir).lines, max_iterations=max_iterations
     )
@@ -213,7 +214,7 @@ def test_verdicts_go_by_majority_and_only_training_ones_teach(spark, tmp_path):
 def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
     weekly = exact("weekly_sales_rate", medium_dir, "bars").sort_values("period_no")
     cutoff = weekly.period_no.max() - 4
-    known = {store: rows.bars for store, rows in weekly.query("period_no <= @cutoff").groupby("store_id")}
+    known = dict(list(weekly[weekly.period_no <= cutoff].groupby("store_id").bars))
     forecast = JOBS["forecast_weekly_demand"](spark, medium_dir).collect()
     assert sorted(row[:5] for row in forecast) == sorted(
         (store, week, week - cutoff, bars, known[store].iloc[-1])

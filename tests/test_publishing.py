@@ -85,8 +85,8 @@ def test_a_stopped_backfill_resumes_without_losing_or_doubling(spark, awkward_di
 
 def test_entries_merge_the_same_in_any_order_and_when_replayed(spark, awkward_dir, output):
     entries, figures = InputTables(spark, awkward_dir).entries, StoredTable(spark, output, PERIOD)
-    for batch in ("entry_id > 30", "entry_id <= 20", "entry_id BETWEEN 10 AND 40", "entry_id <= 20"):
-        upserts.apply_entries(figures, entries.where(batch))
+    for first, last in ((31, 99), (1, 20), (10, 40), (1, 20)):
+        upserts.apply_entries(figures, entries.where(F.col("entry_id").between(first, last)))
     assert_same_rows(figures.read(), defined_result("merge_period_inputs", awkward_dir))
 
 

@@ -48,7 +48,7 @@ def test_a_lookup_splits_the_hot_key_where_a_plain_join_cannot(rows, capsys):
 
 
 def test_a_left_join_splits_a_hot_key_on_its_right_side(spark, rows, capsys):
-    left = spark.createDataFrame([(0, "a"), (0, "b"), (7, "c"), (-1, "d"), (None, "e")], ["key", "x"])
+    left = spark.createDataFrame(zip([0, 0, 7, -1, None], "abcde"), "key long, name string")
     joined = skew.left_join_many(left, rows, ["key"], crowded_rows=1000)
     assert "skew=true" in executed_plan(joined, capsys)
     assert_same_rows(joined, left.join(rows, "key", "left"))

@@ -29,8 +29,8 @@ def test_an_upsert_replaces_whole_groups_and_withdraws_emptied_ones(spark, table
     table.upsert(rows((1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, "d")))
     table.upsert(rows((1, "e"), (4, "f")), keys=rows((1, None), (3, None)))
     assert content(table) == [(1, "e"), (2, "c"), (2, "c"), (4, "f")]
-    table.upsert(rows((3, "back")))
-    assert content(StoredTable(spark, output)) == [(1, "e"), (2, "c"), (2, "c"), (3, "back"), (4, "f")]
+    table.upsert(rows((3, "g")))
+    assert content(StoredTable(spark, output)) == [(1, "e"), (2, "c"), (2, "c"), (3, "g"), (4, "f")]
 
 
 def test_replacing_deletes_nothing(table, rows, output):

@@ -93,7 +93,8 @@ def test_returns_withdraw_an_alert(deliver):
 
 
 def test_only_a_newer_good_file_replaces_a_loaded_one(spark, deliver, output):
-    loaded = ("stream_inbox_loader", "folder files rejected loaded_file_id stored_rows stored_amount")
+    columns = "folder files rejected loaded_file_id stored_rows stored_amount"
+    loaded = ("stream_inbox_loader", columns)
     first = [
         export_file([line("#1", 1, 30, total=30)] * 2, file_id=5),
         bill_file([shipment("#1", 4, storage_fee="1")], file_id=6),

@@ -62,7 +62,7 @@ def test_workbooks_consolidate_like_their_archived_cells(spark, tmp_path, output
     reports = [
         ("r_2025-08-11_to_2025-08-17.xlsx", {"Financial Summary": stock}),
         ("r_2025-08-04_to_2025-08-10.xlsx", {"summary financial": stock[:2], "Master Log": [[]]}),
-        ("undated.xlsx", {"P&L": [["Line", "Sum"], ["Gross Revenue", "$1,000"]], "LogMaster": [[]]}),
+        ("misc.xlsx", {"P&L": [["Line", "Sum"], ["Gross Revenue", "$1,000"]], "LogMaster": [[]]}),
         ("notes.xlsx", {"Notes": [["Remark"]]}),
     ]
     files = [report_file(workbook(tabs), name) for name, tabs in reports]
@@ -105,7 +105,7 @@ def test_cells_are_typed_and_a_rerun_replaces_the_file(spark, statement, output)
 
     (file,) = Path(output, "store_id=1").iterdir()
     assert tabs_of(file) == {
-        "Master Log": [ledger.columns[1:], [" <a&row;>\r\n_x0041_�", None, "2.5", "1"]],
+        "Master Log": [ledger.columns[1:], [" <a&row;>\r\n_x0041_\ufffd", None, "2.5", "1"]],
         "Financial Summary": [
             ["Metric", "Value", "Note"],
             ["Gross Profit", "-1.5"],

@@ -33,7 +33,7 @@ CHARGES = [
     shipment("#3", 5),
     shipment("#5", "tbd"),
     shipment("#99", 10),
-    shipment(None, 9, description="influencer", total_quantity="2", total_price="8", total_tax=".4"),
+    shipment(None, 9, description="blogger", total_quantity="2", total_price="8", total_tax=".4"),
     shipment(None, 12, description="GTM Campaign", total_quantity="4", total_price="100"),
     shipment(None, 9, charge_type="shipment order", total_quantity="1"),
     {"charge_type": "Receiving", "receiving_fee": "33"},

@@ -1,8 +1,12 @@
 """Reading the text cells of exports, bills and reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weekbook.functions import reusable
+
 # What spreadsheets and export tools write for "no value".
 MISSING_MARKERS = (
     "",
@@ -59,6 +63,18 @@ def flag(cell: Column) -> Column:
     return folded(cell).eqNullSafe("true")
 
 
+@reusable
+def heading_place(heading: str) -> Column:
+    """Where a heading first stands in ``headings``, from 0; else -1, where cells are null."""
+    return (F.array_position("headings", heading) - 1).cast("int")
+
+
+@reusable
+def cell_at(place: str, read: Callable[[Column], Column]) -> Column:
+    """The one of ``cells`` that the column ``place`` points at, read and named like that column."""
+    return read(F.get("cells", place)).alias(place)
+
+
 def trimmed(cell: Column | str) -> Column:
     """Text without outer Unicode white space; Spark's ``trim`` removes only plain spaces."""
     return F.btrim(cell, F.lit(WHITE_SPACE))

@@ -40,7 +40,7 @@ def parse_accounting_number(cell: Column, percentages: bool = True) -> Column:
     if percentages:
         share = fine_number(F.regexp_replace(bare, r"%\z", "")) * Decimal("0.01")
         size = F.when(bare.endswith("%"), share).otherwise(size)
-    return (sign * size).cast(FINE_AMOUNT)
+    return F.coalesce(fine_number(cell), (sign * size).cast(FINE_AMOUNT))
 
 
 def escape_formula(label: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder on HDFS, an object store or the local disk. Nothing here deletes anything."""
+    """A file or folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")

@@ -31,11 +31,13 @@ def smooth_sales(weekly: DataFrame) -> DataFrame:
 
     def step(before: Column, bars: Column) -> Column:
         level = LEVEL_WEIGHT * bars + (1 - LEVEL_WEIGHT) * (before.level + before.trend)
-        return state(level, TREND_WEIGHT * (level - before.level) + (1 - TREND_WEIGHT) * before.trend)
+        trend = TREND_WEIGHT * (level - before.level) + (1 - TREND_WEIGHT) * before.trend
+        return state(level, trend)
 
+    so_far = F.collect_list(F.col("bars").cast("double")).over(store_weeks())
     later = F.slice("so_far", 2, F.array_size("so_far"))
     return (
-        weekly.withColumn("so_far", F.collect_list(F.col("bars").cast("double")).over(store_weeks()))
+        weekly.withColumn("so_far", so_far)
         .withColumn("state", F.aggregate(later, state(F.get("so_far", 0), F.lit(0.0)), step))
         .select(
             *PERIOD,

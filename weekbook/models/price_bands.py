@@ -81,6 +81,9 @@ def _final_centres(prices: DataFrame, max_iterations: int) -> DataFrame:
 
 def _nearest_pack() -> Column:
     """The pack whose centre is nearest to the row's price; the cheaper one on a tie."""
-    distances = [F.abs(F.col("log_price") - F.get("centres", n)) for n in range(len(STARTING_PRICES))]
-    least = F.least(*distances)
-    return F.coalesce(*(F.when(d == least, pack) for d, pack in zip(distances, STARTING_PRICES)))
+    distances = {
+        pack: F.abs(F.col("log_price") - F.get("centres", place))
+        for place, pack in enumerate(STARTING_PRICES)
+    }
+    least = F.least(*distances.values())
+    return F.coalesce(*(F.when(distance == least, pack) for pack, distance in distances.items()))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekbook.functions.cells import contains_all, folded
+from weekbook.functions.cells import cell_at, contains_all, folded, heading_place
 from weekbook.functions.dates import period_from_report_name, period_label
 from weekbook.operators.ledger import ENTRY_COLUMNS, EXCLUDED, harmonize_ledger
 from weekbook.operators.skew import BLOCK, earlier_max, having_keys, running_sum
@@ -147,20 +147,16 @@ def union_period_ledgers(reports: DataFrame, rows: DataFrame, keep_flag: bool =
     would count send-outs as sold.
     """
     headings = F.transform("ledger_sheet.headings", lambda heading: folded(heading))
+    places = (heading_place(name).alias(name) for name in LEDGER_CELLS)
     sheets = reports.withColumn("headings", headings).select(
         "store_id",
         "report_id",
         F.col("ledger_label").alias("source_period_report"),
         "ledger_sheet.sheet_id",
-        F.transform(
-            F.lit(list(LEDGER_CELLS)), lambda name: F.array_position("headings", name) - 1
-        ).alias("places"),
+        *places,
     )
     origin = ["store_id", "report_id", "row_id", "source_period_report"]
-    cells = [
-        read(F.get("cells", F.get("places", index).cast("int"))).alias(name)
-        for index, (name, read) in enumerate(LEDGER_CELLS.items())
-    ]
+    cells = (cell_at(name, read) for name, read in LEDGER_CELLS.items())
     stacked = harmonize_ledger(rows.join(sheets, "sheet_id").select(*origin, *cells))
     return stacked.select(*origin, *(c for c in ENTRY_COLUMNS if keep_flag or c != EXCLUDED))
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekbook.functions import reusable
 from weekbook.functions.cells import contains_all
 from weekbook.functions.labels import normalize_label, parse_accounting_number
 from weekbook.operators.archive import has_stock_figures, report_order
@@ -69,7 +70,7 @@ def stock_metric_map(reports: DataFrame, rows: DataFrame) -> DataFrame:
 def extract_metric_rows(
     sheets: DataFrame, rows: DataFrame, label_place: Column, value_place: Column
 ) -> DataFrame:
-    """The labelled rows of the given sheets, as a lookup key and the cell beside it."""
+    """The rows of the given sheets, as a lookup key and the cell beside it."""
     return rows.join(sheets, "sheet_id").select(
         "report_id",
         "row_id",
@@ -79,10 +80,12 @@ def extract_metric_rows(
 
 
 def collapse_duplicate_labels(lines: DataFrame, percentages: bool = True) -> DataFrame:
-    """One row per report and key. A repeated label keeps its first place and its last value."""
+    """One row per report and key. A repeated label keeps its first place and its last value.
+
+    Unlabelled rows end up under a null key, which no lookup matches.
+    """
     return (
-        lines.where(F.col("metric_key").isNotNull())
-        .withColumn("value", parse_accounting_number(F.col("cell"), percentages))
+        lines.withColumn("value", parse_accounting_number(F.col("cell"), percentages))
         .groupBy("report_id", "metric_key")
         .agg(F.min("row_id").alias("first_row_id"), F.max_by("value", "row_id").alias("value"))
     )
@@ -132,12 +135,13 @@ def report_figures(reports: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def label_fits(phrases: Sequence[str]) -> Column:
+@reusable
+def label_fits(phrases: tuple[str, ...]) -> Column:
     """Whether a metric map's key holds all the phrases."""
     return contains_all(F.col("metric_key"), *phrases)
 
 
-def _lookup(wordings: Sequence[Sequence[str]]) -> Column:
+def _lookup(wordings: Sequence[tuple[str, ...]]) -> Column:
     return F.coalesce(*(_first_value(label_fits(phrases)) for phrases in wordings))
 
 

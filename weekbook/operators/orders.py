@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekbook.functions.amounts import PRODUCT_TOTAL, or_zero, ratio, total, totals
+from weekbook.functions.amounts import PRODUCT_TOTAL, or_zero, ratio, total
 from weekbook.functions.charges import is_order_shipment, shipment_cost
 from weekbook.functions.dates import bill_day, paid_day
 from weekbook.functions.packs import total_cogs
@@ -19,10 +19,7 @@ from weekbook.operators.stock import store_weeks
 from weekbook.rules import BARS_PER_PACK, CURRENT_RULES, IN_PERSON_SOURCE, ORDER, PERIOD, Rules
 from weekbook.session import checkpoint
 
-BOOK_COLUMNS = [
-    *ORDER,
-    "first_period",
-    "last_period",
+BOOK_FIELDS = [
     "line_count",
     "quantity",
     "bars",
@@ -34,6 +31,7 @@ BOOK_COLUMNS = [
     "total",
     "revenue",
 ]
+BOOK_COLUMNS = [*ORDER, "first_period", "last_period", *BOOK_FIELDS]
 
 # Read off the head's text before aggregating. Spark has to sort to aggregate text but can hash
 # fixed-width values, so steps that need only these run several times faster.
@@ -70,17 +68,26 @@ def exported_orders(lines: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame
 
 def order_book(lines: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """One row per order, as its latest export shows it."""
-    week = F.col("period_no")
-    exports = exported_orders(lines, rules).withColumns({"first_period": week, "last_period": week})
-    return latest_exports(exports.select(*BOOK_COLUMNS, *HEAD_FACTS))
+    return (
+        exported_orders(lines, rules)
+        .groupBy(*ORDER)
+        .agg(
+            F.min("period_no").alias("first_period"),
+            F.max("period_no").alias("last_period"),
+            *(F.max_by(name, "period_no").alias(name) for name in (*BOOK_FIELDS, *HEAD_FACTS)),
+        )
+    )
 
 
-def latest_exports(versions: DataFrame) -> DataFrame:
-    """Reduce order book rows to one per order. Repeating or regrouping them changes nothing."""
-    fields = versions.drop(*ORDER, "first_period").columns
-    return versions.groupBy(*ORDER).agg(
-        F.min("first_period").alias("first_period"),
-        *(F.max_by(name, "last_period").alias(name) for name in fields),
+def merge_orders(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming order book rows merged with the stored ones: the later export wins."""
+    latest = F.struct("last_period", *BOOK_FIELDS, *HEAD_FACTS)
+    known = stored.select(*ORDER, F.col("first_period").alias("known_since"), latest.alias("known"))
+    winner = F.when(F.col("known.last_period") > F.col("last_period"), F.col("known"))
+    return (
+        incoming.join(known, ORDER, "left")
+        .withColumn("winner", winner.otherwise(latest))
+        .select(*ORDER, F.least("first_period", "known_since").alias("first_period"), "winner.*")
     )
 
 

@@ -80,10 +80,11 @@ def _breaks(figures: DataFrame) -> DataFrame:
         - F.when(F.col("earlier").isNull(), 0).otherwise(F.col("earlier.team_sales"))
         - or_zero("pos_singles_sold")
     )
-    pack_error = sum(map(or_zero, PACK_BARS.values())) - sold
+    packs = PACK_BARS.values()
+    pack_error = sum(map(or_zero, packs)) - sold
     warehouse_error = or_zero(end) - or_zero("pos_issued") - or_zero("warehouse_bars")
     terms = [
-        _term("bars_breakdown", pack_error, _own_cause(pack_error, *PACK_BARS.values(), "bars_sold")),
+        _term("bars_breakdown", pack_error, _own_cause(pack_error, *packs, "bars_sold")),
         _term("inventory_balance", F.col("own_error"), _own_cause(F.col("own_error"), "bars_sold")),
         _term(
             "inventory_balance",

@@ -78,8 +78,17 @@ def ledger_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def order_activity(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
-    """Lines and charges summed per period and order, with how often the ledger repeats them.
+def activity_rows(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
+    """Each line and each charge reduced to what it adds to its order. Works on streams too."""
+    of_lines = project_order_lines(lines, rules).select(*PERIOD, *_line_activity())
+    of_charges = charges.select(*PERIOD, *_charge_facts(), *sample_entry(rules)).select(
+        *PERIOD, *_charge_activity()
+    )
+    return of_lines.unionByName(of_charges, allowMissingColumns=True)
+
+
+def order_activity(rows: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
+    """:func:`activity_rows` summed per period and order, with how often the ledger repeats them.
 
     ``kind`` is ``order`` for order lines and the shipments that name an order. The other charges
     are pooled per period as ``sample``, ``sendout``, ``overhead`` or ``miscased``, and lines
@@ -93,11 +102,6 @@ def order_activity(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_
 
     Amounts are in ticks; ``tick_total`` and the ``booked`` aggregates turn them back.
     """
-    of_lines = project_order_lines(lines, rules).select(*PERIOD, *_line_activity())
-    of_charges = charges.select(*PERIOD, *_charge_facts(), *sample_entry(rules)).select(
-        *PERIOD, *_charge_activity()
-    )
-    rows = of_lines.unionByName(of_charges, allowMissingColumns=True)
     amounts = (*ledger_measures(), "billed", "parcel_cost", "overhead")
     own_source = F.when(F.col("order_id").isNull(), F.col("source")).alias("own_source")
     is_order = F.col("kind") == "order"
@@ -141,8 +145,13 @@ def booked_overhead() -> Column:
 
 def period_totals(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """The master ledger's sums and the overhead, for every period with a line or a charge."""
+    return activity_totals(activity_rows(lines, charges, rules), rules)
+
+
+def activity_totals(rows: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
+    """The :func:`period_totals` of some :func:`activity_rows`."""
     return (
-        order_activity(lines, charges, rules)
+        order_activity(rows, rules)
         .groupBy(*PERIOD)
         .agg(
             *booked(*ledger_measures()),

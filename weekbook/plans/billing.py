@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekbook.functions.amounts import as_doubles
 from weekbook.operators import billing
-from weekbook.operators.summary import order_activity
+from weekbook.operators.summary import activity_rows, order_activity
 from weekbook.sources.tables import InputTables
 
 
@@ -51,4 +51,4 @@ def approx_shipment_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
-    return order_activity(tables.lines, tables.charges)
+    return order_activity(activity_rows(tables.lines, tables.charges))

@@ -52,7 +52,8 @@ def report_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_metric_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived report's financial sheet as clean labels and numbers."""
     stored = InputTables(spark, data_dir).archive
-    return as_doubles(metrics.financial_metric_map(archive.select_report_sheets(stored), stored.rows))
+    metric_map = metrics.financial_metric_map(archive.select_report_sheets(stored), stored.rows)
+    return as_doubles(metric_map.where(F.col("metric_key").isNotNull()))
 
 
 def report_financials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def estimate_unbilled_shipping(
         shipping.fit_order_costs(orders.where(training)),
         f"{output_folder(spark, output_dir)}/shipping_cost_model",
     )
-    return as_doubles(shipping.estimate_order_costs(orders.where(~training), model).drop("quantity"))
+    estimates = shipping.estimate_order_costs(orders.where(~training), model)
+    return as_doubles(estimates.drop("quantity"))
 
 
 def sendout_classifier(

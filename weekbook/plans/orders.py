@@ -39,7 +39,7 @@ def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fulfilled_period_financials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order booked once, in the period it was fulfilled, so that its costs meet its revenue."""
+    """Each order booked once, in the period it was fulfilled, so that costs meet revenue."""
     return as_doubles(orders.fulfilled_financials(tracked_orders(InputTables(spark, data_dir))))
 
 

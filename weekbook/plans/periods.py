@@ -87,7 +87,7 @@ def export_period_workbooks(
 ) -> DataFrame:
     """The two-tab spreadsheet that each owner receives, one file per period.
 
-    Writes the files under ``workbooks/store_id=S/period_no=P`` and lists them in ``workbook_files``.
+    Writes the files under ``workbooks/store_id=S/period_no=P`` and their list ``workbook_files``.
     """
     tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
     names = inputs.billing_periods(tables.charges, tables.entries).select(*PERIOD, "report_name")

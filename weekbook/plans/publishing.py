@@ -25,7 +25,7 @@ from weekbook.sources.tables import InputTables
 
 
 class PublishedReports:
-    """The stored ``ledger`` and ``statement`` of many periods, and the list of those ``periods``."""
+    """The stored ``ledger`` and ``statement`` of many periods, and the list of the ``periods``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -135,14 +135,9 @@ def backfill_period_reports(
         )
 
     stored = PublishedReports(spark, folder).describe(periods)
-    return as_doubles(
-        stored.select(
-            *PERIOD,
-            F.when(F.col("statement_rows") > 0, "published").otherwise("no_inputs").alias("status"),
-            *(or_zero(name).alias(name) for name in ("ledger_rows", "statement_rows", "ledger_bars")),
-            "gross_profit",
-        )
-    )
+    status = F.when(F.col("statement_rows") > 0, "published").otherwise("no_inputs")
+    sizes = (or_zero(name).alias(name) for name in ("ledger_rows", "statement_rows", "ledger_bars"))
+    return as_doubles(stored.select(*PERIOD, status.alias("status"), *sizes, "gross_profit"))
 
 
 def publish_weeks(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekbook.functions.amounts import as_doubles
 from weekbook.operators import sales
 from weekbook.operators.orders import order_book
-from weekbook.operators.summary import order_activity
+from weekbook.operators.summary import activity_rows, order_activity
 from weekbook.rules import PERIOD
 from weekbook.session import output_folder
 from weekbook.sinks.tables import save_table
@@ -15,7 +15,8 @@ from weekbook.sources.tables import InputTables
 def channel_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, costs and contribution of each sales channel in every period."""
     tables = InputTables(spark, data_dir)
-    return as_doubles(sales.channel_financials(order_activity(tables.lines, tables.charges)))
+    activity = order_activity(activity_rows(tables.lines, tables.charges))
+    return as_doubles(sales.channel_financials(activity))
 
 
 def weekly_sales_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH bought AS (
 ), cohorts AS (
   SELECT store_id, cohort_period, first_period - cohort_period AS weeks_since,
     count(DISTINCT buyer) AS buyers, count(*) AS order_count, coalesce(sum(revenue), 0) AS revenue
-  FROM (SELECT *, min(first_period) OVER (PARTITION BY store_id, buyer) AS cohort_period FROM bought)
+  FROM (SELECT *, min(first_period) OVER (PARTITION BY store_id, buyer) AS cohort_period
+    FROM bought)
   GROUP BY ALL
 )
 SELECT this.*, this.buyers / start.buyers AS retention

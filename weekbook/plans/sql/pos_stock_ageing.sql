@@ -10,6 +10,7 @@ SELECT lot.store_id, lot.period_no, lot.sendout_bars,
   least(lot.sendout_bars, greatest(lot.sent - max(later.sold), 0))::BIGINT AS remaining_bars,
   min(later.period_no) FILTER (later.sold >= lot.sent) AS cleared_period,
   coalesce(cleared_period, max(later.period_no)) - lot.period_no AS age_weeks
-FROM weeks lot JOIN weeks later ON later.store_id = lot.store_id AND later.period_no >= lot.period_no
+FROM weeks lot
+JOIN weeks later ON later.store_id = lot.store_id AND later.period_no >= lot.period_no
 WHERE lot.sendout_bars > 0
 GROUP BY lot.store_id, lot.period_no, lot.sendout_bars, lot.sent

@@ -4,8 +4,8 @@ WITH top_rows AS (
 ), sheets AS (
   SELECT sheet_id, report_id, lower(sheet_name) AS name,
     len(list_filter(headings, lambda heading: contains(lower(heading), 'metric'))) > 0
-      OR sheet_id IN (SELECT sheet_id FROM top_rows WHERE contains(lower(cells[1]), 'gross revenue'))
-      AS lookalike
+      OR sheet_id IN (SELECT sheet_id FROM top_rows
+        WHERE contains(lower(cells[1]), 'gross revenue')) AS lookalike
   FROM report_sheets
 )
 SELECT report_id, store_id,

@@ -8,5 +8,6 @@ SELECT this.store_id, this.period_no, this.bars,
     / least(4, this.period_no - min(past.period_no) + 1) AS rate,
   max((this.bars - past.bars) / nullif(past.bars, 0))
     FILTER (past.period_no = this.period_no - 1) AS growth
-FROM weeks this JOIN weeks past ON past.store_id = this.store_id AND past.period_no <= this.period_no
+FROM weeks this
+JOIN weeks past ON past.store_id = this.store_id AND past.period_no <= this.period_no
 GROUP BY this.store_id, this.period_no, this.bars

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weekbook.functions.amounts import as_doubles
 from weekbook.operators.billing import latest_revisions
 from weekbook.operators.inputs import coerce_period_inputs
-from weekbook.operators.orders import BOOK_COLUMNS, latest_exports, order_book
+from weekbook.operators.orders import BOOK_COLUMNS, merge_orders, order_book
 from weekbook.operators.skew import having_keys
 from weekbook.operators.summary import SUMMARY_COLUMNS, summarize
 from weekbook.rules import CURRENT_RULES, ORDER, PERIOD, Rules
@@ -68,11 +68,7 @@ def merge_order_book(
 def apply_exports(book: StoredTable, lines: DataFrame, rules: Rules = CURRENT_RULES) -> None:
     """Merge whole exports into the order book, rewriting only the orders that they hold."""
     incoming = order_book(lines, rules)
-    if book.exists():
-        incoming = checkpoint(incoming)
-        known = book.read().join(incoming, ORDER, "left_semi")
-        incoming = latest_exports(incoming.unionByName(known))
-    book.upsert(incoming)
+    book.upsert(merge_orders(incoming, book.read()) if book.exists() else incoming)
 
 
 def restate_corrected_periods(

@@ -88,10 +88,14 @@ class StoredTable:
         if upserts:
             key = upserts[-1].key
             newest = self._scan(upserts).groupBy(*key).agg(F.max(_VERSION).alias("newest"))
-            current = F.col(_VERSION) >= or_zero("newest")
-            rows = lookup(rows.where(F.col(_WITHDRAWN).isNull()), newest, key, "left").where(current)
+            current = (F.col(_VERSION) >= or_zero("newest")) & F.col(_WITHDRAWN).isNull()
+            rows = lookup(rows, newest, key, "left").where(current)
         return rows.select(*names)
 
+    def last_written(self) -> DataFrame:
+        """The rows of the last append or full write alone, without opening any other file."""
+        return self._scan(self._live_versions()[-1:]).drop(_VERSION)
+
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make ``rows`` the table's whole content."""
         return self._write(rows, "full")

@@ -8,7 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.functions.cells import text
+from weekbook.functions import reusable
+from weekbook.functions.cells import cell_at, heading_place, text
 from weekbook.operators.archive import (
     PROBED_ROWS,
     Archive,
@@ -109,7 +110,7 @@ def bill_charges(blocks: DataFrame) -> DataFrame:
             F.col("row_no").alias("charge_id"),
             "store_id",
             "period_no",
-            text(F.get("cells", "charge_type")).alias("charge_type"),
+            cell_at("charge_type", text),
             *_typed_cells(WAREHOUSE_CHARGES),
             F.transform("dates", lambda place: F.get("cells", place)).alias("date_cells"),
         )
@@ -124,8 +125,8 @@ def good_report_blocks(blocks: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def workbook_cells(blocks: DataFrame) -> DataFrame:
     """One row per non-missing cell, headings included, at its own position."""
-    heading_row = F.struct(F.lit(1).cast("bigint").alias("row_no"), F.col("headings").alias("cells"))
-    rows = F.when(_opens_tab(), F.array_prepend(_numbered_rows(), heading_row))
+    top_row = F.struct(F.lit(1).cast("bigint").alias("row_no"), F.col("headings").alias("cells"))
+    rows = F.when(_opens_tab(), F.array_prepend(_numbered_rows(), top_row))
     return (
         blocks.select("*", F.inline(rows.otherwise(_numbered_rows())))
         .select("*", F.posexplode("cells").alias("place", "cell"))
@@ -155,6 +156,7 @@ def as_archive(blocks: DataFrame) -> Archive:
     )
 
 
+@reusable
 def _problem() -> Column:
     """What a block shows to be wrong with its file, if anything."""
 
@@ -179,15 +181,11 @@ def _first_tab_rows(blocks: DataFrame, folder: str, places: Mapping[str, Column]
 
 
 def _typed_cells(layout: Layout) -> list[Column]:
-    return [read(F.get("cells", name)).alias(name) for name, read in layout.cells.items()]
+    return [cell_at(name, read) for name, read in layout.cells.items()]
 
 
 def _places(headings: Mapping[str, str]) -> dict[str, Column]:
-    """Where each heading first stands, from 0. An absent one is at -1, where cells are null."""
-    return {
-        name: (F.array_position("headings", heading) - 1).cast("int")
-        for name, heading in headings.items()
-    }
+    return {name: heading_place(heading) for name, heading in headings.items()}
 
 
 def _places_containing(word: str) -> Column:

@@ -31,5 +31,6 @@ def prerequisites(name: str) -> list[str]:
 
 def standalone_sql(name: str) -> str:
     """One statement that computes a result from views of the input tables alone."""
-    steps = (f"{step} AS MATERIALIZED (\n{defined_results()[step]})" for step in prerequisites(name))
+    texts = defined_results()
+    steps = (f"{step} AS MATERIALIZED (\n{texts[step]})" for step in prerequisites(name))
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

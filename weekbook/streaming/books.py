@@ -12,7 +12,12 @@ from weekbook.functions.charges import is_shipment
 from weekbook.operators.archive import Archive
 from weekbook.operators.consolidation import has_section, store_totals
 from weekbook.operators.ledger import LEDGER_COLUMNS, master_ledger
-from weekbook.operators.summary import SUMMARY_COLUMNS, summarize
+from weekbook.operators.summary import (
+    SUMMARY_COLUMNS,
+    activity_rows,
+    activity_totals,
+    attach_period_inputs,
+)
 from weekbook.plans.consolidation import read_figures
 from weekbook.rules import CURRENT_RULES, PERIOD, Rules
 from weekbook.session import output_folder
@@ -26,7 +31,7 @@ from weekbook.sources.layouts import (
     WAREHOUSE_CHARGES,
 )
 from weekbook.sources.tables import InputTables
-from weekbook.streaming.feeds import FILES_PER_BATCH, drain, follow, recall, rows_of
+from weekbook.streaming.feeds import FILES_PER_BATCH, drain, follow, interleave, recall
 
 
 def stream_master_ledger(
@@ -44,16 +49,19 @@ def stream_master_ledger(
     key = [*PERIOD, "entry_group"]
     arrivals = StoredTable(spark, f"{folder}/arrivals", key, by_week=True)
     ledger = StoredTable(spark, f"{folder}/ledger", key, by_week=True)
+    is_line = F.col("line_id").isNotNull()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _, rows = recall(arrivals, batch, batch_id)
-        entries = master_ledger(rows_of(rows, ORDER_LINES), rows_of(rows, WAREHOUSE_CHARGES), rules)
-        order_name = F.when(F.col("line_id").isNotNull(), F.col("order_id"))
-        ledger.upsert(_with_entry_group(entries, order_name))
+        entries = master_ledger(rows.where(is_line), rows.where(~is_line), rules)
+        ledger.upsert(_with_entry_group(entries, F.when(is_line, F.col("order_id"))))
 
-    stream = follow(spark, data_dir, [ORDER_LINES, WAREHOUSE_CHARGES], files_per_batch)
-    wanted = stream.where(F.col("line_id").isNotNull() | is_shipment()).drop("notes")
-    drain(_with_entry_group(wanted, F.coalesce("order_name", "store_order_number")), folder, on_batch)
+    events = interleave(
+        follow(spark, data_dir, ORDER_LINES, files_per_batch).drop("notes"),
+        follow(spark, data_dir, WAREHOUSE_CHARGES, files_per_batch).where(is_shipment()),
+    )
+    order_name = F.coalesce("order_name", "store_order_number")
+    drain(_with_entry_group(events, order_name), folder, on_batch)
     return as_doubles(ledger.read().select(*LEDGER_COLUMNS))
 
 
@@ -69,16 +77,20 @@ def stream_period_summary(
     Keeps ``live_summary/summary``.
     """
     folder = f"{output_folder(spark, output_dir)}/live_summary"
-    layouts = [ORDER_LINES, WAREHOUSE_CHARGES, PERIOD_INPUTS]
     arrivals = StoredTable(spark, f"{folder}/arrivals", PERIOD, by_week=True)
     summaries = StoredTable(spark, f"{folder}/summary", PERIOD)
+    is_input = F.col("entry_id").isNotNull()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _, rows = recall(arrivals, batch, batch_id)
-        summary = summarize(*(rows_of(rows, layout) for layout in layouts), rules)
-        summaries.upsert(summary.select(*SUMMARY_COLUMNS))
+        sums = activity_totals(rows.where(~is_input), rules)
+        summaries.upsert(attach_period_inputs(sums, rows.where(is_input)).select(*SUMMARY_COLUMNS))
 
-    drain(follow(spark, data_dir, layouts, files_per_batch).drop("notes"), folder, on_batch)
+    lines, charges, entries = (
+        follow(spark, data_dir, layout, files_per_batch)
+        for layout in (ORDER_LINES, WAREHOUSE_CHARGES, PERIOD_INPUTS)
+    )
+    drain(interleave(activity_rows(lines, charges, rules), entries), folder, on_batch)
     return as_doubles(summaries.read())
 
 
@@ -114,7 +126,7 @@ def stream_combined_totals(
         )
         totals.upsert(store_totals(reports).select("store_id", "reports_seen", *columns))
 
-    drain(follow(spark, data_dir, [REPORT_FILES], files_per_batch), folder, on_batch)
+    drain(follow(spark, data_dir, REPORT_FILES, files_per_batch), folder, on_batch)
     return as_doubles(totals.read())
 
 

@@ -1,7 +1,6 @@
 """Reading tables as streams, and keeping a stored result current batch by batch."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,29 +15,23 @@ FILES_PER_BATCH = 1_000
 BATCH = "batch_id"
 
 
-def follow(
-    spark: SparkSession, data_dir: str, layouts: Sequence[Layout], files_per_batch: int
-) -> DataFrame:
-    """The typed rows of one or more tables as a single stream, with each other's columns null.
+def follow(spark: SparkSession, data_dir: str, layout: Layout, files_per_batch: int) -> DataFrame:
+    """A table's typed rows as a stream of the files that land in it."""
+    path = layout.path(data_dir)
+    if not Location(spark, path).is_folder():
+        # A stream takes a single file only in the form of a pattern.
+        parent, _, name = path.rpartition("/")
+        path = f"{parent}/{{{name}}}"
+    reader = spark.readStream.schema(layout.schema).option("maxFilesPerTrigger", files_per_batch)
+    return layout.typed(reader.parquet(path))
 
-    One stream has one sequence of batches, so a restart cannot put the tables out of step.
-    """
-
-    def stream(layout: Layout) -> DataFrame:
-        path = layout.path(data_dir)
-        if not Location(spark, path).is_folder():
-            # A stream takes a single file only in the form of a pattern.
-            parent, _, name = path.rpartition("/")
-            path = f"{parent}/{{{name}}}"
-        reader = spark.readStream.schema(layout.schema)
-        return layout.typed(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path))
-
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(stream, layouts))
 
+def interleave(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two streams as one, each row with the other's columns null.
 
-def rows_of(mixed: DataFrame, layout: Layout) -> DataFrame:
-    """One table's rows out of a stream of several, told by their id."""
-    return mixed.where(F.col(next(iter(layout.fixed))).isNotNull())
+    One stream has one sequence of batches, so a restart cannot put the two out of step.
+    """
+    return first.unionByName(second, allowMissingColumns=True)
 
 
 def drain(
@@ -61,21 +54,27 @@ def drain(
     )
 
 
-def recall(history: StoredTable, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+def recall(
+    history: StoredTable, batch: DataFrame, batch_id: int, weeks_around: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """Add a batch to ``history``; return the keys it touches and all that has arrived for them.
 
     A row may revise a result of any age, so the past is kept in a table, where it costs no
-    executor memory. If that is divided by week, only the batch's weeks are read.
+    executor memory. If that is divided by week, only the weeks around the batch's own are read.
     """
     history.append(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), batch_id)
-    arrived = history.read()
-    touched = arrived.where(F.col(BATCH) == batch_id).select(*history.key).distinct()
+    arrived, added = history.read(), history.last_written().where(F.col(BATCH) == batch_id)
     if history.by_week:
-        arrived = in_weeks_of(arrived, touched)
-    return touched, having_keys(arrived, touched, history.key)
-
-
-def in_weeks_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of the weeks that occur in ``batch``, as a filter by which Spark skips files."""
-    weeks = [week for (week,) in batch.select("period_no").distinct().collect()]
-    return rows.where(F.col("period_no").isin(weeks))
+        arrived = in_weeks_of(arrived, added, weeks_around)
+    touched = added.select(*history.key).distinct()
+    return touched, having_keys(arrived, touched, history.key) if batch_id else arrived
+
+
+def in_weeks_of(rows: DataFrame, batch: DataFrame, weeks_around: int = 0) -> DataFrame:
+    """The rows in and around the weeks of ``batch``, as a filter by which Spark skips files."""
+    weeks = {
+        week + offset
+        for (week,) in batch.select("period_no").distinct().collect()
+        for offset in range(-weeks_around, weeks_around + 1)
+    }
+    return rows.where(F.col("period_no").isin(sorted(weeks)))

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbook.functions.amounts import as_doubles, or_zero, total
+from weekbook.functions.amounts import as_doubles, total
 from weekbook.functions.charges import billed_amount, charge_kind
 from weekbook.operators.skew import having_keys
 from weekbook.rules import PERIOD
@@ -56,7 +56,7 @@ def stream_inbox_loader(
             partial(quarantine.append, rejected_files(delivered.where(is_new)), batch_id),
         )
 
-    files = follow(spark, data_dir, [INBOX_FILES], files_per_batch)
+    files = follow(spark, data_dir, INBOX_FILES, files_per_batch)
     drain(files.where(F.col("folder").isin(ORDERS, BILLING)), folder, on_batch)
 
     slots = deliveries.read().groupBy(*_SLOT)
@@ -65,12 +65,9 @@ def stream_inbox_loader(
         F.count_if(~good).alias("rejected"),
         F.max(F.when(good, F.col("file_id"))).alias("loaded_file_id"),
     )
-    stored = _stored(lines, ORDERS, F.col("total")).union(_stored(charges, BILLING, billed_amount()))
-    return as_doubles(
-        counted.join(stored, _SLOT, "left").withColumns(
-            {name: or_zero(name) for name in ("stored_rows", "stored_amount")}
-        )
-    )
+    sizes = _stored(lines, ORDERS, F.col("total")).union(_stored(charges, BILLING, billed_amount()))
+    described = as_doubles(counted.join(sizes, _SLOT, "left"))
+    return described.fillna(0, ["stored_rows", "stored_amount"])
 
 
 def stream_distinct_charges(
@@ -94,7 +91,7 @@ def stream_distinct_charges(
             fresh = fresh.join(in_weeks_of(passed.read(), fresh), "charge_id", "left_anti")
         passed.append(fresh, batch_id)
 
-    charges = follow(spark, data_dir, [WAREHOUSE_CHARGES], files_per_batch).select(
+    charges = follow(spark, data_dir, WAREHOUSE_CHARGES, files_per_batch).select(
         "charge_id",
         *PERIOD,
         charge_kind().alias("kind"),

@@ -1,5 +1,7 @@
 """Streams over orders as they are paid and shipped."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,14 @@ from weekbook.functions.amounts import as_doubles, total
 from weekbook.functions.charges import is_order_shipment, shipment_cost
 from weekbook.functions.dates import bill_day, paid_day
 from weekbook.operators.inputs import coerce_period_inputs
-from weekbook.operators.ledger import project_order_lines
-from weekbook.operators.orders import order_book, order_fulfilment
+from weekbook.operators.ledger import project_order_lines, row_revenue
 from weekbook.operators.sales import daily_revenue
-from weekbook.rules import ORDER, PERIOD
+from weekbook.rules import IN_PERSON_SOURCE, ORDER, PERIOD
 from weekbook.session import checkpoint, output_folder
 from weekbook.sinks.tables import StoredTable
 from weekbook.sources.layouts import ORDER_LINES, WAREHOUSE_CHARGES
 from weekbook.sources.tables import InputTables
-from weekbook.streaming.feeds import BATCH, FILES_PER_BATCH, drain, follow, recall, rows_of
+from weekbook.streaming.feeds import BATCH, FILES_PER_BATCH, drain, follow, interleave, recall
 
 # A shipment later than this after the payment is taken to be for something else.
 MAX_LAG_DAYS = 42
@@ -33,7 +34,7 @@ def stream_daily_revenue(
     """
     folder = f"{output_folder(spark, output_dir)}/daily_revenue"
     totals = StoredTable(spark, f"{folder}/totals", ["store_id", "paid_date"])
-    days = daily_revenue(follow(spark, data_dir, [ORDER_LINES], files_per_batch))
+    days = daily_revenue(follow(spark, data_dir, ORDER_LINES, files_per_batch))
     drain(days, folder, lambda changed, _: totals.upsert(changed), "update")
     return as_doubles(totals.read())
 
@@ -66,7 +67,7 @@ def stream_stock_alerts(
         alerts.upsert(raised.where(F.col("level").isNotNull()), keys=changed)
 
     ordered = (
-        project_order_lines(follow(spark, data_dir, [ORDER_LINES], files_per_batch))
+        project_order_lines(follow(spark, data_dir, ORDER_LINES, files_per_batch))
         .groupBy(*PERIOD)
         .agg(total("total_bars_sold").alias("bars_ordered"))
     )
@@ -89,14 +90,19 @@ def stream_open_orders(
     waiting = StoredTable(spark, f"{folder}/orders", ORDER)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched, rows = recall(arrivals, batch, batch_id)
-        book = order_book(rows_of(rows, ORDER_LINES))
-        orders = order_fulfilment(book, rows_of(rows, WAREHOUSE_CHARGES))
-        still_open = orders.where(F.col("status") == "open")
-        waiting.upsert(still_open.select(*ORDER, "first_period", "bars", "revenue"), keys=touched)
-
-    events = _order_events(spark, data_dir, files_per_batch)
-    drain(events.drop("notes", "description"), folder, on_batch)
+        touched, events = recall(arrivals, batch, batch_id)
+        waiting.upsert(_still_open(events), keys=touched)
+
+    lines = project_order_lines(_named_lines(spark, data_dir, files_per_batch)).select(
+        *PERIOD,
+        F.col("order_id").alias("order_name"),
+        "line_id",
+        F.col("total_bars_sold").alias("bars"),
+        row_revenue().alias("revenue"),
+        F.col("source").eqNullSafe(IN_PERSON_SOURCE).alias("in_person"),
+    )
+    shipments = _order_shipments(spark, data_dir, files_per_batch).select(*ORDER)
+    drain(interleave(lines, shipments), folder, on_batch)
     return as_doubles(waiting.read())
 
 
@@ -108,22 +114,23 @@ def stream_shipment_matches(
 ) -> DataFrame:
     """Payments paired with their shipments across bills, with the days that fulfilment took.
 
-    A pair is appended in the batch that brings the later of its two halves. Keeps
-    ``shipment_matches/matches``.
+    A pair is appended in the batch that brings the later of its two halves. Both are filed under
+    the calendar week of their own date, so a batch searches only the weeks that can hold a match.
+    Keeps ``shipment_matches/matches``.
     """
     folder = f"{output_folder(spark, output_dir)}/shipment_matches"
-    arrivals = StoredTable(spark, f"{folder}/arrivals", ORDER)
+    arrivals = StoredTable(spark, f"{folder}/arrivals", ORDER, by_week=True)
     matches = StoredTable(spark, f"{folder}/matches")
     lag = F.datediff("shipped_day", "paid_day")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _, rows = recall(arrivals, batch, batch_id)
-        payments = rows.where(F.col("paid_day").isNotNull()).select(
-            *ORDER, "line_id", "paid_day", BATCH
+        _, rows = recall(arrivals, batch, batch_id, weeks_around=math.ceil(MAX_LAG_DAYS / 7))
+        payments = rows.where(F.col("line_id").isNotNull()).select(
+            *ORDER, "line_id", F.col("day").alias("paid_day"), BATCH
         )
         shipments = (
-            rows.where(F.col("shipped_day").isNotNull())
-            .groupBy(*ORDER, "charge_id", "shipped_day", "shipment_cost")
+            rows.where(F.col("charge_id").isNotNull())
+            .groupBy(*ORDER, "charge_id", F.col("day").alias("shipped_day"), "shipment_cost")
             .agg(F.min(BATCH).alias("first_printed"))
         )
         pairs = (
@@ -133,22 +140,44 @@ def stream_shipment_matches(
         )
         matches.append(pairs, batch_id)
 
-    events = _order_events(spark, data_dir, files_per_batch).select(
+    paid = _named_lines(spark, data_dir, files_per_batch).select(
+        *ORDER, "line_id", paid_day(F.col("paid_at")).alias("day")
+    )
+    shipped = _order_shipments(spark, data_dir, files_per_batch).select(
         *ORDER,
-        "line_id",
         "charge_id",
-        paid_day(F.col("paid_at")).alias("paid_day"),
-        bill_day(F.col("actual_shipment_date")).alias("shipped_day"),
+        bill_day(F.col("actual_shipment_date")).alias("day"),
         shipment_cost().alias("shipment_cost"),
     )
+    week = F.floor(F.unix_date("day") / 7).cast("int")
+    events = interleave(paid, shipped).where(F.col("day").isNotNull()).withColumn("period_no", week)
     drain(events, folder, on_batch)
     return as_doubles(matches.read())
 
 
-def _order_events(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    """The named order lines and the order shipments, both under ``order_name``."""
+def _named_lines(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    lines = follow(spark, data_dir, ORDER_LINES, files_per_batch)
+    return lines.where(F.col("order_name").isNotNull())
+
+
+def _order_shipments(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    charges = follow(spark, data_dir, WAREHOUSE_CHARGES, files_per_batch)
+    return charges.where(is_order_shipment()).withColumnRenamed("store_order_number", "order_name")
+
+
+def _still_open(events: DataFrame) -> DataFrame:
+    """The open orders among lines and shipments; the latter are the events without a period."""
+    exports = events.groupBy(*ORDER, "period_no").agg(
+        total("bars").alias("bars"),
+        *(F.min_by(name, "line_id").alias(name) for name in ("revenue", "in_person")),
+    )
     return (
-        follow(spark, data_dir, [ORDER_LINES, WAREHOUSE_CHARGES], files_per_batch)
-        .where(F.col("order_name").isNotNull() | is_order_shipment())
-        .withColumn("order_name", F.coalesce("order_name", "store_order_number"))
+        exports.groupBy(*ORDER)
+        .agg(
+            F.min("period_no").alias("first_period"),
+            *(F.max_by(name, "period_no").alias(name) for name in ("bars", "revenue", "in_person")),
+            F.bool_or(F.col("period_no").isNull()).alias("shipped"),
+        )
+        .where(~F.col("shipped") & ~F.col("in_person"))
+        .drop("shipped", "in_person")
     )
