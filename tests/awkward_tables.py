@@ -132,7 +132,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     ]
     return write_tables(
         folder,
-        order_lines=[order_line() for _ in range(450)] + [{"store_id": 5}],
+        order_lines=printed([order_line() for _ in range(350)]) + [{"store_id": 5}],
         warehouse_charges=printed([charge(n) for n in range(400)])
         + [{"store_id": 7, "charge_type": "shipment order"}],
         corrected_charges=printed(corrections),

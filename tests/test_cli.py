@@ -1,5 +1,6 @@
 """The command line, from loose files to a consolidated workbook."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -37,6 +38,17 @@ def test_two_weeks_of_files_become_reports_and_then_one(spark, tmp_path, output)
     assert skipped.select("file_name", "reason").collect() == [("lost.xlsx", "missing")]
 
 
+def test_each_kind_of_ledger_comes_from_loose_files(spark, tmp_path):
+    orders, bill = tmp_path / "orders.csv", tmp_path / "bill.xlsx"
+    orders.write_bytes(export_file(LINES[:6])["file_bytes"])
+    ledger = partial(JOBS["ledger_from_files"], spark, str(orders))
+    with pytest.raises(ValueError, match="bill.xlsx: missing"):
+        ledger(str(bill))
+    bill.write_bytes(bill_file(CHARGES[:11])["file_bytes"])
+    kinds = (ledger(), ledger(str(bill)), ledger(str(bill), shipped_only=True))
+    assert [rows.count() for rows in kinds] == [6, 9, 8]
+
+
 def test_options_reach_the_job_and_results_can_be_saved(spark, small_dir, output, capsys):
     main(["worst_orders", small_dir, "--places", "2", "--save", output, "--show", "0"])
     assert {row.place for row in StoredTable(spark, output).read().collect()} == {1, 2}

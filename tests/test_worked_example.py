@@ -4,15 +4,15 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import entry, line, shipment, write_tables
+from tests.comparison import assert_same_rows, defined_result
 from weekbook import CURRENT_RULES
 from weekbook.functions.amounts import as_doubles
 from weekbook.functions.packs import line_cogs
 from weekbook.jobs import JOBS
-from weekbook.operators.ledger import harmonize_ledger
-from weekbook.operators.summary import attach_period_inputs, ledger_totals
+from weekbook.operators.ledger import harmonize_ledger, master_ledger
+from weekbook.operators.summary import SUMMARY_COLUMNS, summarize_ledger
 from weekbook.sources.layouts import WAREHOUSE_CHARGES
 from weekbook.sources.tables import InputTables
 
@@ -146,11 +146,16 @@ def test_totals_of_a_ledger_saved_in_the_old_layout(spark, tmp_path):
             "free_sample,box,39,273,,0,,186.25",
         )
     ]
-    data_dir = write_tables(tmp_path, saved_ledger=saved, period_inputs=[entry(15802, 23.39)])
+    data_dir = write_tables(
+        tmp_path,
+        saved_ledger=saved,
+        warehouse_charges=[{"charge_type": "Receiving", "receiving_fee": "33"}],
+        period_inputs=[entry(15802, 23.39)],
+    )
     tables = InputTables(spark, data_dir)
     ledger = harmonize_ledger(tables.saved_ledger)
-    sums = ledger_totals(ledger.withColumn("bar_cogs", line_cogs(ledger.total_bars_sold)))
-    summary = attach_period_inputs(sums.withColumn("overhead_cost", F.lit(33)), tables.entries)
+    ledger = ledger.withColumn("bar_cogs", line_cogs(ledger.total_bars_sold))
+    summary = summarize_ledger(ledger, tables.charges, tables.entries)
     assert_figures(
         as_doubles(summary).collect(),
         revenue=[3078.74],
@@ -164,6 +169,13 @@ def test_totals_of_a_ledger_saved_in_the_old_layout(spark, tmp_path):
     )
 
 
+def test_summarizing_the_built_ledger_gives_the_same_figures(spark, awkward_dir):
+    tables = InputTables(spark, awkward_dir)
+    ledger = master_ledger(tables.lines, tables.charges)
+    summary = summarize_ledger(ledger, tables.charges, tables.entries).select(*SUMMARY_COLUMNS)
+    assert_same_rows(summary, defined_result("period_summary", awkward_dir))
+
+
 def test_required_columns_are_demanded_and_optional_ones_read_as_null(spark, small_dir):
     raw = InputTables(spark, small_dir).raw(WAREHOUSE_CHARGES)
     with pytest.raises(ValueError, match="warehouse_charges lacks required columns: packaging"):

@@ -53,7 +53,7 @@ def train_classifier(training: DataFrame) -> PipelineModel:
         RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
         LogisticRegression(
-            weightCol="count", regParam=0.001, standardization=False, maxIter=30, tol=1e-3
+            weightCol="count", regParam=0.001, standardization=False, maxIter=15, tol=1e-3
         ),
     ]
     return Pipeline(stages=stages).fit(examples)

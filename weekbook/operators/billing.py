@@ -19,7 +19,7 @@ from weekbook.functions.charges import (
 from weekbook.functions.labels import NOT_AVAILABLE
 from weekbook.functions.packs import total_cogs
 from weekbook.operators.inputs import coerce_period_inputs
-from weekbook.operators.skew import BLOCK, lookup, running_sum
+from weekbook.operators.skew import BLOCK, having_keys, lookup, running_sum
 from weekbook.operators.summary import booked, booked_overhead, booked_shipment_cost
 from weekbook.rules import CURRENT_RULES, ORDER, PERIOD, Rules
 from weekbook.session import checkpoint
@@ -60,6 +60,22 @@ def latest_revisions(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy(*PERIOD).agg(F.max("revision").alias("revision"))
 
 
+def revision_changes(charges: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The charges that a bill's latest revision ``added``, ``removed`` or ``repriced``."""
+    latest = latest_revisions(corrections)
+    original = having_keys(charges, latest, PERIOD).withColumn("before", billed_amount())
+    revised = having_keys(corrections, latest, [*PERIOD, "revision"])
+    before, after = F.col("billed_before"), F.col("billed_after")
+    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("repriced")
+    return (
+        original.unionByName(revised.withColumn("after", billed_amount()), allowMissingColumns=True)
+        .groupBy(*PERIOD, "charge_id")
+        .agg(F.sum("before").alias("billed_before"), F.sum("after").alias("billed_after"))
+        .where(~before.eqNullSafe(after))
+        .withColumns({"difference": or_zero(after) - or_zero(before), "change": change})
+    )
+
+
 def charge_coverage(activity: DataFrame) -> DataFrame:
     """Per period and kind of charge, the amount billed and the amount that the summary books."""
     bucket = (

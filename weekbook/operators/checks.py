@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weekbook.functions.amounts import FINE_TOTAL, or_zero, ratio, total, whole, within_tolerance
 from weekbook.functions.cells import number, text
 from weekbook.operators.ledger import row_revenue
+from weekbook.operators.skew import lookup
 from weekbook.operators.statement import first_summary_row, recount_note
 from weekbook.operators.stock import store_weeks
 from weekbook.operators.summary import UNITS_RECOUNTED, UNITS_SOLD, ledger_totals
@@ -43,6 +44,29 @@ def check_units_vs_ledger(saved_summaries: DataFrame, ledger: DataFrame) -> Data
     )
 
 
+def check_saved_summaries(saved_summaries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per period that still has its ledger, each saved total against the ledger's own."""
+    figures = ("revenue", "shipping_collected", "taxes_collected", "cogs", "bars_sold")
+    stated = (
+        saved_summaries.withColumnRenamed("cogs_total", "cogs")
+        .groupBy(*PERIOD)
+        .agg(*(first_summary_row(name).alias(f"stated_{name}") for name in figures))
+    )
+    pairs = [
+        F.struct(
+            F.lit(name).alias("figure"),
+            F.col(f"stated_{name}").cast(FINE_TOTAL).alias("stated"),
+            F.col(name).cast(FINE_TOTAL).alias("from_ledger"),
+        )
+        for name in figures
+    ]
+    return (
+        stated.join(ledger_totals(ledger), PERIOD)
+        .select(*PERIOD, F.inline(F.array(*pairs)))
+        .withColumn("ok", within_tolerance(F.col("stated") - F.col("from_ledger")))
+    )
+
+
 def check_report_identities(figures: DataFrame) -> DataFrame:
     """Whether each report's revenue and profit follow from its other lines.
 
@@ -126,6 +150,41 @@ def check_order_totals(exports: DataFrame) -> DataFrame:
     )
 
 
+def pasted_order_lines(entries: DataFrame) -> DataFrame:
+    """The order heads that stand in one export more than once, and what the copies add.
+
+    Only lines with a total are compared, since an order may well have two equal further lines.
+    """
+    content = entries.drop("line_id").columns
+    extra = F.col("copies") - 1
+    return (
+        entries.dropna(subset=["order_id", "total"])
+        .groupBy(*content)
+        .agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("copies"))
+        .where(extra > 0)
+        .select(
+            *PERIOD,
+            F.col("order_id").alias("order_name"),
+            "first_line_id",
+            "copies",
+            (or_zero(row_revenue()) * extra).alias("extra_revenue"),
+            (F.col("total_bars_sold") * extra).alias("extra_bars"),
+        )
+    )
+
+
+def misfiled_orders(exports: DataFrame, periods: DataFrame) -> DataFrame:
+    """The orders paid outside the dates in the name of their period's bill, and by how much."""
+    start, end, paid = F.col("period_start"), F.col("period_end"), F.col("paid_day")
+    named = periods.where((F.col("origin") == "name") & (start <= end))
+    days_outside = F.datediff(paid, F.when(paid < start, start).otherwise(end))
+    return (
+        lookup(exports, named, PERIOD)
+        .where(~paid.between(start, end))
+        .select(*PERIOD, "order_name", paid, days_outside.alias("days_outside"), "revenue")
+    )
+
+
 def bad_number_cells(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per store and column of a raw table: its missing, numeric and unreadable cells.
 

@@ -11,6 +11,7 @@ from weekbook.functions.packs import classify_pack, classify_sample, line_cogs,
 from weekbook.operators.skew import left_join_many
 from weekbook.rules import (
     CURRENT_RULES,
+    LEGACY_RULES,
     PERIOD,
     SAMPLE_SOURCE,
     SENDOUT_EMAIL,
@@ -160,6 +161,12 @@ def master_ledger(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_R
     return _with_samples(costed, charges, rules)
 
 
+def shipped_only_ledger(lines: DataFrame, charges: DataFrame) -> DataFrame:
+    """The master ledger under the older rules and in the old layout."""
+    rows = master_ledger(lines, charges, LEGACY_RULES)
+    return rows.withColumnRenamed(PACK, LEGACY_PACK).drop(EXCLUDED)
+
+
 def ledger_without_fanout(
     lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_RULES
 ) -> DataFrame:

@@ -190,6 +190,15 @@ def summarize(
     return attach_period_inputs(period_totals(lines, charges, rules), entries)
 
 
+def summarize_ledger(ledger: DataFrame, charges: DataFrame, entries: DataFrame) -> DataFrame:
+    """Like :func:`summarize`, from a ledger that was saved and perhaps corrected by hand."""
+    overhead = charges.groupBy(*PERIOD).agg(
+        total(F.when(is_overhead(), billed_amount())).alias("overhead_cost")
+    )
+    sums = ledger_totals(ledger).join(overhead, PERIOD, "full").fillna(0)
+    return attach_period_inputs(sums, entries)
+
+
 @reusable
 def _line_activity() -> list[Column]:
     return [

@@ -33,6 +33,12 @@ def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(billing.duplicate_billing(InputTables(spark, data_dir).charges))
 
 
+def bill_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the warehouse changed when it reissued a bill, charge by charge."""
+    tables = InputTables(spark, data_dir)
+    return as_doubles(billing.revision_changes(tables.charges, tables.corrections))
+
+
 def orphan_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each shipment that the ledger drops has no order in the same week's export."""
     tables = InputTables(spark, data_dir)

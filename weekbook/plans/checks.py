@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from weekbook.functions.amounts import as_doubles
 from weekbook.functions.cells import number
 from weekbook.operators import archive, checks, consolidation, stock_breaks
-from weekbook.operators.ledger import harmonize_ledger
+from weekbook.operators.inputs import billing_periods
+from weekbook.operators.ledger import harmonize_ledger, project_order_lines
 from weekbook.operators.metrics import report_figures
 from weekbook.operators.orders import exported_orders
 from weekbook.operators.stock import pos_position
@@ -24,6 +25,13 @@ def check_units_vs_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_units_vs_ledger(tables.saved_summaries, ledger)
 
 
+def check_saved_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved summary's money and bars still follow from the ledger saved with it."""
+    tables = InputTables(spark, data_dir)
+    ledger = harmonize_ledger(tables.saved_ledger)
+    return as_doubles(checks.check_saved_summaries(tables.saved_summaries, ledger))
+
+
 def check_report_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each archived report's revenue and profit lines add up."""
     figures = read_figures(InputTables(spark, data_dir).archive)
@@ -68,6 +76,19 @@ def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(checks.check_order_totals(exports))
 
 
+def pasted_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were pasted into one export twice, with the revenue and bars thus added."""
+    entries = project_order_lines(InputTables(spark, data_dir).lines)
+    return as_doubles(checks.pasted_order_lines(entries))
+
+
+def misfiled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders booked in a week other than the one in which they were paid."""
+    tables = InputTables(spark, data_dir)
+    periods = billing_periods(tables.charges, tables.entries)
+    return as_doubles(checks.misfiled_orders(exported_orders(tables.lines), periods))
+
+
 def bad_number_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many amounts and quantities drop out of the totals because they aren't numbers."""
     tables = InputTables(spark, data_dir)

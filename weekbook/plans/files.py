@@ -5,16 +5,23 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekbook.functions.amounts import as_doubles
 from weekbook.operators.consolidation import SECTIONS
-from weekbook.operators.ledger import ENTRY_COLUMNS
+from weekbook.operators.ledger import (
+    ENTRY_COLUMNS,
+    master_ledger,
+    orders_only_ledger,
+    shipped_only_ledger,
+)
 from weekbook.operators.skew import having_keys
 from weekbook.plans.consolidation import consolidate_workbooks, save_combined_workbooks
 from weekbook.plans.publishing import PublishedReports, report_deliveries
 from weekbook.rules import CURRENT_RULES, PERIOD, Rules
-from weekbook.session import output_folder
+from weekbook.session import checkpoint, output_folder
 from weekbook.sinks.tables import StoredTable
 from weekbook.sinks.workbooks import write_workbooks
-from weekbook.sources.decoding import BILLING, ORDERS, REPORTS
+from weekbook.sources import inbox
+from weekbook.sources.decoding import BILLING, ORDERS, REPORTS, decode_files
 from weekbook.sources.files import read_files
 from weekbook.sources.layouts import PERIOD_INPUTS
 
@@ -56,6 +63,25 @@ def report_from_files(
     return outcome
 
 
+def ledger_from_files(
+    spark: SparkSession, orders_file: str, bill_file: str | None = None, shipped_only: bool = False
+) -> DataFrame:
+    """Just the ledger of an order export, with its warehouse costs if a bill is given.
+
+    ``shipped_only`` asks for the older kind of ledger. A file that can't be loaded is an error.
+    """
+    if shipped_only and not bill_file:
+        raise ValueError("the shipped-only ledger needs a bill")
+    paths = [(ORDERS, orders_file), *([(BILLING, bill_file)] if bill_file else [])]
+    blocks = checkpoint(decode_files(read_files(spark, paths, store_id=1, period_no=1)))
+    if rejected := inbox.rejected_files(inbox.file_statuses(blocks)).first():
+        raise ValueError(f"cannot load {rejected.file_name}: {rejected.reason}")
+    lines, charges = inbox.order_export_lines(blocks), inbox.bill_charges(blocks)
+    with_bill = shipped_only_ledger if shipped_only else master_ledger
+    rows = with_bill(lines, charges) if bill_file else orders_only_ledger(lines)
+    return as_doubles(rows.drop(*PERIOD))
+
+
 def combine_files(
     spark: SparkSession,
     report_files: Sequence[str],

@@ -1,13 +1,17 @@
 """Jobs that build, migrate and reload ledgers."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weekbook.functions.amounts import as_doubles
+from weekbook.functions.cells import text
 from weekbook.operators import ledger
 from weekbook.operators.summary import UNITS_SOLD, ledger_totals
-from weekbook.rules import CURRENT_RULES, LEGACY_RULES, PERIOD, Rules
+from weekbook.rules import CURRENT_RULES, PERIOD, Rules
 from weekbook.session import output_folder
 from weekbook.sinks.tables import save_csv, save_table
+from weekbook.sources.layouts import ORDER_LINES
 from weekbook.sources.tables import InputTables
 
 
@@ -28,9 +32,11 @@ def orders_only_ledger(
 ) -> DataFrame:
     """Pack, bars and cost of goods of every order line, before the warehouse bill is in.
 
-    Writes ``orders_only_ledger`` as CSV.
+    Writes ``orders_only_ledger`` as CSV. The columns that only describe a line may be absent.
     """
-    rows = ledger.orders_only_ledger(InputTables(spark, data_dir).lines, rules)
+    descriptive = frozenset(name for name, read in ORDER_LINES.cells.items() if read is text)
+    lines = InputTables(spark, data_dir).typed(replace(ORDER_LINES, optional=descriptive))
+    rows = ledger.orders_only_ledger(lines, rules)
     return as_doubles(save_csv(rows, f"{output_folder(spark, output_dir)}/orders_only_ledger"))
 
 
@@ -42,11 +48,7 @@ def shipped_only_ledger(
     Writes ``shipped_only_ledger`` as CSV, in the old layout.
     """
     tables = InputTables(spark, data_dir)
-    rows = (
-        ledger.master_ledger(tables.lines, tables.charges, LEGACY_RULES)
-        .withColumnRenamed(ledger.PACK, ledger.LEGACY_PACK)
-        .drop(ledger.EXCLUDED)
-    )
+    rows = ledger.shipped_only_ledger(tables.lines, tables.charges)
     return as_doubles(save_csv(rows, f"{output_folder(spark, output_dir)}/shipped_only_ledger"))
 
 

@@ -61,7 +61,8 @@ def merge_order_book(
         for exports in _in_ranges(lines, "period_no", batches):
             apply_exports(book, exports, rules)
 
-    concurrently(spark, merge, partial(unnamed.upsert, lines.where(F.col("order_name").isNull())))
+    strays = lines.where(F.col("order_name").isNull()).hint("rebalance")
+    concurrently(spark, merge, partial(unnamed.upsert, strays))
     return as_doubles(book.read().select(*BOOK_COLUMNS))
 
 
