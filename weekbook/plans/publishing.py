@@ -15,7 +15,12 @@ from weekbook.operators.inputs import (
 from weekbook.operators.ledger import master_ledger
 from weekbook.operators.skew import having_keys, lookup
 from weekbook.operators.statement import period_statement
-from weekbook.operators.summary import attach_period_inputs, period_totals, summarize
+from weekbook.operators.summary import (
+    activity_rows,
+    activity_totals,
+    attach_period_inputs,
+    period_totals,
+)
 from weekbook.rules import CURRENT_RULES, PERIOD, Rules
 from weekbook.session import checkpoint, concurrently, output_folder
 from weekbook.sinks.tables import StoredTable
@@ -148,11 +153,12 @@ def publish_weeks(
     lines, charges, entries = (
         rows.where(in_weeks) for rows in (tables.lines, tables.charges, tables.entries)
     )
-    resuming = reports.periods.exists()
-    if resuming:
-        done = reports.periods.read().where(in_weeks)
-        lines, charges = (lookup(rows, done, PERIOD, "left_anti") for rows in (lines, charges))
-    summary = checkpoint(summarize(lines, charges, entries, rules).where(has_required_inputs()))
+    activity, resuming = activity_rows(lines, charges, rules), reports.periods.exists()
+    done = reports.periods.read().where(in_weeks) if resuming else None
+    if resuming and not done.isEmpty():
+        activity = lookup(activity, done, PERIOD, "left_anti")
+    summary = attach_period_inputs(activity_totals(activity, rules), entries)
+    summary = checkpoint(summary.where(has_required_inputs()))
     if resuming and summary.isEmpty():
         return
     ledger = having_keys(master_ledger(lines, charges, rules), summary, PERIOD)
