@@ -45,6 +45,22 @@ def test_each_planted_break_is_traced_to_its_report(spark, tmp_path):
     ]
 
 
+def test_errors_within_a_report_are_told_apart(spark, tmp_path):
+    def week(number: int, opening: int, sold: int, closing: int) -> tuple[str, dict]:
+        packs = {"Case Bars Sold": 0, "Box Bars Sold": 70, "Single Bars Sold": 0}
+        stock = {"Starting Inventory": opening, "Ending Inventory": closing}
+        return report(number, packs | stock | {"Total Inventory Sold": sold})
+
+    reports = [week(0, 1000, 73, 927), week(1, 927, -70, 857), week(2, 900, 70, 787)]
+    causes = explain_stock_breaks(spark, write_tables(tmp_path, **archive_tables(reports)))
+    assert sorted(causes.select("check_name", "report_id", "cause", "bars").collect()) == [
+        ("bars_breakdown", 1, "truncation", -3),
+        ("bars_breakdown", 2, "negated_total", 140),
+        ("inventory_balance", 2, "negated_total", 140),
+        ("warehouse_balance", 3, "missing_figure", 787),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_the_causes_of_a_failed_check_add_up_to_its_difference(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

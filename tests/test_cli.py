@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import bill_file, export_file
+from tests.builders import bill_file, export_file, line, write_tables
 from tests.test_workbooks import tabs_of
 from tests.test_worked_example import CHARGES, LINES
 from weekbook.cli import build_parser, main
@@ -56,6 +56,16 @@ def test_options_reach_the_job_and_results_can_be_saved(spark, small_dir, output
     assert "share_of_losses" in capsys.readouterr().out
 
 
+def test_rules_come_from_a_file(spark, tmp_path, output):
+    rules = tmp_path / "rules.toml"
+    rules.write_text(
+        'batch_cost = 250\nbatch_bars = 100\nline_bands = [{ pack = "case", above = 9.99 }]'
+    )
+    data_dir = write_tables(tmp_path, order_lines=[line("#1", 2, 10)])
+    main(["order_margins", data_dir, "--rules", str(rules), "--save", output])
+    assert StoredTable(spark, output).read().first().cogs == 2 * 168 * 2.5
+
+
 def test_a_bad_amount_is_a_usage_error():
     with pytest.raises(SystemExit):
         build_parser().parse_args(["audit_order_sample", "data", "--interval", "much"])

@@ -10,6 +10,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from weekbook.jobs import JOBS, Job
+from weekbook.rules import Rules, load_rules
 from weekbook.session import build_session
 from weekbook.sinks.tables import StoredTable, save_csv, save_table
 
@@ -69,6 +70,9 @@ def amount(text: str) -> Decimal:
 def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in inspect.signature(job).parameters.values():
         kind = parameter.annotation
+        if kind is Rules:
+            note = "a TOML file of changes to the current rules"
+            command.add_argument("--rules", type=load_rules, default=parameter.default, help=note)
         if isinstance(kind, UnionType):
             kind = get_args(kind)[0]
         if get_origin(kind) is Sequence:

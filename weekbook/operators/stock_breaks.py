@@ -14,6 +14,7 @@ from weekbook.operators.consolidation import check_stock_rollups, store_totals
 from weekbook.operators.metrics import STOCK_FIGURES
 from weekbook.operators.skew import earlier_max, lookup
 from weekbook.operators.statement import PACK_BARS
+from weekbook.rules import BARS_PER_PACK
 from weekbook.session import checkpoint
 
 _CHECK = ["store_id", "check_name"]
@@ -22,10 +23,14 @@ _CHECK = ["store_id", "check_name"]
 def explain_stock_breaks(figures: DataFrame) -> DataFrame:
     """One row per failed check, report and likely ``cause``, with the ``bars`` it accounts for.
 
-    Causes are ``restock``, ``lost_report``, ``copied_report``, ``overlapping_report``,
-    ``undated_report``, ``earlier_history`` (the series starts after the team's first sale),
-    ``hand_edit``, ``truncation``, ``oversold`` and ``missing_figure``. What blank cells keep from
-    being traced is one ``missing_figure`` row without a report.
+    The causes are:
+
+    - ``restock``, ``lost_report``, ``copied_report``, ``overlapping_report``, ``undated_report``;
+    - ``earlier_history``: the series starts after the sales team's first sale;
+    - ``negated_total``: the labels lost their apostrophes, so the deduction was read as the total;
+    - ``truncation`` of fractional quantities, and ``oversold`` stock;
+    - ``missing_figure``: without a report where blank cells keep it from being traced;
+    - ``hand_edit`` for whatever has no such explanation.
     """
     figures = checkpoint(
         figures.where("has_stock").withColumns({name: whole(name) for name in STOCK_FIGURES})
@@ -83,25 +88,20 @@ def _breaks(figures: DataFrame) -> DataFrame:
     packs = PACK_BARS.values()
     pack_error = sum(map(or_zero, packs)) - sold
     warehouse_error = or_zero(end) - or_zero("pos_issued") - or_zero("warehouse_bars")
+    own_error = F.col("own_error")
+    # An edited balance shows twice, with opposite signs: within its report and in the jump.
+    edited_balance = (jump == -own_error) | (jump == -F.col("earlier.own_error"))
+    jump_cause = F.when(edited_balance, "hand_edit").when(jump < 0, "restock")
+    part_of_a_box = pack_error.between(-BARS_PER_PACK["box"], 1) & (F.abs(own_error) <= 1)
     terms = [
-        _term("bars_breakdown", pack_error, _own_cause(pack_error, *packs, "bars_sold")),
-        _term("inventory_balance", F.col("own_error"), _own_cause(F.col("own_error"), "bars_sold")),
-        _term(
-            "inventory_balance",
-            jump,
-            F.when(jump == -F.col("earlier.own_error"), "hand_edit").otherwise(
-                _series_cause(F.when(jump < 0, "restock"))
-            ),
-        ),
-        _term(
-            "pos_balance",
-            team_jump,
-            _series_cause(F.when(F.col("pos_singles_sold").isNull(), "missing_figure")),
-        ),
+        _term("bars_breakdown", pack_error, _sales_cause(pack_error, part_of_a_box, *packs)),
+        _term("inventory_balance", own_error, _sales_cause(own_error, F.abs(own_error) == 1)),
+        _term("inventory_balance", jump, _series_cause(jump_cause)),
+        _term("pos_balance", team_jump, _series_cause(_if_blank("pos_singles_sold"))),
         _term(
             "warehouse_balance",
             warehouse_error,
-            _own_cause(warehouse_error, "ending_inventory", "pos_issued", "warehouse_bars"),
+            _if_blank("ending_inventory", "pos_issued", "warehouse_bars").otherwise("hand_edit"),
             if_latest=True,
         ),
         _term(
@@ -117,11 +117,15 @@ def _breaks(figures: DataFrame) -> DataFrame:
     )
 
 
-def _own_cause(error: Column, *figures: str) -> Column:
-    """Why figures of one report don't add up. Counts are truncated, which can lose a bar."""
-    blank = F.exists(F.array(*figures), lambda figure: figure.isNull())
-    return (
-        F.when(blank, "missing_figure").when(F.abs(error) == 1, "truncation").otherwise("hand_edit")
+def _if_blank(*figures: str) -> Column:
+    return F.when(F.exists(F.array(*figures), lambda figure: figure.isNull()), "missing_figure")
+
+
+def _sales_cause(error: Column, truncated: Column, *figures: str) -> Column:
+    """Why a report's bars sold don't agree with its other figures."""
+    negated = (error > 0) & (error == -2 * F.col("bars_sold"))
+    return F.when(negated, "negated_total").otherwise(
+        _if_blank("bars_sold", *figures).when(truncated, "truncation").otherwise("hand_edit")
     )
 
 

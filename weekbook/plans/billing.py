@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekbook.functions.amounts import as_doubles
 from weekbook.operators import billing
 from weekbook.operators.summary import activity_rows, order_activity
+from weekbook.rules import CURRENT_RULES, Rules
 from weekbook.sources.tables import InputTables
 
 
@@ -13,19 +14,21 @@ def overhead_by_fee(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(billing.overhead_by_fee(InputTables(spark, data_dir).charges))
 
 
-def charge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def charge_coverage(spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES) -> DataFrame:
     """How much of each bill the summary books, drops or repeats."""
-    return as_doubles(billing.charge_coverage(_activity(spark, data_dir)))
+    return as_doubles(billing.charge_coverage(_activity(spark, data_dir, rules)))
 
 
-def fanout_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def fanout_overstatement(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """How far multi-line orders and split shipments inflate each period's reported figures."""
-    return as_doubles(billing.fanout_overstatement(_activity(spark, data_dir)))
+    return as_doubles(billing.fanout_overstatement(_activity(spark, data_dir, rules)))
 
 
-def giveaway_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def giveaway_costs(spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES) -> DataFrame:
     """What free samples and sales-team send-outs cost in each period, against its revenue."""
-    return as_doubles(billing.giveaway_costs(_activity(spark, data_dir)))
+    return as_doubles(billing.giveaway_costs(_activity(spark, data_dir, rules), rules))
 
 
 def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +58,6 @@ def approx_shipment_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return billing.shipment_cost_quantiles(InputTables(spark, data_dir).charges)
 
 
-def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def _activity(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     tables = InputTables(spark, data_dir)
-    return order_activity(activity_rows(tables.lines, tables.charges))
+    return order_activity(activity_rows(tables.lines, tables.charges, rules), rules)

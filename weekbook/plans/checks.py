@@ -13,6 +13,7 @@ from weekbook.operators.orders import exported_orders
 from weekbook.operators.stock import pos_position
 from weekbook.plans.consolidation import read_figures
 from weekbook.plans.periods import summarize_tables
+from weekbook.rules import CURRENT_RULES, Rules
 from weekbook.session import checkpoint
 from weekbook.sources.layouts import ORDER_LINES, WAREHOUSE_CHARGES, Layout
 from weekbook.sources.tables import InputTables
@@ -64,9 +65,11 @@ def report_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.series_gaps(archive.select_sheet_by_name(InputTables(spark, data_dir).archive))
 
 
-def check_opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_opening_balances(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Where the balances that an owner typed differ from the previous period's closing ones."""
-    summary = summarize_tables(InputTables(spark, data_dir))
+    summary = summarize_tables(InputTables(spark, data_dir), rules)
     return checks.check_opening_balances(pos_position(summary))
 
 
@@ -76,9 +79,11 @@ def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(checks.check_order_totals(exports))
 
 
-def pasted_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def pasted_order_lines(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """The orders that were pasted into one export twice, with the revenue and bars thus added."""
-    entries = project_order_lines(InputTables(spark, data_dir).lines)
+    entries = project_order_lines(InputTables(spark, data_dir).lines, rules)
     return as_doubles(checks.pasted_order_lines(entries))
 
 

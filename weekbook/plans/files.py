@@ -64,7 +64,11 @@ def report_from_files(
 
 
 def ledger_from_files(
-    spark: SparkSession, orders_file: str, bill_file: str | None = None, shipped_only: bool = False
+    spark: SparkSession,
+    orders_file: str,
+    bill_file: str | None = None,
+    shipped_only: bool = False,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """Just the ledger of an order export, with its warehouse costs if a bill is given.
 
@@ -77,8 +81,12 @@ def ledger_from_files(
     if rejected := inbox.rejected_files(inbox.file_statuses(blocks)).first():
         raise ValueError(f"cannot load {rejected.file_name}: {rejected.reason}")
     lines, charges = inbox.order_export_lines(blocks), inbox.bill_charges(blocks)
-    with_bill = shipped_only_ledger if shipped_only else master_ledger
-    rows = with_bill(lines, charges) if bill_file else orders_only_ledger(lines)
+    if shipped_only:
+        rows = shipped_only_ledger(lines, charges)
+    elif bill_file:
+        rows = master_ledger(lines, charges, rules)
+    else:
+        rows = orders_only_ledger(lines, rules)
     return as_doubles(rows.drop(*PERIOD))
 
 

@@ -13,14 +13,17 @@ from weekbook.operators.archive import select_report_sheets
 from weekbook.operators.metrics import financial_metric_map, report_figures
 from weekbook.operators.sales import weekly_bars
 from weekbook.plans.orders import tracked_orders
+from weekbook.rules import CURRENT_RULES, Rules
 from weekbook.session import checkpoint, output_folder
 from weekbook.sinks.tables import save_table
 from weekbook.sources.tables import InputTables
 
 
-def price_band_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_band_clusters(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Each store's own bar, box and case price bands, derived from its sales."""
-    return as_doubles(price_bands.cluster_prices(InputTables(spark, data_dir).lines))
+    return as_doubles(price_bands.cluster_prices(InputTables(spark, data_dir).lines, rules))
 
 
 def shipment_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +49,14 @@ def estimate_unbilled_shipping(
 
 
 def sendout_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = CURRENT_RULES
 ) -> DataFrame:
     """Which samples were really sales-team stock, including wordings that the keywords miss.
 
     Saves the model in a new, dated folder under ``sendout_models`` and scores with what was saved.
     """
     tables = InputTables(spark, data_dir)
-    samples = checkpoint(sendouts.labelled_samples(tables.charges, tables.verdicts))
+    samples = checkpoint(sendouts.labelled_samples(tables.charges, tables.verdicts, rules))
     name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     path = f"{output_folder(spark, output_dir)}/sendout_models/{name}"
     sendouts.train_classifier(samples.where(F.col("role") == "train")).save(path)
@@ -69,14 +72,20 @@ def sendout_classifier(
     )
 
 
-def smoothed_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_sales_trend(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Each store's weekly sales smoothed into a level and a trend, with next week's forecast."""
-    return as_doubles(demand.smooth_sales(weekly_bars(InputTables(spark, data_dir).lines)))
+    weekly = weekly_bars(InputTables(spark, data_dir).lines, rules)
+    return as_doubles(demand.smooth_sales(weekly))
 
 
-def forecast_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_weekly_demand(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Each store's bars forecast four weeks ahead, tested on the latest four weeks."""
-    return as_doubles(demand.forecast_latest_weeks(weekly_bars(InputTables(spark, data_dir).lines)))
+    weekly = weekly_bars(InputTables(spark, data_dir).lines, rules)
+    return as_doubles(demand.forecast_latest_weeks(weekly))
 
 
 def match_reworded_labels(spark: SparkSession, data_dir: str) -> DataFrame:

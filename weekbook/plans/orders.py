@@ -7,25 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from weekbook.functions.amounts import as_doubles
 from weekbook.operators import orders
 from weekbook.operators.billing import indirect_costs
-from weekbook.rules import ORDER
+from weekbook.rules import CURRENT_RULES, ORDER, Rules
 from weekbook.sources.tables import InputTables
 
 
-def tracked_orders(tables: InputTables) -> DataFrame:
+def tracked_orders(tables: InputTables, rules: Rules = CURRENT_RULES) -> DataFrame:
     """Every order once, with its shipments and status."""
-    return orders.order_fulfilment(orders.order_book(tables.lines), tables.charges)
+    return orders.order_fulfilment(orders.order_book(tables.lines, rules), tables.charges)
 
 
-def overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_exports(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """The orders that appear in more than one weekly export, and so in more than one report."""
-    exports = orders.exported_orders(InputTables(spark, data_dir).lines)
+    exports = orders.exported_orders(InputTables(spark, data_dir).lines, rules)
     return as_doubles(orders.overlapping_exports(exports))
 
 
-def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_fulfilment(spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES) -> DataFrame:
     """Every order with its shipments from any period, so that late and unshipped ones show."""
     return as_doubles(
-        tracked_orders(InputTables(spark, data_dir)).select(
+        tracked_orders(InputTables(spark, data_dir), rules).select(
             *ORDER,
             "first_period",
             "shipments",
@@ -38,31 +40,42 @@ def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fulfilled_period_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfilled_period_financials(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Each order booked once, in the period it was fulfilled, so that costs meet revenue."""
-    return as_doubles(orders.fulfilled_financials(tracked_orders(InputTables(spark, data_dir))))
+    tracked = tracked_orders(InputTables(spark, data_dir), rules)
+    return as_doubles(orders.fulfilled_financials(tracked, rules))
 
 
-def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_order_backlog(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """At the close of each week, the number, value and age of the orders not yet shipped."""
     tables = InputTables(spark, data_dir)
-    return as_doubles(orders.open_backlog(tracked_orders(tables), tables.periods))
+    return as_doubles(orders.open_backlog(tracked_orders(tables, rules), tables.periods))
 
 
-def order_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_margins(spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES) -> DataFrame:
     """The profit and margin of every order, with all its shipments counted once."""
-    return as_doubles(orders.order_margins(tracked_orders(InputTables(spark, data_dir))))
+    tracked = tracked_orders(InputTables(spark, data_dir), rules)
+    return as_doubles(orders.order_margins(tracked, rules))
 
 
-def worst_orders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def worst_orders(
+    spark: SparkSession, data_dir: str, places: int = 10, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Each store's orders with the greatest loss."""
-    margins = orders.order_margins(tracked_orders(InputTables(spark, data_dir)))
+    margins = orders.order_margins(tracked_orders(InputTables(spark, data_dir), rules), rules)
     return as_doubles(orders.worst_orders(margins, places))
 
 
-def shipping_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_recovery(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """How much of the warehouse's shipping cost buyers pay for, by store and order size."""
-    return as_doubles(orders.shipping_recovery(tracked_orders(InputTables(spark, data_dir))))
+    tracked = tracked_orders(InputTables(spark, data_dir), rules)
+    return as_doubles(orders.shipping_recovery(tracked))
 
 
 def allocate_period_costs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,11 +97,13 @@ def export_period_workbooks(
     return save_table(written, f"{output}/workbook_files")
 
 
-def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_change_impact(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Each period's results under the current rules beside those under the older ones."""
     tables = InputTables(spark, data_dir)
     compared = ("revenue", "bars_sold", "shipment_cost", "gross_profit")
-    current = summarize_tables(tables).select(*PERIOD, *compared)
+    current = summarize_tables(tables, rules).select(*PERIOD, *compared)
     legacy = summarize_tables(tables, LEGACY_RULES).select(
         *PERIOD, *(F.col(name).alias(f"legacy_{name}") for name in compared)
     )

@@ -23,7 +23,7 @@ from weekbook.operators.summary import (
 )
 from weekbook.rules import CURRENT_RULES, PERIOD, Rules
 from weekbook.session import checkpoint, concurrently, output_folder
-from weekbook.sinks.tables import StoredTable
+from weekbook.sinks.tables import StoredTable, in_weeks_of
 from weekbook.sources.decoding import BILLING, ORDERS, decode_files
 from weekbook.sources.inbox import bill_charges, file_statuses, order_export_lines
 from weekbook.sources.tables import InputTables
@@ -49,8 +49,8 @@ class PublishedReports:
 
     def describe(self, periods: DataFrame) -> DataFrame:
         """Add to each period the sizes and headline figures of what is stored, null if nothing."""
-        ledgers = self.ledger.read().groupBy(*PERIOD)
-        statements = self.statement.read().groupBy(*PERIOD)
+        ledgers = in_weeks_of(self.ledger.read(), periods).groupBy(*PERIOD)
+        statements = in_weeks_of(self.statement.read(), periods).groupBy(*PERIOD)
         sizes = ledgers.agg(
             F.count("*").alias("ledger_rows"), total("total_bars_sold").alias("ledger_bars")
         )
@@ -65,16 +65,24 @@ class PublishedReports:
 
 
 def period_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = CURRENT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    week: int | None = None,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """The weekly run for every store: order export and warehouse bill in, saved report out.
 
-    Writes ``ledger``, ``statement`` and ``periods`` under ``reports``; the last gives the reason
-    where a period can't be reported. A rerun replaces its own periods and leaves the others alone.
+    Covers one ``week`` of the inbox, or all of it. Writes ``ledger``, ``statement`` and ``periods``
+    under ``reports``; the last gives the reason where a period can't be reported. A rerun replaces
+    its own periods and leaves the others alone.
     """
     tables = InputTables(spark, data_dir)
+    files = tables.inbox(ORDERS, BILLING)
+    if week is not None:
+        files = files.where(F.col("period_no") == week)
     reports = PublishedReports(spark, f"{output_folder(spark, output_dir)}/reports")
-    return report_deliveries(tables.inbox(ORDERS, BILLING), tables.entries, reports, rules)
+    return report_deliveries(files, tables.entries, reports, rules)
 
 
 def report_deliveries(

@@ -6,22 +6,26 @@ from weekbook.functions.amounts import as_doubles
 from weekbook.operators import sales
 from weekbook.operators.orders import order_book
 from weekbook.operators.summary import activity_rows, order_activity
-from weekbook.rules import PERIOD
+from weekbook.rules import CURRENT_RULES, PERIOD, Rules
 from weekbook.session import output_folder
 from weekbook.sinks.tables import save_table
 from weekbook.sources.tables import InputTables
 
 
-def channel_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_financials(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Revenue, costs and contribution of each sales channel in every period."""
     tables = InputTables(spark, data_dir)
-    activity = order_activity(activity_rows(tables.lines, tables.charges))
-    return as_doubles(sales.channel_financials(activity))
+    activity = order_activity(activity_rows(tables.lines, tables.charges, rules), rules)
+    return as_doubles(sales.channel_financials(activity, rules))
 
 
-def weekly_sales_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_sales_rate(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Bars sold per week without samples and internal purchases, with a four-week rate."""
-    weekly = sales.sales_rate(sales.weekly_bars(InputTables(spark, data_dir).lines))
+    weekly = sales.sales_rate(sales.weekly_bars(InputTables(spark, data_dir).lines, rules))
     return as_doubles(weekly.select(*PERIOD, "bars", "rate", "growth"))
 
 
@@ -35,14 +39,18 @@ def buyer_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(sales.buyer_cohorts(order_book(InputTables(spark, data_dir).lines)))
 
 
-def unclassified_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def unclassified_prices(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """The sales that bring revenue but move no stock, as their price is in no pack band."""
-    return as_doubles(sales.unclassified_prices(InputTables(spark, data_dir).lines))
+    return as_doubles(sales.unclassified_prices(InputTables(spark, data_dir).lines, rules))
 
 
-def approx_frequent_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_prices(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """The price points that dominate each week across all stores, to keep the bands current."""
-    return as_doubles(sales.frequent_prices(InputTables(spark, data_dir).lines))
+    return as_doubles(sales.frequent_prices(InputTables(spark, data_dir).lines, rules))
 
 
 def approx_distinct_buyers(

@@ -7,35 +7,43 @@ from weekbook.operators import stock
 from weekbook.operators.sales import sales_rate, weekly_bars
 from weekbook.operators.summary import period_totals
 from weekbook.plans.periods import summarize_tables
+from weekbook.rules import CURRENT_RULES, Rules
 from weekbook.sources.tables import InputTables
 
 
-def pos_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_position(spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES) -> DataFrame:
     """Per period, the bars issued to and held by the sales team, and those at the warehouse."""
-    position = stock.pos_position(summarize_tables(InputTables(spark, data_dir)))
+    position = stock.pos_position(summarize_tables(InputTables(spark, data_dir), rules))
     return position.select(*stock.POSITION_COLUMNS)
 
 
-def carry_forward_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def carry_forward_balances(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Balances chained from week to week, so that owners type only their first opening figures."""
-    return as_doubles(stock.carry_forward_balances(summarize_tables(InputTables(spark, data_dir))))
+    summary = summarize_tables(InputTables(spark, data_dir), rules)
+    return as_doubles(stock.carry_forward_balances(summary))
 
 
-def pos_floored_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_floored_balances(
+    spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Sales-team stock that can't go below zero, which tells its sales from the warehouse's."""
     tables = InputTables(spark, data_dir)
-    return stock.floored_balances(period_totals(tables.lines, tables.charges))
+    return stock.floored_balances(period_totals(tables.lines, tables.charges, rules))
 
 
-def pos_stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_stock_ageing(spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES) -> DataFrame:
     """How much of each week's send-outs the sales team still holds, and for how long."""
     tables = InputTables(spark, data_dir)
-    return stock.stock_ageing(period_totals(tables.lines, tables.charges))
+    return stock.stock_ageing(period_totals(tables.lines, tables.charges, rules))
 
 
-def stock_cover(spark: SparkSession, data_dir: str, target_weeks: int = 8) -> DataFrame:
+def stock_cover(
+    spark: SparkSession, data_dir: str, target_weeks: int = 8, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """How many weeks each store's warehouse stock lasts, and the cases to order for the target."""
     tables = InputTables(spark, data_dir)
-    position = stock.pos_position(summarize_tables(tables))
-    rate = sales_rate(weekly_bars(tables.lines))
+    position = stock.pos_position(summarize_tables(tables, rules))
+    rate = sales_rate(weekly_bars(tables.lines, rules))
     return as_doubles(stock.stock_cover(position, rate, target_weeks))

@@ -1,6 +1,7 @@
 """Business rules: what a pack is, what a bar costs and which parcels are not sales."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 # A period is one store's week. Rows belong to the period of their file, whatever their dates say.
@@ -37,7 +38,7 @@ class Rules:
     """How order lines and warehouse charges become ledger rows.
 
     Attributes:
-        line_bands: Exports do not name the pack, so it is read off the line's price.
+        line_bands: Exports do not name the pack, so it is read off the price. Lowest first.
         sample_bands: The same for a sample's unit price. Without bands every sample is a box.
         sample_email: What the ledger shows in place of a buyer on a free sample.
         sendout_keywords: Lower-case phrases that mark a sample as stock for the sales team.
@@ -74,3 +75,15 @@ LEGACY_RULES = Rules(
     shipped_only=True,
     missing_cost=Decimal(0),
 )
+
+
+def load_rules(path: str) -> Rules:
+    """The current rules with those attributes changed that a TOML file sets."""
+    with open(path, "rb") as file:
+        changes = tomllib.load(file, parse_float=Decimal)
+    for name, value in changes.items():
+        if name.endswith("_bands"):
+            changes[name] = tuple(PriceBand(**band) for band in value)
+        elif name == "sendout_keywords":
+            changes[name] = tuple(keyword.lower() for keyword in value)
+    return replace(CURRENT_RULES, **changes)

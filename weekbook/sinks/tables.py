@@ -176,3 +176,13 @@ def save_table(rows: DataFrame, path: str, by_week: bool = False) -> DataFrame:
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as CSV with a header and return the files, read back with the same schema."""
     return StoredTable(rows.sparkSession, path, file_format="csv").replace(rows).read()
+
+
+def in_weeks_of(rows: DataFrame, batch: DataFrame, weeks_around: int = 0) -> DataFrame:
+    """The rows in and around the weeks of ``batch``, as a filter by which Spark skips files."""
+    weeks = {
+        week + offset
+        for (week,) in batch.select("period_no").distinct().collect()
+        for offset in range(-weeks_around, weeks_around + 1)
+    }
+    return rows.where(F.col("period_no").isin(sorted(weeks)))

@@ -20,7 +20,7 @@ from weekbook.operators.summary import (
 )
 from weekbook.plans.consolidation import read_figures
 from weekbook.rules import CURRENT_RULES, PERIOD, Rules
-from weekbook.session import output_folder
+from weekbook.session import checkpoint, output_folder
 from weekbook.sinks.tables import StoredTable
 from weekbook.sources.layouts import (
     ORDER_LINES,
@@ -52,7 +52,8 @@ def stream_master_ledger(
     is_line = F.col("line_id").isNotNull()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _, rows = recall(arrivals, batch, batch_id)
+        _, recalled = recall(arrivals, batch, batch_id)
+        rows = checkpoint(recalled) if batch_id > 0 else recalled
         entries = master_ledger(rows.where(is_line), rows.where(~is_line), rules)
         ledger.upsert(_with_entry_group(entries, F.when(is_line, F.col("order_id"))))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weekbook.locations import Location
 from weekbook.operators.skew import having_keys
-from weekbook.sinks.tables import StoredTable
+from weekbook.sinks.tables import StoredTable, in_weeks_of
 from weekbook.sources.layouts import Layout
 
 FILES_PER_BATCH = 1_000
@@ -67,14 +67,6 @@ def recall(
     if history.by_week:
         arrived = in_weeks_of(arrived, added, weeks_around)
     touched = added.select(*history.key).distinct()
-    return touched, having_keys(arrived, touched, history.key) if batch_id else arrived
-
-
-def in_weeks_of(rows: DataFrame, batch: DataFrame, weeks_around: int = 0) -> DataFrame:
-    """The rows in and around the weeks of ``batch``, as a filter by which Spark skips files."""
-    weeks = {
-        week + offset
-        for (week,) in batch.select("period_no").distinct().collect()
-        for offset in range(-weeks_around, weeks_around + 1)
-    }
-    return rows.where(F.col("period_no").isin(sorted(weeks)))
+    if batch_id > 0:
+        arrived = having_keys(arrived, touched, history.key)
+    return touched, arrived

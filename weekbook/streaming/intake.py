@@ -10,11 +10,11 @@ from weekbook.functions.charges import billed_amount, charge_kind
 from weekbook.operators.skew import having_keys
 from weekbook.rules import PERIOD
 from weekbook.session import checkpoint, concurrently, output_folder
-from weekbook.sinks.tables import StoredTable
+from weekbook.sinks.tables import StoredTable, in_weeks_of
 from weekbook.sources.decoding import BILLING, ORDERS, decode_files
 from weekbook.sources.inbox import bill_charges, file_statuses, order_export_lines, rejected_files
 from weekbook.sources.layouts import INBOX_FILES, WAREHOUSE_CHARGES
-from weekbook.streaming.feeds import BATCH, FILES_PER_BATCH, drain, follow, in_weeks_of, recall
+from weekbook.streaming.feeds import BATCH, FILES_PER_BATCH, drain, follow, recall
 
 _SLOT = [*PERIOD, "folder"]
 

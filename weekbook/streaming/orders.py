@@ -11,7 +11,7 @@ from weekbook.functions.dates import bill_day, paid_day
 from weekbook.operators.inputs import coerce_period_inputs
 from weekbook.operators.ledger import project_order_lines, row_revenue
 from weekbook.operators.sales import daily_revenue
-from weekbook.rules import IN_PERSON_SOURCE, ORDER, PERIOD
+from weekbook.rules import CURRENT_RULES, IN_PERSON_SOURCE, ORDER, PERIOD, Rules
 from weekbook.session import checkpoint, output_folder
 from weekbook.sinks.tables import StoredTable
 from weekbook.sources.layouts import ORDER_LINES, WAREHOUSE_CHARGES
@@ -44,6 +44,7 @@ def stream_stock_alerts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """The weeks whose orders so far take all (``out``) or half (``low``) of the opening stock.
 
@@ -67,7 +68,7 @@ def stream_stock_alerts(
         alerts.upsert(raised.where(F.col("level").isNotNull()), keys=changed)
 
     ordered = (
-        project_order_lines(follow(spark, data_dir, ORDER_LINES, files_per_batch))
+        project_order_lines(follow(spark, data_dir, ORDER_LINES, files_per_batch), rules)
         .groupBy(*PERIOD)
         .agg(total("total_bars_sold").alias("bars_ordered"))
     )
@@ -80,6 +81,7 @@ def stream_open_orders(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
     """A live list of the orders still waiting for a shipment; each leaves when its charge comes.
 
@@ -93,7 +95,7 @@ def stream_open_orders(
         touched, events = recall(arrivals, batch, batch_id)
         waiting.upsert(_still_open(events), keys=touched)
 
-    lines = project_order_lines(_named_lines(spark, data_dir, files_per_batch)).select(
+    lines = project_order_lines(_named_lines(spark, data_dir, files_per_batch), rules).select(
         *PERIOD,
         F.col("order_id").alias("order_name"),
         "line_id",
