@@ -17,7 +17,7 @@ from tests.comparison import assert_same_rows, defined_result
 from weekbook.jobs import JOBS
 from weekbook.models import demand, price_bands
 from weekbook.models.robust_line import fit_lines, least_absolute_line
-from weekbook.operators.sales import weekly_bars
+from weekbook.operators.sales import buyer_sketches, distinct_buyers, frequent_prices, weekly_bars
 from weekbook.sources.tables import InputTables
 
 
@@ -66,6 +66,21 @@ def test_frequent_prices_miss_none_above_one_percent(spark, data_dir):
             assert (row.priced_lines, row.pack) == (size, packs[price])
 
 
+def test_sketches_hold_among_very_many_distinct_values(spark):
+    row = F.col("id")
+    price = F.when(row % 100 == 0, 1).when(row % 250 == 1, 2).otherwise(row + 10)
+    lines = spark.range(200_000, numPartitions=8).select(
+        (row % 3).alias("store_id"),
+        F.lit(1).alias("period_no"),
+        price.cast("decimal(16,4)").alias("lineitem_price"),
+        (row % 150_001).cast("string").alias("email"),
+    )
+    frequent = frequent_prices(lines).select("price", "line_count").collect()
+    assert frequent == [(1, pytest.approx(2000, abs=1000))]
+    overall = distinct_buyers(buyer_sketches(lines)).where("grain = 'all'").first()
+    assert overall.buyers == pytest.approx(150_001, rel=0.03)
+
+
 def test_cost_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
     shipments = exact("typed_charges", data_dir, "shipment_cost").dropna(subset="shipment_cost")
     shipments = shipments[shipments.charge_type == "Shipment Order"]

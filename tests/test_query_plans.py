@@ -44,9 +44,10 @@ def test_orders_meet_their_shipments_without_a_further_shuffle(spark, small_dir,
 
 
 @pytest.mark.parametrize("job", ["scan_order_exports", "scan_billing_workbooks"])
-def test_files_are_decoded_once_and_never_shuffled(spark, small_dir, plan, job):
+def test_files_are_spread_then_decoded_once(spark, small_dir, plan, job):
     text = plan(JOBS[job](spark, small_dir))
-    assert (text.count("MapInArrow"), text.count("Exchange")) == (1, 0)
+    assert (text.count("MapInArrow"), text.count("Exchange")) == (1, 1)
+    assert re.search(r"MapInArrow.*\n.*Exchange hashpartitioning\(file_id", text)
     assert "EqualTo(folder," in text
 
 

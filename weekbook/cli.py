@@ -39,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="where Spark runs, if not started by spark-submit")
         command.add_argument("--save", metavar="PATH", help="store the result as a Parquet table")
         command.add_argument("--save-csv", metavar="PATH", help="store the result as CSV")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        command.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows to print")
     return parser
 
 

@@ -1,59 +1,28 @@
 """Archived report workbooks: which sheets to use, which weeks they cover, and their ledgers."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekbook.functions.cells import cell_at, contains_all, folded, heading_place
+from weekbook.functions.cells import cell_at, folded, heading_place
 from weekbook.functions.dates import period_from_report_name, period_label
+from weekbook.functions.sheets import (
+    PROBED_ROWS,
+    has_metric_heading,
+    is_revenue_line,
+    named_as_ledger,
+    named_as_statement,
+)
 from weekbook.operators.ledger import ENTRY_COLUMNS, EXCLUDED, harmonize_ledger
 from weekbook.operators.skew import BLOCK, earlier_max, having_keys, running_sum
 from weekbook.sources.layouts import LEDGER_CELLS
-
-# How far down an unnamed sheet is searched for a revenue line.
-PROBED_ROWS = 50
+from weekbook.sources.tables import Archive
 
 # Report ids are unique, so a block of ids holds at most 2^16 reports.
 _ID_BLOCK_BITS = 16
 
 
-@dataclass(frozen=True)
-class Archive:
-    """Report workbooks split into cells.
-
-    Attributes:
-        files: ``report_id``, ``store_id``, ``file_name``.
-        sheets: ``sheet_id`` (rising in tab order), ``report_id``, ``sheet_name``, ``headings``.
-        rows: ``row_id`` (rising down the sheet), ``sheet_id``, ``cells``.
-    """
-
-    files: DataFrame
-    sheets: DataFrame
-    rows: DataFrame
-
-
-def named_as_ledger() -> Column:
-    """Whether a sheet's name marks it as the ledger."""
-    return contains_all(F.lower("sheet_name"), "master", "log")
-
-
-def named_as_statement() -> Column:
-    """Whether a sheet's name marks it as the statement."""
-    return contains_all(F.lower("sheet_name"), "financial", "summary")
-
-
-def has_metric_heading() -> Column:
-    """Whether one of a sheet's headings suggests a column of statement labels."""
-    return F.exists("headings", lambda heading: F.lower(heading).contains("metric"))
-
-
-def is_revenue_line(cells: Column | str) -> Column:
-    """Whether a sheet's row starts like a statement's gross revenue line."""
-    return F.lower(F.get(cells, 0)).contains("gross revenue")
-
-
 def select_sheet_by_name(archive: Archive) -> DataFrame:
     """Each report with its ledger and statement sheets and its dates. Reads no sheet rows."""
     return _describe_reports(archive.files, archive.sheets)

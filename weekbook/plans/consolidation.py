@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from weekbook.functions.amounts import as_doubles
 from weekbook.operators import archive, consolidation, metrics
-from weekbook.operators.archive import Archive
 from weekbook.operators.consolidation import SECTIONS
 from weekbook.plans.periods import summarize_tables
 from weekbook.rules import CURRENT_RULES, Rules
@@ -17,7 +16,7 @@ from weekbook.sinks.tables import save_table
 from weekbook.sinks.workbooks import write_workbooks
 from weekbook.sources import inbox
 from weekbook.sources.decoding import REPORTS, decode_files
-from weekbook.sources.tables import InputTables
+from weekbook.sources.tables import Archive, InputTables
 
 COMBINED_REPORT_NAME = "Combined_Period_Report"
 
@@ -236,7 +235,7 @@ def consolidate_workbooks(
     rejected = inbox.rejected_files(statuses).select(
         F.col("file_id").alias("report_id"), "store_id", "file_name", "reason"
     )
-    stored = inbox.as_archive(inbox.good_report_blocks(blocks, statuses))
+    stored = inbox.as_archive(inbox.good_blocks(blocks, statuses))
     return consolidate(stored, output, sections, rejected)
 
 

@@ -40,5 +40,5 @@ def scan_report_workbooks(
     Writes ``report_cells``.
     """
     blocks = checkpoint(decode_files(InputTables(spark, data_dir).inbox(REPORTS)))
-    cells = inbox.workbook_cells(inbox.good_report_blocks(blocks, inbox.file_statuses(blocks)))
+    cells = inbox.workbook_cells(inbox.good_blocks(blocks, inbox.file_statuses(blocks)))
     return save_table(cells, f"{output_folder(spark, output_dir)}/report_cells")

@@ -62,7 +62,9 @@ def decode_files(files: DataFrame) -> DataFrame:
     A block repeats its tab's ``headings`` and holds the next ``rows`` below them, after
     ``rows_before`` others. Every tab has at least one block, and a CSV file is a single tab.
     """
-    return files.select(*FILE_COLUMNS, "file_bytes").mapInArrow(_decode, from_arrow_schema(_BLOCKS))
+    # Decoding a file costs far more than moving it, and one Parquet row group can hold thousands.
+    spread = files.select(*FILE_COLUMNS, "file_bytes").repartition("file_id")
+    return spread.mapInArrow(_decode, from_arrow_schema(_BLOCKS))
 
 
 def csv_records(content: bytes) -> Iterator[Cells]:

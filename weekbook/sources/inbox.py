@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from weekbook.functions import reusable
 from weekbook.functions.cells import cell_at, heading_place, text
-from weekbook.operators.archive import (
+from weekbook.functions.sheets import (
     PROBED_ROWS,
-    Archive,
     has_metric_heading,
     is_revenue_line,
     named_as_ledger,
     named_as_statement,
 )
-from weekbook.operators.skew import lookup
 from weekbook.sources.decoding import BILLING, FILE_COLUMNS, ORDERS, REPORTS
 from weekbook.sources.layouts import ORDER_LINES, WAREHOUSE_CHARGES, Layout
+from weekbook.sources.tables import Archive
 
 # The headings of the storefront's export and of the warehouse's bill.
 ORDER_HEADINGS = {
@@ -117,10 +116,9 @@ def bill_charges(blocks: DataFrame) -> DataFrame:
     )
 
 
-def good_report_blocks(blocks: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The blocks of the report workbooks that can be used."""
-    good = statuses.where((F.col("folder") == REPORTS) & (F.col("status") == "ok"))
-    return lookup(blocks, good.select("file_id"), ["file_id"])
+def good_blocks(blocks: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The blocks without those of rejected files."""
+    return blocks.join(rejected_files(statuses), "file_id", "left_anti")
 
 
 def workbook_cells(blocks: DataFrame) -> DataFrame:

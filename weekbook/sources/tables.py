@@ -1,14 +1,29 @@
 """The input tables of a data folder, typed."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekbook.operators.archive import Archive
 from weekbook.rules import PERIOD
 from weekbook.sources import layouts
 
 
+@dataclass(frozen=True)
+class Archive:
+    """Report workbooks split into cells.
+
+    Attributes:
+        files: ``report_id``, ``store_id``, ``file_name``.
+        sheets: ``sheet_id`` (rising in tab order), ``report_id``, ``sheet_name``, ``headings``.
+        rows: ``row_id`` (rising down the sheet), ``sheet_id``, ``cells``.
+    """
+
+    files: DataFrame
+    sheets: DataFrame
+    rows: DataFrame
+
+
 class InputTables:
     """Lazy access to the Parquet tables in ``data_dir``; a job opens only those it uses."""
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from weekbook.functions.amounts import as_doubles
 from weekbook.functions.charges import is_shipment
-from weekbook.operators.archive import Archive
 from weekbook.operators.consolidation import has_section, store_totals
 from weekbook.operators.ledger import LEDGER_COLUMNS, master_ledger
 from weekbook.operators.summary import (
@@ -30,7 +29,7 @@ from weekbook.sources.layouts import (
     REPORT_SHEETS,
     WAREHOUSE_CHARGES,
 )
-from weekbook.sources.tables import InputTables
+from weekbook.sources.tables import Archive, InputTables
 from weekbook.streaming.feeds import FILES_PER_BATCH, drain, follow, interleave, recall
 
 
@@ -117,8 +116,10 @@ def stream_combined_totals(
 
     def on_batch(files: DataFrame, batch_id: int) -> None:
         tables = InputTables(spark, data_dir)
-        sheets = tables.typed(REPORT_SHEETS).join(files, "report_id", "left_semi")
-        filed = read_figures(Archive(files, sheets, tables.typed(REPORT_ROWS)))
+        files = checkpoint(files)
+        sheets = _within_ids(tables.typed(REPORT_SHEETS), files, "report_id")
+        rows = _within_ids(tables.typed(REPORT_ROWS), sheets, "sheet_id")
+        filed = read_figures(Archive(files, sheets, rows))
         _, reports = recall(figures, filed, batch_id)
         columns = (
             F.when(has_section(section), F.col(name)).alias(name)
@@ -131,6 +132,11 @@ def stream_combined_totals(
     return as_doubles(totals.read())
 
 
+def _within_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows in the range of the wanted ids. Ids rise with arrival, so old files are skipped."""
+    return rows.where(F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first()))
+
+
 def _with_entry_group(rows: DataFrame, order_name: Column) -> DataFrame:
     """Add the unit in which ledger rows are replaced: an order, an unnamed line or a sample."""
     line, charge = (F.col(name).cast("string") for name in ("line_id", "charge_id"))
