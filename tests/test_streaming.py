@@ -1,5 +1,7 @@
 """Streams end at the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import os
+import time
 from random import Random
 
 import pytest
@@ -71,6 +73,15 @@ def test_an_uncosted_line_gives_way_to_its_shipments(deliver):
     assert deliver(*ledger, warehouse_charges=shipments) == [("#1", 4), ("#1", 5)]
 
 
+def test_a_file_that_lands_long_after_it_was_made_still_counts(deliver, tmp_path):
+    passed = ("stream_distinct_charges", "billed")
+    assert deliver(*passed, warehouse_charges=[shipment("#1", 4)]) == [(4,)]
+    add_rows(tmp_path, CHARGES, [shipment("#2", 5)])
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(max(tmp_path.glob(f"{CHARGES}.parquet/*")), (a_year_ago, a_year_ago))
+    assert deliver(*passed) == [(4,), (5,)]
+
+
 def test_open_orders_come_change_and_go(deliver):
     waiting = ("stream_open_orders", "order_name first_period bars")
     orders = [line("#1", 1, 30), line("#2", 1, 30), line("#3", 1, 30)]

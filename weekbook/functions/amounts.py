@@ -1,6 +1,6 @@
 """Exact arithmetic on money and quantities.
 
-Amounts stay decimals until a result is handed out, so totals do not depend on how Spark splits
+Amounts stay exact until a result is handed out, so totals do not depend on how Spark splits
 or orders the rows.
 """
 
@@ -38,8 +38,8 @@ def ticks(amount: Column) -> Column:
     """A four-place amount as a whole number of ten-thousandths, held in a double.
 
     Spark adds these several times faster than wide decimals, which matters when there are about as
-    many groups as rows. Sums are exact up to 9 x 10^11 and cannot overflow; beyond that they keep
-    the 15 digits that a returned result has anyway.
+    many groups as rows. Sums are exact up to 10^11 and cannot overflow; beyond that they keep
+    about the 15 digits that a returned result has anyway.
     """
     return F.rint(amount.cast("double") * 10_000)
 

@@ -80,7 +80,7 @@ def charge_coverage(activity: DataFrame) -> DataFrame:
     """Per period and kind of charge, the amount billed and the amount that the summary books."""
     bucket = (
         F.when(F.col("kind") != "order", F.col("kind"))
-        .when(F.col("entries") > 0, "matched")
+        .when(F.col("items") > 0, "matched")
         .otherwise("orphan")
     )
     return (
@@ -96,12 +96,12 @@ def charge_coverage(activity: DataFrame) -> DataFrame:
 
 def fanout_overstatement(activity: DataFrame) -> DataFrame:
     """Per period, what the master ledger counts beyond each line and each shipment once."""
-    again, billed_again = F.col("entry_repeats") - 1, F.col("cost_repeats") - 1
+    again, billed_again = F.col("item_repeats") - 1, F.col("cost_repeats") - 1
     return (
-        activity.where(F.col("entries") > 0)
+        activity.where(F.col("items") > 0)
         .groupBy(*PERIOD)
         .agg(
-            F.sum(F.col("entries") * again).alias("extra_rows"),
+            F.sum(F.col("items") * again).alias("extra_rows"),
             tick_total(F.col("revenue") * again).alias("extra_revenue"),
             tick_total(F.col("bars_sold") * again).alias("extra_bars"),
             tick_total(F.col("parcel_cost") * billed_again).alias("extra_shipment_cost"),
@@ -120,10 +120,10 @@ def giveaway_costs(activity: DataFrame, rules: Rules = CURRENT_RULES) -> DataFra
     return (
         activity.groupBy(*PERIOD)
         .agg(
-            total(of("sample", "entries"), "bigint").alias("samples"),
+            total(of("sample", "items"), "bigint").alias("samples"),
             sample_bars.alias("sample_bars"),
             sample_cost.alias("sample_cost"),
-            total(of("sendout", "entries"), "bigint").alias("sendouts"),
+            total(of("sendout", "items"), "bigint").alias("sendouts"),
             tick_total("sendout_bars").alias("sendout_bars"),
             tick_total(of("sendout", "parcel_cost")).alias("sendout_cost"),
             *booked("revenue"),

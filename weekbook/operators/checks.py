@@ -150,15 +150,15 @@ def check_order_totals(exports: DataFrame) -> DataFrame:
     )
 
 
-def pasted_order_lines(entries: DataFrame) -> DataFrame:
+def pasted_order_lines(ledger: DataFrame) -> DataFrame:
     """The order heads that stand in one export more than once, and what the copies add.
 
     Only lines with a total are compared, since an order may well have two equal further lines.
     """
-    content = entries.drop("line_id").columns
+    content = ledger.drop("line_id").columns
     extra = F.col("copies") - 1
     return (
-        entries.dropna(subset=["order_id", "total"])
+        ledger.dropna(subset=["order_id", "total"])
         .groupBy(*content)
         .agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("copies"))
         .where(extra > 0)

@@ -39,7 +39,7 @@ def channel_financials(activity: DataFrame, rules: Rules = CURRENT_RULES) -> Dat
     cogs = total_cogs(F.col("bars_sold"), rules)
     contribution = income - cogs - F.col("shipment_cost")
     return (
-        activity.where(F.col("entries") * F.col("entry_repeats") > 0)
+        activity.where(F.col("items") * F.col("item_repeats") > 0)
         .groupBy(*PERIOD, channel().alias("channel"))
         .agg(
             *booked("revenue", "shipping_collected", "taxes_collected", "bars_sold"),

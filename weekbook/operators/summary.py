@@ -95,7 +95,7 @@ def order_activity(rows: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     without an order name are pooled per source. Besides the ledger measures a row has:
 
     - ``source``: that of the order's head;
-    - ``entries``: its order lines or samples, and ``entry_repeats``: how often each is booked;
+    - ``items``: its order lines or samples, and ``item_repeats``: how often each is booked;
     - ``charges``, ``billed``: its rows on the bill and the sum of all their fees;
     - ``parcel_cost``: their shipment cost, and ``cost_repeats``: how often that is booked;
     - ``overhead``: the fees of those that are overhead.
@@ -110,16 +110,16 @@ def order_activity(rows: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
         rows.groupBy(*PERIOD, "kind", "order_id", own_source)
         .agg(
             F.min_by("source", "line_id").alias("source"),
-            F.count_if("is_entry").alias("entries"),
+            F.count_if("is_item").alias("items"),
             F.count_if("is_charge").alias("charges"),
             *(F.sum(name).alias(name) for name in amounts),
         )
         .withColumns(
             {
                 "source": F.coalesce("own_source", "source"),
-                "entry_repeats": F.when(is_order, times_listed).otherwise(1),
-                "cost_repeats": F.when(is_order, F.col("entries")).otherwise(
-                    F.least("entries", F.lit(1))
+                "item_repeats": F.when(is_order, times_listed).otherwise(1),
+                "cost_repeats": F.when(is_order, F.col("items")).otherwise(
+                    F.least("items", F.lit(1))
                 ),
             }
         )
@@ -130,7 +130,7 @@ def order_activity(rows: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
 @reusable
 def booked(*measures: str) -> list[Column]:
     """Aggregates over :func:`order_activity`: each measure's sum over the master ledger."""
-    return [tick_total(F.col(name) * F.col("entry_repeats")).alias(name) for name in measures]
+    return [tick_total(F.col(name) * F.col("item_repeats")).alias(name) for name in measures]
 
 
 def booked_shipment_cost() -> Column:
@@ -204,7 +204,7 @@ def _line_activity() -> list[Column]:
     return [
         F.lit("order").alias("kind"),
         *map(F.col, ("order_id", "line_id", "source")),
-        F.lit(True).alias("is_entry"),
+        F.lit(True).alias("is_item"),
         *(ticks(amount).alias(name) for name, amount in ledger_measures().items()),
     ]
 
@@ -228,7 +228,7 @@ def _charge_activity() -> list[Column]:
         kind.alias("kind"),
         F.when(for_order, F.col("store_order_number")).alias("order_id"),
         F.when(is_sample, F.col("source")).alias("source"),
-        is_sample.alias("is_entry"),
+        is_sample.alias("is_item"),
         F.lit(True).alias("is_charge"),
         F.col("billed"),
         F.col("overhead"),

@@ -83,8 +83,8 @@ def pasted_order_lines(
     spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES
 ) -> DataFrame:
     """The orders that were pasted into one export twice, with the revenue and bars thus added."""
-    entries = project_order_lines(InputTables(spark, data_dir).lines, rules)
-    return as_doubles(checks.pasted_order_lines(entries))
+    ledger = project_order_lines(InputTables(spark, data_dir).lines, rules)
+    return as_doubles(checks.pasted_order_lines(ledger))
 
 
 def misfiled_orders(spark: SparkSession, data_dir: str) -> DataFrame:

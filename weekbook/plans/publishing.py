@@ -161,10 +161,10 @@ def publish_weeks(
     lines, charges, entries = (
         rows.where(in_weeks) for rows in (tables.lines, tables.charges, tables.entries)
     )
-    activity, resuming = activity_rows(lines, charges, rules), reports.periods.exists()
-    done = reports.periods.read().where(in_weeks) if resuming else None
-    if resuming and not done.isEmpty():
-        activity = lookup(activity, done, PERIOD, "left_anti")
+    activity = activity_rows(lines, charges, rules)
+    if resuming := reports.periods.exists():
+        done = checkpoint(reports.periods.read().where(in_weeks))
+        activity = activity if done.isEmpty() else lookup(activity, done, PERIOD, "left_anti")
     summary = attach_period_inputs(activity_totals(activity, rules), entries)
     summary = checkpoint(summary.where(has_required_inputs()))
     if resuming and summary.isEmpty():

@@ -52,9 +52,10 @@ def stream_master_ledger(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _, recalled = recall(arrivals, batch, batch_id)
+        # The ledger reads its input several times; the first batch's is just a plain scan.
         rows = checkpoint(recalled) if batch_id > 0 else recalled
-        entries = master_ledger(rows.where(is_line), rows.where(~is_line), rules)
-        ledger.upsert(_with_entry_group(entries, F.when(is_line, F.col("order_id"))))
+        rebuilt = master_ledger(rows.where(is_line), rows.where(~is_line), rules)
+        ledger.upsert(_with_entry_group(rebuilt, F.when(is_line, F.col("order_id"))))
 
     events = interleave(
         follow(spark, data_dir, ORDER_LINES, files_per_batch).drop("notes"),

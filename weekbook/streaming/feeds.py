@@ -14,6 +14,9 @@ FILES_PER_BATCH = 1_000
 
 BATCH = "batch_id"
 
+# By default Spark ignores a file that was made a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def follow(spark: SparkSession, data_dir: str, layout: Layout, files_per_batch: int) -> DataFrame:
     """A table's typed rows as a stream of the files that land in it."""
@@ -22,8 +25,8 @@ def follow(spark: SparkSession, data_dir: str, layout: Layout, files_per_batch:
         # A stream takes a single file only in the form of a pattern.
         parent, _, name = path.rpartition("/")
         path = f"{parent}/{{{name}}}"
-    reader = spark.readStream.schema(layout.schema).option("maxFilesPerTrigger", files_per_batch)
-    return layout.typed(reader.parquet(path))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return layout.typed(reader.schema(layout.schema).parquet(path))
 
 
 def interleave(first: DataFrame, second: DataFrame) -> DataFrame:
