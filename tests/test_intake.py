@@ -2,6 +2,7 @@
 
 import csv
 import io
+from random import Random
 
 import pandas as pd
 import pytest
@@ -58,6 +59,19 @@ def test_every_kind_of_bad_file_is_set_aside_with_its_reason(spark, tmp_path, ou
     assert [row.reason for row in quarantine] == [case[0] for case in cases if case[0] != "ok"]
 
 
+def test_no_damage_stops_the_run(spark, small_dir, tmp_path):
+    random = Random(3)
+    files = [file for file in read_rows(small_dir, "inbox_files") if file["file_bytes"]]
+    damaged = []
+    for file in random.choices(files, k=600):
+        content = bytearray(file["file_bytes"])
+        content[-random.randint(1, len(content))] = random.randrange(256)
+        damaged.append(delivered(file["folder"], bytes(content)))
+    statuses = intake.validate_inbox(spark, write_tables(tmp_path, inbox_files=damaged)).collect()
+    assert len(statuses) == len(damaged)
+    assert {"ok", "unreadable"} <= {row.status for row in statuses}
+
+
 def test_export_columns_are_found_by_heading(spark, tmp_path):
     shuffled = f'Total,Notes,x,{HEADER}\r\n\r\n 9.5 ," a,""b""\r\nc\\",,#1\r\nN/A\r\n'
     files = [

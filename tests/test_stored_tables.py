@@ -1,5 +1,6 @@
 """Stored tables: replacing, appending, upserting, and writes that fail."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -85,3 +86,11 @@ def test_any_text_survives_csv(rows, output):
     ]
     (file,) = Path(output).rglob("*.csv")
     assert file.read_text().startswith("period_no,name\n0,\n1, a \n")
+
+
+def test_every_short_mix_of_troublesome_characters_survives_csv(spark, output):
+    alphabet = 'a", \\\r\n\0#\ufeff'
+    texts = ["".join(mix) for size in range(1, 5) for mix in product(alphabet, repeat=size)]
+    written = [(number, text, text) for number, text in enumerate(texts)]
+    rows = spark.createDataFrame(written, "number int, middle string, last string")
+    assert set(save_csv(rows, output).collect()) ^ set(written) == set()

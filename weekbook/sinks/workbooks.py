@@ -28,14 +28,15 @@ STATEMENT_TAB = "Financial Summary"
 STATEMENT_WIDTHS = {"Metric": 66, "Value": 18, "Note": 60}
 LEDGER_WIDTH = 24
 
-# Patterns in cell text and what XML needs in their place. It cannot hold most control characters.
+# The characters that XML cannot hold, and what it needs in place of each pattern in cell text.
+_UNWRITABLE = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
 _XML_ESCAPES = (
     ("&", "&amp;"),
     ("<", "&lt;"),
     (">", "&gt;"),
     (r"\r", "&#13;"),
     (r"_(?=x\p{XDigit}{4}_)", "_x005F_"),
-    (r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]", "\N{REPLACEMENT CHARACTER}"),
+    (f"[{_UNWRITABLE}]", "\N{REPLACEMENT CHARACTER}"),
 )
 
 _WRITTEN = pa.schema(
@@ -105,15 +106,17 @@ def _cell(field: StructField) -> Column:
 
 
 def _number(value: Column, style: Column | None = None) -> Column:
-    styled = [] if style is None else [F.format_string(' s="%d"', style)]
+    styled = [] if style is None else [F.lit(' s="'), style.cast("string"), F.lit('"')]
     return F.concat(*styled, F.lit("><v>"), value.cast("string"), F.lit("</v></c>"))
 
 
 def _text(value: Column) -> Column:
-    escaped = value
-    for pattern, replacement in _XML_ESCAPES:
-        escaped = F.regexp_replace(escaped, pattern, replacement)
-    needs_escaping = value.rlike("|".join(pattern for pattern, _ in _XML_ESCAPES))
+    escaped = F.aggregate(
+        F.lit([list(escape) for escape in _XML_ESCAPES]),
+        value,
+        lambda text, escape: F.regexp_replace(text, escape[0], escape[1]),
+    )
+    needs_escaping = value.rlike(f"[&<>\\r{_UNWRITABLE}]") | value.contains("_x")
     return F.concat(
         F.lit(' t="inlineStr"><is><t xml:space="preserve">'),
         F.when(needs_escaping, escaped).otherwise(value),

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from typing import BinaryIO
 from xml.etree import ElementTree
-from zipfile import ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, ZipFile
 
 # The limits of one tab in the format.
 MAX_ROWS = 1_048_576
@@ -26,6 +26,8 @@ class Workbook:
 
     def __init__(self, file: BinaryIO):
         self.parts = ZipFile(file)
+        if {part.compress_type for part in self.parts.infolist()} - {ZIP_STORED, ZIP_DEFLATED}:
+            raise ValueError("the format allows no other compression than deflate")
         main = next(part for _, kind, part in self._links("") if kind == "officeDocument")
         links = self._links(main)
         by_id = {link_id: part for link_id, _, part in links}
@@ -94,7 +96,7 @@ class Workbook:
             days = Decimal(serial)
             # The 1900 system counts a 29 February 1900 that never was.
             zero = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 30 + (days < 60))
-            minutes = int((days * 24 * 60).to_integral_value(ROUND_HALF_UP))
+            minutes = float((days * 24 * 60).to_integral_value(ROUND_HALF_UP))
             return _to_minute(zero + timedelta(minutes=minutes))
         except ArithmeticError:
             return serial
