@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from weekbook.sources import layouts
 from weekbook.sources.inbox import BILL_HEADINGS, ORDER_HEADINGS
 
-LAYOUTS = {item.name: item for item in vars(layouts).values() if isinstance(item, layouts.Layout)}
+LAYOUTS = {layout.name: layout for layout in layouts.LAYOUTS}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -187,3 +187,17 @@ REPORT_SHEETS = Layout(
 REPORT_ROWS = Layout(
     "report_rows", {"row_id": "bigint", "sheet_id": "bigint", "cells": "array<string>"}
 )
+
+LAYOUTS = (
+    ORDER_LINES,
+    WAREHOUSE_CHARGES,
+    CORRECTED_CHARGES,
+    SAMPLE_REVIEWS,
+    PERIOD_INPUTS,
+    SAVED_LEDGER,
+    SAVED_SUMMARIES,
+    INBOX_FILES,
+    REPORT_FILES,
+    REPORT_SHEETS,
+    REPORT_ROWS,
+)

@@ -2,7 +2,8 @@
 
 They state each result in the most direct way, with no regard for scale, and the tests hold the
 Spark jobs to them. ``plans/sql/NAME.sql`` and ``streaming/sql/NAME.sql`` define the result
-``NAME`` over the input tables, and may select from one another by name.
+``NAME`` over the input tables, and may select from one another by name. The jobs themselves
+need neither this module nor DuckDB.
 """
 
 import re
@@ -10,6 +11,8 @@ from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
 
+from weekbook.sources.layouts import LAYOUTS
+
 
 @cache
 def defined_results() -> dict[str, str]:
@@ -29,8 +32,24 @@ def prerequisites(name: str) -> list[str]:
     return list(TopologicalSorter(needs).static_order())
 
 
+@cache
 def standalone_sql(name: str) -> str:
-    """One statement that computes a result from views of the input tables alone."""
+    """One statement that computes a result from the input tables, with doubles as jobs return."""
     texts = defined_results()
-    steps = (f"{step} AS MATERIALIZED (\n{texts[step]})" for step in prerequisites(name))
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in prerequisites(name))
+    columns = ", ".join(
+        f'"{column}"::DOUBLE AS "{column}"' if kind.startswith("DECIMAL") else f'"{column}"'
+        for column, kind in _result_types(f"WITH {steps} SELECT * FROM {name}").items()
+    )
+    return f"WITH {steps}\nSELECT {columns} FROM {name}"
+
+
+def _result_types(statement: str) -> dict[str, str]:
+    import duckdb
+
+    with duckdb.connect() as database:
+        for layout in LAYOUTS:
+            schema = layout.schema.replace("array<string>", "string[]")
+            database.execute(f"CREATE TABLE {layout.name} ({schema})")
+        result = database.sql(statement)
+        return dict(zip(result.columns, map(str, result.types)))
