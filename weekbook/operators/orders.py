@@ -6,7 +6,7 @@ order through every export and bill, and count it once.
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekbook.functions.amounts import PRODUCT_TOTAL, or_zero, ratio, total
@@ -70,12 +70,15 @@ def order_book(lines: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """One row per order, as its latest export shows it."""
     return (
         exported_orders(lines, rules)
-        .groupBy(*ORDER)
-        .agg(
-            F.min("period_no").alias("first_period"),
-            F.max("period_no").alias("last_period"),
-            *(F.max_by(name, "period_no").alias(name) for name in (*BOOK_FIELDS, *HEAD_FACTS)),
+        .withColumns(
+            {
+                "first_period": F.min("period_no").over(_order_exports()),
+                "last_period": F.col("period_no"),
+                "next_period": F.lead("period_no").over(_order_exports()),
+            }
         )
+        .where(F.col("next_period").isNull())
+        .select(*BOOK_COLUMNS, *HEAD_FACTS)
     )
 
 
@@ -93,7 +96,7 @@ def merge_orders(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 def overlapping_exports(exports: DataFrame) -> DataFrame:
     """The orders that an earlier export already held, with what is thus counted again."""
-    history = Window.partitionBy(*ORDER).orderBy("period_no")
+    history = _order_exports()
     return exports.select(
         *PERIOD,
         "order_name",
@@ -322,3 +325,8 @@ def audit_sample(book: DataFrame, start: Decimal, interval: Decimal) -> DataFram
         .select(*ORDER, "first_period", "total", running.alias("running_total"), hits.alias("hits"))
         .where(F.col("hits") > 0)
     )
+
+
+def _order_exports() -> WindowSpec:
+    """An order's exports, oldest first: at most one row per week, however many lines it has."""
+    return Window.partitionBy(*ORDER).orderBy("period_no")
