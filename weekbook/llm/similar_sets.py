@@ -137,14 +137,15 @@ def _describe_sets(docs: DataFrame, sets_of: SetsOf, threshold: Threshold) -> Da
 def _order_elements(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """One ``node`` per distinct set: its shared ``elements`` in order, and its prefix's ``labels``.
 
-    Elements that no other node holds come first in the order, and are only counted.
+    Elements that no other node holds come first in the order, and are only counted. Different
+    texts under one id stay apart, as variants of one node.
     """
     entries = (
         sets.where(F.size("elements") > 0)
         .groupBy("digest", "size")
         .agg(F.min("doc_id").alias("node"), F.first("elements").alias("elements"))
-        .withColumn("least", F.get("elements", 0))
-        .select("node", "size", "least", F.explode("elements").alias("element"))
+        .withColumns({"least": F.get("elements", 0), "variant": F.hash("digest")})
+        .select("node", "variant", "size", "least", F.explode("elements").alias("element"))
     )
     shared = materialize(
         entries.groupBy("element")
@@ -157,7 +158,7 @@ def _order_elements(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return materialize(
         entries.join(shared, "element")
         .repartition("node")
-        .groupBy("node", "size")
+        .groupBy("node", "variant", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "element", "label"))).alias("ordered"))
         .where(prefix > 0)
         .select(
