@@ -12,6 +12,13 @@ from weekbook import build_session
 pytest.register_assert_rewrite("tests.comparison")
 
 
+def generated_tables(scale: str) -> str:
+    """The folder of the generated tables of one scale."""
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return str(Path(root, scale))
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A local session. Its time zone is far from UTC, since no result may depend on that."""
@@ -31,13 +38,13 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest generated tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Generated tables large enough to train and test models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -40,7 +40,7 @@ WHITE_SPACE = (
 AMOUNT = "decimal(16,4)"
 FINE_AMOUNT = "decimal(24,12)"
 
-_NUMERAL = r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d{1,4})? *\z"
+_NUMERAL = r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
 def text(cell: Column) -> Column:
@@ -50,7 +50,9 @@ def text(cell: Column) -> Column:
 
 def number(cell: Column, data_type: str = AMOUNT) -> Column:
     """The exact number in a cell. Anything but a plain numeral, ``$1,200`` included, is null."""
-    return F.when(cell.rlike(_NUMERAL), cell.try_cast(data_type))
+    # Spark would expand an exponent of millions digit by digit, only to round the result to 0.
+    vanishes = cell.cast("double") == 0
+    return F.when(cell.rlike(_NUMERAL), F.when(vanishes, "0").otherwise(cell).try_cast(data_type))
 
 
 def fine_number(cell: Column) -> Column:
