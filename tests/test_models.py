@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.builders import line, shipment, write_tables
 from tests.comparison import assert_same_rows, defined_result
 from weekbook.jobs import JOBS
-from weekbook.models import demand, price_bands
+from weekbook.models import demand, price_bands, robust_line
 from weekbook.models.robust_line import fit_lines, least_absolute_line
 from weekbook.operators.sales import buyer_sketches, distinct_buyers, frequent_prices, weekly_bars
 from weekbook.sources.tables import InputTables
@@ -148,6 +148,19 @@ def test_the_grid_is_refined_until_the_fit_is_proven(spark):
     assert fit == fit_lines(frame.repartition(5), "store_id").first()
 
 
+def test_a_line_is_refined_until_proven_and_never_returned_unproven(spark, monkeypatch):
+    x = (F.col("id") % 40 + 1).cast("decimal(16,4)")
+    y = (3 + 2 * x + F.col("id") % 7 * 5).cast("decimal(16,4)")
+    frame = spark.range(280).select(F.lit(1).alias("store_id"), x.alias("x"), y.alias("y"))
+    best = fit_lines(frame, "store_id").first()
+    monkeypatch.setattr(robust_line, "X_STEP", 16)
+    monkeypatch.setattr(robust_line, "RESIDUAL_STEP", 16)
+    assert fit_lines(frame, "store_id").first().mean_abs_error <= 1.02 * best.mean_abs_error
+    monkeypatch.setattr(robust_line, "MAX_GRIDS", 1)
+    with pytest.raises(ArithmeticError, match="store_id 1"):
+        fit_lines(frame, "store_id")
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_tariffs_are_within_two_percent_of_the_best_line(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

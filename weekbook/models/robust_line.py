@@ -23,10 +23,10 @@ RELATIVE_SLACK = 1.015
 ABSOLUTE_SLACK = 0.005
 
 # Cells grow by these shares with distance from 0 and from the line. Amounts span 16 powers of ten,
-# which bounds a group's cells whatever its number of points.
+# which bounds a group's cells whatever its number of points. Each further grid halves a cell's area.
 X_STEP = 0.05
 RESIDUAL_STEP = 0.01
-MAX_GRIDS = 12
+MAX_GRIDS = 24
 
 _GOLDEN_CUT = (5**0.5 - 1) / 2
 _SEARCH_STEPS = 60
@@ -36,7 +36,8 @@ def fit_lines(points: DataFrame, group: str) -> DataFrame:
     """Fit ``y = intercept + slope * x`` to each group's non-null decimal points.
 
     Also returns the group's number of ``points``, whether ``x_varies`` (if not, the slope is 0)
-    and the line's ``mean_abs_error``. Sums are exact, so the same points give the same line.
+    and the line's ``mean_abs_error``. Sums are exact, so the same points give the same line. Every
+    line returned is proven; a group that no grid can prove raises ``ArithmeticError``.
     """
     x, y, count = F.col("x"), F.col("y"), F.col("count")
     counted = checkpoint(points.groupBy(group, "x", "y").count())
@@ -48,7 +49,8 @@ def fit_lines(points: DataFrame, group: str) -> DataFrame:
     pending = counted.withColumns({"intercept": F.lit(0.0), "slope": F.lit(0.0)})
     finished = []
     for grid in range(MAX_GRIDS):
-        cell = (_cell(x, X_STEP / 2**grid), _cell(residual, RESIDUAL_STEP))
+        shrink = 2 ** (grid / 2)
+        cell = (_cell(x, X_STEP / shrink), _cell(residual, RESIDUAL_STEP / shrink))
         lines = (
             pending.groupBy(group, *cell)
             .agg(
@@ -70,11 +72,11 @@ def fit_lines(points: DataFrame, group: str) -> DataFrame:
             )
         )
         unproven = scored.where(~proven)
-        if grid == MAX_GRIDS - 1 or unproven.isEmpty():
-            break
+        if unproven.isEmpty():
+            return reduce(DataFrame.unionByName, finished, scored).drop("bound")
         finished.append(scored.where(proven))
         pending = lookup(counted, unproven.select(group, "intercept", "slope"), [group])
-    return reduce(DataFrame.unionByName, finished, scored).drop("bound")
+    raise ArithmeticError(f"no line could be proven for {group} {unproven.first()[group]}")
 
 
 def least_absolute_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
