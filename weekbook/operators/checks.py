@@ -174,14 +174,32 @@ def pasted_order_lines(ledger: DataFrame) -> DataFrame:
 
 
 def misfiled_orders(exports: DataFrame, periods: DataFrame) -> DataFrame:
-    """The orders paid outside the dates in the name of their period's bill, and by how much."""
-    start, end, paid = F.col("period_start"), F.col("period_end"), F.col("paid_day")
-    named = periods.where((F.col("origin") == "name") & (start <= end))
-    days_outside = F.datediff(paid, F.when(paid < start, start).otherwise(end))
+    """Every exported order that isn't known to be paid within its period's dates.
+
+    The ``finding`` is ``paid_before`` or ``paid_after``, with the ``days_outside``, or else why the
+    order can't be checked: ``undated_period`` or ``no_paid_day``. A period's dates count in either
+    order, and ``origin`` says whether they come from its bill's name or from its cells.
+    """
+    start, end = F.least("period_start", "period_end"), F.greatest("period_start", "period_end")
+    paid = F.col("paid_day")
+    finding = (
+        F.when(start.isNull(), "undated_period")
+        .when(paid.isNull(), "no_paid_day")
+        .when(paid < start, "paid_before")
+        .when(paid > end, "paid_after")
+    )
     return (
-        lookup(exports, named, PERIOD)
-        .where(~paid.between(start, end))
-        .select(*PERIOD, "order_name", paid, days_outside.alias("days_outside"), "revenue")
+        lookup(exports, periods, PERIOD, "left")
+        .select(
+            *PERIOD,
+            "order_name",
+            finding.alias("finding"),
+            F.coalesce("origin", F.lit("none")).alias("origin"),
+            paid,
+            F.datediff(paid, F.when(paid < start, start).otherwise(end)).alias("days_outside"),
+            "revenue",
+        )
+        .where(F.col("finding").isNotNull())
     )
 
 

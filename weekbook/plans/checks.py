@@ -88,7 +88,7 @@ def pasted_order_lines(
 
 
 def misfiled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders booked in a week other than the one in which they were paid."""
+    """The orders booked in another week than they were paid in, and those that can't be checked."""
     tables = InputTables(spark, data_dir)
     periods = billing_periods(tables.charges, tables.entries)
     return as_doubles(checks.misfiled_orders(exported_orders(tables.lines), periods))
