@@ -1,5 +1,6 @@
 """Stored tables: replacing, appending, upserting, and writes that fail."""
 
+import re
 from itertools import product
 from pathlib import Path
 
@@ -56,12 +57,27 @@ def test_a_failed_write_changes_nothing(table, rows):
     assert content(table.upsert(rows((2, "c")))) == [(1, "a"), (2, "c")]
 
 
-def test_many_changes_are_folded_into_one_version(table, rows, monkeypatch):
+def versions_read(table: StoredTable) -> set[int]:
+    return {int(re.search(r"table_version=(\d+)", file)[1]) for file in table.read().inputFiles()}
+
+
+def test_upserts_are_folded_without_rewriting_the_rest(spark, table, rows, output, monkeypatch):
     monkeypatch.setattr(tables, "MAX_CHANGES", 2)
+    table.replace(rows((2, "kept"), (3, "withdrawn")))
+    table.upsert(rows(), keys=rows((3, None)))
     for name in "abc":
         table.upsert(rows((1, name), (ord(name), name)))
-    assert content(table) == [(1, "c"), (97, "a"), (98, "b"), (99, "c")]
-    assert all("table_version=4/period_no=" in file for file in table.read().inputFiles())
+    expected = [(1, "c"), (2, "kept"), (97, "a"), (98, "b"), (99, "c")]
+    assert content(table) == content(StoredTable(spark, output)) == expected
+    assert versions_read(table) == {1, 8}
+    assert len(list(Path(output).glob("*/period_no=2"))) == 1
+
+
+def test_appended_rows_are_never_written_again(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGES", 2)
+    for name in "abcd":
+        table.append(rows((1, name)))
+    assert versions_read(table) == {1, 2, 3, 4}
 
 
 def test_a_filter_on_the_week_skips_other_weeks_files(table, rows, capsys):

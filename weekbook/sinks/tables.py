@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weekbook.locations import Location
 from weekbook.functions.amounts import or_zero
+from weekbook.locations import Location
 from weekbook.operators.skew import lookup
 
-# Reading slows with every change on top of the last full version; this many start a new one.
+# Reading slows with every upsert, so this many in a row are folded into one, and this many of those
+# likewise. Only the keys that they changed are written again, and appended rows never are.
 MAX_CHANGES = 64
 
 # Nulls are blank, quotes are doubled, and spaces and line breaks in text survive a round trip.
@@ -49,6 +50,13 @@ class _Version:
     by_week: bool
     file_format: str
     schema: dict
+    folds: int = 0
+    first_folded: int | None = None
+
+    @property
+    def oldest_covered(self) -> int:
+        """This version stands for all from that one up to itself."""
+        return self.first_folded or self.number
 
 
 class StoredTable:
@@ -73,6 +81,7 @@ class StoredTable:
         self.key = list(key)
         self.by_week = by_week
         self._file_format = file_format
+        self._markers: dict[int, _Version] = {}
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
@@ -83,23 +92,18 @@ class StoredTable:
         live = self._live_versions()
         if not live:
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        names = StructType.fromJson(live[-1].schema).names
-        upserts = [version for version in live if version.change == "upsert"]
-        rows = self._scan(live)
-        if upserts:
-            key = upserts[-1].key
-            newest = self._scan(upserts).groupBy(*key).agg(F.max(_VERSION).alias("newest"))
-            current = (F.col(_VERSION) >= or_zero("newest")) & F.col(_WITHDRAWN).isNull()
-            rows = lookup(rows, newest, key, "left").where(current)
-        return rows.select(*names)
+        rows = self._newest_rows(live)
+        if _WITHDRAWN in rows.columns:
+            rows = rows.where(F.col(_WITHDRAWN).isNull())
+        return rows.select(*StructType.fromJson(live[-1].schema).names)
 
     def last_written(self) -> DataFrame:
         """The rows of the last append or full write alone, without opening any other file."""
         return self._scan(self._live_versions()[-1:]).drop(_VERSION)
 
-    def replace(self, rows: DataFrame) -> "StoredTable":
-        """Make ``rows`` the table's whole content."""
-        return self._write(rows, "full")
+    def replace(self, rows: DataFrame, gathered: bool = False) -> "StoredTable":
+        """Make ``rows`` the table's whole content; ``gathered`` by week, they need no shuffle."""
+        return self._write(rows, "full", gathered=gathered)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
         """Add rows. A stream's batch that was the last one added is not added again."""
@@ -117,7 +121,7 @@ class StoredTable:
         if keys is not None:
             withdrawals = keys.select(*self.key, F.lit(True).alias(_WITHDRAWN))
             rows = rows.unionByName(withdrawals, allowMissingColumns=True)
-        return self._write(rows, "upsert")
+        return self._write(rows, "upsert")._fold_upserts()
 
     def compact(self) -> "StoredTable":
         """Fold all changes into one full version. Earlier folders are then only history."""
@@ -125,20 +129,46 @@ class StoredTable:
         same = StoredTable(self._spark, self._folder.path, last.key, last.by_week, last.file_format)
         return same._write(rows, "full", last.batch_id)
 
-    def _write(self, rows: DataFrame, change: str, batch_id: int | None = None) -> "StoredTable":
+    def _fold_upserts(self) -> "StoredTable":
+        """Merge the latest upserts into one, if they are many and were folded equally often."""
+        latest = self._live_versions()[-MAX_CHANGES:]
+        first = latest[0]
+        if {(each.change, each.folds) for each in latest} != {("upsert", first.folds)}:
+            return self
+        rows = self._newest_rows(latest).select(*StructType.fromJson(first.schema).names, _WITHDRAWN)
+        self._write(rows, "upsert", folds=first.folds + 1, first_folded=first.oldest_covered)
+        return self._fold_upserts()
+
+    def _newest_rows(self, versions: Sequence[_Version]) -> DataFrame:
+        """The rows and withdrawals in ``versions`` that no later upsert among them replaces."""
+        upserts = [version for version in versions if version.change == "upsert"]
+        if not upserts:
+            return self._scan(versions)
+        key = upserts[-1].key
+        newest = self._scan(upserts).groupBy(*key).agg(F.max(_VERSION).alias("newest"))
+        rows = lookup(self._scan(versions), newest, key, "left")
+        return rows.where(F.col(_VERSION) >= or_zero("newest"))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        change: str,
+        batch_id: int | None = None,
+        gathered: bool = False,
+        **folding: int,
+    ) -> "StoredTable":
         number = max(self._numbers(), default=0) + 1
         writer = rows.write
         if self.by_week:
-            writer = rows.hint("rebalance", "period_no").write.partitionBy("period_no")
+            by_week = rows if gathered else rows.hint("rebalance", "period_no")
+            writer = by_week.write.partitionBy("period_no")
         writer.format(self._file_format).options(**_OPTIONS[self._file_format]).save(
             f"{self._folder.path}/{_VERSION}={number}"
         )
         schema = rows.drop(_WITHDRAWN).schema.jsonValue()
         layout = (self.key, self.by_week, self._file_format)
-        version = _Version(number, change, batch_id, *layout, schema)
+        version = _Version(number, change, batch_id, *layout, schema, **folding)
         self._folder.write_text(f"{_VERSION}={number}/{_MARKER}", json.dumps(asdict(version)))
-        if change != "full" and len(self._live_versions()) > MAX_CHANGES:
-            self.compact()
         return self
 
     def _numbers(self) -> list[int]:
@@ -150,11 +180,20 @@ class StoredTable:
         """The last finished full version and the finished changes since, oldest first."""
         live = []
         for number in sorted(self._numbers(), reverse=True):
-            if marker := self._folder.read_text(f"{_VERSION}={number}/{_MARKER}"):
-                live.insert(0, _Version(**json.loads(marker)))
-                if live[0].change == "full":
+            if live and number >= live[-1].oldest_covered:
+                continue
+            if version := self._finished(number):
+                live.append(version)
+                if version.change == "full":
                     break
-        return live
+        return live[::-1]
+
+    def _finished(self, number: int) -> _Version | None:
+        """What a version's marker says. Markers never change, so each is read only once."""
+        if number not in self._markers:
+            if marker := self._folder.read_text(f"{_VERSION}={number}/{_MARKER}"):
+                self._markers[number] = _Version(**json.loads(marker))
+        return self._markers.get(number)
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         newest = versions[-1]
