@@ -85,7 +85,10 @@ def test_reworded_labels_find_their_figures(spark, tmp_path):
     }
     lines = dict.fromkeys([*meanings, "Gross Revenue", "'- Single Bars Sold/Sent Out"], 1)
     reports = [report(0, lines | {"=== Money ===": "", "Cases Sold": 2})]
-    matches = match_reworded_labels(spark, write_tables(tmp_path, **archive_tables(reports)))
+    data_dir = write_tables(tmp_path, **archive_tables(reports))
+    missed = match_reworded_labels(spark, data_dir).select("metric_key", "figure")
+    assert dict(missed.collect()) == meanings
+    matches = match_reworded_labels(spark, data_dir, all_rewordings=True)
     found = {row.metric_key: (row.figure, row.missed_by_keywords) for row in matches.collect()}
     expected = {label: (figure, True) for label, figure in meanings.items()}
     assert found == expected | {"cases sold": ("cases_sold", False)}

@@ -42,6 +42,18 @@ STOCK_FIGURES = list(STOCK_PHRASES)
 
 def financial_metric_map(reports: DataFrame, rows: DataFrame) -> DataFrame:
     """The labels and numbers of each report's financial sheet, found by their headings."""
+    metric_map = collapse_duplicate_labels(extract_metric_rows(reports, rows)).where("for_money")
+    value = F.col("money").alias("value")
+    return metric_map.select("report_id", "metric_key", "first_row_id", value)
+
+
+def extract_metric_rows(reports: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of each report's financial sheet, as a lookup key and the number beside it.
+
+    ``money`` is read from the columns that the headings name, and ``stock`` from the first two of a
+    statement sheet. Normally one row is both ``for_money`` and ``for_stock``; only where the labels
+    aren't in the first column does a sheet row give one of each.
+    """
 
     def last_heading(word: str, otherwise: int) -> Column:
         places = F.transform(
@@ -55,83 +67,73 @@ def financial_metric_map(reports: DataFrame, rows: DataFrame) -> DataFrame:
         "financial_sheet.sheet_id",
         last_heading("metric", 0).alias("label_place"),
         last_heading("value", 1).alias("value_place"),
+        has_stock_figures().alias("has_stock"),
     )
-    lines = extract_metric_rows(sheets, rows, F.col("label_place"), F.col("value_place"))
-    return collapse_duplicate_labels(lines)
-
-
-def stock_metric_map(reports: DataFrame, rows: DataFrame) -> DataFrame:
-    """The labels and numbers in the first two columns of each report's statement sheet."""
-    sheets = reports.where(has_stock_figures()).select("report_id", "statement_sheet.sheet_id")
-    lines = extract_metric_rows(sheets, rows, F.lit(0), F.lit(1))
-    return collapse_duplicate_labels(lines, percentages=False)
-
-
-def extract_metric_rows(
-    sheets: DataFrame, rows: DataFrame, label_place: Column, value_place: Column
-) -> DataFrame:
-    """The rows of the given sheets, as a lookup key and the cell beside it."""
-    return rows.join(sheets, "sheet_id").select(
-        "report_id",
-        "row_id",
-        normalize_label(F.get("cells", label_place)).alias("metric_key"),
-        F.get("cells", value_place).alias("cell"),
+    place, label_place = F.col("place"), F.col("label_place")
+    return (
+        rows.join(sheets, "sheet_id")
+        .withColumn("place", F.explode(F.array_distinct(F.array(label_place, F.lit(0)))))
+        .select(
+            "report_id",
+            "row_id",
+            (place == label_place).alias("for_money"),
+            ((place == 0) & F.col("has_stock")).alias("for_stock"),
+            normalize_label(F.get("cells", place)).alias("metric_key"),
+            parse_accounting_number(F.get("cells", F.col("value_place"))).alias("money"),
+            parse_accounting_number(F.get("cells", 1), percentages=False).alias("stock"),
+        )
     )
 
 
-def collapse_duplicate_labels(lines: DataFrame, percentages: bool = True) -> DataFrame:
+def collapse_duplicate_labels(lines: DataFrame) -> DataFrame:
     """One row per report and key. A repeated label keeps its first place and its last value.
 
     Unlabelled rows end up under a null key, which no lookup matches.
     """
-    return (
-        lines.withColumn("value", parse_accounting_number(F.col("cell"), percentages))
-        .groupBy("report_id", "metric_key")
-        .agg(F.min("row_id").alias("first_row_id"), F.max_by("value", "row_id").alias("value"))
+    return lines.groupBy("report_id", "for_money", "for_stock", "metric_key").agg(
+        F.min("row_id").alias("first_row_id"),
+        *(F.max_by(reading, "row_id").alias(reading) for reading in ("money", "stock")),
     )
 
 
-def lookup_money(metric_map: DataFrame) -> DataFrame:
-    """The seven money figures of each report in a metric map, signs as stated."""
-    return metric_map.groupBy("report_id").agg(
-        _first_value(F.col("metric_key") == "revenue").alias("revenue"),
-        *(_lookup(wordings).alias(name) for name, wordings in MONEY_PHRASES.items()),
-    )
+@reusable
+def lookup_money() -> list[Column]:
+    """Aggregates over a report's collapsed labels: its seven money figures, signs as stated."""
+    return [
+        _first_value("money", F.col("metric_key") == "revenue").alias("revenue"),
+        *(_lookup("money", wordings).alias(name) for name, wordings in MONEY_PHRASES.items()),
+    ]
 
 
-def lookup_stock(metric_map: DataFrame) -> DataFrame:
-    """The inventory and sales-team figures of each report in a metric map."""
-    figures = {name: _lookup(wordings) for name, wordings in STOCK_PHRASES.items()}
+@reusable
+def lookup_stock() -> list[Column]:
+    """Aggregates over a report's collapsed labels: its inventory and sales-team figures."""
+    figures = {name: _lookup("stock", wordings) for name, wordings in STOCK_PHRASES.items()}
     # Older statements have one line for singles, which is also their number of bars.
-    has_own_line = F.bool_or(label_fits(STOCK_PHRASES["single_bars"][0]))
+    has_own_line = F.bool_or(F.col("for_stock") & label_fits(STOCK_PHRASES["single_bars"][0]))
     figures["single_bars"] = F.when(has_own_line, figures["single_bars"]).otherwise(
         figures["singles_sold"]
     )
-    return metric_map.groupBy("report_id").agg(
-        *(figure.alias(name) for name, figure in figures.items())
-    )
+    return [figure.alias(name) for name, figure in figures.items()]
 
 
 def report_figures(reports: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row per report with all its figures, ready to be consolidated.
+    """One row per report with all its figures, from one pass over ``rows``.
 
-    ``reports`` is read several times, so pass it checkpointed. Spark skips the money or the stock
-    lookup if none of its columns is used.
+    ``reports`` is read twice, so pass it checkpointed.
     """
-    return (
-        reports.join(lookup_money(financial_metric_map(reports, rows)), "report_id", "left")
-        .join(lookup_stock(stock_metric_map(reports, rows)), "report_id", "left")
-        .select(
-            "report_id",
-            "store_id",
-            "period_start",
-            "period_end",
-            report_order().alias("report_order"),
-            F.col("financial_sheet").isNotNull().alias("has_money"),
-            has_stock_figures().alias("has_stock"),
-            *MONEY_FIGURES,
-            *STOCK_FIGURES,
-        )
+    labels = collapse_duplicate_labels(extract_metric_rows(reports, rows))
+    figures = labels.groupBy("report_id").agg(*lookup_money(), *lookup_stock())
+    return reports.join(figures, "report_id", "left").select(
+        "report_id",
+        "store_id",
+        "period_start",
+        "period_end",
+        report_order().alias("report_order"),
+        F.col("financial_sheet").isNotNull().alias("has_money"),
+        has_stock_figures().alias("has_stock"),
+        *MONEY_FIGURES,
+        *STOCK_FIGURES,
     )
 
 
@@ -141,9 +143,9 @@ def label_fits(phrases: tuple[str, ...]) -> Column:
     return contains_all(F.col("metric_key"), *phrases)
 
 
-def _lookup(wordings: Sequence[tuple[str, ...]]) -> Column:
-    return F.coalesce(*(_first_value(label_fits(phrases)) for phrases in wordings))
+def _lookup(reading: str, wordings: Sequence[tuple[str, ...]]) -> Column:
+    return F.coalesce(*(_first_value(reading, label_fits(phrases)) for phrases in wordings))
 
 
-def _first_value(fits: Column) -> Column:
-    return F.min_by("value", F.when(fits, F.col("first_row_id")))
+def _first_value(reading: str, fits: Column) -> Column:
+    return F.min_by(reading, F.when(F.col(f"for_{reading}") & fits, F.col("first_row_id")))

@@ -88,9 +88,15 @@ def forecast_weekly_demand(
     return as_doubles(demand.forecast_latest_weeks(weekly))
 
 
-def match_reworded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figure that each reworded statement label most likely means."""
+def match_reworded_labels(
+    spark: SparkSession, data_dir: str, all_rewordings: bool = False
+) -> DataFrame:
+    """The figure that each statement label which the keyword rules miss most likely means.
+
+    ``all_rewordings`` adds the reworded labels that those rules still read.
+    """
     stored = InputTables(spark, data_dir).archive
     reports = checkpoint(select_report_sheets(stored))
     metric_map = financial_metric_map(reports, stored.rows)
-    return as_doubles(labels.match_labels(metric_map, report_figures(reports, stored.rows)))
+    matches = as_doubles(labels.match_labels(metric_map, report_figures(reports, stored.rows)))
+    return matches if all_rewordings else matches.where("missed_by_keywords")
