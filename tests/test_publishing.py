@@ -10,7 +10,7 @@ from tests.comparison import assert_same_rows, defined_result
 from tests.failures import stopped_at
 from tests.test_worked_example import CHARGES, LINES
 from weekbook.functions.amounts import as_doubles
-from weekbook.operators.orders import BOOK_COLUMNS
+from weekbook.operators.orders import BOOK_COLUMNS, exported_orders
 from weekbook.plans import periods, upserts
 from weekbook.plans.publishing import PublishedReports, backfill_period_reports, period_report
 from weekbook.rules import ORDER, PERIOD
@@ -93,7 +93,7 @@ def test_entries_merge_the_same_in_any_order_and_when_replayed(spark, awkward_di
 def test_exports_merge_the_same_in_any_order_and_when_replayed(spark, awkward_dir, output):
     lines, book = InputTables(spark, awkward_dir).lines, StoredTable(spark, output, ORDER)
     for weeks in ([17, 27], [12, 22], [13, 14, 15], [12, 22]):
-        upserts.apply_exports(book, lines.where(F.col("period_no").isin(weeks)))
+        upserts.apply_exports(book, exported_orders(lines.where(F.col("period_no").isin(weeks))))
     merged = as_doubles(book.read().select(*BOOK_COLUMNS))
     assert_same_rows(merged, defined_result("merge_order_book", awkward_dir))
 

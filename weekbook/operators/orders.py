@@ -68,9 +68,13 @@ def exported_orders(lines: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame
 
 def order_book(lines: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """One row per order, as its latest export shows it."""
+    return latest_exports(exported_orders(lines, rules))
+
+
+def latest_exports(exports: DataFrame) -> DataFrame:
+    """The :func:`order_book` of some :func:`exported_orders`."""
     return (
-        exported_orders(lines, rules)
-        .withColumns(
+        exports.withColumns(
             {
                 "first_period": F.min("period_no").over(_order_exports()),
                 "last_period": F.col("period_no"),

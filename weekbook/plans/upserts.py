@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from weekbook.functions.amounts import as_doubles
 from weekbook.operators.billing import latest_revisions
 from weekbook.operators.inputs import coerce_period_inputs
-from weekbook.operators.orders import BOOK_COLUMNS, merge_orders, order_book
+from weekbook.operators.orders import (
+    BOOK_COLUMNS,
+    BOOK_FIELDS,
+    HEAD_FACTS,
+    exported_orders,
+    latest_exports,
+    merge_orders,
+)
 from weekbook.operators.skew import having_keys
 from weekbook.operators.summary import SUMMARY_COLUMNS, summarize
 from weekbook.rules import CURRENT_RULES, ORDER, PERIOD, Rules
@@ -58,17 +65,19 @@ def merge_order_book(
     unnamed = StoredTable(spark, f"{output}/unnamed_lines", ["line_id"])
 
     def merge() -> None:
-        for exports in _in_ranges(lines, "period_no", batches):
-            apply_exports(book, exports, rules)
+        kept = (*PERIOD, "order_name", *BOOK_FIELDS, *HEAD_FACTS)
+        exports = checkpoint(exported_orders(lines, rules).select(*kept))
+        for batch in _in_ranges(exports, "period_no", batches):
+            apply_exports(book, batch)
 
     strays = lines.where(F.col("order_name").isNull()).hint("rebalance")
     concurrently(spark, merge, partial(unnamed.upsert, strays))
     return as_doubles(book.read().select(*BOOK_COLUMNS))
 
 
-def apply_exports(book: StoredTable, lines: DataFrame, rules: Rules = CURRENT_RULES) -> None:
-    """Merge whole exports into the order book, rewriting only the orders that they hold."""
-    incoming = order_book(lines, rules)
+def apply_exports(book: StoredTable, exports: DataFrame) -> None:
+    """Merge the orders of whole exports into the order book, rewriting only those orders."""
+    incoming = latest_exports(exports)
     book.upsert(merge_orders(incoming, book.read()) if book.exists() else incoming)
 
 
