@@ -48,6 +48,11 @@ def test_each_kind_of_ledger_comes_from_loose_files(spark, tmp_path):
     kinds = (ledger(), ledger(str(bill)), ledger(str(bill), shipped_only=True))
     assert [rows.count() for rows in kinds] == [6, 9, 8]
 
+    orders.write_text("Lineitem quantity,Lineitem price\n2,30")
+    assert ledger().select("order_id", "total_bars_sold").collect() == [(None, 14)]
+    with pytest.raises(ValueError, match="orders.csv: missing_column"):
+        ledger(str(bill))
+
 
 def test_options_reach_the_job_and_results_can_be_saved(spark, small_dir, output, capsys):
     main(["worst_orders", small_dir, "--places", "2", "--save", output, "--show", "0"])

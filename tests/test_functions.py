@@ -34,12 +34,14 @@ def test_only_exact_markers_are_missing(check):
 def test_plain_numerals_are_read_exactly(check):
     numerals = {"1.0": "1", " +4.25 ": "4.25", ".99": "0.99", "30.": "30", "2.85E1": "28.5"}
     numerals |= {"-0.00005": "-0.0001", "999999999999.9999": "999999999999.9999", "1e-30": "0"}
+    numerals |= {"1E00001": "10", "3E+00001": "30", "1e-99999999": "0", "0e99999999999": "0"}
     check(cells.number, {text: Decimal(value) for text, value in numerals.items()})
 
 
 def test_anything_else_is_no_number(check):
     junk = ["tbd", "$18.40", "1,240.00", "(3.10)", "-", ".", "1e12", "NaN", "1f", "\t1", "1\n"]
-    check(cells.number, dict.fromkeys([None, "", "1e-99999999", "\u0663", *junk]))
+    too_large = ["1e99999999", "1e99999999999", "1E00012"]
+    check(cells.number, dict.fromkeys([None, "", "\u0663", *too_large, *junk]))
 
 
 def test_trimming_covers_unicode_white_space(check):
@@ -83,12 +85,12 @@ def test_a_shipment_without_fees_costs_null_or_legacy_zero(check):
     check(lambda *_: shipment_cost(LEGACY_RULES), {(2, None, 1): 3, (None, None, None): 0}, fees)
 
 
-def test_ticks_add_up_exactly_however_the_rows_are_split(spark):
-    amount = (F.col("id") * Decimal("0.0007") - Decimal("3.1")).cast(cells.AMOUNT)
+def test_totals_are_exact_however_the_rows_are_split(spark):
+    amount = (F.col("id") * Decimal("0.0007") + Decimal("999999000000.1")).cast(cells.AMOUNT)
+    exact = sum(range(200_000)) * Decimal("0.0007") + 200_000 * Decimal("999999000000.1")
     for partitions in (1, 13):
         rows = spark.range(200_000, numPartitions=partitions)
-        fast, exact = rows.agg(amounts.tick_total(amounts.ticks(amount)), F.sum(amount)).first()
-        assert fast == exact
+        assert rows.agg(amounts.total(amount)).first() == (exact,)
 
 
 def test_payment_days_as_written_and_in_utc(check):

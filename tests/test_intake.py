@@ -2,16 +2,21 @@
 
 import csv
 import io
+from itertools import count, islice
+from pathlib import Path
 from random import Random
 
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import bill_file, export_file, line, read_rows, shipment, workbook, write_tables
 from weekbook.plans import intake
+from weekbook.plans.ledgers import orders_ledger_from_files
 from weekbook.sinks.tables import StoredTable
+from weekbook.sources import decoding
 from weekbook.sources.decoding import BLOCK_ROWS, csv_records
 from weekbook.sources.inbox import BILL_HEADINGS, ORDER_HEADINGS
 from weekbook.sources.xlsx import Workbook
@@ -100,6 +105,44 @@ def test_rows_keep_their_numbers_across_blocks(spark, tmp_path, size):
     assert charges.count() == charges.where("row_no = total_shipping_cost").count() == size
 
 
+def test_a_large_file_is_spread_and_late_damage_rejects_all_of_it(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    good = export_file(line("#1", number, 5) for number in range(12 * BLOCK_ROWS))
+    cut_off = good | {"file_bytes": good["file_bytes"] + b'"open quote'}
+    lines = intake.scan_order_exports(spark, write_tables(tmp_path, inbox_files=[good, cut_off]))
+    tasks = lines.groupBy("file_id", F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3 and {task.file_id for task in tasks} == {1}
+    assert sum(task["count"] for task in tasks) == 12 * BLOCK_ROWS
+
+
+def test_blocks_leave_before_the_rest_of_the_file_is_read(monkeypatch):
+    endless = (["cell"] for _ in count())
+    monkeypatch.setattr(decoding, "csv_records", lambda _: endless)
+    blocks = islice(decoding.file_blocks("csv", b""), 3)
+    assert [block["rows_before"] for block in blocks] == [0, BLOCK_ROWS, 2 * BLOCK_ROWS]
+
+
+@pytest.mark.parametrize("xlsx", [False, True])
+def test_an_export_that_lacks_columns_still_gives_a_ledger(spark, tmp_path, output, xlsx):
+    files = [
+        delivered("orders", b"Total,Lineitem price,Lineitem quantity\n69,30,2\n69,30,2"),
+        delivered("orders", b"Name,Lineitem quantity\n#7,3"),
+        delivered("orders", b"Name\n#8,too long"),
+        delivered("orders", None),
+    ]
+    data_dir = write_tables(tmp_path, inbox_files=files)
+    ledger = orders_ledger_from_files(spark, data_dir, output, xlsx)
+    columns = ("file_id", "record_no", "order_id", "box_or_bar_or_case", "total_bars_sold", "total")
+    assert sorted(ledger.select(*columns).collect()) == [
+        (1, 1, None, "box", 14, 69),
+        (1, 2, None, "box", 14, 69),
+        (2, 1, "#7", None, 0, None),
+    ]
+    skipped = StoredTable(spark, f"{output}/exports_skipped").read()
+    assert dict(skipped.select("file_id", "reason").collect()) == {3: "unreadable", 4: "missing"}
+    assert len(list(Path(output).rglob("*.xlsx"))) == 2 * xlsx
+
+
 def test_exports_read_like_pandas_reads_them(spark, medium_dir):
     scanned = intake.scan_order_exports(spark, medium_dir).toPandas()
     contents = {row["file_id"]: row["file_bytes"] for row in read_rows(medium_dir, "inbox_files")}

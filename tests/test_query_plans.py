@@ -3,9 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.builders import line, shipment, write_tables
 from weekbook.jobs import JOBS
+from weekbook.operators.consolidation import combined_statement, store_totals
+from weekbook.operators.ledger import master_ledger
 from weekbook.operators.summary import period_totals
+from weekbook.plans.consolidation import read_figures
 from weekbook.sources.tables import InputTables
 
 
@@ -44,13 +49,43 @@ def test_orders_meet_their_shipments_without_a_further_shuffle(spark, small_dir,
 
 
 @pytest.mark.parametrize("job", ["scan_order_exports", "scan_billing_workbooks"])
-def test_files_are_spread_then_decoded_once(spark, small_dir, plan, job):
+def test_files_are_spread_then_decoded_once_and_their_blocks_spread(spark, small_dir, plan, job):
     text = plan(JOBS[job](spark, small_dir))
-    assert (text.count("MapInArrow"), text.count("Exchange")) == (1, 1)
+    assert (text.count("MapInArrow"), text.count("Exchange"), text.count("Join")) == (1, 2, 0)
     assert re.search(r"MapInArrow.*\n.*Exchange hashpartitioning\(file_id", text)
+    assert re.search(r"Exchange hashpartitioning\(file_id\S+ sheet_no\S+ rows_before", text)
     assert "EqualTo(folder," in text
 
 
+def test_the_ledger_scans_nothing_in_advance(spark, small_dir, plan):
+    tables = InputTables(spark, small_dir)
+    text = plan(master_ledger(tables.lines, tables.charges))
+    assert (text.count("FileScan"), text.count("Exchange"), text.count("Join")) == (3, 4, 1)
+
+
+def test_one_orders_pairs_come_from_several_tasks_under_default_settings(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        order_lines=[line("#1", 1, 30)] * 600,
+        warehouse_charges=[shipment("#1", cost) for cost in range(3000)],
+    )
+    tables = InputTables(spark, data_dir)
+    ledger = master_ledger(tables.lines, tables.charges)
+    tasks = ledger.groupBy(F.spark_partition_id()).agg(F.count(F.struct("*"))).collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == 600 * 3000 and max(sizes) < sum(sizes) / 2
+
+
+def test_both_sets_of_rules_share_their_scans_and_shuffles(spark, small_dir, plan):
+    text = plan(JOBS["rule_change_impact"](spark, small_dir))
+    assert (text.count("FileScan"), text.count("Exchange")) == (3, 3)
+
+
+def test_a_consolidation_looks_up_money_and_stock_in_one_pass(spark, small_dir, plan):
+    figures = read_figures(InputTables(spark, small_dir).archive)
+    assert plan(combined_statement(store_totals(figures))).count("FileScan") == 1
+
+
 @pytest.mark.parametrize("job", ["worst_orders", "select_report_sheets"])
 def test_top_rows_are_picked_before_the_shuffle(spark, small_dir, plan, job):
     assert re.search(r"WindowGroupLimit .*Partial", plan(JOBS[job](spark, small_dir)))

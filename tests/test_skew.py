@@ -47,22 +47,13 @@ def test_a_lookup_splits_the_hot_key_where_a_plain_join_cannot(rows, capsys):
     assert_same_rows(split, plain)
 
 
-def test_a_left_join_splits_a_hot_key_on_its_right_side(spark, rows, capsys):
+def test_chunks_are_bounded_and_join_like_their_rows(spark, rows):
     left = spark.createDataFrame(zip([0, 0, 7, -1, None], "abcde"), "key long, name string")
-    joined = skew.left_join_many(left, rows, ["key"], crowded_rows=1000)
-    assert "skew=true" in executed_plan(joined, capsys)
-    assert_same_rows(joined, left.join(rows, "key", "left"))
-
-
-def test_crowded_keys_beyond_the_list_are_still_joined(spark, rows, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_CROWDED_KEYS", 3)
-    left = spark.range(-2, 20).toDF("key")
-    assert_same_rows(skew.left_join_many(left, rows, ["key"], 1), left.join(rows, "key", "left"))
-
-
-def test_without_crowded_keys_only_one_join_runs(spark, rows, capsys):
-    joined = skew.left_join_many(spark.range(5).toDF("key"), rows, ["key"])
-    assert executed_plan(joined, capsys).count("SortMergeJoin") == 1
+    right = rows.union(rows.where("id < 9"))
+    chunks = skew.pack_chunks(right, ["key"])
+    assert chunks.agg(F.max(F.size(skew.CHUNK))).first() == (skew.CHUNK_ROWS,)
+    joined = skew.unpack_chunks(skew.lookup(left, chunks, ["key"], "left"), "key", "name")
+    assert_same_rows(joined, left.join(right, "key", "left"))
 
 
 def test_blocks_give_the_results_of_one_window(rows):

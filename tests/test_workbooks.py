@@ -5,17 +5,19 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import archive_tables, workbook, write_tables
 from tests.comparison import assert_same_rows, defined_result
 from weekbook.operators.ledger import ENTRY_COLUMNS
 from weekbook.plans import consolidation
+from weekbook.plans.files import combine_files
 from weekbook.plans.periods import export_period_workbooks
 from weekbook.sinks.tables import StoredTable
-from weekbook.sinks.workbooks import write_workbooks
+from weekbook.sinks.workbooks import workbook_names, write_workbooks
 from weekbook.sources.xlsx import Workbook
 
+LEDGER_TAB = [["order_ID", "line_item_quantity", "line_item_price"], ["#2", "1", "30"], [], ["#1"]]
+
 
 def tabs_of(file: Path) -> dict[str, list]:
     book = Workbook(io.BytesIO(file.read_bytes()))
@@ -35,7 +37,12 @@ def statement(spark):
         (1, 3, "- Bars", 7.0, "=check"),
     ]
     schema = "store_id long, line_no int, label string, value double, warning string"
-    return spark.createDataFrame(lines, schema).withColumn("report_name", F.lit("Report"))
+    return spark.createDataFrame(lines, schema)
+
+
+@pytest.fixture
+def wanted(statement):
+    return workbook_names(statement.select("store_id"), "Report")
 
 
 def test_exported_workbooks_consolidate_like_the_statements(spark, awkward_dir, tmp_path, output):
@@ -81,15 +88,62 @@ def test_workbooks_consolidate_like_their_archived_cells(spark, tmp_path, output
     }
 
 
+def test_every_ledger_row_lands_in_a_part_even_without_a_statement(spark, tmp_path, output):
+    reports = [("a.xlsx", {"Master Log": LEDGER_TAB}), ("b.xlsx", {"Master Log": LEDGER_TAB[:2]})]
+    data_dir = write_tables(tmp_path, **archive_tables(reports))
+    name = "Combined_Master_Log.xlsx"
+    assert sorted(consolidation.export_combined_workbooks(spark, data_dir, output).collect()) == [
+        (1, 1, name, 3, 0, None),
+        (1, 2, name, 1, 0, None),
+    ]
+    (tab,) = tabs_of(Path(output, "combined_workbooks", "store_id=1", "report_id=1", name)).values()
+    assert [row[:2] for row in tab[1:]] == [["a.xlsx", "#2"], ["a.xlsx"], ["a.xlsx", "#1"]]
+
+
+def test_loose_workbooks_with_ledgers_alone_combine_by_a_key(spark, tmp_path, output):
+    path = tmp_path / "week.xlsx"
+    path.write_bytes(workbook({"Master Log": LEDGER_TAB}))
+    assert combine_files(spark, [str(path)] * 2, output_dir=output, key=["order_id"]).isEmpty()
+    (file,) = Path(output).glob("combined_workbooks/*/*.xlsx")
+    (tab,) = tabs_of(file).values()
+    assert [(row[1], row[-1]) for row in tab[1:]] == [("#2", "2"), (None, "2"), ("#1", "2")]
+
+
+def test_copied_ledger_rows_count_once_per_store(spark, tmp_path, output):
+    again = [[" Line_Item_Price", "order_id", "line_item_quantity"], ["30.0", "#2", "1.0"], ["4"]]
+    files = [
+        report_file(workbook({"Master Log": LEDGER_TAB})),
+        report_file(workbook({"Notes": [], "master log": again})),
+        report_file(workbook({"Master Log": LEDGER_TAB[:2]}), store_id=2),
+        report_file(workbook({"Financial Summary": [["Metric", "Value"]]})),
+        report_file(None),
+    ]
+    data_dir = write_tables(tmp_path, inbox_files=files)
+    ledger = consolidation.combined_ledger_from_workbooks(spark, data_dir, output)
+    assert sorted(ledger.select("file_id", "row_no", "order_id", "copies").collect()) == [
+        (1, 2, "#2", 2),
+        (1, 3, None, 1),
+        (1, 4, "#1", 1),
+        (2, 3, None, 1),
+        (3, 2, "#2", 1),
+    ]
+    skipped = StoredTable(spark, f"{output}/workbooks_without_ledger").read()
+    reasons = dict(skipped.select("file_id", "reason").collect())
+    assert reasons == {4: "no_ledger_sheet", 5: "missing"}
+    everything = consolidation.combined_ledger_from_workbooks(spark, data_dir, output, key=())
+    assert [row.copies for row in everything.collect()] == [1] * 6
+    assert everything.dtypes == ledger.dtypes
+
+
 def test_an_empty_archive_is_an_error(spark, empty_dir):
     with pytest.raises(ValueError, match="no reports"):
         consolidation.combined_report(spark, empty_dir)
 
 
 @pytest.mark.parametrize(("size", "tabs"), [(0, 1), (4, 1), (9, 3)])
-def test_a_long_ledger_continues_on_further_tabs(spark, statement, output, size, tabs):
+def test_a_long_ledger_continues_on_further_tabs(spark, wanted, statement, output, size, tabs):
     ledger = spark.createDataFrame([(1, n) for n in range(size)] + [(2, 0)], "store_id long, n int")
-    written = write_workbooks(ledger, statement, ["store_id"], output, tab_rows=5).collect()
+    written = write_workbooks(wanted, output, ledger, statement, tab_rows=5).collect()
     assert written == [(1, "Report.xlsx", size, 4, -1.5)]
     *ledger_tabs, _ = tabs_of(Path(output, "store_id=1", "Report.xlsx")).values()
     assert [tab[0] for tab in ledger_tabs] == [["n"]] * tabs
@@ -97,15 +151,15 @@ def test_a_long_ledger_continues_on_further_tabs(spark, statement, output, size,
     assert sorted(int(n) for tab in ledger_tabs for (n,) in tab[1:]) == list(range(size))
 
 
-def test_cells_are_typed_and_a_rerun_replaces_the_file(spark, statement, output):
+def test_cells_are_typed_and_a_rerun_replaces_the_file(spark, wanted, statement, output):
     schema = "store_id long, text string, nothing string, amount double, flag boolean"
-    for text in ("first run", " <a&row;>\r\n_x0041_\x07"):
+    for text in ("first run", " <a&row;>\r\n_x0041_\x07_x0042\x00\uffff"):
         ledger = spark.createDataFrame([(1, text, None, 2.5, True)], schema)
-        write_workbooks(ledger, statement, ["store_id"], output).collect()
+        write_workbooks(wanted, output, ledger, statement).collect()
 
     (file,) = Path(output, "store_id=1").iterdir()
     assert tabs_of(file) == {
-        "Master Log": [ledger.columns[1:], [" <a&row;>\r\n_x0041_\ufffd", None, "2.5", "1"]],
+        "Master Log": [ledger.columns[1:], [text, None, "2.5", "1"]],
         "Financial Summary": [
             ["Metric", "Value", "Note"],
             ["Gross Profit", "-1.5"],

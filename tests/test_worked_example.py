@@ -12,7 +12,7 @@ from weekbook.functions.amounts import as_doubles
 from weekbook.functions.packs import line_cogs
 from weekbook.jobs import JOBS
 from weekbook.operators.ledger import harmonize_ledger, master_ledger
-from weekbook.operators.summary import SUMMARY_COLUMNS, summarize_ledger
+from weekbook.operators.summary import SUMMARY_COLUMNS, summarize_billed_ledger
 from weekbook.sources.layouts import WAREHOUSE_CHARGES
 from weekbook.sources.tables import InputTables
 
@@ -86,6 +86,40 @@ def test_summary(run):
     )
 
 
+def test_all_lines_of_the_first_weeks_statement(run):
+    expected = [
+        ("Revenue", 460),
+        ("+ Shipping collected", 47),
+        ("Gross Revenue", 507),
+        ("+ Taxes Collected", 1.4),
+        ("- COGS", -548.7403),
+        ("- Total 3PL Costs (shipping, receiving, payment processing fee)", -129),
+        ("Gross Profit", -170.7403),
+        ("Gross Margin", -0.336766),
+        ("Starting Inventory (bars)", 1000),
+        ("Cases Sold/Sent Out This Period", 1),
+        ("Boxes Sold/Sent Out This Period", 6),
+        ("Single Bars Sold/Sent Out This Period", 8),
+        ("Case Bars Sold/Sent Out (case * 168 bars)", 168),
+        ("+ Box Bars Sold/Sent Out (box * 7 bars)", 42),
+        ("+ Single Bars Sold/Sent Out (single * 1 bar)", 8),
+        ("Total Inventory Sold (bars)", 218),
+        ("Starting Inventory (bars)", 1000),
+        ("- Total Inventory Sold (bars)", -218),
+        ("Ending Inventory (bars)", 782),
+        ("Total POS Bars that were given to sales members", 28),
+        ("Bars to be sold (POS)", 28),
+        ("- Single Bars Sold/Sent Out", 8),
+        ("Bars outstanding (POS)", 20),
+        ("Ending Inventory (bars)", 782),
+        ("- Bars given out to Sales Members", -28),
+        ("Bars left at 3PL", 754),
+    ]
+    lines = run("period_statement")[:26]
+    assert [(row.label, row.warning) for row in lines] == [(label, None) for label, _ in expected]
+    assert_figures(lines, line_no=list(range(1, 27)), value=[value for _, value in expected])
+
+
 def test_the_second_week_opens_on_the_first_weeks_close(run):
     closing = {"pos_issued": [28, 35], "pos_outstanding": [20, 23], "warehouse_bars": [754, 736]}
     assert_figures(run("pos_position"), sendout_bars=[28, 7], pos_to_sell=[28, 27], **closing)
@@ -155,7 +189,7 @@ def test_totals_of_a_ledger_saved_in_the_old_layout(spark, tmp_path):
     tables = InputTables(spark, data_dir)
     ledger = harmonize_ledger(tables.saved_ledger)
     ledger = ledger.withColumn("bar_cogs", line_cogs(ledger.total_bars_sold))
-    summary = summarize_ledger(ledger, tables.charges, tables.entries)
+    summary = summarize_billed_ledger(ledger, tables.charges, tables.entries)
     assert_figures(
         as_doubles(summary).collect(),
         revenue=[3078.74],
@@ -172,8 +206,9 @@ def test_totals_of_a_ledger_saved_in_the_old_layout(spark, tmp_path):
 def test_summarizing_the_built_ledger_gives_the_same_figures(spark, awkward_dir):
     tables = InputTables(spark, awkward_dir)
     ledger = master_ledger(tables.lines, tables.charges)
-    summary = summarize_ledger(ledger, tables.charges, tables.entries).select(*SUMMARY_COLUMNS)
-    assert_same_rows(summary, defined_result("period_summary", awkward_dir))
+    summary = summarize_billed_ledger(ledger, tables.charges, tables.entries)
+    expected = defined_result("period_summary", awkward_dir)
+    assert_same_rows(summary.select(*SUMMARY_COLUMNS), expected)
 
 
 def test_required_columns_are_demanded_and_optional_ones_read_as_null(spark, small_dir):

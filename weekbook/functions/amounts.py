@@ -4,8 +4,6 @@ Amounts stay exact until a result is handed out, so totals do not depend on how
 or orders the rows.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -34,21 +32,6 @@ def totals(*names: str, data_type: str = TOTAL) -> list[Column]:
     return [total(name, data_type).alias(name) for name in names]
 
 
-def ticks(amount: Column) -> Column:
-    """A four-place amount as a whole number of ten-thousandths, held in a double.
-
-    Spark adds these several times faster than wide decimals, which matters when there are about as
-    many groups as rows. Sums are exact up to 10^11 and cannot overflow; beyond that they keep
-    about the 15 digits that a returned result has anyway.
-    """
-    return F.rint(amount.cast("double") * 10_000)
-
-
-def tick_total(amount: Column | str) -> Column:
-    """The :func:`total` of amounts given in :func:`ticks`, as a decimal again."""
-    return (total(amount, "decimal(28,0)") * Decimal("0.0001")).cast(TOTAL)
-
-
 def whole(amount: Column | str) -> Column:
     """The amount truncated toward zero."""
     return _column(amount).cast("bigint")

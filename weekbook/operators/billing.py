@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.functions.amounts import or_zero, ratio, tick_total, total
+from weekbook.functions.amounts import or_zero, ratio, total
 from weekbook.functions.cells import text, trimmed
 from weekbook.functions.charges import (
     FEES,
@@ -61,18 +61,36 @@ def latest_revisions(corrections: DataFrame) -> DataFrame:
 
 
 def revision_changes(charges: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The charges that a bill's latest revision ``added``, ``removed`` or ``repriced``."""
+    """The charges that a bill's latest revision changed, and what that does to the bill's total.
+
+    A charge is ``added``, ``removed``, ``repriced`` if any of its fees differs, or ``reprinted`` if
+    only the number of its copies does. The amounts billed are those of one copy.
+    """
     latest = latest_revisions(corrections)
-    original = having_keys(charges, latest, PERIOD).withColumn("before", billed_amount())
-    revised = having_keys(corrections, latest, [*PERIOD, "revision"])
-    before, after = F.col("billed_before"), F.col("billed_after")
-    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("repriced")
+
+    def printed(bill: DataFrame, side: str) -> DataFrame:
+        return bill.groupBy(*PERIOD, "charge_id").agg(
+            F.array(*(F.max(or_zero(fee)) for fee in FEES)).alias(f"fees_{side}"),
+            F.max(billed_amount()).alias(f"billed_{side}"),
+            F.count("*").alias(f"copies_{side}"),
+        )
+
+    original = printed(having_keys(charges, latest, PERIOD), "before")
+    revised = printed(having_keys(corrections, latest, [*PERIOD, "revision"]), "after")
+    copies_before, copies_after = F.col("copies_before"), F.col("copies_after")
+    change = (
+        F.when(copies_before == 0, "added")
+        .when(copies_after == 0, "removed")
+        .when(F.col("fees_before") != F.col("fees_after"), "repriced")
+        .when(copies_before != copies_after, "reprinted")
+    )
+    difference = or_zero("billed_after") * copies_after - or_zero("billed_before") * copies_before
     return (
-        original.unionByName(revised.withColumn("after", billed_amount()), allowMissingColumns=True)
-        .groupBy(*PERIOD, "charge_id")
-        .agg(F.sum("before").alias("billed_before"), F.sum("after").alias("billed_after"))
-        .where(~before.eqNullSafe(after))
-        .withColumns({"difference": or_zero(after) - or_zero(before), "change": change})
+        original.join(revised, [*PERIOD, "charge_id"], "full")
+        .fillna(0, ["copies_before", "copies_after"])
+        .withColumns({"difference": difference, "change": change})
+        .where(F.col("change").isNotNull())
+        .drop("fees_before", "fees_after")
     )
 
 
@@ -88,7 +106,7 @@ def charge_coverage(activity: DataFrame) -> DataFrame:
         .groupBy(*PERIOD, bucket.alias("bucket"))
         .agg(
             F.sum("charges").alias("charges"),
-            tick_total("billed").alias("billed"),
+            total("billed").alias("billed"),
             (booked_shipment_cost() + booked_overhead()).alias("booked"),
         )
     )
@@ -102,9 +120,9 @@ def fanout_overstatement(activity: DataFrame) -> DataFrame:
         .groupBy(*PERIOD)
         .agg(
             F.sum(F.col("items") * again).alias("extra_rows"),
-            tick_total(F.col("revenue") * again).alias("extra_revenue"),
-            tick_total(F.col("bars_sold") * again).alias("extra_bars"),
-            tick_total(F.col("parcel_cost") * billed_again).alias("extra_shipment_cost"),
+            total(F.col("revenue") * again).alias("extra_revenue"),
+            total(F.col("bars_sold") * again).alias("extra_bars"),
+            total(F.col("parcel_cost") * billed_again).alias("extra_shipment_cost"),
         )
     )
 
@@ -115,8 +133,8 @@ def giveaway_costs(activity: DataFrame, rules: Rules = CURRENT_RULES) -> DataFra
     def of(kind: str, name: str) -> Column:
         return F.when(F.col("kind") == kind, F.col(name))
 
-    sample_bars = tick_total(of("sample", "bars_sold"))
-    sample_cost = total_cogs(sample_bars, rules) + tick_total(of("sample", "parcel_cost"))
+    sample_bars = total(of("sample", "bars_sold"))
+    sample_cost = total_cogs(sample_bars, rules) + total(of("sample", "parcel_cost"))
     return (
         activity.groupBy(*PERIOD)
         .agg(
@@ -124,8 +142,8 @@ def giveaway_costs(activity: DataFrame, rules: Rules = CURRENT_RULES) -> DataFra
             sample_bars.alias("sample_bars"),
             sample_cost.alias("sample_cost"),
             total(of("sendout", "items"), "bigint").alias("sendouts"),
-            tick_total("sendout_bars").alias("sendout_bars"),
-            tick_total(of("sendout", "parcel_cost")).alias("sendout_cost"),
+            total("sendout_bars").alias("sendout_bars"),
+            total(of("sendout", "parcel_cost")).alias("sendout_cost"),
             *booked("revenue"),
         )
         .where(F.col("samples") + F.col("sendouts") > 0)

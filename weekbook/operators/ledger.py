@@ -1,5 +1,7 @@
 """The line-level ledger: order lines with their warehouse cost, samples and send-outs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from weekbook.functions.amounts import ratio
 from weekbook.functions.cells import AMOUNT
 from weekbook.functions.charges import is_order_shipment, is_sample, is_sendout, shipment_cost
 from weekbook.functions.packs import classify_pack, classify_sample, line_cogs, to_base_units
-from weekbook.operators.skew import left_join_many
+from weekbook.operators.skew import CHUNK, lookup, pack_chunks, unpack_chunks
 from weekbook.rules import (
     CURRENT_RULES,
     LEGACY_RULES,
@@ -140,9 +142,11 @@ def order_shipments(charges: DataFrame, rules: Rules = CURRENT_RULES) -> DataFra
     )
 
 
-def orders_only_ledger(lines: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
+def orders_only_ledger(
+    lines: DataFrame, rules: Rules = CURRENT_RULES, keys: Sequence[str] = (*PERIOD, "line_id")
+) -> DataFrame:
     """The ledger before the bill is in: no warehouse cost, no samples and so no exclusion flag."""
-    rows = project_order_lines(lines, rules).drop(EXCLUDED)
+    rows = lines.select(*keys, *line_entry(rules)).drop(EXCLUDED)
     return rows.withColumn("total_shipping_cost", F.lit(None).cast(AMOUNT))
 
 
@@ -152,13 +156,16 @@ def master_ledger(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_R
     Each row carries the line's and the shipment's full amounts, so multi-line orders repeat a
     shipment's cost and split shipments repeat a line's revenue. Shipments whose order is not in
     the period's export are left out. Unshipped lines appear once, unless the rules drop them.
+
+    The rows come gathered by week, apart from those of orders with many shipments.
     """
-    orders, shipments = project_order_lines(lines, rules), order_shipments(charges, rules)
-    if rules.shipped_only:
-        costed = orders.join(shipments, PERIOD_ORDER)
-    else:
-        costed = left_join_many(orders, shipments, PERIOD_ORDER)
-    return _with_samples(costed, charges, rules)
+    shipments = pack_chunks(order_shipments(charges, rules), PERIOD_ORDER)
+    how = "inner" if rules.shipped_only else "left"
+    costed = lookup(project_order_lines(lines, rules), shipments, PERIOD_ORDER, how)
+    parcel = ("charge_id", "total_shipping_cost")
+    samples = project_samples(charges, rules).withColumn(CHUNK, F.array(F.struct(*parcel)))
+    rows = costed.unionByName(samples.drop(*parcel), allowMissingColumns=True)
+    return unpack_chunks(rows, "period_no", "line_id").select(*LEDGER_COLUMNS)
 
 
 def shipped_only_ledger(lines: DataFrame, charges: DataFrame) -> DataFrame:
@@ -187,14 +194,11 @@ def ledger_without_fanout(
         .join(carriers, PERIOD_ORDER)
         .select("line_id", "total_shipping_cost")
     )
-    return _with_samples(orders.join(costs, "line_id", "left"), charges, rules)
+    costed = orders.join(costs, "line_id", "left")
+    rows = costed.unionByName(project_samples(charges, rules), allowMissingColumns=True)
+    return rows.select(*LEDGER_COLUMNS)
 
 
 def harmonize_ledger(rows: DataFrame) -> DataFrame:
     """Fold the old layout's pack column into the current one, which wins if both are filled."""
     return rows.withColumn(PACK, F.coalesce(PACK, LEGACY_PACK)).drop(LEGACY_PACK)
-
-
-def _with_samples(order_rows: DataFrame, charges: DataFrame, rules: Rules) -> DataFrame:
-    rows = order_rows.unionByName(project_samples(charges, rules), allowMissingColumns=True)
-    return rows.select(*LEDGER_COLUMNS)

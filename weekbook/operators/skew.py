@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from weekbook.functions.amounts import or_zero
 from weekbook.session import checkpoint
 
-CROWDED_ROWS = 100_000
-MAX_CROWDED_KEYS = 10_000
+CHUNK_ROWS = 1024
 
 BLOCK = "block"
+CHUNK = "chunk"
 
 
 def lookup(
@@ -35,32 +35,33 @@ def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, wanted.select(*keys), keys, "left_semi").select(*rows.columns)
 
 
-def left_join_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_ROWS
-) -> DataFrame:
-    """A left join in which either side may have a hot key.
+def pack_chunks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's rows as arrays of bounded length, in ``chunk``, ready for a many-to-many join.
 
-    Spark can split only the left side of a left join, but both sides of an inner one. Keys that
-    crowd the right side certainly have a match, so they take an inner join. Their list is bounded
-    for the broadcast; keys that miss it take the left join, with the same result. Usually the
-    list is empty, and adaptive execution drops the inner join before reading anything for it.
+    The join then makes one row per chunk rather than per match, and :func:`unpack_chunks` decides
+    where the matches are made. The local sort makes a repeated task cut the same chunks.
     """
-    keys = list(keys)
-    crowded = F.broadcast(
-        right.groupBy(*keys)
-        .count()
-        .where(F.col("count") >= crowded_rows)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_CROWDED_KEYS)
-        .select(*keys)
+    values = [name for name in rows.columns if name not in keys]
+    number = F.monotonically_increasing_id()
+    return (
+        rows.sortWithinPartitions(*keys, *values)
+        .withColumn("chunk_no", F.call_function("div", number, F.lit(CHUNK_ROWS)))
+        .groupBy(*keys, "chunk_no")
+        .agg(F.collect_list(F.struct(*values)).alias(CHUNK))
+        .drop("chunk_no")
     )
 
-    def joined(membership: str, how: str) -> DataFrame:
-        return left.join(crowded, keys, membership).join(
-            right.join(crowded, keys, membership), keys, how
-        )
 
-    return joined("left_anti", "left").unionByName(joined("left_semi", "inner"))
+def unpack_chunks(rows: DataFrame, together: str, row_id: str) -> DataFrame:
+    """One row per element of ``chunk``, and one for a row without a chunk.
+
+    The rows are dealt out by the column ``together``, as a write divided by it wants them, except
+    that the longer a chunk is, the more tasks share the rows that carry it.
+    """
+    size = F.greatest(F.array_size(CHUNK), F.lit(1))
+    way = F.pmod(F.hash(row_id, F.get(CHUNK, 0)), F.ceil(size * size / 256))
+    dealt = rows.withColumn("way", way).hint("rebalance", together, "way")
+    return dealt.select("*", F.inline_outer(CHUNK)).drop(CHUNK, "way")
 
 
 def cut_into_blocks(rows: DataFrame, *order_by: Column | str) -> DataFrame:

@@ -16,7 +16,6 @@ from weekbook.functions.amounts import (
     whole,
 )
 from weekbook.functions.labels import escape_formula, format_metric_value, value_kind
-from weekbook.operators.inputs import has_required_inputs
 from weekbook.operators.stock import pos_position
 from weekbook.operators.summary import UNITS_RECOUNTED, UNITS_SOLD
 from weekbook.rules import BARS_PER_PACK, PERIOD
@@ -107,7 +106,8 @@ def statement_figures(summary: DataFrame) -> DataFrame:
         figures[UNITS_SOLD[pack]] = units
         figures[PACK_BARS[pack]] = units * size
         figures[f"{pack}_note"] = recount_note(units * size, whole(UNITS_RECOUNTED[pack]) * size)
-    return pos_position(summary.where(has_required_inputs())).withColumns(figures)
+    reportable = summary.dropna(subset=["starting_inventory", "fulfilment_cost"])
+    return pos_position(reportable).withColumns(figures)
 
 
 def stack_statement_sections(
@@ -150,9 +150,9 @@ def stack_statement_sections(
     )
 
 
-def period_statement(summary: DataFrame) -> DataFrame:
+def period_statement(summary: DataFrame, keys: Sequence[str] = PERIOD) -> DataFrame:
     """The 26 lines of money, inventory and sales-team stock of each period that has its inputs."""
-    return stack_statement_sections(statement_figures(summary), PERIOD, PERIOD_STATEMENT)
+    return stack_statement_sections(statement_figures(summary), keys, PERIOD_STATEMENT)
 
 
 def statement_text(statement: DataFrame) -> DataFrame:

@@ -6,16 +6,18 @@ its shipment costs n times. Summing each side per order and multiplying gives th
 one scan of each table, without a join, however large one order or store is.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekbook.functions import reusable
-from weekbook.functions.amounts import FINE_TOTAL, ratio, tick_total, ticks, total
+from weekbook.functions.amounts import FINE_TOTAL, ratio, total
 from weekbook.functions.cells import folded, trimmed
 from weekbook.functions.charges import billed_amount, charge_kind, is_overhead
 from weekbook.functions.packs import total_cogs
 from weekbook.operators.inputs import FIGURES, coerce_period_inputs
-from weekbook.operators.ledger import EXCLUDED, PACK, project_order_lines, row_revenue, sample_entry
+from weekbook.operators.ledger import EXCLUDED, PACK, line_entry, row_revenue, sample_entry
 from weekbook.rules import CURRENT_RULES, PERIOD, SENDOUT_EMAIL, SENDOUT_SOURCE, Rules
 
 UNITS_SOLD = {"case": "cases_sold", "box": "boxes_sold", "bar": "singles_sold"}
@@ -78,17 +80,56 @@ def ledger_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def activity_rows(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
-    """Each line and each charge reduced to what it adds to its order. Works on streams too."""
-    of_lines = project_order_lines(lines, rules).select(*PERIOD, *_line_activity())
-    of_charges = charges.select(*PERIOD, *_charge_facts(), *sample_entry(rules)).select(
-        *PERIOD, *_charge_activity()
+def activity_rows(
+    lines: DataFrame,
+    charges: DataFrame,
+    rules: Rules = CURRENT_RULES,
+    other_rules: Rules | None = None,
+) -> DataFrame:
+    """Each line and each charge reduced to what it adds to its order. Works on streams too.
+
+    With ``other_rules`` a row also has ``other_bars_sold``, its bars sold under those.
+    """
+
+    def other_entry(entry: Callable[[Rules], list[Column]]) -> list[Column]:
+        return [F.struct(*entry(other_rules)).alias("other")] if other_rules else []
+
+    def other_bars(is_item: Column) -> list[Column]:
+        bars = F.when(is_item & ~F.col("other")[EXCLUDED], F.col("other.total_bars_sold"))
+        return [bars.alias("other_bars_sold")] if other_rules else []
+
+    of_lines = lines.select(*PERIOD, "line_id", *line_entry(rules), *other_entry(line_entry))
+    of_charges = charges.select(
+        *PERIOD, *_charge_facts(), *sample_entry(rules), *other_entry(sample_entry)
+    )
+    return of_lines.select(*PERIOD, *_line_activity(), *other_bars(F.lit(True))).unionByName(
+        of_charges.select(*PERIOD, *_charge_activity(), *other_bars(F.col("kind") == "sample")),
+        allowMissingColumns=True,
+    )
+
+
+def order_sums(rows: DataFrame, *more: Column) -> DataFrame:
+    """:func:`activity_rows` summed per period and order, along with any ``more`` aggregates.
+
+    The sums have the columns of the rows, so partial sums can be stored and summed again.
+    """
+    summed = ("items", "charges", "billed", "parcel_cost", "overhead", "other_bars_sold")
+    own_source = F.when(F.col("order_id").isNull(), F.col("source")).alias("own_source")
+    return (
+        rows.groupBy(*PERIOD, "kind", "order_id", own_source)
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.min_by("source", "line_id").alias("source"),
+            *(F.sum(n).alias(n) for n in (*summed, *ledger_measures()) if n in rows.columns),
+            *more,
+        )
+        .withColumn("source", F.coalesce("own_source", "source"))
+        .drop("own_source")
     )
-    return of_lines.unionByName(of_charges, allowMissingColumns=True)
 
 
 def order_activity(rows: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
-    """:func:`activity_rows` summed per period and order, with how often the ledger repeats them.
+    """The :func:`order_sums` of some rows, with how often the ledger repeats them.
 
     ``kind`` is ``order`` for order lines and the shipments that name an order. The other charges
     are pooled per period as ``sample``, ``sendout``, ``overhead`` or ``miscased``, and lines
@@ -99,48 +140,30 @@ def order_activity(rows: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     - ``charges``, ``billed``: its rows on the bill and the sum of all their fees;
     - ``parcel_cost``: their shipment cost, and ``cost_repeats``: how often that is booked;
     - ``overhead``: the fees of those that are overhead.
-
-    Amounts are in ticks; ``tick_total`` and the ``booked`` aggregates turn them back.
     """
-    amounts = (*ledger_measures(), "billed", "parcel_cost", "overhead")
-    own_source = F.when(F.col("order_id").isNull(), F.col("source")).alias("own_source")
-    is_order = F.col("kind") == "order"
-    times_listed = F.col("charges") if rules.shipped_only else F.greatest("charges", F.lit(1))
-    return (
-        rows.groupBy(*PERIOD, "kind", "order_id", own_source)
-        .agg(
-            F.min_by("source", "line_id").alias("source"),
-            F.count_if("is_item").alias("items"),
-            F.count_if("is_charge").alias("charges"),
-            *(F.sum(name).alias(name) for name in amounts),
-        )
-        .withColumns(
-            {
-                "source": F.coalesce("own_source", "source"),
-                "item_repeats": F.when(is_order, times_listed).otherwise(1),
-                "cost_repeats": F.when(is_order, F.col("items")).otherwise(
-                    F.least("items", F.lit(1))
-                ),
-            }
-        )
-        .drop("own_source")
+    cost_repeats = F.when(F.col("kind") == "order", F.col("items"))
+    return order_sums(rows).withColumns(
+        {
+            "item_repeats": _item_repeats(rules),
+            "cost_repeats": cost_repeats.otherwise(F.least("items", F.lit(1))),
+        }
     )
 
 
 @reusable
 def booked(*measures: str) -> list[Column]:
     """Aggregates over :func:`order_activity`: each measure's sum over the master ledger."""
-    return [tick_total(F.col(name) * F.col("item_repeats")).alias(name) for name in measures]
+    return [total(F.col(name) * F.col("item_repeats")).alias(name) for name in measures]
 
 
 def booked_shipment_cost() -> Column:
     """Aggregate over :func:`order_activity`: the shipment cost that the master ledger holds."""
-    return tick_total(F.col("parcel_cost") * F.col("cost_repeats"))
+    return total(F.col("parcel_cost") * F.col("cost_repeats"))
 
 
 def booked_overhead() -> Column:
     """Aggregate over :func:`order_activity`: all fees of the charges that aren't shipments."""
-    return tick_total("overhead")
+    return total("overhead")
 
 
 def period_totals(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
@@ -148,8 +171,8 @@ def period_totals(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_R
     return activity_totals(activity_rows(lines, charges, rules), rules)
 
 
-def activity_totals(rows: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
-    """The :func:`period_totals` of some :func:`activity_rows`."""
+def activity_totals(rows: DataFrame, rules: Rules = CURRENT_RULES, *more: Column) -> DataFrame:
+    """The :func:`period_totals` of some :func:`activity_rows`, and any ``more`` aggregates."""
     return (
         order_activity(rows, rules)
         .groupBy(*PERIOD)
@@ -157,6 +180,7 @@ def activity_totals(rows: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
             *booked(*ledger_measures()),
             booked_shipment_cost().alias("shipment_cost"),
             booked_overhead().alias("overhead_cost"),
+            *more,
         )
         .withColumn("cogs", total_cogs(F.col("bars_sold"), rules))
     )
@@ -169,18 +193,9 @@ def attach_period_inputs(sums: DataFrame, entries: DataFrame) -> DataFrame:
     outside profit. Ending inventory knows no restocks and may be negative.
     """
     inputs = coerce_period_inputs(entries).select(*PERIOD, *FIGURES)
-    gross_revenue = F.col("revenue") + F.col("shipping_collected")
     fulfilment = F.col("shipment_cost") + F.col("overhead_cost") + F.col("payment_processing_fee")
-    profit = gross_revenue - F.col("cogs") - fulfilment
-    return sums.join(inputs, PERIOD, "left").withColumns(
-        {
-            "gross_revenue": gross_revenue,
-            "fulfilment_cost": fulfilment,
-            "gross_profit": profit,
-            "gross_margin": F.when(F.col("revenue") != 0, ratio(profit, gross_revenue)),
-            "ending_inventory": F.col("starting_inventory") - F.col("bars_sold"),
-        }
-    )
+    costed = sums.join(inputs, PERIOD, "left").withColumn("fulfilment_cost", fulfilment)
+    return _with_profit_and_stock(costed)
 
 
 def summarize(
@@ -190,8 +205,39 @@ def summarize(
     return attach_period_inputs(period_totals(lines, charges, rules), entries)
 
 
-def summarize_ledger(ledger: DataFrame, charges: DataFrame, entries: DataFrame) -> DataFrame:
-    """Like :func:`summarize`, from a ledger that was saved and perhaps corrected by hand."""
+def compare_rules(
+    lines: DataFrame, charges: DataFrame, entries: DataFrame, rules: Rules, other_rules: Rules
+) -> DataFrame:
+    """:func:`summarize`, with the revenue, bars and profit under ``other_rules`` as ``other_...``.
+
+    Both come from the same scan and the same shuffles. Rules change which lines count, their packs
+    and the cost of a bar, but not what the warehouse has billed.
+    """
+    repeats = _item_repeats(other_rules)
+    sums = activity_totals(
+        activity_rows(lines, charges, rules, other_rules),
+        rules,
+        total(F.col("revenue") * repeats).alias("other_revenue"),
+        total(F.col("shipping_collected") * repeats).alias("other_shipping"),
+        total(F.col("other_bars_sold") * repeats).alias("other_bars_sold"),
+    )
+    income = F.col("other_revenue") + F.col("other_shipping")
+    profit = income - total_cogs(F.col("other_bars_sold"), other_rules) - F.col("fulfilment_cost")
+    return attach_period_inputs(sums, entries).withColumn("other_gross_profit", profit)
+
+
+def summarize_ledger(ledger: DataFrame, figures: DataFrame) -> DataFrame:
+    """Like :func:`summarize`, from a ledger that was saved and perhaps corrected by hand.
+
+    ``figures`` has one row per wanted period with what no ledger says: ``fulfilment_cost``,
+    ``starting_inventory``, ``pos_bars`` and ``tot_pos_bars``.
+    """
+    sums = ledger_totals(ledger)
+    return _with_profit_and_stock(figures.join(sums, PERIOD, "left").fillna(0, sums.columns))
+
+
+def summarize_billed_ledger(ledger: DataFrame, charges: DataFrame, entries: DataFrame) -> DataFrame:
+    """Like :func:`summarize_ledger`, with the costs taken from the bills and the typed entries."""
     overhead = charges.groupBy(*PERIOD).agg(
         total(F.when(is_overhead(), billed_amount())).alias("overhead_cost")
     )
@@ -199,13 +245,32 @@ def summarize_ledger(ledger: DataFrame, charges: DataFrame, entries: DataFrame)
     return attach_period_inputs(sums, entries)
 
 
+def _with_profit_and_stock(figures: DataFrame) -> DataFrame:
+    gross_revenue = F.col("revenue") + F.col("shipping_collected")
+    profit = gross_revenue - F.col("cogs") - F.col("fulfilment_cost")
+    return figures.withColumns(
+        {
+            "gross_revenue": gross_revenue,
+            "gross_profit": profit,
+            "gross_margin": F.when(F.col("revenue") != 0, ratio(profit, gross_revenue)),
+            "ending_inventory": F.col("starting_inventory") - F.col("bars_sold"),
+        }
+    )
+
+
+def _item_repeats(rules: Rules) -> Column:
+    times_listed = F.col("charges") if rules.shipped_only else F.greatest("charges", F.lit(1))
+    return F.when(F.col("kind") == "order", times_listed).otherwise(1)
+
+
 @reusable
 def _line_activity() -> list[Column]:
     return [
         F.lit("order").alias("kind"),
         *map(F.col, ("order_id", "line_id", "source")),
-        F.lit(True).alias("is_item"),
-        *(ticks(amount).alias(name) for name, amount in ledger_measures().items()),
+        F.lit(1).alias("items"),
+        F.lit(0).alias("charges"),
+        *(amount.alias(name) for name, amount in ledger_measures().items()),
     ]
 
 
@@ -214,8 +279,8 @@ def _charge_facts() -> list[Column]:
     return [
         F.col("store_order_number"),
         charge_kind().alias("kind"),
-        ticks(billed_amount()).alias("billed"),
-        ticks(F.when(is_overhead(), billed_amount())).alias("overhead"),
+        billed_amount().alias("billed"),
+        F.when(is_overhead(), billed_amount()).alias("overhead"),
     ]
 
 
@@ -228,10 +293,10 @@ def _charge_activity() -> list[Column]:
         kind.alias("kind"),
         F.when(for_order, F.col("store_order_number")).alias("order_id"),
         F.when(is_sample, F.col("source")).alias("source"),
-        is_sample.alias("is_item"),
-        F.lit(True).alias("is_charge"),
+        is_sample.cast("int").alias("items"),
+        F.lit(1).alias("charges"),
         F.col("billed"),
         F.col("overhead"),
-        ticks(F.col("total_shipping_cost")).alias("parcel_cost"),
-        *(F.when(is_sample, ticks(value)).alias(name) for name, value in ledger_measures().items()),
+        F.col("total_shipping_cost").alias("parcel_cost"),
+        *(F.when(is_sample, value).alias(name) for name, value in ledger_measures().items()),
     ]

@@ -13,12 +13,13 @@ from weekbook.plans.periods import summarize_tables
 from weekbook.rules import CURRENT_RULES, Rules
 from weekbook.session import checkpoint, concurrently, output_folder
 from weekbook.sinks.tables import save_table
-from weekbook.sinks.workbooks import write_workbooks
+from weekbook.sinks.workbooks import workbook_names, write_workbooks
 from weekbook.sources import inbox
 from weekbook.sources.decoding import REPORTS, decode_files
 from weekbook.sources.tables import Archive, InputTables
 
 COMBINED_REPORT_NAME = "Combined_Period_Report"
+LEDGER_PART_NAME = "Combined_Master_Log"
 
 # An order id alone would also drop the real second lines of an order.
 LEDGER_KEY = ("order_id", "line_item_quantity", "line_item_price")
@@ -149,16 +150,50 @@ def combined_report_from_workbooks(
     data_dir: str,
     output_dir: str | None = None,
     sections: Sequence[str] = SECTIONS,
+    key: Sequence[str] = (),
 ) -> DataFrame:
     """The same consolidation straight from delivered workbooks, skipping the unreadable ones.
 
-    Writes ``combined_ledger``, ``combined_statement`` and ``skipped_reports``.
+    Writes ``combined_ledger``, ``combined_statement`` and ``skipped_reports``. With a ``key`` the
+    ledger keeps only each store's first row per key.
     """
     files = InputTables(spark, data_dir).inbox(REPORTS)
-    _, statement = consolidate_workbooks(files, output_folder(spark, output_dir), sections)
+    _, statement = consolidate_workbooks(files, output_folder(spark, output_dir), sections, key)
     return _by_section(statement)
 
 
+def combined_ledger_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key: Sequence[str] = LEDGER_KEY,
+) -> DataFrame:
+    """The ledger sheets of delivered workbooks stacked, with only the first row per ``key``.
+
+    Without a key every row stays. Writes ``workbook_ledger``, and ``workbooks_without_ledger`` with
+    the reason for each file that adds nothing.
+    """
+    output = output_folder(spark, output_dir)
+    stored, rejected = _open_workbooks(InputTables(spark, data_dir).inbox(REPORTS))
+    reports = archive.select_sheet_by_name(stored)
+    rows = archive.union_period_ledgers(reports, stored.rows)
+    rows = archive.dedupe_keep_first(rows, key) if key else rows.withColumn("copies", F.expr("1L"))
+    ledgerless = reports.where(F.col("ledger_sheet").isNull()).select(
+        *stored.files.columns, F.lit("no_ledger_sheet").alias("reason")
+    )
+
+    def save(result: DataFrame, name: str) -> DataFrame:
+        by_file = result.withColumnsRenamed({"report_id": "file_id", "row_id": "row_no"})
+        return save_table(by_file, f"{output}/{name}")
+
+    ledger, _ = concurrently(
+        spark,
+        partial(save, rows, "workbook_ledger"),
+        partial(save, rejected.unionByName(ledgerless), "workbooks_without_ledger"),
+    )
+    return as_doubles(ledger)
+
+
 def combined_report_from_statements(
     spark: SparkSession,
     data_dir: str,
@@ -182,14 +217,21 @@ def export_combined_workbooks(
     output_dir: str | None = None,
     sections: Sequence[str] = SECTIONS,
 ) -> DataFrame:
-    """Each store's consolidated report as one two-tab spreadsheet.
+    """Each store's consolidated statement as a spreadsheet, with its ledger in one more per report.
 
-    Writes what ``combined_report`` does, the files under ``combined_workbooks/store_id=S`` and
-    their list ``combined_workbook_files``.
+    A store's history has no bound, so its ledger is never put in one file. Writes what
+    ``combined_report`` does, the files under ``combined_workbooks/store_id=S`` and
+    ``.../report_id=R``, and their list ``combined_workbook_files``.
     """
     output = output_folder(spark, output_dir)
     ledger, statement = consolidate(InputTables(spark, data_dir).archive, output, sections)
-    return save_combined_workbooks(ledger, statement, output)
+    folder = f"{output}/combined_workbooks"
+    stores = workbook_names(statement.select("store_id"), COMBINED_REPORT_NAME)
+    reports = workbook_names(ledger.select("store_id", "report_id"), LEDGER_PART_NAME)
+    parts = write_workbooks(reports, folder, ledger.withColumnRenamed("row_id", "row_no"))
+    statements = write_workbooks(stores, folder, statement=statement)
+    written = parts.unionByName(statements, allowMissingColumns=True)
+    return save_table(written, f"{output}/combined_workbook_files")
 
 
 def store_lifetime_financials(
@@ -205,17 +247,20 @@ def consolidate(
     stored: Archive,
     output: str,
     sections: Sequence[str] = SECTIONS,
+    key: Sequence[str] = (),
     rejected: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Store and return the stacked ledger and the statement of some reports.
 
-    Reports that can't be used in full are listed, together with those already ``rejected``.
+    Reports that can't be used in full are listed, together with those already ``rejected``. With a
+    ``key`` the ledger keeps only each store's first row per key.
     """
     reports = checkpoint(archive.select_report_sheets(stored))
     stores = consolidation.store_totals(metrics.report_figures(reports, stored.rows))
     skipped = archive.skipped_reports(reports)
+    stacked = archive.union_period_ledgers(reports, stored.rows)
     results = {
-        "combined_ledger": archive.union_period_ledgers(reports, stored.rows),
+        "combined_ledger": archive.dedupe_keep_first(stacked, key) if key else stacked,
         "combined_statement": consolidation.combined_statement(stores, sections),
         "skipped_reports": skipped if rejected is None else skipped.unionByName(rejected),
     }
@@ -227,27 +272,21 @@ def consolidate(
 
 
 def consolidate_workbooks(
-    files: DataFrame, output: str, sections: Sequence[str] = SECTIONS
+    files: DataFrame, output: str, sections: Sequence[str] = SECTIONS, key: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Like :func:`consolidate`, for workbooks that still have to be decoded."""
+    stored, rejected = _open_workbooks(files)
+    return consolidate(stored, output, sections, key, rejected)
+
+
+def _open_workbooks(files: DataFrame) -> tuple[Archive, DataFrame]:
+    """The good workbooks as an archive, and the others with the reason."""
     blocks = checkpoint(decode_files(files))
     statuses = checkpoint(inbox.file_statuses(blocks))
     rejected = inbox.rejected_files(statuses).select(
         F.col("file_id").alias("report_id"), "store_id", "file_name", "reason"
     )
-    stored = inbox.as_archive(inbox.good_blocks(blocks, statuses))
-    return consolidate(stored, output, sections, rejected)
-
-
-def save_combined_workbooks(ledger: DataFrame, statement: DataFrame, output: str) -> DataFrame:
-    """Write each store's consolidated workbook, and store and return the list of them."""
-    written = write_workbooks(
-        ledger.drop("report_id", "row_id"),
-        statement.withColumn("report_name", F.lit(COMBINED_REPORT_NAME)),
-        ["store_id"],
-        f"{output}/combined_workbooks",
-    )
-    return save_table(written, f"{output}/combined_workbook_files")
+    return inbox.as_archive(inbox.good_blocks(blocks, statuses)), rejected
 
 
 def _store_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,26 +4,31 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weekbook.functions.amounts import as_doubles
 from weekbook.operators.consolidation import SECTIONS
 from weekbook.operators.ledger import (
     ENTRY_COLUMNS,
+    harmonize_ledger,
     master_ledger,
     orders_only_ledger,
     shipped_only_ledger,
 )
 from weekbook.operators.skew import having_keys
-from weekbook.plans.consolidation import consolidate_workbooks, save_combined_workbooks
+from weekbook.operators.summary import SUMMARY_COLUMNS, summarize_billed_ledger
+from weekbook.plans.consolidation import COMBINED_REPORT_NAME, consolidate_workbooks
 from weekbook.plans.publishing import PublishedReports, report_deliveries
+from weekbook.plans.reloading import report_saved_files
 from weekbook.rules import CURRENT_RULES, PERIOD, Rules
 from weekbook.session import checkpoint, output_folder
-from weekbook.sinks.tables import StoredTable
-from weekbook.sinks.workbooks import write_workbooks
+from weekbook.sinks.tables import StoredTable, save_table
+from weekbook.sinks.workbooks import workbook_names, write_workbooks
 from weekbook.sources import inbox
-from weekbook.sources.decoding import BILLING, ORDERS, REPORTS, decode_files
-from weekbook.sources.files import read_files
+from weekbook.sources.decoding import BILLING, INBOX_FORMATS, ORDERS, REPORTS, decode_files
+from weekbook.sources.files import LooseFile, read_files
 from weekbook.sources.layouts import PERIOD_INPUTS
+from weekbook.sources.saved import LEDGERS, SAVED_FORMATS, SUMMARIES, saved_ledger_rows
 
 
 def report_from_files(
@@ -45,21 +50,22 @@ def report_from_files(
     Writes the tables under ``reports``, and the spreadsheet under ``workbooks``.
     """
     output = output_folder(spark, output_dir)
-    files = read_files(spark, [(ORDERS, orders_file), (BILLING, bill_file)], store_id, period_no)
-    figures = map(str, (starting_inventory, payment_processing_fee, pos_bars, tot_pos_bars))
-    entry = (1, store_id, period_no, str(bill_file), *figures)
-    entries = PERIOD_INPUTS.typed(spark.createDataFrame([entry], PERIOD_INPUTS.schema))
+    period = (store_id, period_no)
+    files = read_files(
+        spark, [LooseFile(ORDERS, orders_file, *period), LooseFile(BILLING, bill_file, *period)]
+    )
+    figures = (starting_inventory, payment_processing_fee, pos_bars, tot_pos_bars)
+    entries = _typed_entry(spark, period, bill_file, figures)
 
     reports = PublishedReports(spark, f"{output}/reports")
     outcome = report_deliveries(files, entries, reports, rules)
     ledger, statement = (
         having_keys(table.read(), entries, PERIOD) for table in (reports.ledger, reports.statement)
     )
-    StoredTable(spark, f"{output}/workbook_files", PERIOD).upsert(
-        write_workbooks(
-            ledger.select(*PERIOD, *ENTRY_COLUMNS), statement, PERIOD, f"{output}/workbooks"
-        )
-    )
+    wanted = statement.select(*PERIOD, "report_name").distinct()
+    rows = ledger.select(*PERIOD, *ENTRY_COLUMNS)
+    written = write_workbooks(wanted, f"{output}/workbooks", rows, statement)
+    StoredTable(spark, f"{output}/workbook_files", PERIOD).upsert(written)
     return outcome
 
 
@@ -72,15 +78,15 @@ def ledger_from_files(
 ) -> DataFrame:
     """Just the ledger of an order export, with its warehouse costs if a bill is given.
 
-    ``shipped_only`` asks for the older kind of ledger. A file that can't be loaded is an error.
+    ``shipped_only`` asks for the older kind of ledger. A file that can't be loaded is an error,
+    but without a bill the export may lack any column.
     """
     if shipped_only and not bill_file:
         raise ValueError("the shipped-only ledger needs a bill")
-    paths = [(ORDERS, orders_file), *([(BILLING, bill_file)] if bill_file else [])]
-    blocks = checkpoint(decode_files(read_files(spark, paths, store_id=1, period_no=1)))
-    if rejected := inbox.rejected_files(inbox.file_statuses(blocks)).first():
-        raise ValueError(f"cannot load {rejected.file_name}: {rejected.reason}")
-    lines, charges = inbox.order_export_lines(blocks), inbox.bill_charges(blocks)
+    bills = [LooseFile(BILLING, bill_file)] if bill_file else []
+    blocks = _load(spark, [LooseFile(ORDERS, orders_file), *bills], headings_required=bool(bills))
+    lines = inbox.order_export_lines(blocks, headings_required=bool(bills))
+    charges = inbox.bill_charges(blocks)
     if shipped_only:
         rows = shipped_only_ledger(lines, charges)
     elif bill_file:
@@ -90,6 +96,49 @@ def ledger_from_files(
     return as_doubles(rows.drop(*PERIOD))
 
 
+def summary_from_files(
+    spark: SparkSession,
+    ledger_file: str,
+    bill_file: str,
+    *,
+    starting_inventory: int,
+    payment_processing_fee: Decimal,
+) -> DataFrame:
+    """One period's summary from its saved ledger CSV, in either layout, and its warehouse bill."""
+    blocks = _load(spark, [LooseFile(LEDGERS, ledger_file), LooseFile(BILLING, bill_file)])
+    figures = (starting_inventory, payment_processing_fee, 0, 0)
+    summary = summarize_billed_ledger(
+        harmonize_ledger(saved_ledger_rows(blocks)),
+        inbox.bill_charges(blocks),
+        _typed_entry(spark, (1, 1), bill_file, figures),
+    )
+    return as_doubles(summary.select(*SUMMARY_COLUMNS).drop(*PERIOD))
+
+
+def report_from_saved_files(
+    spark: SparkSession,
+    *,
+    periods: Sequence[str],
+    ledger_files: Sequence[str],
+    summary_files: Sequence[str],
+    pos_bars: int = 0,
+    tot_pos_bars: int = 0,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Statements from saved ledger and summary CSV files, both as saved and recomputed.
+
+    Each of ``periods`` is written ``STORE:WEEK`` and has the files at the same place in the two
+    lists. Periods with a missing or unreadable file are listed and skipped. Writes ``reloaded``.
+    """
+    files = [
+        LooseFile(kind, path, *map(int, period.split(":")))
+        for period, *paths in zip(periods, ledger_files, summary_files, strict=True)
+        for kind, path in zip((LEDGERS, SUMMARIES), paths)
+    ]
+    output = output_folder(spark, output_dir)
+    return report_saved_files(read_files(spark, files), output, pos_bars, tot_pos_bars)
+
+
 def combine_files(
     spark: SparkSession,
     report_files: Sequence[str],
@@ -97,15 +146,39 @@ def combine_files(
     store_id: int = 1,
     output_dir: str | None = None,
     sections: Sequence[str] = SECTIONS,
+    key: Sequence[str] = (),
 ) -> DataFrame:
     """One store's report workbooks consolidated; missing and unreadable ones are skipped.
 
-    Writes what ``combined_report`` does, and the spreadsheet under ``combined_workbooks``.
+    Writes what ``combined_report`` does, and one spreadsheet under ``combined_workbooks`` with the
+    tabs that there is content for. With a ``key`` the ledger keeps only the first row per key.
     """
     if not report_files:
         raise ValueError("there are no reports to consolidate")
     output = output_folder(spark, output_dir)
-    files = read_files(spark, [(REPORTS, path) for path in report_files], store_id, period_no=0)
-    ledger, statement = consolidate_workbooks(files, output, sections)
-    save_combined_workbooks(ledger, statement, output)
+    files = read_files(spark, [LooseFile(REPORTS, path, store_id) for path in report_files])
+    ledger, statement = consolidate_workbooks(files, output, sections, key)
+    stores = ledger.select("store_id").union(statement.select("store_id"))
+    rows = ledger.withColumn("row_no", F.struct("report_id", "row_id")).drop("report_id", "row_id")
+    wanted = workbook_names(stores, COMBINED_REPORT_NAME)
+    written = write_workbooks(wanted, f"{output}/combined_workbooks", rows, statement)
+    save_table(written, f"{output}/combined_workbook_files")
     return statement.orderBy("line_no").select("section", "label", "value", "warning")
+
+
+def _load(
+    spark: SparkSession, files: Sequence[LooseFile], headings_required: bool = True
+) -> DataFrame:
+    """The blocks of files that must all be good."""
+    blocks = checkpoint(decode_files(read_files(spark, files), INBOX_FORMATS | SAVED_FORMATS))
+    incomplete = inbox.rejected_files(inbox.file_statuses(blocks))
+    if rejected := (incomplete if headings_required else inbox.undecoded_files(blocks)).first():
+        raise ValueError(f"cannot load {rejected.file_name}: {rejected.reason}")
+    return blocks
+
+
+def _typed_entry(
+    spark: SparkSession, period: tuple[int, int], bill_file: str, figures: Sequence
+) -> DataFrame:
+    entry = (1, *period, str(bill_file), *map(str, figures))
+    return PERIOD_INPUTS.typed(spark.createDataFrame([entry], PERIOD_INPUTS.schema))

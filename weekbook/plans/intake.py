@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weekbook.functions.amounts import as_doubles
+from weekbook.functions.sheets import PROBED_ROWS
 from weekbook.session import checkpoint, output_folder
 from weekbook.sinks.tables import save_table
 from weekbook.sources import inbox
@@ -15,7 +16,8 @@ def validate_inbox(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes the rejected files to ``quarantine``.
     """
-    statuses = checkpoint(inbox.file_statuses(decode_files(InputTables(spark, data_dir).inbox())))
+    tops = decode_files(InputTables(spark, data_dir).inbox(), top_rows=PROBED_ROWS)
+    statuses = checkpoint(inbox.file_statuses(tops))
     save_table(inbox.rejected_files(statuses), f"{output_folder(spark, output_dir)}/quarantine")
     return statuses.drop("file_name")
 

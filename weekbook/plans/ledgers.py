@@ -3,17 +3,23 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weekbook.functions.amounts import as_doubles
 from weekbook.functions.cells import text
 from weekbook.operators import ledger
 from weekbook.operators.summary import UNITS_SOLD, ledger_totals
 from weekbook.rules import CURRENT_RULES, PERIOD, Rules
-from weekbook.session import output_folder
-from weekbook.sinks.tables import save_csv, save_table
+from weekbook.session import checkpoint, output_folder
+from weekbook.sinks.tables import StoredTable, save_csv, save_table
+from weekbook.sinks.workbooks import workbook_names, write_workbooks
+from weekbook.sources.decoding import ORDERS, decode_files
+from weekbook.sources.inbox import order_export_lines, undecoded_files
 from weekbook.sources.layouts import ORDER_LINES
 from weekbook.sources.tables import InputTables
 
+ORDERS_LEDGER_NAME = "Orders_Log"
+
 
 def master_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = CURRENT_RULES
@@ -24,7 +30,8 @@ def master_ledger(
     """
     tables = InputTables(spark, data_dir)
     rows = ledger.master_ledger(tables.lines, tables.charges, rules)
-    return as_doubles(save_table(rows, f"{output_folder(spark, output_dir)}/ledger", by_week=True))
+    stored = StoredTable(spark, f"{output_folder(spark, output_dir)}/ledger", by_week=True)
+    return as_doubles(stored.replace(rows, gathered=True).read())
 
 
 def orders_only_ledger(
@@ -40,6 +47,37 @@ def orders_only_ledger(
     return as_doubles(save_csv(rows, f"{output_folder(spark, output_dir)}/orders_only_ledger"))
 
 
+def orders_ledger_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    xlsx: bool = False,
+    rules: Rules = CURRENT_RULES,
+) -> DataFrame:
+    """An orders-only ledger of every delivered export, whichever columns the export lacks.
+
+    Writes ``export_ledgers`` as CSV or, with ``xlsx``, as a table and one spreadsheet per export
+    under ``export_ledger_workbooks``. ``exports_skipped`` lists the missing and unreadable files.
+    """
+    output = output_folder(spark, output_dir)
+    blocks = checkpoint(decode_files(InputTables(spark, data_dir).inbox(ORDERS)))
+    save_table(undecoded_files(blocks), f"{output}/exports_skipped")
+    lines = order_export_lines(blocks, headings_required=False)
+    rows = ledger.orders_only_ledger(lines, rules, keys=["file_id", "line_id", *PERIOD])
+    rows = rows.withColumnRenamed("line_id", "record_no")
+    if not xlsx:
+        return as_doubles(save_csv(rows, f"{output}/export_ledgers"))
+    stored = save_table(rows, f"{output}/export_ledgers")
+    exports = blocks.where(F.col("problem").isNull()).select(*PERIOD, "file_id")
+    written = write_workbooks(
+        workbook_names(exports, ORDERS_LEDGER_NAME),
+        f"{output}/export_ledger_workbooks",
+        stored.withColumnRenamed("record_no", "row_no"),
+    )
+    save_table(written, f"{output}/export_ledger_files")
+    return as_doubles(stored)
+
+
 def shipped_only_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

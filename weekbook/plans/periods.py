@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from weekbook.functions.amounts import as_doubles
 from weekbook.operators import consolidation, inputs, statement
 from weekbook.operators.ledger import ENTRY_COLUMNS, master_ledger
-from weekbook.operators.summary import SUMMARY_COLUMNS, summarize
+from weekbook.operators.summary import SUMMARY_COLUMNS, compare_rules, summarize
 from weekbook.rules import CURRENT_RULES, LEGACY_RULES, PERIOD, Rules
-from weekbook.session import output_folder
+from weekbook.session import checkpoint, output_folder
 from weekbook.sinks.tables import save_csv, save_table
 from weekbook.sinks.workbooks import write_workbooks
 from weekbook.sources.tables import InputTables
@@ -91,9 +91,10 @@ def export_period_workbooks(
     """
     tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
     names = inputs.billing_periods(tables.charges, tables.entries).select(*PERIOD, "report_name")
-    lines = statement.period_statement(summarize_tables(tables, rules)).join(names, PERIOD)
+    summary = checkpoint(summarize_tables(tables, rules).where(inputs.has_required_inputs()))
+    wanted, lines = names.join(summary, PERIOD, "left_semi"), statement.period_statement(summary)
     ledger = master_ledger(tables.lines, tables.charges, rules).select(*PERIOD, *ENTRY_COLUMNS)
-    written = write_workbooks(ledger, lines, PERIOD, f"{output}/workbooks")
+    written = write_workbooks(wanted, f"{output}/workbooks", ledger, lines)
     return save_table(written, f"{output}/workbook_files")
 
 
@@ -102,12 +103,11 @@ def rule_change_impact(
 ) -> DataFrame:
     """Each period's results under the current rules beside those under the older ones."""
     tables = InputTables(spark, data_dir)
+    both = compare_rules(tables.lines, tables.charges, tables.entries, rules, LEGACY_RULES)
+    both = both.withColumn("other_shipment_cost", F.col("shipment_cost"))
     compared = ("revenue", "bars_sold", "shipment_cost", "gross_profit")
-    current = summarize_tables(tables, rules).select(*PERIOD, *compared)
-    legacy = summarize_tables(tables, LEGACY_RULES).select(
-        *PERIOD, *(F.col(name).alias(f"legacy_{name}") for name in compared)
-    )
-    return as_doubles(current.join(legacy, PERIOD))
+    legacy = (F.col(f"other_{name}").alias(f"legacy_{name}") for name in compared)
+    return as_doubles(both.select(*PERIOD, *compared, *legacy))
 
 
 def portfolio_rollup(spark: SparkSession, data_dir: str, rules: Rules = CURRENT_RULES) -> DataFrame:

@@ -25,6 +25,7 @@ from weekbook.rules import CURRENT_RULES, PERIOD, Rules
 from weekbook.session import checkpoint, concurrently, output_folder
 from weekbook.sinks.tables import StoredTable, in_weeks_of
 from weekbook.sources.decoding import BILLING, ORDERS, decode_files
+from weekbook.sources.files import latest_files
 from weekbook.sources.inbox import bill_charges, file_statuses, order_export_lines
 from weekbook.sources.tables import InputTables
 
@@ -91,15 +92,17 @@ def report_deliveries(
     """Publish a report for each period in ``files``, and return every period's outcome.
 
     Only a period's latest export and latest bill count, even if they are bad, and the others are
-    never decoded.
+    never decoded. Their cells are typed once, for the dates, the totals and the ledger.
     """
-    latest = files.groupBy(*PERIOD, "folder").agg(F.max("file_id").alias("file_id"))
-    blocks = checkpoint(decode_files(files.join(latest.select("file_id"), "file_id", "left_semi")))
-    periods = checkpoint(_delivered_periods(blocks, entries))
+    blocks = checkpoint(decode_files(latest_files(files)))
+    lines, charges = concurrently(
+        files.sparkSession,
+        partial(checkpoint, order_export_lines(blocks).drop("notes")),
+        partial(checkpoint, bill_charges(blocks)),
+    )
+    periods = checkpoint(_delivered_periods(blocks, charges, entries))
     ready = periods.where(F.col("status") == "ok").drop("status")
 
-    usable = having_keys(blocks, ready, PERIOD)
-    lines, charges = order_export_lines(usable), bill_charges(usable)
     # Files with nothing but headings still make a report, of zeros.
     sums = ready.join(period_totals(lines, charges, rules), PERIOD, "left").fillna(0)
     reports.publish(
@@ -173,7 +176,7 @@ def publish_weeks(
     reports.publish(summary.select(*PERIOD), ledger, period_statement(summary))
 
 
-def _delivered_periods(blocks: DataFrame, entries: DataFrame) -> DataFrame:
+def _delivered_periods(blocks: DataFrame, charges: DataFrame, entries: DataFrame) -> DataFrame:
     """Each period's ``status`` and, if that is ``ok``, its ``report_name``."""
     good, is_bill = F.col("status") == "ok", F.col("folder") == BILLING
     delivered = (
@@ -184,7 +187,7 @@ def _delivered_periods(blocks: DataFrame, entries: DataFrame) -> DataFrame:
             F.max(F.when(good & is_bill, F.col("file_name"))).alias("billing_file"),
         )
     )
-    names = date_periods(delivered, period_from_dates(bill_charges(blocks), F.col("date_cells")))
+    names = date_periods(delivered, period_from_dates(charges, F.col("date_cells")))
     status = (
         F.when(~F.col("has_orders"), "no_orders")
         .when(F.col("billing_file").isNull(), "no_bill")

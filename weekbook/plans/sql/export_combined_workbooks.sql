@@ -1,6 +1,10 @@
--- What each store's consolidated workbook holds.
-SELECT store_id, 'Combined_Period_Report.xlsx' AS file_name,
-  (SELECT count(*) FROM combined_ledger l WHERE l.store_id = r.store_id) AS ledger_rows,
-  count(*)::INT AS statement_lines, max(value) FILTER (metric = 'gross_profit') AS gross_profit
-FROM combined_report r
+-- What each ledger part and each store's statement workbook holds.
+SELECT store_id, report_id, 'Combined_Master_Log.xlsx' AS file_name, count(*) AS ledger_rows,
+  0 AS statement_lines, NULL::DOUBLE AS gross_profit
+FROM combined_ledger
+GROUP BY store_id, report_id
+UNION ALL
+SELECT store_id, NULL, 'Combined_Period_Report.xlsx', 0, count(*)::INT,
+  max(value) FILTER (metric = 'gross_profit')
+FROM combined_report
 GROUP BY store_id

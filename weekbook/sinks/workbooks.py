@@ -1,4 +1,4 @@
-"""Report workbooks: a ledger tab and a statement tab, many files at once.
+"""Report workbooks: a ledger tab, a statement tab or both, many files at once.
 
 Spark renders every row as XML before the shuffle. A file has to have one writer, but that writer
 only compresses the stream of rows that it is handed and never holds them.
@@ -6,7 +6,7 @@ only compresses the stream of rows that it is handed and never holds them.
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, count, groupby, islice
 from operator import itemgetter
 from string import ascii_uppercase
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
-from weekbook.locations import Location
+from weekbook.functions import reusable
 from weekbook.functions.labels import NOT_AVAILABLE, escape_formula, value_kind
+from weekbook.locations import Location
 from weekbook.sinks.xlsx import ROW_NUMBER, STYLES, Tab, pack_workbook
 from weekbook.sources.xlsx import MAX_ROWS, Workbook
 
@@ -29,16 +30,20 @@ STATEMENT_WIDTHS = {"Metric": 66, "Value": 18, "Note": 60}
 LEDGER_WIDTH = 24
 
 # The characters that XML cannot hold, and what it needs in place of each pattern in cell text.
-_UNWRITABLE = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
+_UNWRITABLE_CODES = (*range(0x09), 0x0B, 0x0C, *range(0x0E, 0x20), 0xFFFE, 0xFFFF)
+_UNWRITABLE = "".join(rf"\u{code:04X}" for code in _UNWRITABLE_CODES)
 _XML_ESCAPES = (
     ("&", "&amp;"),
     ("<", "&lt;"),
     (">", "&gt;"),
     (r"\r", "&#13;"),
-    (r"_(?=x\p{XDigit}{4}_)", "_x005F_"),
-    (f"[{_UNWRITABLE}]", "\N{REPLACEMENT CHARACTER}"),
+    (rf"_(?=x\p{{XDigit}}{{4}}[_{_UNWRITABLE}])", "_x005F_"),
+    *((rf"\u{code:04X}", f"_x{code:04X}_") for code in _UNWRITABLE_CODES),
 )
 
+# A workbook's rows reach its writer in this order.
+_NAME, _STATEMENT, _LEDGER = range(3)
+
 _WRITTEN = pa.schema(
     {
         "workbook": pa.string(),
@@ -51,31 +56,44 @@ _WRITTEN = pa.schema(
 
 
 def write_workbooks(
-    ledger: DataFrame,
-    statement: DataFrame,
-    keys: Sequence[str],
+    wanted: DataFrame,
     folder: str,
+    ledger: DataFrame | None = None,
+    statement: DataFrame | None = None,
     tab_rows: int = MAX_ROWS,
 ) -> DataFrame:
-    """Write ``<folder>/<key>=<value>/.../<report_name>.xlsx`` for each key in ``statement``.
+    """Write ``<folder>/<key>=<value>/.../<report_name>.xlsx`` for each row of ``wanted``.
 
-    The ledger's other columns become the ledger tab, which continues on further tabs beyond
-    ``tab_rows``. The files are written when the result is computed; it has one row per file with
-    what was read back from it. A file appears whole, so retried tasks and reruns are harmless.
+    The keys are the other columns of ``wanted``. The other columns of ``ledger`` become the ledger
+    tab, in the order of ``row_no`` if there is one; it continues on further tabs beyond
+    ``tab_rows``. A workbook has a statement tab if ``statement`` has lines for it.
+
+    The files are written when the result is computed; it has one row per file with what was read
+    back from it. A file appears whole, so retried tasks and reruns are harmless.
     """
-    fields = [field for field in ledger.schema if field.name not in keys]
-    levels = (F.concat(F.lit(f"{key}="), F.col(key).cast("string")) for key in keys)
+    keys = wanted.drop("report_name").schema
+    levels = (F.concat(F.lit(f"{key}="), F.col(key).cast("string")) for key in keys.names)
     workbook = F.concat_ws("/", *levels).alias("workbook")
-    label, note = (_text(escape_formula(F.col(name))) for name in ("label", "warning"))
-    style = F.create_map(*map(F.lit, chain(*STYLES.items())))[value_kind(F.col("label"))]
-    value = F.coalesce(_number(F.col("value"), style), _text(F.lit(NOT_AVAILABLE)))
-    root = Location(ledger.sparkSession, folder).uri
+
+    def part(rows: DataFrame, number: int, xml: Column, *order: str) -> DataFrame:
+        return rows.select(workbook, F.lit(number).alias("part"), xml.alias("xml"), *order)
+
+    parts, fields = [part(wanted, _NAME, F.col("report_name"))], []
+    if statement is not None:
+        label, note = (_text(escape_formula(F.col(name))) for name in ("label", "warning"))
+        style = F.create_map(*map(F.lit, chain(*STYLES.items())))[value_kind(F.col("label"))]
+        value = F.coalesce(_number(F.col("value"), style), _text(F.lit(NOT_AVAILABLE)))
+        parts.append(part(statement, _STATEMENT, _row(label, value, note), "line_no"))
+    if ledger is not None:
+        fields = ledger.drop(*keys.names, "row_no").schema.fields
+        order = [name for name in ledger.columns if name == "row_no"]
+        parts.append(part(ledger, _LEDGER, _row(*map(_cell, fields)), *order))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    root = Location(wanted.sparkSession, folder).uri
     written = (
-        statement.select(workbook, "report_name", "line_no", _row(label, value, note))
-        .unionByName(ledger.select(workbook, _row(*map(_cell, fields))), allowMissingColumns=True)
-        .repartition("workbook")
-        .sortWithinPartitions("workbook", F.asc_nulls_last("line_no"))
-        .select("workbook", "report_name", "xml")
+        rows.repartition("workbook")
+        .sortWithinPartitions(*rows.drop("xml").columns)
+        .select("workbook", "part", "xml")
         .mapInArrow(
             partial(_write_files, root, [field.name for field in fields], tab_rows),
             from_arrow_schema(_WRITTEN),
@@ -83,19 +101,23 @@ def write_workbooks(
     )
     key_values = F.str_to_map("workbook", F.lit("/"), F.lit("="))
     return written.select(
-        *(key_values[key].cast(statement.schema[key].dataType).alias(key) for key in keys),
+        *(key_values[key.name].cast(key.dataType).alias(key.name) for key in keys),
         *_WRITTEN.names[1:],
     )
 
 
+def workbook_names(keys: DataFrame, report_name: str) -> DataFrame:
+    """A workbook of that name for each distinct row of ``keys``, for :func:`write_workbooks`."""
+    return keys.distinct().withColumn("report_name", F.lit(report_name))
+
+
 def _row(*cells: Column) -> Column:
     """A row's XML from the XML of its cells, each without its opening. Null cells are left out."""
     addressed = (
         F.concat(F.lit(f'<c r="{letter}{ROW_NUMBER}"'), cell)
         for letter, cell in zip(ascii_uppercase[: len(cells)], cells, strict=True)
     )
-    row = F.concat_ws("", F.lit(f'<row r="{ROW_NUMBER}">'), *addressed, F.lit("</row>"))
-    return row.alias("xml")
+    return F.concat_ws("", F.lit(f'<row r="{ROW_NUMBER}">'), *addressed, F.lit("</row>"))
 
 
 def _cell(field: StructField) -> Column:
@@ -110,11 +132,14 @@ def _number(value: Column, style: Column | None = None) -> Column:
     return F.concat(*styled, F.lit("><v>"), value.cast("string"), F.lit("</v></c>"))
 
 
+@reusable
+def _escapes() -> Column:
+    return F.lit([list(escape) for escape in _XML_ESCAPES])
+
+
 def _text(value: Column) -> Column:
     escaped = F.aggregate(
-        F.lit([list(escape) for escape in _XML_ESCAPES]),
-        value,
-        lambda text, escape: F.regexp_replace(text, escape[0], escape[1]),
+        _escapes(), value, lambda text, escape: F.regexp_replace(text, escape[0], escape[1])
     )
     needs_escaping = value.rlike(f"[&<>\\r{_UNWRITABLE}]") | value.contains("_x")
     return F.concat(
@@ -127,21 +152,21 @@ def _text(value: Column) -> Column:
 def _write_files(
     root: str, headings: list[str], tab_rows: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write the workbooks of one partition. Statement lines come first; only they have a name."""
+    """Write the workbooks of one partition. Rows of a workbook without a name aren't wanted."""
     files, folder = fs.FileSystem.from_uri(root.replace("s3a://", "s3://"))
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     for workbook, its_rows in groupby(rows, itemgetter(0)):
-        runs = groupby(its_rows, itemgetter(1))
-        report_name, lines = next(runs)
-        if report_name is None:
+        opening = {_NAME: [], _STATEMENT: [], _LEDGER: []}
+        while not opening[_LEDGER] and (row := next(its_rows, None)):
+            opening[row[1]].append(row[2])
+        if not opening[_NAME]:
             continue
-        statement = [_header(STATEMENT_WIDTHS), *map(itemgetter(2), lines)]
-        ledger = (xml for _, run in runs for _, _, xml in run)
-        tabs = chain(
-            _ledger_tabs(headings, ledger, tab_rows),
-            [Tab(STATEMENT_TAB, list(STATEMENT_WIDTHS.values()), statement)],
-        )
-        file_name = f"{report_name}.xlsx"
+        ledger = chain(opening[_LEDGER], map(itemgetter(2), its_rows))
+        tabs = _ledger_tabs(headings, ledger, tab_rows) if headings else []
+        if opening[_STATEMENT]:
+            lines = [_header(STATEMENT_WIDTHS), *opening[_STATEMENT]]
+            tabs = chain(tabs, [Tab(STATEMENT_TAB, list(STATEMENT_WIDTHS.values()), lines)])
+        file_name = f"{opening[_NAME][0]}.xlsx"
         content = _publish(files, f"{folder}/{workbook}", file_name, tabs)
         yield pa.record_batch([[value] for value in (workbook, file_name, *content)], _WRITTEN)
 
@@ -177,15 +202,15 @@ def _publish(files: fs.FileSystem, folder: str, file_name: str, tabs: Iterable[T
 
 
 def _read_back(book: Workbook) -> tuple[int, int, float | None]:
-    *ledger_parts, statement_part = (part for _, part in book.tabs)
+    tabs = dict(book.tabs)
+    lines = list(book.rows(tabs.pop(STATEMENT_TAB)))[1:] if STATEMENT_TAB in tabs else []
     ledger_rows = 0
-    for part in ledger_parts:
+    for part in tabs.values():
         with book.parts.open(part) as stream:
             tail = b""
             while chunk := stream.read(2**20):
                 ledger_rows += (tail + chunk).count(b"</row>")
                 tail = chunk[-5:]
         ledger_rows -= 1
-    lines = list(book.rows(statement_part))[1:]
     profit = next((float(line[1]) for line in lines if line[0] == "Gross Profit"), None)
     return ledger_rows, len(lines), profit

@@ -45,7 +45,7 @@ def pack_workbook(file: BinaryIO, tabs: Iterable[Tab]) -> None:
         names = []
         for tab in tabs:
             names.append(tab.name)
-            with parts.open(f"xl/worksheets/sheet{len(names)}.xml", "w") as part:
+            with parts.open(f"xl/worksheets/sheet{len(names)}.xml", "w", force_zip64=True) as part:
                 _write_tab(part, tab)
         linked = [("worksheet", f"worksheets/sheet{n}.xml") for n in range(1, len(names) + 1)]
         linked.append(("styles", "styles.xml"))

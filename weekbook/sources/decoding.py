@@ -2,25 +2,32 @@
 
 This is the one step of reading that Spark cannot do itself: it has no spreadsheet reader, and its
 CSV reader takes neither a column of bytes nor files whose columns differ. Files are decoded in
-parallel, one at a time per task, and leave as blocks of rows so that no Spark row grows with them.
+parallel, one at a time per task. Their rows leave in blocks as they are read, and the blocks are
+spread over the cluster, so neither a task's memory nor the work on the cells is tied to a file.
 """
 
 import csv
 import io
 import zlib
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from itertools import chain, islice
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weekbook.sources.xlsx import Cells, Workbook
 
 ORDERS, BILLING, REPORTS = "orders", "billing", "reports"
 
+# The kind of file that each folder of the inbox holds.
+INBOX_FORMATS = {ORDERS: "csv", BILLING: "xlsx", REPORTS: "xlsx"}
+
 BLOCK_ROWS = 1_000
 
 FILE_COLUMNS = ["file_id", "store_id", "period_no", "folder", "file_name"]
@@ -56,15 +63,22 @@ _DAMAGE = (
 )
 
 
-def decode_files(files: DataFrame) -> DataFrame:
+def decode_files(
+    files: DataFrame, formats: Mapping[str, str] = INBOX_FORMATS, top_rows: int | None = None
+) -> DataFrame:
     """One row per block of each tab of each file, or one row with the file's ``problem``.
 
     A block repeats its tab's ``headings`` and holds the next ``rows`` below them, after
-    ``rows_before`` others. Every tab has at least one block, and a CSV file is a single tab.
+    ``rows_before`` others. Every tab has at least one block, and a CSV file is a single tab. With
+    ``top_rows`` all of a file is still read and judged, but only that many rows of a tab are given.
     """
     # Decoding a file costs far more than moving it, and one Parquet row group can hold thousands.
     spread = files.select(*FILE_COLUMNS, "file_bytes").repartition("file_id")
-    return spread.mapInArrow(_decode, from_arrow_schema(_BLOCKS))
+    decoded = spread.mapInArrow(partial(_decode, formats, top_rows), from_arrow_schema(_BLOCKS))
+    # Damage may lie at the very end of a file. Each block that has left by then is followed by an
+    # empty twin, and the two cancel out in the shuffle that spreads the blocks.
+    twins = F.count("*").over(Window.partitionBy("file_id", "sheet_no", "rows_before"))
+    return decoded.withColumn("twins", twins).where(F.col("twins") == 1).drop("twins")
 
 
 def csv_records(content: bytes) -> Iterator[Cells]:
@@ -83,38 +97,46 @@ def csv_records(content: bytes) -> Iterator[Cells]:
         raise ValueError("the file is empty or ends inside quotes")
 
 
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(
+    formats: Mapping[str, str], top_rows: int | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, content in zip(batch.select(FILE_COLUMNS).to_pylist(), batch["file_bytes"]):
-
-            def packed(block: dict) -> pa.RecordBatch:
-                return pa.RecordBatch.from_pylist([file | block], _BLOCKS)
-
-            # Damage may lie at the very end, so a file's blocks are held back until all are read.
-            try:
-                blocks = [packed(block) for block in _blocks(file["folder"], content.as_py())]
-            except _DAMAGE:
-                blocks = [packed({"problem": "unreadable"})]
-            yield from blocks
-
-
-def _blocks(folder: str, content: bytes | None) -> Iterator[dict]:
-    if folder not in (ORDERS, BILLING, REPORTS):
-        yield {"problem": "unknown_folder"}
-    elif content is None:
-        yield {"problem": "missing"}
-    elif folder == ORDERS:
-        yield from _tab_blocks(1, None, csv_records(content))
-    else:
-        book = Workbook(io.BytesIO(content))
-        tabs = [(name, book.rows(part)) for name, part in book.tabs] or [(None, iter([]))]
-        for sheet_no, (name, rows) in enumerate(tabs, 1):
-            yield from _tab_blocks(sheet_no, name, rows)
-
-
-def _tab_blocks(sheet_no: int, name: str | None, rows: Iterator[Cells]) -> Iterator[dict]:
-    tab = {"sheet_no": sheet_no, "sheet_name": name, "headings": next(rows, [])}
-    rows_before = 0
-    while (block := list(islice(rows, BLOCK_ROWS))) or not rows_before:
-        yield tab | {"rows_before": rows_before, "rows": block}
-        rows_before += BLOCK_ROWS
+            for block in file_blocks(formats.get(file["folder"]), content.as_py(), top_rows):
+                yield pa.RecordBatch.from_pylist([file | block], _BLOCKS)
+
+
+def file_blocks(
+    kind: str | None, content: bytes | None, top_rows: int | None = None
+) -> Iterator[dict]:
+    """One file's blocks as they are read; after damage, their twins and then the problem."""
+    if kind is None or content is None:
+        yield {"problem": "missing" if kind else "unknown_folder"}
+        return
+    sent: Counter[int] = Counter()
+    try:
+        for sheet_no, (name, rows) in enumerate(_tabs(kind, content), 1):
+            tab = {"sheet_no": sheet_no, "sheet_name": name, "headings": next(rows, [])}
+            for block in _runs(rows, top_rows):
+                yield tab | {"rows_before": sent[sheet_no] * BLOCK_ROWS, "rows": block}
+                sent[sheet_no] += 1
+    except _DAMAGE:
+        for sheet_no, blocks in sent.items():
+            for number in range(blocks):
+                yield {"sheet_no": sheet_no, "rows_before": number * BLOCK_ROWS}
+        yield {"problem": "unreadable"}
+
+
+def _tabs(kind: str, content: bytes) -> list[tuple[str | None, Iterator[Cells]]]:
+    if kind == "csv":
+        return [(None, csv_records(content))]
+    book = Workbook(io.BytesIO(content))
+    return [(name, book.rows(part)) for name, part in book.tabs] or [(None, iter([]))]
+
+
+def _runs(rows: Iterator[Cells], top_rows: int | None) -> Iterator[list[Cells]]:
+    """The rows of each block. All rows are read, even if only the top ones are wanted."""
+    yield list(islice(rows, BLOCK_ROWS))[:top_rows]
+    while block := list(islice(rows, BLOCK_ROWS)):
+        if top_rows is None:
+            yield block

@@ -3,27 +3,36 @@
 import posixpath
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbook.locations import Location
+from weekbook.rules import PERIOD
 
 
-def read_files(
-    spark: SparkSession, files: Sequence[tuple[str, str]], store_id: int, period_no: int
-) -> DataFrame:
-    """One inbox row per ``(folder, path)``, numbered in the order given.
+class LooseFile(NamedTuple):
+    """A file's kind, as the folder that would hold it, with its path and its period."""
+
+    folder: str
+    path: str
+    store_id: int = 1
+    period_no: int = 1
+
+
+def read_files(spark: SparkSession, files: Sequence[LooseFile]) -> DataFrame:
+    """One inbox row per file, numbered in the order given.
 
     A path that leads to no file gets null bytes, and so is reported as missing later on.
     """
-    locations = [Location(spark, path) for _, path in files]
+    locations = [Location(spark, file.path) for file in files]
     uris = [unquote(location.uri).replace(":///", ":/") for location in locations]
     listed = spark.createDataFrame(
         [
-            (number, store_id, period_no, folder, posixpath.basename(uri), uri)
-            for number, ((folder, _), uri) in enumerate(zip(files, uris), 1)
+            (number, file.store_id, file.period_no, file.folder, posixpath.basename(uri), uri)
+            for number, (file, uri) in enumerate(zip(files, uris), 1)
         ],
         "file_id long, store_id long, period_no int, folder string, file_name string, path string",
     )
@@ -38,3 +47,9 @@ def read_files(
     contents = spark.read.format("binaryFile").load(sorted(found))
     contents = contents.select("path", F.col("content").alias("file_bytes"))
     return listed.join(contents, "path", "left").drop("path")
+
+
+def latest_files(files: DataFrame) -> DataFrame:
+    """Of each period's files in a folder, the one that came last."""
+    latest = files.groupBy(*PERIOD, "folder").agg(F.max("file_id").alias("file_id"))
+    return files.join(latest.select("file_id"), "file_id", "left_semi")

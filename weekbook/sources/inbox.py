@@ -79,9 +79,19 @@ def rejected_files(statuses: DataFrame) -> DataFrame:
     return statuses.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
 
 
-def order_export_lines(blocks: DataFrame) -> DataFrame:
-    """The typed lines of all good exports. ``line_id`` counts a file's records from 1."""
-    records = _first_tab_rows(blocks, ORDERS, _places(ORDER_HEADINGS))
+def undecoded_files(blocks: DataFrame) -> DataFrame:
+    """The files that gave no cells at all, with the ``reason``."""
+    listed = blocks.select(*FILE_COLUMNS, F.col("problem").alias("reason"))
+    return listed.where(F.col("reason").isNotNull())
+
+
+def order_export_lines(blocks: DataFrame, headings_required: bool = True) -> DataFrame:
+    """The typed lines of all good exports. ``line_id`` counts a file's records from 1.
+
+    Unless ``headings_required``, an export that lacks columns is good too, and has nulls in them.
+    """
+    good = blocks.where(_problem().isNull()) if headings_required else blocks
+    records = first_tab_rows(good, ORDERS, _places(ORDER_HEADINGS))
     return records.select(
         "file_id",
         (F.col("row_no") - 1).alias("line_id"),
@@ -102,7 +112,7 @@ def bill_charges(blocks: DataFrame) -> DataFrame:
     }
     filled = F.exists("cells", lambda cell: text(cell).isNotNull())
     return (
-        _first_tab_rows(blocks, BILLING, places)
+        first_tab_rows(blocks.where(_problem().isNull()), BILLING, places)
         .where(filled)
         .select(
             "file_id",
@@ -116,6 +126,15 @@ def bill_charges(blocks: DataFrame) -> DataFrame:
     )
 
 
+def first_tab_rows(blocks: DataFrame, folder: str, places: Mapping[str, Column]) -> DataFrame:
+    """The rows of a folder's files, each with the places of the wanted columns."""
+    return (
+        blocks.where((F.col("folder") == folder) & (F.col("sheet_no") == 1))
+        .withColumns(dict(places))
+        .select("file_id", "store_id", "period_no", *places, F.inline(_numbered_rows()))
+    )
+
+
 def good_blocks(blocks: DataFrame, statuses: DataFrame) -> DataFrame:
     """The blocks without those of rejected files."""
     return blocks.join(rejected_files(statuses), "file_id", "left_anti")
@@ -169,15 +188,6 @@ def _problem() -> Column:
     return F.coalesce("problem", F.when(incomplete, "missing_column"))
 
 
-def _first_tab_rows(blocks: DataFrame, folder: str, places: Mapping[str, Column]) -> DataFrame:
-    """The rows of a folder's good files, each with the places of the wanted columns."""
-    return (
-        blocks.where((F.col("folder") == folder) & (F.col("sheet_no") == 1) & _problem().isNull())
-        .withColumns(dict(places))
-        .select("file_id", "store_id", "period_no", *places, F.inline(_numbered_rows()))
-    )
-
-
 def _typed_cells(layout: Layout) -> list[Column]:
     return [cell_at(name, read) for name, read in layout.cells.items()]
 
