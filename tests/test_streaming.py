@@ -1,10 +1,15 @@
 """Streams end at the batch result, whatever the order of arrival and wherever they are stopped."""
 
 import os
+import re
 import time
+from collections import Counter
+from datetime import date, timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyarrow.parquet import read_metadata
 
 from tests.builders import (
     add_rows,
@@ -95,6 +100,43 @@ def test_open_orders_come_change_and_go(deliver):
     ]
 
 
+@pytest.fixture(scope="module")
+def weekly_dir(tmp_path_factory) -> str:
+    """Ten weeks, a file each, of 20 three-line orders; all but the last two ship a week later."""
+    folder = tmp_path_factory.mktemp("weekly")
+    for week in range(10):
+        day = date(2026, 1, 5) + timedelta(weeks=week)
+        paid = {"period_no": week, "paid_at": f"{day} 10:00:00 +0000"}
+        heads = [line(f"#{week}-{n}", 1, 30, total=90, **paid) for n in range(20)]
+        further = [line(f"#{week}-{n}", 1, 30, period_no=week) for n in range(20)] * 2
+        billed = {"period_no": week, "actual_shipment_date": str(day)}
+        add_rows(folder, LINES, heads + further)
+        add_rows(folder, CHARGES, [shipment(f"#{week - 1}-{n}", 4, **billed) for n in range(18)])
+        add_rows(folder, ENTRIES, [entry(1000, 5, period_no=week)])
+        for file in folder.glob(f"*/part-{week}.parquet"):
+            os.utime(file, (week + 1, week + 1))
+    add_rows(folder, "corrected_charges", [])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows_written"),
+    [
+        ("stream_open_orders", "open_orders/orders", [20] + [20 + 18] * 9),
+        ("stream_period_summary", "live_summary/arrivals", [20 + 18 + 1] * 10),
+        ("stream_shipment_matches", "shipment_matches/matches", [0] + [18] * 9),
+    ],
+)
+def test_a_batch_stores_only_what_it_touches(spark, weekly_dir, output, job, table, rows_written):
+    result = JOBS[job](spark, weekly_dir, output, files_per_batch=1)
+    assert_same_rows(result, defined_result(job, weekly_dir))
+    written = Counter()
+    for file in Path(output, table).rglob("*.parquet"):
+        version = int(re.search(r"table_version=(\d+)", str(file))[1])
+        written[version] += read_metadata(file).num_rows
+    assert [written[version] for version in sorted(written)] == rows_written
+
+
 def test_returns_withdraw_an_alert(deliver):
     alerts = ("stream_stock_alerts", "remaining level")
     opening = [entry(10, 0)]

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from weekbook.functions.amounts import as_doubles
 from weekbook.functions.charges import is_shipment
 from weekbook.operators.consolidation import has_section, store_totals
+from weekbook.operators.inputs import FIGURES
 from weekbook.operators.ledger import LEDGER_COLUMNS, master_ledger
 from weekbook.operators.summary import (
     SUMMARY_COLUMNS,
     activity_rows,
     activity_totals,
     attach_period_inputs,
+    order_sums,
 )
 from weekbook.plans.consolidation import read_figures
 from weekbook.rules import CURRENT_RULES, PERIOD, Rules
@@ -75,15 +77,17 @@ def stream_period_summary(
 ) -> DataFrame:
     """Each week's profit and stock figures, kept current as lines, charges and entries arrive.
 
+    A batch is reduced to one row of sums per order and one entry per period before it is stored.
     Keeps ``live_summary/summary``.
     """
     folder = f"{output_folder(spark, output_dir)}/live_summary"
     arrivals = StoredTable(spark, f"{folder}/arrivals", PERIOD, by_week=True)
     summaries = StoredTable(spark, f"{folder}/summary", PERIOD)
     is_input = F.col("entry_id").isNotNull()
+    latest_entry = [F.max_by(name, "entry_id").alias(name) for name in ("entry_id", *FIGURES)]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _, rows = recall(arrivals, batch, batch_id)
+        _, rows = recall(arrivals, order_sums(batch, *latest_entry), batch_id)
         sums = activity_totals(rows.where(~is_input), rules)
         summaries.upsert(attach_period_inputs(sums, rows.where(is_input)).select(*SUMMARY_COLUMNS))
 

@@ -1,6 +1,7 @@
 """Reading tables as streams, and keeping a stored result current batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ BATCH = "batch_id"
 # By default Spark ignores a file that was made a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def follow(spark: SparkSession, data_dir: str, layout: Layout, files_per_batch: int) -> DataFrame:
     """A table's typed rows as a stream of the files that land in it."""
@@ -57,6 +61,17 @@ def drain(
     )
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, for state that grows with the orders."""
+    before = spark.conf.get(_STATE_STORE_SETTING)
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE_SETTING, before)
+
+
 def recall(
     history: StoredTable, batch: DataFrame, batch_id: int, weeks_around: int = 0
 ) -> tuple[DataFrame, DataFrame]:

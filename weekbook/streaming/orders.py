@@ -11,12 +11,21 @@ from weekbook.functions.dates import bill_day, paid_day
 from weekbook.operators.inputs import coerce_period_inputs
 from weekbook.operators.ledger import project_order_lines, row_revenue
 from weekbook.operators.sales import daily_revenue
+from weekbook.operators.skew import lookup, pack_chunks, unpack_chunks
 from weekbook.rules import CURRENT_RULES, IN_PERSON_SOURCE, ORDER, PERIOD, Rules
 from weekbook.session import checkpoint, output_folder
 from weekbook.sinks.tables import StoredTable
 from weekbook.sources.layouts import ORDER_LINES, WAREHOUSE_CHARGES
 from weekbook.sources.tables import InputTables
-from weekbook.streaming.feeds import BATCH, FILES_PER_BATCH, drain, follow, interleave, recall
+from weekbook.streaming.feeds import (
+    BATCH,
+    FILES_PER_BATCH,
+    drain,
+    follow,
+    interleave,
+    recall,
+    state_on_disk,
+)
 
 # A shipment later than this after the payment is taken to be for something else.
 MAX_LAG_DAYS = 42
@@ -85,15 +94,29 @@ def stream_open_orders(
 ) -> DataFrame:
     """A live list of the orders still waiting for a shipment; each leaves when its charge comes.
 
-    Keeps ``open_orders/orders``.
+    Each order is reduced to one row of Spark's keyed state, and one more per export, so a batch
+    costs the orders that it touches and one read of the list. Keeps ``open_orders/orders``.
     """
     folder = f"{output_folder(spark, output_dir)}/open_orders"
-    arrivals = StoredTable(spark, f"{folder}/arrivals", ORDER)
     waiting = StoredTable(spark, f"{folder}/orders", ORDER)
+    is_open = ~F.col("shipped") & ~F.col("in_person")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched, events = recall(arrivals, batch, batch_id)
-        waiting.upsert(_still_open(events), keys=touched)
+    def on_batch(changed: DataFrame, _: int) -> None:
+        changed = checkpoint(changed)
+        exports = changed.select(*ORDER, F.col("export").alias("last_period"), "bars")
+        listed = waiting.read() if waiting.exists() else changed.limit(0)
+        # An order whose latest export the batch doesn't touch can't open, and keeps its bars.
+        orders = checkpoint(
+            changed.where(F.col("export").isNull())
+            .drop("bars")
+            .join(exports, [*ORDER, "last_period"], "left")
+            .join(listed.select(*ORDER, F.col("bars").alias("listed_bars")), ORDER, "left")
+            .withColumn("bars", F.coalesce("bars", "listed_bars"))
+        )
+        waiting.upsert(
+            orders.where(is_open).select(*ORDER, "first_period", "bars", "revenue"),
+            keys=orders.where(~is_open & F.col("listed_bars").isNotNull()),
+        )
 
     lines = project_order_lines(_named_lines(spark, data_dir, files_per_batch), rules).select(
         *PERIOD,
@@ -102,9 +125,11 @@ def stream_open_orders(
         F.col("total_bars_sold").alias("bars"),
         row_revenue().alias("revenue"),
         F.col("source").eqNullSafe(IN_PERSON_SOURCE).alias("in_person"),
+        F.explode(F.array("period_no", F.lit(None))).alias("export"),
     )
     shipments = _order_shipments(spark, data_dir, files_per_batch).select(*ORDER)
-    drain(interleave(lines, shipments), folder, on_batch)
+    with state_on_disk(spark):
+        drain(_order_states(interleave(lines, shipments)), folder, on_batch, "update")
     return as_doubles(waiting.read())
 
 
@@ -117,28 +142,23 @@ def stream_shipment_matches(
     """Payments paired with their shipments across bills, with the days that fulfilment took.
 
     A pair is appended in the batch that brings the later of its two halves. Both are filed under
-    the calendar week of their own date, so a batch searches only the weeks that can hold a match.
-    Keeps ``shipment_matches/matches``.
+    the calendar week of their own date, so a batch searches only the weeks that can hold a match,
+    and it compares only its own rows with the rest. Keeps ``shipment_matches/matches``.
     """
     folder = f"{output_folder(spark, output_dir)}/shipment_matches"
     arrivals = StoredTable(spark, f"{folder}/arrivals", ORDER, by_week=True)
     matches = StoredTable(spark, f"{folder}/matches")
-    lag = F.datediff("shipped_day", "paid_day")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _, rows = recall(arrivals, batch, batch_id, weeks_around=math.ceil(MAX_LAG_DAYS / 7))
-        payments = rows.where(F.col("line_id").isNotNull()).select(
-            *ORDER, "line_id", F.col("day").alias("paid_day"), BATCH
-        )
-        shipments = (
-            rows.where(F.col("charge_id").isNotNull())
-            .groupBy(*ORDER, "charge_id", F.col("day").alias("shipped_day"), "shipment_cost")
-            .agg(F.min(BATCH).alias("first_printed"))
+        _, rows = recall(arrivals, batch.distinct(), batch_id, math.ceil(MAX_LAG_DAYS / 7))
+        # A charge that is printed again later is no new shipment.
+        events = checkpoint(
+            rows.groupBy(*batch.columns).agg((F.min(BATCH) == batch_id).alias("is_new"))
         )
-        pairs = (
-            payments.join(shipments, ORDER)
-            .where((F.greatest(BATCH, "first_printed") == batch_id) & lag.between(0, MAX_LAG_DAYS))
-            .select("line_id", "charge_id", *ORDER, lag.alias("lag_days"), "shipment_cost")
+        payments, shipments = (events.dropna(subset=[key]) for key in ("line_id", "charge_id"))
+        is_new = F.col("is_new")
+        pairs = _pair(payments.where(is_new), shipments).unionByName(
+            _pair(payments.where(~is_new), shipments.where(is_new))
         )
         matches.append(pairs, batch_id)
 
@@ -167,19 +187,36 @@ def _order_shipments(spark: SparkSession, data_dir: str, files_per_batch: int) -
     return charges.where(is_order_shipment()).withColumnRenamed("store_order_number", "order_name")
 
 
-def _still_open(events: DataFrame) -> DataFrame:
-    """The open orders among lines and shipments; the latter are the events without a period."""
-    exports = events.groupBy(*ORDER, "period_no").agg(
+def _order_states(events: DataFrame) -> DataFrame:
+    """Running totals per order and ``export``; with a null export, those of the whole order.
+
+    Shipments are the events without a period. The head is the first line of the latest export.
+    """
+    is_line = F.col("period_no").isNotNull()
+    head = F.when(is_line, F.struct("period_no", F.bitwise_not("line_id")))
+    return events.groupBy(*ORDER, "export").agg(
         total("bars").alias("bars"),
-        *(F.min_by(name, "line_id").alias(name) for name in ("revenue", "in_person")),
+        F.min("period_no").alias("first_period"),
+        F.max("period_no").alias("last_period"),
+        *(F.max_by(name, head).alias(name) for name in ("revenue", "in_person")),
+        F.bool_or(~is_line).alias("shipped"),
     )
+
+
+def _pair(payments: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The pairs of one order that are close enough in time.
+
+    Days are cut into spans as long as the greatest lag, so a payment meets only the shipments of
+    its own span and the next.
+    """
+    span = F.floor(F.unix_date("day") / MAX_LAG_DAYS)
+    spans = F.explode(F.array(span, span + 1))
+    paid = payments.select(*ORDER, spans.alias("span"), "line_id", F.col("day").alias("paid_day"))
+    shipped = shipments.select(*ORDER, span.alias("span"), "charge_id", "day", "shipment_cost")
+    keys = [*ORDER, "span"]
+    lag = F.datediff("day", "paid_day")
     return (
-        exports.groupBy(*ORDER)
-        .agg(
-            F.min("period_no").alias("first_period"),
-            *(F.max_by(name, "period_no").alias(name) for name in ("bars", "revenue", "in_person")),
-            F.bool_or(F.col("period_no").isNull()).alias("shipped"),
-        )
-        .where(~F.col("shipped") & ~F.col("in_person"))
-        .drop("shipped", "in_person")
+        unpack_chunks(lookup(paid, pack_chunks(shipped, keys), keys), "span", "line_id")
+        .where(lag.between(0, MAX_LAG_DAYS))
+        .select("line_id", "charge_id", *ORDER, lag.alias("lag_days"), "shipment_cost")
     )
