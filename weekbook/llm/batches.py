@@ -188,8 +188,22 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def plain_tokens(texts: pa.Array) -> tuple[Spans, Hashes]:
-    """The words of the texts without their punctuation, and their hashes regardless of case."""
+class Tokens(NamedTuple):
+    """Words without their punctuation: their ``spans`` in some texts, and in a lower-cased copy."""
+
+    spans: Spans
+    lowered: Texts
+    lowered_spans: Spans
+
+    def hashes(self, most_bytes: int | None = None) -> Hashes:
+        """A hash of each token regardless of case, or of only its first bytes."""
+        starts, ends, offsets = self.lowered_spans
+        ends = ends if most_bytes is None else np.minimum(ends, starts + most_bytes)
+        return self.lowered.hashes(Spans(starts, ends, offsets))
+
+
+def plain_tokens(texts: pa.Array) -> Tokens:
+    """The runs of letters and digits in the texts."""
     raw = Texts.of(texts)
     inside = raw.between("a", "z") | raw.between("A", "Z") | raw.between("0", "9")
     inside |= raw.data >= 0x80
@@ -200,12 +214,12 @@ def plain_tokens(texts: pa.Array) -> tuple[Spans, Hashes]:
     spans = marked_runs(inside, raw.offsets)
     lowered = Texts.of(pc.utf8_lower(texts))
     if np.array_equal(lowered.continuing(), raw.continuing()):
-        return spans, lowered.hashes(spans)
+        return Tokens(spans, lowered, spans)
     # A few letters change their byte length with their case, so spans are carried over by
     # character.
     was, now = (np.flatnonzero(np.append(~each.continuing(), True)) for each in (raw, lowered))
     starts, ends = (now[np.searchsorted(was, places)] for places in (spans.starts, spans.ends))
-    return spans, lowered.hashes(Spans(starts, ends, spans.offsets))
+    return Tokens(spans, lowered, Spans(starts, ends, spans.offsets))
 
 
 def character_places(texts: Texts, owners: np.ndarray, *byte_places: np.ndarray) -> list:

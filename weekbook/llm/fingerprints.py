@@ -44,8 +44,8 @@ class SpotRule:
 
     def signatures(self, texts: pa.Array) -> Hashes:
         """The sorted set of signatures of each text."""
-        _, anchors = plain_tokens(pa.array([self.anchors]))
-        _, tokens = plain_tokens(texts)
+        anchors = plain_tokens(pa.array([self.anchors])).hashes()
+        tokens = plain_tokens(texts).hashes()
         is_content = ~np.isin(tokens.values, anchors.values)
         # A text of nothing but common words is known by those.
         wordless = np.diff(tokens.where(is_content).offsets) == 0

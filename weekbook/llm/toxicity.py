@@ -13,14 +13,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekbook.llm.batches import (
+    Hashes,
     Texts,
+    Tokens,
     character_places,
     list_array,
+    owners_of,
     plain_tokens,
+    scramble,
     struct_array,
     text_function,
 )
@@ -34,19 +39,29 @@ SCAN = """
 # Texts with the same least shingle of this many tokens are taken for copies in training.
 COPY_SHINGLE_TOKENS = 5
 
+# A token that says nothing by itself is scored by its longest stem of these many bytes that does,
+# which catches inflections and compounds that the labelled texts lack.
+STEM_BYTES = (4, 6, 8)
+MAX_SIGHTINGS_PER_TEXT = 3
+
+# Forms that lean less than this say more about a text's language or topic than about its tone.
+MIN_LOG_ODDS = 2.0
+
 
 class Lexicon(NamedTuple):
-    """The log-odds of the telling tokens, by ascending hash, and that of all other tokens."""
+    """The log-odds of the telling tokens and stems, by ascending hash, and that of all others."""
 
-    tokens: np.ndarray
+    forms: np.ndarray
     log_odds: np.ndarray
     other: float
 
-    def scores(self, tokens: np.ndarray) -> np.ndarray:
-        """The log-odds of each of ``tokens``."""
-        places = np.searchsorted(self.tokens, tokens)
-        listed = np.append(self.tokens, 0)[places] == tokens
-        return np.where(listed, np.append(self.log_odds, self.other)[places], self.other)
+    def scores(self, tokens: Tokens) -> np.ndarray:
+        """The log-odds of each token."""
+        scores = np.full(len(tokens.spans.starts), self.other)
+        for forms in _forms(tokens):
+            places = pc.index_in(forms.view(np.int64), pa.array(self.forms))
+            scores[np.asarray(places.is_valid())] = self.log_odds[places.drop_null().to_numpy()]
+        return scores
 
 
 class ChanceLaw(NamedTuple):
@@ -74,14 +89,14 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 40_000,
-    max_tokens: int = 100_000,
+    max_forms: int = 100_000,
     prior_count: float = 1.0,
     significance: float = 0.05,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) and the texts that they name.
 
     At most ``max_documents`` labelled documents are drawn, balanced between the classes, and near
-    copies among them count once. The lexicon holds at most ``max_tokens`` tokens. The Dirichlet
+    copies among them count once. The lexicon holds at most ``max_forms`` entries. The Dirichlet
     prior gives each token ``prior_count`` sightings, split as the classes' sizes are. A passage
     is significant if chance would give fewer than ``significance`` as good in its text.
 
@@ -89,16 +104,13 @@ def fit_toxicity_model(
     and every text scores the smoothed share of toxic labels, which is below 0.5 if there are none.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
-    shingles = text_function(
-        lambda texts: plain_tokens(texts)[1].shingles(COPY_SHINGLE_TOKENS).to_arrow(), "array<long>"
-    )
     sample = materialize(
         training_sample(docs, labels.where(F.col("label").isin(0, 1)), max_documents)
-        .withColumn("family", F.array_min(shingles("text")))
+        .withColumn("family", F.array_min(text_function(_shingles, "array<long>")("text")))
         .groupBy("label", "class_size", "family")
         .agg(F.min("text").alias("text"))
     )
-    lexicon = _fit_lexicon(sample, max_tokens, prior_count)
+    lexicon = _fit_lexicon(sample, max_forms, prior_count)
     chance = _fit_chance_law(sample.where(F.col("label") == 0), lexicon)
     _, evidence = _weigh_passages(_scan(lexicon, chance), significance)
     cases = np.array(sorted(sample.select("label", "class_size", evidence).collect()), float)
@@ -142,12 +154,34 @@ def maximal_segments(rises: Iterable[tuple[int, float, float]]) -> list[tuple[in
     return [(first, last, high - low) for first, last, low, high, _ in stack]
 
 
+def _forms(tokens: Tokens) -> list[np.ndarray]:
+    """Hashes of every token's stems and then of the token itself; a stem never equals a token."""
+    return [*(~tokens.hashes(length).values for length in STEM_BYTES), tokens.hashes().values]
+
+
+def _held_forms(texts: pa.Array) -> pa.Array:
+    """The forms of each text's distinct tokens, with the number of those that have the form."""
+    tokens = plain_tokens(texts)
+    owners, forms = owners_of(tokens.spans.offsets), np.column_stack(_forms(tokens))
+    keys = forms + scramble(owners.view(np.uint64))[:, None]
+    distinct = np.sort(np.unique(keys[:, -1], return_index=True)[1])
+    _, first, counts = np.unique(keys[distinct], return_index=True, return_counts=True)
+    order = np.argsort(first)
+    rows, columns = np.divmod(first[order], forms.shape[1])
+    held = struct_array(form=forms[distinct[rows], columns].view(np.int64), tokens=counts[order])
+    return list_array(held, distinct[rows].searchsorted(tokens.spans.offsets))
+
+
+def _shingles(texts: pa.Array) -> pa.Array:
+    return plain_tokens(texts).hashes().shingles(COPY_SHINGLE_TOKENS).to_arrow()
+
+
 def _scan(lexicon: Lexicon, chance: ChanceLaw) -> Column:
     """The number of tokens in ``text``, and all its maximal segments."""
 
     def scan(texts: pa.Array) -> pa.Array:
-        spans, tokens = plain_tokens(texts)
-        scores, n_tokens = lexicon.scores(tokens.values.view(np.int64)), np.diff(spans.offsets)
+        tokens = plain_tokens(texts)
+        spans, scores = tokens.spans, lexicon.scores(tokens)
         found = []
         for owner, (start, end) in enumerate(pairwise(spans.offsets.tolist())):
             rises = np.flatnonzero(scores[start:end] > 0)
@@ -159,6 +193,7 @@ def _scan(lexicon: Lexicon, chance: ChanceLaw) -> Column:
         (owners, first, last), log_odds = table[:, :3].astype(np.int64).T, table[:, 3]
         raw = Texts.of(texts)
         starts, ends = character_places(raw, owners, spans.starts[first], spans.ends[last])
+        n_tokens = np.diff(spans.offsets)
         surprise = chance.surprise(log_odds, n_tokens[owners])
         segments = struct_array(start=starts, end=ends, log_odds=log_odds, surprise=surprise)
         per_text = np.searchsorted(first, spans.offsets)
@@ -168,26 +203,34 @@ def _scan(lexicon: Lexicon, chance: ChanceLaw) -> Column:
 
 
 def _weigh_passages(scan: Column, significance: float) -> tuple[Column, Column]:
-    """A scanned text's significant segments, and their summed surprise on a log scale."""
+    """A scanned text's significant segments, and the evidence of all of them on a log scale.
+
+    A surprising segment adds its surprise, and one that chance explains adds next to nothing.
+    """
     passages = F.filter(scan["segments"], lambda each: each["surprise"] > -math.log(significance))
-    return passages, F.log1p(_total(passages["surprise"]))
+    gains = F.transform(
+        scan["segments"]["surprise"],
+        lambda surprise: F.greatest(surprise, F.lit(0)) + F.log1p(F.exp(-F.abs(surprise))),
+    )
+    return passages, F.log1p(_total(gains))
 
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _fit_lexicon(sample: DataFrame, max_tokens: int, prior_count: float) -> Lexicon:
-    """Log-odds of the tokens that lean to a class beyond what chance gives in such a vocabulary.
+def _fit_lexicon(sample: DataFrame, max_forms: int, prior_count: float) -> Lexicon:
+    """Log-odds of the forms that lean toxic beyond what chance gives in such a vocabulary.
 
-    A document counts once for each token that it holds, so that one rant teaches no word.
+    A text shows a token once and a stem only a few times, so that one rant teaches nothing.
     """
-    held = text_function(lambda texts: plain_tokens(texts)[1].distinct().to_arrow(), "array<long>")
-    toxic, clean = F.col("toxic"), F.col("clean")
+    held = text_function(_held_forms, "array<struct<form: long, tokens: long>>")
+    label, toxic, clean = F.col("label"), F.col("toxic"), F.col("clean")
+    sightings = F.least("tokens", F.lit(MAX_SIGHTINGS_PER_TEXT))
     counts = materialize(
-        sample.select("label", F.explode(held("text")).alias("token"))
-        .groupBy("token")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        sample.select("label", F.inline(held("text")))
+        .groupBy("form")
+        .agg(F.sum(label * sightings).alias("toxic"), F.sum((1 - label) * sightings).alias("clean"))
     )
     vocabulary, all_toxic, all_clean = counts.agg(F.count("*"), F.sum(toxic), F.sum(clean)).first()
     if not (all_toxic and all_clean):
@@ -198,22 +241,19 @@ def _fit_lexicon(sample: DataFrame, max_tokens: int, prior_count: float) -> Lexi
         F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * expected))).otherwise(0.0)
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
+    odds = (toxic + prior_count * share) / (clean + prior_count * (1 - share))
+    log_odds = F.log(odds * all_clean / all_toxic).alias("log_odds")
     telling = (
-        counts.where(likelihood_ratio > math.log(vocabulary))
-        .orderBy(likelihood_ratio.desc(), "token")
-        .limit(max_tokens)
+        counts.where((likelihood_ratio > math.log(vocabulary)) & (log_odds >= MIN_LOG_ODDS))
+        .orderBy(likelihood_ratio.desc(), "form")
+        .limit(max_forms)
+        .select("form", log_odds, toxic, clean)
     )
-    tokens, in_toxic, in_clean = np.array(sorted(telling.collect()), np.int64).reshape(-1, 3).T
-
-    def log_odds(toxic_count, clean_count):
-        in_class = (toxic_count + prior_count * share) / all_toxic
-        return np.log(in_class * all_clean / (clean_count + prior_count * (1 - share)))
-
+    forms, scores, in_toxic, in_clean = map(np.array, telling.toArrow().sort_by("form").columns)
     # Other tokens are rarer in toxic text by the room that the toxic ones take up. Their score is
     # therefore negative, and that is what ends a passage.
-    scores = log_odds(in_toxic, in_clean)
-    other = log_odds(all_toxic - in_toxic[scores > 0].sum(), all_clean - in_clean[scores > 0].sum())
-    return Lexicon(tokens, scores, float(other))
+    other = (1 - in_toxic.sum() / (all_toxic + 1)) / (1 - in_clean.sum() / (all_clean + 1))
+    return Lexicon(forms, scores, math.log(other))
 
 
 def _fit_chance_law(clean: DataFrame, lexicon: Lexicon) -> ChanceLaw:
