@@ -76,7 +76,7 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         if isinstance(kind, UnionType):
             kind = get_args(kind)[0]
         if get_origin(kind) is Sequence:
-            settings = {"nargs": "+"}
+            settings = {"nargs": "+" if parameter.default is parameter.empty else "*"}
         elif kind is bool:
             settings = {"action": argparse.BooleanOptionalAction}
         elif kind in (str, int, Decimal):
