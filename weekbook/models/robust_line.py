@@ -23,7 +23,7 @@ RELATIVE_SLACK = 1.015
 ABSOLUTE_SLACK = 0.005
 
 # Cells grow by these shares with distance from 0 and from the line. Amounts span 16 powers of ten,
-# which bounds a group's cells whatever its number of points. Each further grid halves a cell's area.
+# which bounds a group's cells whatever its number of points. Each further grid halves the cells.
 X_STEP = 0.05
 RESIDUAL_STEP = 0.01
 MAX_GRIDS = 24

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbook.functions.amounts import as_doubles
-from weekbook.models import demand, labels, price_bands, sendouts, shipping
+from weekbook.models import demand, labels, price_bands, sendouts, shipping, typed_statements
 from weekbook.operators.archive import select_report_sheets
 from weekbook.operators.metrics import financial_metric_map, report_figures
 from weekbook.operators.sales import weekly_bars
 from weekbook.plans.orders import tracked_orders
-from weekbook.rules import CURRENT_RULES, Rules
+from weekbook.rules import CURRENT_RULES, PERIOD, Rules
 from weekbook.session import checkpoint, output_folder
 from weekbook.sinks.tables import save_table
 from weekbook.sources.tables import InputTables
@@ -100,3 +100,22 @@ def match_reworded_labels(
     metric_map = financial_metric_map(reports, stored.rows)
     matches = as_doubles(labels.match_labels(metric_map, report_figures(reports, stored.rows)))
     return matches if all_rewordings else matches.where("missed_by_keywords")
+
+
+def classify_typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figure that each line of an owner's hand-kept statement means, learned from verdicts."""
+    judged = ("line_label", "value", "role", "verdict", "predicted", "confidence")
+    return as_doubles(_typed_lines(spark, data_dir).select("typed_line_id", *PERIOD, *judged))
+
+
+def typed_statement_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-kept statements as the standard figures per period, and whether those add up."""
+    return as_doubles(typed_statements.statement_figures(_typed_lines(spark, data_dir)))
+
+
+def _typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = InputTables(spark, data_dir)
+    reviewed = typed_statements.reviewed_lines(tables.typed_statements, tables.label_reviews)
+    lines = checkpoint(reviewed)
+    model = typed_statements.train_classifier(lines.where(F.col("role") == "train"))
+    return typed_statements.classify_lines(lines, model)

@@ -188,6 +188,14 @@ REPORT_ROWS = Layout(
     "report_rows", {"row_id": "bigint", "sheet_id": "bigint", "cells": "array<string>"}
 )
 
+TYPED_STATEMENTS = Layout(
+    "typed_statements",
+    {"typed_line_id": "bigint", **_PERIOD},
+    {"line_label": text, "line_value": text},
+)
+
+LABEL_REVIEWS = Layout("label_reviews", {"typed_line_id": "bigint"}, {"figure": text})
+
 LAYOUTS = (
     ORDER_LINES,
     WAREHOUSE_CHARGES,
@@ -200,4 +208,6 @@ LAYOUTS = (
     REPORT_FILES,
     REPORT_SHEETS,
     REPORT_ROWS,
+    TYPED_STATEMENTS,
+    LABEL_REVIEWS,
 )

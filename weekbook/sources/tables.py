@@ -92,3 +92,13 @@ class InputTables:
             self.typed(layouts.REPORT_SHEETS),
             self.typed(layouts.REPORT_ROWS),
         )
+
+    @cached_property
+    def typed_statements(self) -> DataFrame:
+        """The lines of weekly statements that owners keep by hand, in their own words."""
+        return self.typed(layouts.TYPED_STATEMENTS)
+
+    @cached_property
+    def label_reviews(self) -> DataFrame:
+        """A bookkeeper's verdicts on which figure some of those lines mean."""
+        return self.typed(layouts.LABEL_REVIEWS)
