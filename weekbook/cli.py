@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from types import UnionType
 from typing import get_args, get_origin
@@ -28,11 +28,11 @@ def compact_table(spark: SparkSession, path: str) -> DataFrame:
 COMMANDS = JOBS | {"show_table": show_table, "compact_table": compact_table}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="weekbook", description="Run a job and show its result.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_job_arguments(command, job)
@@ -43,14 +43,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = COMMANDS) -> None:
     """Run the command in ``argv``."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     command, master, table_path, csv_path, shown = (
         arguments.pop(name) for name in ("command", "master", "save", "save_csv", "show")
     )
     spark = SparkSession.getActiveSession() or build_session(master)
-    result = COMMANDS[command](spark, **arguments)
+    result = jobs[command](spark, **arguments)
     if table_path:
         result = save_table(result, table_path)
     if csv_path:

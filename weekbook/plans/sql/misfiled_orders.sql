@@ -6,7 +6,8 @@ WITH measured AS (
 )
 SELECT store_id, period_no, order_name,
   CASE WHEN opens IS NULL THEN 'undated_period' WHEN paid_day IS NULL THEN 'no_paid_day'
-    WHEN paid_day < opens THEN 'paid_before' WHEN paid_day > closes THEN 'paid_after' END AS finding,
+    WHEN paid_day < opens THEN 'paid_before'
+    WHEN paid_day > closes THEN 'paid_after' END AS finding,
   coalesce(origin, 'none') AS origin, paid_day,
   (paid_day - if(paid_day < opens, opens, closes))::INT AS days_outside, revenue
 FROM measured

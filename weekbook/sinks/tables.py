@@ -135,7 +135,8 @@ class StoredTable:
         first = latest[0]
         if {(each.change, each.folds) for each in latest} != {("upsert", first.folds)}:
             return self
-        rows = self._newest_rows(latest).select(*StructType.fromJson(first.schema).names, _WITHDRAWN)
+        names = StructType.fromJson(latest[-1].schema).names
+        rows = self._newest_rows(latest).select(*names, _WITHDRAWN)
         self._write(rows, "upsert", folds=first.folds + 1, first_folded=first.oldest_covered)
         return self._fold_upserts()
 
