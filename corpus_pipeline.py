@@ -8,6 +8,7 @@ any length are processed whole.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekbook.cli import main
 from weekbook.llm.frames import named, unwrap, wrap
 from weekbook.llm.jaccard_join import drop_near_duplicates
 from weekbook.llm.language import fit_language_model, keep_identified
@@ -93,3 +94,7 @@ def _set_aside(docs: DataFrame, *keys: str) -> DataFrame:
     """``text`` and ``keys``, with the other columns where an operator's results can't hit them."""
     rows = wrap(docs, **named("text", *keys))
     return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -18,11 +19,16 @@ from tests.llm.corpora import (
     prose,
     words_of,
 )
-from weekbook.llm import queries
+from weekbook.llm import definitions, queries
 from weekbook.llm.batches import Hashes, offsets_of
 from weekbook.llm.components import connected_components
 from weekbook.llm.fingerprints import link_by_pruned_jaccard
-from weekbook.llm.jaccard_join import drop_near_duplicates, jaccard_components, link_by_prefix_tree
+from weekbook.llm.jaccard_join import (
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_links,
+    link_by_prefix_tree,
+)
 from weekbook.llm.set_blocks import SetBlock, Threshold
 
 
@@ -53,8 +59,9 @@ def test_a_block_is_linked_as_by_all_pairs(link_block, small_sets, percent, scal
     assert dict(enumerate(block.groups)) == least_reachable(dict(enumerate(sets)), percent)
 
 
-@pytest.mark.parametrize("block_sets", [512, 4])
-def test_components_equal_those_of_all_pairs(spark, block_sets):
+@pytest.fixture(scope="module")
+def texts() -> list[str]:
+    """A family, a much-quoted passage, a chain of drifting texts, loners and border cases."""
     base, passage, drift = prose("base", 150), prose("passage", 90), prose("drift", 400).split()
     texts = [
         *(edited(base, seed, seed % 6) for seed in range(120)),
@@ -64,7 +71,21 @@ def test_components_equal_those_of_all_pairs(spark, block_sets):
         *(prose("edge", length) for length in (12, 14, 17)),
         *["Few Words", "few\twords\n", "Écrit", "écrit", base.upper()],
     ]
-    random.Random(0).shuffle(texts)
+    return random.Random(0).sample(texts, len(texts))
+
+
+def test_links_equal_those_of_all_pairs(spark, texts):
+    sets = list(map(shingles, texts))
+    links, members = jaccard_links(corpus(spark, enumerate(texts)), block_sets=16)
+    least = [sets.index(own) if own else key for key, own in enumerate(sets)]
+    assert [row.representative_id for row in sorted(members.collect())] == least
+    pairs = ((a, b, sets[a], sets[b]) for a, b in combinations(sorted(set(least)), 2))
+    alike = ((a, b, len(one & other) / len(one | other)) for a, b, one, other in pairs)
+    assert sorted(map(tuple, links.collect())) == [pair for pair in alike if pair[2] >= 0.8]
+
+
+@pytest.mark.parametrize("block_sets", [512, 4])
+def test_components_equal_those_of_all_pairs(spark, texts, block_sets):
     sets = {key: shingles(text) for key, text in enumerate(texts)}
     expected = [(key, len(sets[key]), least) for key, least in least_reachable(sets).items()]
     result = jaccard_components(corpus(spark, enumerate(texts)), block_sets=block_sets)
@@ -79,8 +100,8 @@ def test_a_long_shuffled_path_is_one_component(spark):
 
 
 def test_the_job_equals_its_sql(spark, medium_dir, run_sql):
-    result = queries.near_duplicate_components(spark, medium_dir)
-    assert sorted(map(tuple, result.collect())) == run_sql(queries.NEAR_DUPLICATE_COMPONENTS_SQL)
+    rows = queries.near_duplicate_components(spark, medium_dir).collect()
+    assert sorted(map(tuple, rows)) == run_sql(definitions.NEAR_DUPLICATE_COMPONENTS_SQL)
 
 
 def test_odd_rows(spark, no_docs):

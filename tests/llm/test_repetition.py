@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, assert_passed_on, by_id, corpus, prose, words_of
-from weekbook.llm import queries
+from weekbook.llm import definitions, queries
 from weekbook.llm.repetition import (
     common_prefixes,
     maximal_repeats,
@@ -56,7 +56,7 @@ def test_both_limits_reject_and_spans_point_at_the_repeats(spark):
 
 def test_the_job_equals_its_sql(spark, medium_dir, run_sql):
     result = queries.repetition_quality(spark, medium_dir)
-    assert sorted(map(tuple, result.collect())) == run_sql(queries.REPETITION_QUALITY_SQL)
+    assert sorted(map(tuple, result.collect())) == run_sql(definitions.REPETITION_QUALITY_SQL)
 
 
 def test_odd_rows(odd_docs, no_docs):

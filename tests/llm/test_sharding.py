@@ -5,7 +5,7 @@ import zlib
 from collections import Counter
 
 from tests.llm.corpora import ODD_ROWS, assert_passed_on, corpus, prose
-from weekbook.llm import queries
+from weekbook.llm import definitions, queries
 from weekbook.llm.sharding import assign_shards, write_shards
 
 
@@ -20,7 +20,7 @@ def test_the_job_equals_its_sql_without_python(spark, medium_dir, run_sql, confi
     result = queries.balanced_shards(spark, medium_dir)
     rows = sorted(result.collect())
     places = [(row.doc_id, row.size, row.shard, row.slot) for row in rows]
-    assert places == run_sql(queries.BALANCED_SHARDS_SQL)
+    assert places == run_sql(definitions.BALANCED_SHARDS_SQL)
     texts = run_sql("SELECT doc_id, text FROM documents")
     assert [row.text_crc32 for row in rows] == [zlib.crc32(text.encode()) for _, text in texts]
     result.explain()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from weekbook.llm.batches import Hashes, plain_tokens, struct_array, text_function
 from weekbook.llm.frames import with_fields
 from weekbook.llm.set_blocks import STRETCH, SetBlock, Threshold
-from weekbook.llm.similar_sets import group_similar_sets
+from weekbook.llm.similar_sets import SimilarSets
 
 # Articles, forms of "to be" and the commonest linking words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -112,14 +112,14 @@ def match_fingerprints(
         own = F.floor(F.log(size) / (0.001 - math.log(similarity)))
         return F.array(own, own + 1)
 
-    groups = group_similar_sets(
+    sets = SimilarSets(
         docs, rule.signatures, link_by_pruned_jaccard, threshold, block_sets, length_partitions
     )
-    return groups.toDF("doc_id", "n_signatures", "group_id")
+    return sets.groups().toDF("doc_id", "n_signatures", "group_id")
 
 
 def link_by_pruned_jaccard(block: SetBlock, threshold: Threshold) -> None:
-    """Merge the groups of all similar sets in ``block``.
+    """Link all similar sets in ``block``.
 
     Each set meets the longer ones in other groups, its rarest signatures first, and gives one up
     as soon as their lengths and the signatures missed so far rule it out.
@@ -135,4 +135,5 @@ def link_by_pruned_jaccard(block: SetBlock, threshold: Threshold) -> None:
             if not len(others):
                 break
             overlaps += block.overlaps(path[start : start + STRETCH])[others]
-        block.link(member, others[threshold.reached(overlaps, size, block.sizes[others])])
+        similar = threshold.reached(overlaps, size, block.sizes[others])
+        block.link(member, others[similar], overlaps[similar])

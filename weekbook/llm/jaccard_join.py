@@ -1,5 +1,7 @@
 """An exact Jaccard self-join on word n-grams, by walking a prefix tree of the ordered sets."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from weekbook.llm.batches import Hashes, Texts, marked_runs
 from weekbook.llm.frames import attach, named, unwrap, wrap
 from weekbook.llm.set_blocks import STRETCH, SetBlock, Threshold
-from weekbook.llm.similar_sets import group_similar_sets
+from weekbook.llm.similar_sets import SimilarSets
 
 
 def jaccard_components(
@@ -24,18 +26,24 @@ def jaccard_components(
     nothing. A row without an id links with nothing and has no component. Repeated rows are
     returned one by one, with equal results. No rows give no rows, and other columns are left out.
     """
-    if shingle_words < 1:
-        raise ValueError("a shingle has at least one word")
-    groups = group_similar_sets(
-        docs,
-        lambda texts: shingle_sets(texts, shingle_words),
-        link_by_prefix_tree,
-        Threshold.of(similarity),
-        block_sets,
-    )
+    groups = _prepare(docs, shingle_words, similarity, block_sets).groups()
     return groups.toDF("doc_id", "n_shingles", "component_id")
 
 
+def jaccard_links(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, block_sets: int = 512
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind :func:`jaccard_components`, and the documents that their ends stand for.
+
+    Documents with equal sets are represented by the least of them. The first result has one row
+    per linked pair of representatives: ``doc_id``, the higher ``other_id`` and their
+    ``similarity``. The second gives every row's ``representative_id``. A family of different near
+    copies has as many links as pairs, so where the groups are enough, ask for those.
+    """
+    sets = _prepare(docs, shingle_words, similarity, block_sets)
+    return sets.links(), sets.representatives().toDF("doc_id", "n_shingles", "representative_id")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -55,6 +63,15 @@ def drop_near_duplicates(
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
+def _prepare(
+    docs: DataFrame, shingle_words: int, similarity: float, block_sets: int
+) -> SimilarSets:
+    if shingle_words < 1:
+        raise ValueError("a shingle has at least one word")
+    sets_of = partial(shingle_sets, shingle_words=shingle_words)
+    return SimilarSets(docs, sets_of, link_by_prefix_tree, Threshold.of(similarity), block_sets)
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Hashes:
     """The sorted set of shingles of each text."""
     raw = Texts.of(texts)
@@ -92,7 +109,7 @@ class Branch:
 
 
 def link_by_prefix_tree(block: SetBlock, threshold: Threshold) -> None:
-    """Merge the groups of all similar sets in ``block``.
+    """Link all similar sets in ``block``.
 
     All sets walk down the tree together as probes, each with its overlap so far, so an edge is
     counted once for all sets below it. A probe leaves a subtree when the rest of its own path, or
@@ -123,6 +140,6 @@ def link_by_prefix_tree(block: SetBlock, threshold: Threshold) -> None:
         if len(probes):
             for member in branch.ending:
                 similar = threshold.reached(overlaps, sizes[probes], sizes[member])
-                block.link(member, probes[similar])
+                block.link(member, probes[similar], overlaps[similar])
             depth += len(branch.edge)
             waiting += [(child, depth, probes, overlaps) for child in branch.children.values()]

@@ -68,8 +68,21 @@ class SetBlock:
         wanted = sets * len(self._holder_bits) + element
         return self._ends[sets] - np.searchsorted(self._entries, wanted)
 
-    def link(self, one: int, others: np.ndarray) -> None:
-        """Merge the groups of these sets under the least of their names."""
+    def link(self, one: int, others: np.ndarray, overlaps: np.ndarray) -> None:
+        """Merge the groups of a set and of those similar to it, under the least of their names."""
         merged = np.append(self.groups[others], self.groups[one])
         if merged.min() < merged.max():
             self.groups[np.isin(self.groups, merged, kind="sort")] = merged.min()
+
+
+class PairBlock(SetBlock):
+    """A block that lists every link between two groups, as ``(set, set, overlap)``, unmerged."""
+
+    def __init__(self, *sets_and_groups):
+        super().__init__(*sets_and_groups)
+        self.pairs = [np.empty((0, 3), np.int64)]
+
+    def link(self, one: int, others: np.ndarray, overlaps: np.ndarray) -> None:
+        """Note the links of a set with the similar ones outside its group."""
+        pairs = np.column_stack((np.full(len(others), one), others, overlaps))
+        self.pairs.append(pairs[self.groups[others] != self.groups[one]])

@@ -13,6 +13,7 @@ No link is lost on the way. Elements and texts are known by 64-bit hashes, and s
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from weekbook.llm.batches import (
 )
 from weekbook.llm.components import connected_components
 from weekbook.llm.frames import attach, materialize, whole_quotient, with_fields
-from weekbook.llm.set_blocks import SetBlock, Threshold
+from weekbook.llm.set_blocks import PairBlock, SetBlock, Threshold
 
 SetsOf = Callable[[pa.Array], Hashes]
 LinkBlock = Callable[[SetBlock, Threshold], None]
@@ -39,65 +40,85 @@ LOOKED_UP_ONE_IN = 3
 # A block holds about ``block_sets`` sets of up to this many elements, or fewer longer ones.
 USUAL_SET_SIZE = 1000
 
+MERGES = "node long, parent long"
+PAIRS = "doc_id long, other_id long, similarity double"
 
-def group_similar_sets(
-    docs: DataFrame,
-    sets_of: SetsOf,
-    link_block: LinkBlock,
-    threshold: Threshold,
-    block_sets: int,
-    size_partitions: Callable[[Column], Column] = lambda size: F.array(F.lit(0)),
-) -> DataFrame:
-    """For each row: ``doc_id``, the ``size`` of its set, and the least id it reaches, ``group_id``.
 
-    ``sets_of`` gives the sorted sets of some texts and ``link_block`` finds all links in a block.
-    ``size_partitions`` may keep sets apart by size: only sets that share one of its values meet.
+class SimilarSets:
+    """The sets of some documents, prepared so that all similar ones meet.
+
+    Args:
+        sets_of: Gives the sorted sets of some texts.
+        link_block: Finds all links in a block.
+        size_partitions: May keep sets apart by size: only sets that share one of its values meet.
     """
-    sets = _describe_sets(docs, sets_of, threshold)
-    linkable = sets.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-    nodes = _order_elements(linkable, threshold)
-    members = (
-        nodes.select("*", F.explode(size_partitions(F.col("size"))).alias("partition"))
-        .select("*", F.explode("labels").alias("label"))
-        .select(
-            "node",
-            F.xxhash64("label", "partition").alias("label"),
-            F.greatest(F.size("elements"), F.lit(USUAL_SET_SIZE)).alias("weight"),
-        )
-    )
-    block_weight = block_sets * USUAL_SET_SIZE
-    labels = materialize(
-        members.groupBy("label")
-        .agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"), F.count("*").alias("nodes"))
-        .where(F.col("nodes") > 1)
-    )
 
-    def links_in(cells: DataFrame) -> DataFrame:
-        return (
-            attach(nodes.drop("labels"), cells, "node", "inner")
-            .groupBy("label", "cell")
-            .applyInArrow(
-                lambda cell: _link_cell(cell, link_block, threshold), "node long, parent long"
+    def __init__(
+        self,
+        docs: DataFrame,
+        sets_of: SetsOf,
+        link_block: LinkBlock,
+        threshold: Threshold,
+        block_sets: int,
+        size_partitions: Callable[[Column], Column] = lambda size: F.array(F.lit(0)),
+    ):
+        self._link_block = partial(link_block, threshold=threshold)
+        self._block_weight = block_sets * USUAL_SET_SIZE
+        self._sets = _describe_sets(docs, sets_of, threshold)
+        self._linkable = self._sets.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+        self._nodes = _order_elements(self._linkable, threshold)
+        self._members = (
+            self._nodes.select("*", F.explode(size_partitions(F.col("size"))).alias("partition"))
+            .select("*", F.explode("labels").alias("label"))
+            .select(
+                "node",
+                F.xxhash64("label", "partition").alias("label"),
+                F.greatest(F.size("elements"), F.lit(USUAL_SET_SIZE)).alias("weight"),
             )
         )
+        blocks = F.ceil(F.sum("weight") / self._block_weight)
+        self._labels = materialize(
+            self._members.groupBy("label")
+            .agg(blocks.alias("blocks"), F.count("*").alias("nodes"))
+            .where(F.col("nodes") > 1)
+        )
 
-    parents = connected_components(links_in(_deal_twice(members.join(labels, "label"))))
-    crowded = labels.where(F.col("blocks") > 1)
-    if not crowded.isEmpty():
-        crowds = members.join(crowded, "label", "left_semi").join(parents, "node", "left")
-        missed = materialize(links_in(_deal_outsiders(crowds, block_weight)))
-        if not missed.isEmpty():
-            parents = connected_components(parents.unionByName(missed))
-
-    groups = materialize(
-        linkable.groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-        .join(parents, "node", "left")
-        .where((F.col("copies") > 1) | F.col("parent").isNotNull())
-        .select("digest", F.coalesce("parent", "node").alias("group_id"))
-    )
-    group_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id"))
-    return sets.join(groups, "digest", "left").select("doc_id", "size", group_id.alias("group_id"))
+    def groups(self) -> DataFrame:
+        """For each row: ``doc_id``, the ``size`` of its set, and the least id that it reaches."""
+        cells = _deal_twice(self._members.join(self._labels, "label"))
+        parents = connected_components(self._compare(cells, _merge_cell, MERGES))
+        crowded = self._labels.where(F.col("blocks") > 1)
+        if not crowded.isEmpty():
+            crowds = self._members.join(crowded, "label", "left_semi").join(parents, "node", "left")
+            cells = _deal_outsiders(crowds, self._block_weight)
+            missed = materialize(self._compare(cells, _merge_cell, MERGES))
+            if not missed.isEmpty():
+                parents = connected_components(parents.unionByName(missed))
+        return self._per_row(self._classes().join(parents, "node", "left"), F.col("parent"))
+
+    def representatives(self) -> DataFrame:
+        """For each row: ``doc_id``, the ``size`` of its set, and the least id with the same set."""
+        return self._per_row(self._classes(), F.lit(None))
+
+    def links(self) -> DataFrame:
+        """Every link between two :meth:`representatives`, once, with its ``similarity``."""
+        cells = _deal_all_pairs(self._members.join(self._labels, "label"))
+        return self._compare(cells, _pair_cell, PAIRS).distinct()
+
+    def _compare(self, cells: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        link_block = self._link_block
+        filled = attach(self._nodes.drop("labels"), cells, "node", "inner").groupBy("label", "cell")
+        return filled.applyInArrow(lambda cell: work(cell, link_block), schema)
+
+    def _classes(self) -> DataFrame:
+        equal = self._linkable.groupBy("digest")
+        return equal.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+
+    def _per_row(self, classes: DataFrame, parent: Column) -> DataFrame:
+        shared = classes.where((F.col("copies") > 1) | parent.isNotNull())
+        least = materialize(shared.select("digest", F.coalesce(parent, "node").alias("least")))
+        least_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
+        return self._sets.join(least, "digest", "left").select("doc_id", "size", least_id)
 
 
 def _describe_sets(docs: DataFrame, sets_of: SetsOf, threshold: Threshold) -> DataFrame:
@@ -204,21 +225,48 @@ def _deal_outsiders(crowds: DataFrame, block_weight: int) -> DataFrame:
     dealt = F.xxhash64("node", "label")
     block = F.when(inside, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    cell = F.least(block, "partner") * (outer + inner) + F.greatest(block, "partner")
     return (
         crowds.join(layouts, "label")
         .select("*", F.explode(partners).alias("partner"))
-        .select("node", "group", "label", cell.alias("cell"))
+        .select("node", "group", "label", _cell_of(block, outer + inner))
     )
 
 
-def _link_cell(cell: pa.Table, link_block: LinkBlock, threshold: Threshold) -> pa.Table:
+def _deal_all_pairs(members: DataFrame) -> DataFrame:
+    """A cell for each pair of a label's blocks. Two different blocks are a group each."""
+    blocks = F.col("blocks")
+    block = F.pmod(F.xxhash64("node", "label"), blocks)
+    group = F.when(block == F.col("partner"), F.col("node")).otherwise(block)
+    paired = members.select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"))
+    return paired.select("node", group.alias("group"), "label", _cell_of(block, blocks))
+
+
+def _cell_of(block: Column, blocks: Column) -> Column:
+    return (F.least(block, "partner") * blocks + F.greatest(block, "partner")).alias("cell")
+
+
+def _merge_cell(cell: pa.Table, link_block: Callable[[SetBlock], None]) -> pa.Table:
     """One link for each group that the cell merges into a lesser one."""
-    elements, holders = (cell[name].combine_chunks() for name in ("elements", "holders"))
-    sets = Hashes(elements.flatten().to_numpy(), offsets_of(elements.value_lengths().to_numpy()))
-    groups = cell["group"].to_numpy()
-    block = SetBlock(sets, holders.flatten().to_numpy(), cell["size"].to_numpy(), groups)
-    link_block(block, threshold)
-    before, members = np.unique(groups, return_index=True)
+    block = _read_cell(cell, SetBlock)
+    before, members = np.unique(block.groups, return_index=True)
+    link_block(block)
     after = block.groups[members]
     return pa.table({"node": before[after < before], "parent": after[after < before]})
+
+
+def _pair_cell(cell: pa.Table, link_block: Callable[[SetBlock], None]) -> pa.Table:
+    """All links between the cell's groups, the lower id first."""
+    block = _read_cell(cell, PairBlock)
+    link_block(block)
+    pairs = np.concatenate(block.pairs)
+    ends, overlaps = pairs[:, :2], pairs[:, 2]
+    ids, first = np.unique(np.sort(cell["node"].to_numpy()[ends]), axis=0, return_index=True)
+    similarity = overlaps / (block.sizes[ends].sum(axis=1) - overlaps)
+    return pa.table({"doc_id": ids[:, 0], "other_id": ids[:, 1], "similarity": similarity[first]})
+
+
+def _read_cell(cell: pa.Table, kind: type[SetBlock]) -> SetBlock:
+    elements, holders = (cell[name].combine_chunks() for name in ("elements", "holders"))
+    sets = Hashes(elements.flatten().to_numpy(), offsets_of(elements.value_lengths().to_numpy()))
+    sizes, groups = cell["size"].to_numpy(), cell["group"].to_numpy()
+    return kind(sets, holders.flatten().to_numpy(), sizes, groups)
