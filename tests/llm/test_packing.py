@@ -12,12 +12,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, assert_passed_on, corpus, prose, with_clashing_columns
-from weekbook.llm import queries
+from weekbook.llm import queries, tokenizing
 from weekbook.llm.bin_genetics import Island
 from weekbook.llm.packing import Evolution, assemble_sequences, pack_pieces
 from weekbook.llm.tokenizing import DEFAULT_TOKENIZER, ID_TYPE, Encoder, cut_into_pieces
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "a", "the", "'s", "é", "12", "!", "😀", "汉"]
+WHITE_SPACE = [" ", "  ", "\n", "\t", "\N{NO-BREAK SPACE}", "\N{EM SPACE}"]
+FRAGMENTS = [*WHITE_SPACE, "a", "the", "'s", "é", "12", "!", "😀", "汉"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=25).map("".join)
 
 
@@ -47,6 +48,15 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoders, texts):
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
 
 
+def test_a_full_or_crowded_memory_changes_nothing(monkeypatch):
+    monkeypatch.setattr(tokenizing, "WORD_SLOTS", 7)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_IDS", 500)
+    encoder, tokenizer = Encoder(definition()), Tokenizer.from_str(definition())
+    for n_words in (5, 10, 30, 200, 30, 5):
+        text = prose(0, n_words, "bb")
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
 def test_evolution_beats_best_fit_where_that_is_wasteful():
     random = np.random.default_rng(1)
     first, second = random.integers(380, 490, 40), random.integers(250, 260, 40)

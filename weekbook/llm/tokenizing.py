@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from weekbook.llm.batches import (
+    Spans,
     Texts,
     list_array,
     offsets_of,
@@ -25,11 +27,11 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Token ids are stored end to end as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-SPACE, VISIBLE = ord(" "), range(ord("!"), ord("~") + 1)
+# What a worker remembers takes at most 16 bytes a slot and 4 an id, unless one text needs more.
+WORD_SLOTS = 1 << 22
+REMEMBERED_IDS = 1 << 24
 
-REMEMBERED_WORDS = 400_000
-REMEMBERED_WORD_BYTES = 32
-WORDS_PER_CALL = 256
+WORDS_PER_TEXT = 64
 
 
 def cut_into_pieces(
@@ -48,10 +50,11 @@ def cut_into_pieces(
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    encoder = Encoder(path.read_text(encoding="utf-8"))
+    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(path.read_text(encoding="utf-8")))
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder.encode(texts)
+        ids, offsets = encoder.value.encode(texts)
         ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         per_text = offsets_of(-(-totals // capacity))
         numbers = places_in(per_text)
@@ -70,7 +73,7 @@ def cut_into_pieces(
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of the words that it met first, which are the common ones.
+    """A tokenizer that remembers the ids of the words that it has met, by their 64-bit hashes.
 
     A plain byte-level tokenizer never merges a visible character with a space after it, so it
     gives a text the ids that it gives the text's words. Other tokenizers get whole texts.
@@ -88,28 +91,22 @@ class Encoder:
         )
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
-        self._token_bytes = np.empty(0, np.int64)
-        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where those of each text start."""
         if self._tokenizer is None:
             self._load()
         if not self._by_words:
-            parts = [self._ids(text) for text in texts.to_pylist()]
-            counts = np.array([len(part) for part in parts], np.int64)
-            return np.concatenate([np.empty(0, ID_TYPE), *parts]), offsets_of(counts)
+            return self._tokenize(texts)
 
         raw = Texts.of(texts)
-        is_cut = np.zeros(len(raw.data) + 1, bool)
-        is_cut[1:-1] = raw.between("!", "~")[:-1] & (raw.data[1:] == SPACE)
+        is_cut = _word_boundaries(raw)
         is_cut[raw.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = Texts(raw.data, cuts).to_arrow().dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Texts.of(pa.array(encoded, pa.large_binary()).take(words.indices))
-        offsets = ids.offsets[np.searchsorted(cuts, raw.offsets)] // ID_TYPE.itemsize
-        return ids.data.view(ID_TYPE), offsets
+        entries = self._look_up(Texts(raw.data, cuts))
+        offsets = offsets_of(entries["count"])
+        places = np.repeat(entries["start"] - offsets[:-1], entries["count"])
+        return self._ids[places + np.arange(offsets[-1])], offsets[cuts.searchsorted(raw.offsets)]
 
     def _load(self) -> None:
         # A task has one core, so the library must not start threads of its own.
@@ -119,28 +116,54 @@ class Encoder:
         self._tokenizer.no_padding()
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token or "") for token in tokens])
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word. New words that can be strung together are encoded as one text."""
-        found = list(map(self._known.get, words))
-        missing = [word for word, ids in zip(words, found) if ids is None]
-        joinable = [word for word in missing if word[0] == SPACE and word[-1] in VISIBLE]
-        new = {}
-        for start in range(0, len(joinable), WORDS_PER_CALL):
-            some = joinable[start : start + WORDS_PER_CALL]
-            ids = self._ids(b"".join(some).decode())
-            word_starts = offsets_of(np.fromiter(map(len, some), np.int64))
-            cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts)
-            cuts, packed = (cuts * ID_TYPE.itemsize).tolist(), ids.tobytes()
-            new |= {word: packed[at:to] for word, at, to in zip(some, cuts, cuts[1:])}
-        new |= {word: self._ids(word.decode()).tobytes() for word in missing if word not in new}
-        if len(self._known) < REMEMBERED_WORDS:
-            self._known |= {word: new[word] for word in new if len(word) <= REMEMBERED_WORD_BYTES}
-        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
+        self._forget(REMEMBERED_IDS)
+
+    def _forget(self, room: int) -> None:
+        self._slots = np.zeros(WORD_SLOTS, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
+        self._ids, self._used = np.empty(room, ID_TYPE), 0
+
+    def _look_up(self, words: Texts) -> np.ndarray:
+        """Where each word's ids are among the remembered ones, after adding those of new words."""
+        if self._used + len(words.data) > len(self._ids):
+            self._forget(max(REMEMBERED_IDS, len(words.data)))
+        hashes = words.hashes(Spans(words.offsets[:-1], words.offsets[1:], words.offsets)).values
+        slots = (hashes % WORD_SLOTS).view(np.int64)
+        entries = self._slots.take(slots)
+        missed = np.flatnonzero(entries["hash"] != hashes)
+        _, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        first = missed[first]
+
+        ids, offsets = self._tokenize_words(Texts.of(words.to_arrow().take(first)))
+        new = entries.take(first)
+        new["hash"], new["count"] = hashes[first], np.diff(offsets)
+        new["start"] = self._used + offsets[:-1]
+        self._ids[self._used : self._used + len(ids)] = ids
+        self._used += len(ids)
+        self._slots[slots[first]] = new
+        entries[missed] = new.take(which)
+        return entries
+
+    def _tokenize_words(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_tokenize`, but faster: words that can't merge go in as one text."""
+        apart = ~_word_boundaries(words)[words.offsets]
+        apart[::WORDS_PER_TEXT] = True
+        ids, _ = self._tokenize(Texts(words.data, words.offsets[apart]).to_arrow())
+        return ids, offsets_of(self._token_bytes[ids]).searchsorted(words.offsets)
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts = [
+            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            for text in texts.cast(pa.large_string()).to_pylist()
+        ]
+        counts = np.fromiter(map(len, parts), np.int64)
+        return np.fromiter(chain.from_iterable(parts), ID_TYPE), offsets_of(counts)
+
+
+def _word_boundaries(texts: Texts) -> np.ndarray:
+    """Marks the places between a visible ASCII character and a space."""
+    between = np.zeros(len(texts.data) + 1, bool)
+    between[1:-1] = texts.between("!", "~")[:-1] & (texts.data[1:] == ord(" "))
+    return between
 
 
 def _is_plain(added_token: dict) -> bool:
