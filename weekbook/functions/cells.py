@@ -51,7 +51,7 @@ def text(cell: Column) -> Column:
 def number(cell: Column, data_type: str = AMOUNT) -> Column:
     """The exact number in a cell. Anything but a plain numeral, ``$1,200`` included, is null."""
     # Spark would expand an exponent of millions digit by digit, only to round the result to 0.
-    vanishes = cell.cast("double") == 0
+    vanishes = (cell.contains("e") | cell.contains("E")) & (cell.try_cast("double") == 0)
     return F.when(cell.rlike(_NUMERAL), F.when(vanishes, "0").otherwise(cell).try_cast(data_type))
 
 
