@@ -4,7 +4,8 @@ The method is "aggregate and iterative disaggregate" (Park and Klabjan, Machine
 Spark reduces each group's points to the centroids of a grid, and a task fits the centroids. No
 line is further from a centroid than, on average, from the points behind it, so the best error on
 the grid is a lower bound on the best true error. A group is finished when its line's true error is
-close enough to that bound; otherwise it gets a finer grid, laid along the line just found.
+close enough to that bound; otherwise it gets a finer grid, laid along the line just found and
+around the middle of its points.
 """
 
 from functools import reduce
@@ -22,12 +23,13 @@ from weekbook.session import checkpoint
 RELATIVE_SLACK = 1.015
 ABSOLUTE_SLACK = 0.005
 
-# Cells grow by these shares with distance from 0 and from the line. Amounts span 16 powers of ten,
-# which bounds a group's cells whatever its number of points. Each further grid halves the cells.
+# Cells grow by these shares with distance from the middle and from the line. Amounts span 16 powers
+# of ten, which bounds a group's cells whatever its number of points. Each grid halves their area.
 X_STEP = 0.05
 RESIDUAL_STEP = 0.01
-MAX_GRIDS = 24
+MAX_GRIDS = 12
 
+_FIT = ("intercept", "slope", "bound", "middle")
 _GOLDEN_CUT = (5**0.5 - 1) / 2
 _SEARCH_STEPS = 60
 
@@ -44,15 +46,15 @@ def fit_lines(points: DataFrame, group: str) -> DataFrame:
     residual = y - F.col("intercept") - F.col("slope") * x
     error = F.sum((F.abs(residual) * count).cast("decimal(38,9)"))
     proven = F.col("mean_abs_error") <= F.col("bound") * RELATIVE_SLACK + ABSOLUTE_SLACK
-    line = f"{counted.select(group).schema.toDDL()}, intercept double, slope double, bound double"
+    pending = counted.withColumns(dict.fromkeys(_FIT, F.lit(0.0)))
+    line = pending.select(group, *_FIT).schema.toNullable()
 
-    pending = counted.withColumns({"intercept": F.lit(0.0), "slope": F.lit(0.0)})
     finished = []
     for grid in range(MAX_GRIDS):
         shrink = 2 ** (grid / 2)
-        cell = (_cell(x, X_STEP / shrink), _cell(residual, RESIDUAL_STEP / shrink))
+        across = _cell(x - F.col("middle"), X_STEP / shrink)
         lines = (
-            pending.groupBy(group, *cell)
+            pending.groupBy(group, across, _cell(residual, RESIDUAL_STEP / shrink))
             .agg(
                 F.sum(count).alias("weight"),
                 ratio(F.sum(x * count), F.sum(count)).alias("mean_x"),
@@ -60,11 +62,11 @@ def fit_lines(points: DataFrame, group: str) -> DataFrame:
             )
             .select(group, "mean_x", "mean_y", "weight")
             .groupBy(group)
-            .applyInArrow(_fit_cells, line.replace(" NOT NULL", ""))
+            .applyInArrow(_fit_cells, line)
         )
         scored = checkpoint(
             lookup(counted, lines, [group])
-            .groupBy(group, "intercept", "slope", "bound")
+            .groupBy(group, *_FIT)
             .agg(
                 F.sum(count).alias("points"),
                 (F.min(x) < F.max(x)).alias("x_varies"),
@@ -73,9 +75,9 @@ def fit_lines(points: DataFrame, group: str) -> DataFrame:
         )
         unproven = scored.where(~proven)
         if unproven.isEmpty():
-            return reduce(DataFrame.unionByName, finished, scored).drop("bound")
+            return reduce(DataFrame.unionByName, finished, scored).drop("bound", "middle")
         finished.append(scored.where(proven))
-        pending = lookup(counted, unproven.select(group, "intercept", "slope"), [group])
+        pending = lookup(counted, unproven.select(group, *_FIT), [group])
     raise ArithmeticError(f"no line could be proven for {group} {unproven.first()[group]}")
 
 
@@ -120,6 +122,8 @@ def _cell(value: Column, step: float) -> Column:
 
 def _fit_cells(cells: pa.Table) -> pa.Table:
     cells = cells.sort_by([(name, "ascending") for name in cells.column_names])
-    fit = least_absolute_line(*(column.to_numpy() for column in cells.columns[1:]))
-    line = {name: [value] for name, value in zip(("intercept", "slope", "bound"), fit)}
+    x, y, weight = (column.to_numpy() for column in cells.columns[1:])
+    middle = x[weight.cumsum().searchsorted(weight.sum() / 2)]
+    fit = (*least_absolute_line(x, y, weight), middle)
+    line = {name: [value] for name, value in zip(_FIT, fit)}
     return pa.table({cells.column_names[0]: cells.column(0)[:1], **line})
