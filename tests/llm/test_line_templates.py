@@ -4,7 +4,7 @@ import re
 from collections import Counter
 
 from tests.llm.corpora import ODD_ROWS, assert_passed_on, by_id, corpus, prose
-from weekbook.llm.line_templates import drop_template_lines
+from weekbook.llm.line_templates import drop_template_lines, recurring_templates
 
 
 def test_recurring_templates_go_and_all_else_stays(spark):
@@ -28,6 +28,13 @@ def test_recurring_templates_go_and_all_else_stays(spark):
     for n in range(1, 8):
         assert found[n].text == "\n".join(line for line, goes in lines(n) if not goes)
         assert (found[n].n_dropped_lines, found[n].dropped_lines) == (4, [0, 2, 4, 6])
+    *short, long = sorted(recurring_templates(docs).collect())
+    assert short == [
+        ("All rights reserved.", 8, 0),
+        ("Page <*> of <*>", 8, 0),
+        ("Posted by <*> in the general forum", 8, 0),
+    ]
+    assert long.template.count("<*>") == 37
 
 
 def test_fields_with_few_values_are_variable_too(spark):

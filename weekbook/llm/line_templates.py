@@ -41,12 +41,7 @@ def drop_template_lines(
     A row without an id counts for no template and is never the first. No rows give no rows. Other
     columns are passed on, unless they have one of the names above.
     """
-    bounds = _field_bounds(leading_tokens, fields)
-    lines = materialize(_parse_lines(docs, bounds))
-    leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= min_documents))
-    candidates = materialize(lines.join(leaves, "leaf", "left_semi"))
-    templated = materialize(_generalize(candidates, bounds, min_documents, similarity))
-
+    templated = _parse(docs, _field_bounds(leading_tokens, fields), min_documents, similarity)
     repeats = templated.join(_held_by(templated, "template", min_documents), "template")
     if keep_first:
         repeats = repeats.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
@@ -67,6 +62,48 @@ def drop_template_lines(
     )
 
 
+def recurring_templates(
+    docs: DataFrame,
+    min_documents: int = 5,
+    similarity: float = 0.7,
+    leading_tokens: int = 2,
+    fields: int = 8,
+) -> DataFrame:
+    """What :func:`drop_template_lines` takes for boilerplate, for a person to review.
+
+    One row per ``template``, with ``<*>`` for each variable token, the number of ``documents`` that
+    hold it, and the first of those.
+    """
+    bounds = _field_bounds(leading_tokens, fields)
+    templated = _parse(docs, bounds, min_documents, similarity)
+    examples = (
+        templated.join(_held_by(templated, "template", min_documents), "template")
+        .groupBy("template", "documents", "first_doc_id")
+        .agg(F.min(F.struct("document", "line_no", "n_tokens", "constant")).alias("example"))
+        .select("documents", "first_doc_id", "example.*")
+    )
+    parts = (
+        F.when(F.array_contains("constant", place), F.slice("tokens", start + 1, width)).otherwise(
+            F.array_repeat(F.lit(WILDCARD), width)
+        )
+        for place, (start, width) in enumerate(bounds)
+    )
+    return (
+        attach(_lines(docs), examples, ["document", "line_no"], "inner")
+        .withColumn("tokens", _tokens())
+        .select(F.concat_ws(" ", *parts).alias("template"), "documents", "first_doc_id")
+        .distinct()
+    )
+
+
+def _parse(docs: DataFrame, bounds: Bounds, min_documents: int, similarity: float) -> DataFrame:
+    """The lines that have a template. Those in leaves too small to recur are given up early."""
+    lines = materialize(_route_lines(docs, bounds))
+    leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= min_documents))
+    candidates = materialize(lines.join(leaves, "leaf", "left_semi"))
+    return materialize(_generalize(candidates, bounds, min_documents, similarity))
+
+
 def _document() -> Column:
     """A key that is never null and tells apart different texts under one id."""
     return F.struct("doc_id", F.hash("text").alias("text_key"))
@@ -80,8 +117,17 @@ def _field_bounds(leading_tokens: int, fields: int) -> Bounds:
     return [(start.cast("int"), (end - start).cast("int")) for start, end in pairwise(cuts)]
 
 
-def _parse_lines(docs: DataFrame, bounds: Bounds) -> DataFrame:
-    """One narrow row per line that has a token: its ``leaf`` and a hash of each field."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """One row per ``line`` that has a token."""
+    return (
+        docs.select(_document().alias("document"), "text")
+        .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(r"\S"))
+    )
+
+
+def _tokens() -> Column:
+    """The tokens of ``line``, those with a digit masked."""
     line = F.col("line")
     spaced = F.regexp_replace(line, r"[\t-\r]", " ")
     # A line of nothing but numbers has no wording to know it by, so it counts as it is written.
@@ -89,12 +135,15 @@ def _parse_lines(docs: DataFrame, bounds: Bounds) -> DataFrame:
         line.rlike(TOKEN_WITHOUT_DIGIT), F.regexp_replace(spaced, TOKEN_WITH_DIGIT, WILDCARD)
     ).otherwise(spaced)
     cleaned = F.when(line.rlike(r"[0-9\t-\r]"), masked).otherwise(line)
+    return F.array_remove(F.split(cleaned, " "), "")
+
+
+def _route_lines(docs: DataFrame, bounds: Bounds) -> DataFrame:
+    """One narrow row per line: its ``leaf`` and a hash of each field."""
     leading, *others = (F.slice("tokens", start + 1, width) for start, width in bounds)
     return (
-        docs.select(_document().alias("document"), "text")
-        .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(line.rlike(r"\S"))
-        .select("document", "line_no", F.array_remove(F.split(cleaned, " "), "").alias("tokens"))
+        _lines(docs)
+        .withColumn("tokens", _tokens())
         .withColumn("n_tokens", F.size("tokens"))
         .select(
             "document",
@@ -118,6 +167,7 @@ def _generalize(
             "document.doc_id",
             "line_no",
             "n_tokens",
+            "place",
             F.get("widths", F.col("place")).alias("width"),
             F.xxhash64("leaf", "place", "value").alias("field"),
         )
@@ -131,13 +181,15 @@ def _generalize(
     def needed(field: Column) -> Column:
         return ~enough(F.filter("shared", lambda other: other["documents"] > field["documents"]))
 
-    template = F.xxhash64(F.sort_array(F.filter("shared", needed)["field"]))
+    template = F.xxhash64(F.sort_array("needed.field"))
     return (
         entries.join(_held_by(entries, "field", min_documents), "field")
         .groupBy("document", "line_no", "n_tokens")
-        .agg(F.collect_set(F.struct("field", "width", "documents")).alias("shared"))
+        .agg(F.collect_set(F.struct("field", "place", "width", "documents")).alias("shared"))
         .where(enough(F.col("shared")))
-        .select("document", "document.doc_id", "line_no", template.alias("template"))
+        .withColumn("needed", F.filter("shared", needed))
+        .withColumns({"template": template, "constant": F.col("needed.place")})
+        .select("document", "document.doc_id", "line_no", "n_tokens", "template", "constant")
     )
 
 

@@ -37,7 +37,7 @@ LinkBlock = Callable[[SetBlock, Threshold], None]
 
 LOOKED_UP_ONE_IN = 3
 
-# A block holds about ``block_sets`` sets of up to this many elements, or fewer longer ones.
+# A block holds about ``block_sets`` sets of up to this many elements, or as few as two longer ones.
 USUAL_SET_SIZE = 1000
 
 MERGES = "node long, parent long"
@@ -67,14 +67,12 @@ class SimilarSets:
         self._sets = _describe_sets(docs, sets_of, threshold)
         self._linkable = self._sets.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         self._nodes = _order_elements(self._linkable, threshold)
+        weight = F.greatest(F.size("elements"), F.lit(USUAL_SET_SIZE))
+        weight = F.least(weight, F.lit(self._block_weight // 2))
         self._members = (
             self._nodes.select("*", F.explode(size_partitions(F.col("size"))).alias("partition"))
             .select("*", F.explode("labels").alias("label"))
-            .select(
-                "node",
-                F.xxhash64("label", "partition").alias("label"),
-                F.greatest(F.size("elements"), F.lit(USUAL_SET_SIZE)).alias("weight"),
-            )
+            .select("node", F.xxhash64("label", "partition").alias("label"), weight.alias("weight"))
         )
         blocks = F.ceil(F.sum("weight") / self._block_weight)
         self._labels = materialize(
