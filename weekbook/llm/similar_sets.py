@@ -7,9 +7,11 @@ No link is lost on the way. Elements and texts are known by 64-bit hashes, and s
 2. Equal sets become one node, and the elements of the nodes are ordered, the rarest first.
 3. Linked sets share an element of their prefixes in that order. Each element has a label, the
    same for most elements of a family of near copies, and a node goes to the labels of its prefix.
-4. The nodes of a label are compared in blocks of bounded size. A crowded label is first dealt into
-   blocks twice over, which connects a family of any size in linear time. Then only the nodes that
-   stayed outside its largest group meet all of its blocks.
+4. Two sets can share no more than what follows their first common element. That rules out the
+   nodes of a label that are too large even for its most promising one, the hub.
+5. The rest are compared in blocks of bounded size. A crowded label is dealt into blocks twice over,
+   once with the hub in each, which connects a family of any size in linear time. Then only the
+   nodes that stayed outside its largest group meet all of its blocks.
 """
 
 from collections.abc import Callable
@@ -67,27 +69,27 @@ class SimilarSets:
         self._sets = _describe_sets(docs, sets_of, threshold)
         self._linkable = self._sets.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         self._nodes = _order_elements(self._linkable, threshold)
-        weight = F.greatest(F.size("elements"), F.lit(USUAL_SET_SIZE))
-        weight = F.least(weight, F.lit(self._block_weight // 2))
-        self._members = (
-            self._nodes.select("*", F.explode(size_partitions(F.col("size"))).alias("partition"))
-            .select("*", F.explode("labels").alias("label"))
-            .select("node", F.xxhash64("label", "partition").alias("label"), weight.alias("weight"))
-        )
-        blocks = F.ceil(F.sum("weight") / self._block_weight)
+        members = _join_labels(self._nodes, size_partitions, threshold, self._block_weight)
         self._labels = materialize(
-            self._members.groupBy("label")
-            .agg(blocks.alias("blocks"), F.count("*").alias("nodes"))
-            .where(F.col("nodes") > 1)
+            members.groupBy("label")
+            .agg(
+                F.ceil(F.sum("weight") / self._block_weight).alias("blocks"),
+                F.count("*").alias("nodes"),
+                F.max("surplus").alias("hub_surplus"),
+                F.max_by("node", "surplus").alias("hub"),
+            )
+            .where((F.col("nodes") > 1) & (F.col("hub_surplus") >= 0))
         )
+        hopeful = F.col("surplus") + F.col("hub_surplus") >= 0
+        self._members = members.join(self._labels, "label").where(hopeful)
 
     def groups(self) -> DataFrame:
         """For each row: ``doc_id``, the ``size`` of its set, and the least id that it reaches."""
-        cells = _deal_twice(self._members.join(self._labels, "label"))
-        parents = connected_components(self._compare(cells, _merge_cell, MERGES))
         crowded = self._labels.where(F.col("blocks") > 1)
+        cells = _deal_twice(self._members).union(_deal_hubs(crowded))
+        parents = connected_components(self._compare(cells, _merge_cell, MERGES))
         if not crowded.isEmpty():
-            crowds = self._members.join(crowded, "label", "left_semi").join(parents, "node", "left")
+            crowds = self._members.where(F.col("blocks") > 1).join(parents, "node", "left")
             cells = _deal_outsiders(crowds, self._block_weight)
             missed = materialize(self._compare(cells, _merge_cell, MERGES))
             if not missed.isEmpty():
@@ -100,8 +102,7 @@ class SimilarSets:
 
     def links(self) -> DataFrame:
         """Every link between two :meth:`representatives`, once, with its ``similarity``."""
-        cells = _deal_all_pairs(self._members.join(self._labels, "label"))
-        return self._compare(cells, _pair_cell, PAIRS).distinct()
+        return self._compare(_deal_all_pairs(self._members), _pair_cell, PAIRS).distinct()
 
     def _compare(self, cells: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
         link_block = self._link_block
@@ -157,7 +158,7 @@ def _order_elements(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """One ``node`` per distinct set: its shared ``elements`` in order, and its prefix's ``labels``.
 
     Elements that no other node holds come first in the order, and are only counted. Different
-    texts under one id stay apart, as variants of one node.
+    texts under one id stay apart, as variants of one node. A label comes with its first ``place``.
     """
     entries = (
         sets.where(F.size("elements") > 0)
@@ -174,22 +175,62 @@ def _order_elements(sets: DataFrame, threshold: Threshold) -> DataFrame:
     numerator, denominator = threshold
     least_overlap = whole_quotient(F.col("size") * numerator + denominator - 1, denominator)
     prefix = (F.size("ordered") - least_overlap + 1).cast("int")
+    placed = F.transform(
+        F.slice("ordered.label", 1, prefix),
+        lambda label, place: F.struct(label.alias("label"), place.alias("place")),
+    )
+    firsts = F.filter(
+        "placed", lambda each, n: ~each["label"].eqNullSafe(F.get("placed", n - 1)["label"])
+    )
     return materialize(
         entries.join(shared, "element")
         .repartition("node")
         .groupBy("node", "variant", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "element", "label"))).alias("ordered"))
         .where(prefix > 0)
+        .withColumn("placed", F.sort_array(placed))
         .select(
             "node",
             "size",
             F.col("ordered.holders").alias("holders"),
             F.col("ordered.element").alias("elements"),
-            F.array_distinct(F.slice("ordered.label", 1, prefix)).alias("labels"),
+            firsts.alias("labels"),
         )
     )
 
 
+def _join_labels(
+    nodes: DataFrame,
+    size_partitions: Callable[[Column], Column],
+    threshold: Threshold,
+    block_weight: int,
+) -> DataFrame:
+    """One row per node and ``label``, with the node's ``weight`` in a block and its ``surplus``.
+
+    The surplus is how far the node's elements from the label on exceed the overlap that a partner
+    of its own size would need. The surpluses of linked nodes add up to 0 or more.
+    """
+    numerator, denominator = threshold
+    rest = (F.size("elements") - F.col("place")).cast("long")
+    weight = F.greatest(F.size("elements"), F.lit(USUAL_SET_SIZE))
+    return (
+        nodes.select("*", F.explode(size_partitions(F.col("size"))).alias("partition"))
+        .select("*", F.inline("labels"))
+        .select(
+            "node",
+            F.xxhash64("label", "partition").alias("label"),
+            F.least(weight, F.lit(block_weight // 2)).alias("weight"),
+            ((numerator + denominator) * rest - 2 * numerator * F.col("size")).alias("surplus"),
+        )
+    )
+
+
+def _deal_hubs(crowded: DataFrame) -> DataFrame:
+    """Put each label's hub into all cells of its first deal."""
+    cell = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("cell")
+    return crowded.select(F.col("hub").alias("node"), F.col("hub").alias("group"), "label", cell)
+
+
 def _deal_twice(members: DataFrame) -> DataFrame:
     """Give each node one ``cell`` of its label, or two if the label needs several blocks."""
     blocks = F.col("blocks")
