@@ -50,11 +50,13 @@ def cut_into_pieces(
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(path.read_text(encoding="utf-8")))
+    shared = docs.sparkSession.sparkContext.broadcast({"file": path.read_text(encoding="utf-8")})
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder.value.encode(texts)
+        # A worker keeps a broadcast value from task to task, and in it the words that it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["file"])
+        ids, offsets = shared.value["encoder"].encode(texts)
         ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         per_text = offsets_of(-(-totals // capacity))
         numbers = places_in(per_text)
@@ -89,13 +91,17 @@ class Encoder:
             and not settings.get("normalizer")
             and all(map(_is_plain, settings.get("added_tokens", [])))
         )
-        self._definition = definition
-        self._tokenizer: Tokenizer | None = None
+        # A task has one core, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._forget(REMEMBERED_IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where those of each text start."""
-        if self._tokenizer is None:
-            self._load()
         if not self._by_words:
             return self._tokenize(texts)
 
@@ -108,16 +114,6 @@ class Encoder:
         places = np.repeat(entries["start"] - offsets[:-1], entries["count"])
         return self._ids[places + np.arange(offsets[-1])], offsets[cuts.searchsorted(raw.offsets)]
 
-    def _load(self) -> None:
-        # A task has one core, so the library must not start threads of its own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(self._definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(token or "") for token in tokens])
-        self._forget(REMEMBERED_IDS)
-
     def _forget(self, room: int) -> None:
         self._slots = np.zeros(WORD_SLOTS, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
         self._ids, self._used = np.empty(room, ID_TYPE), 0

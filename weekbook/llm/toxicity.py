@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekbook.llm.batches import (
-    Hashes,
     Texts,
     Tokens,
     character_places,
