@@ -98,6 +98,22 @@ def test_exports_merge_the_same_in_any_order_and_when_replayed(spark, awkward_di
     assert_same_rows(merged, defined_result("merge_order_book", awkward_dir))
 
 
+def test_a_late_export_only_backdates_and_one_in_between_writes_nothing(spark, tmp_path, output):
+    exports = [line("#1", week, 10, total=10 * week, period_no=week) for week in (1, 2, 3, 4)]
+    lines = InputTables(spark, write_tables(tmp_path, order_lines=exports)).lines
+    book = StoredTable(spark, output, ORDER)
+
+    def written_for(week: int) -> list:
+        upserts.apply_exports(book, exported_orders(lines.where(F.col("period_no") == week)))
+        return book.last_written().select("first_period", "last_period", "total").collect()
+
+    assert written_for(3) == [(3, 3, 30)]
+    assert written_for(1) == [(1, 3, 30)]
+    assert written_for(2) == []
+    assert written_for(4) == [(1, 4, 40)]
+    assert book.read().select("first_period", "last_period", "quantity").collect() == [(1, 4, 4)]
+
+
 def test_corrections_apply_whole_once_and_never_backwards(spark, tmp_path, output):
     data_dir = write_tables(
         tmp_path,

@@ -87,15 +87,23 @@ def latest_exports(exports: DataFrame) -> DataFrame:
 
 
 def merge_orders(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming order book rows merged with the stored ones: the later export wins."""
-    latest = F.struct("last_period", *BOOK_FIELDS, *HEAD_FACTS)
-    known = stored.select(*ORDER, F.col("first_period").alias("known_since"), latest.alias("known"))
-    winner = F.when(F.col("known.last_period") > F.col("last_period"), F.col("known"))
-    return (
-        incoming.join(known, ORDER, "left")
-        .withColumn("winner", winner.otherwise(latest))
-        .select(*ORDER, F.least("first_period", "known_since").alias("first_period"), "winner.*")
+    """The rows that incoming orders put in the place of stored ones: the later export wins.
+
+    Of the stored book only the keys and the two periods are searched. Whole rows are needed where
+    a late export makes an order older, and are read from the weeks of those orders alone. An export
+    that is neither an order's latest nor its first changes nothing and gives no row.
+    """
+    first, last = F.col("first_period"), F.col("last_period")
+    known = stored.select(*ORDER, first.alias("known_since"), last.alias("known_until"))
+    met = checkpoint(incoming.join(known, ORDER, "left"))
+    outdated = F.coalesce(last < F.col("known_until"), F.lit(False))
+    winners = met.where(~outdated).withColumn("first_period", F.least(first, "known_since"))
+    older = met.where(outdated & (first < F.col("known_since")))
+    weeks = [week for (week,) in older.select("known_until").distinct().collect()]
+    backdated = (
+        stored.where(last.isin(weeks)).drop("first_period").join(older.select(*ORDER, first), ORDER)
     )
+    return winners.select(*incoming.columns).unionByName(backdated)
 
 
 def overlapping_exports(exports: DataFrame) -> DataFrame:
