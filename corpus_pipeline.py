@@ -13,7 +13,7 @@ from weekbook.llm.frames import named, unwrap, wrap
 from weekbook.llm.jaccard_join import drop_near_duplicates
 from weekbook.llm.language import fit_language_model, keep_identified
 from weekbook.llm.line_templates import drop_template_lines
-from weekbook.llm.mixing import MixRecipe, mix_sources
+from weekbook.llm.mixing import MixRecipe, keep_mixture
 from weekbook.llm.packing import pack_pieces
 from weekbook.llm.queries import read_table
 from weekbook.llm.tokenizing import cut_into_pieces
@@ -38,7 +38,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Texts that lose nothing stay as they are, even if null or empty, and so do repeated rows.
     """
-    stripped = drop_template_lines(_set_aside(docs, "doc_id"))
+    stripped = drop_template_lines(_set_aside(docs))
     untouched = F.col("n_dropped_lines") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     kept = stripped.where(untouched | F.col("text").rlike(r"\S"))
@@ -56,7 +56,7 @@ def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A null source is one more source, a null or empty text counts as one token, and rows that agree
     in source and id share their fate.
     """
-    return unwrap(mix_sources(_set_aside(docs, "doc_id", "source"), RECIPE), text=F.col("text"))
+    return keep_mixture(docs, RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -90,9 +90,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
-def _set_aside(docs: DataFrame, *keys: str) -> DataFrame:
-    """``text`` and ``keys``, with the other columns where an operator's results can't hit them."""
-    rows = wrap(docs, **named("text", *keys))
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The text and the id, with the other columns where an operator's results can't hit them."""
+    rows = wrap(docs, **named("text", "doc_id"))
     return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, assert_passed_on, corpus
-from weekbook.llm.mixing import MixRecipe, mix_sources
+from weekbook.llm.mixing import MixRecipe, keep_mixture, mix_sources
 
 WORDS = 10
 DOCUMENTS = {"web": 900, "books": 90, None: 10}
@@ -58,6 +58,27 @@ def test_the_repetition_limit_overrides_the_entropy(docs):
     assert max(Counter(row.doc_id for row in rows).values()) == 3
 
 
+@pytest.mark.parametrize("budget, room, shuffles", [(0.6, 1 << 20, 0), (1.7, 0, 2)])
+def test_rows_find_the_same_draws_from_where_their_source_stops(
+    spark, capsys, budget, room, shuffles
+):
+    sources = ["web"] * 7 + ["books", "books", None]
+    rows = [(n % 290 or None, "word " * (n % 23), "aa", sources[n % 10]) for n in range(300)]
+    docs, recipe = corpus(spark, rows), MixRecipe(budget=budget, block_tokens=200)
+    kept = keep_mixture(docs, recipe, max_broadcast_bytes=room)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
+    drawn = mix_sources(docs, recipe).select(*docs.columns)
+    assert Counter(kept.collect()) == Counter(drawn.collect())
+
+
+def test_odd_rows_are_kept_unchanged(odd_docs, no_docs):
+    kept = keep_mixture(odd_docs, MixRecipe(budget=2, max_epochs=2))
+    assert kept.dtypes == odd_docs.dtypes
+    assert Counter(kept.collect()) == Counter(odd_docs.collect() * 2)
+    assert keep_mixture(no_docs).isEmpty()
+
+
 def test_a_budget_beyond_the_repetition_limit_is_refused():
     with pytest.raises(ValueError, match="budget"):
         MixRecipe(budget=2, max_epochs=1)

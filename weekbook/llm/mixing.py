@@ -18,6 +18,12 @@ PASSES = 3
 
 DRAW_COLUMNS = ("n_tokens", "source_weight", "epoch", "block_no", "position")
 
+# A source's documents are read in this order.
+READING_ORDER = ("epoch", "block_turn", "turn", "document")
+
+# What a source takes in a broadcast table, besides its name.
+SOURCE_BYTES = 256
+
 
 @dataclass(frozen=True)
 class MixRecipe:
@@ -56,18 +62,48 @@ def mix_sources(
     that agree in source and id, null or not, are drawn together as one document. No rows give no
     rows. Other columns are passed on, unless they have one of the names above.
     """
+    draws = materialize(_plan(docs, recipe, tokens).select("document", *DRAW_COLUMNS))
+    drawn = attach(wrap(docs, document=_document()), draws, "document", "inner")
+    return unwrap(drawn, **named(*DRAW_COLUMNS))
+
+
+def keep_mixture(
+    docs: DataFrame,
+    recipe: MixRecipe = MixRecipe(),
+    tokens: Column | None = None,
+    max_broadcast_bytes: int = 32 << 20,
+) -> DataFrame:
+    """The same rows as :func:`mix_sources` gives, odd ones included, with no column added.
+
+    A row can work out its own turn in the reading, so it only has to learn where its source's
+    reading stops. If those stops fit ``max_broadcast_bytes``, no text is shuffled. Otherwise the
+    rows are joined to them, and adaptive execution splits a large source.
+    """
+    turn = F.struct(*READING_ORDER)
+    draws = _plan(docs, recipe, tokens)
+    stops = materialize(draws.groupBy("origin", "supply", "quota").agg(F.max(turn).alias("stop")))
+    name_bytes = F.octet_length(F.col("origin").cast("string"))
+    (stop_bytes,) = stops.agg(F.sum(SOURCE_BYTES + 3 * name_bytes.cast("long"))).first()
+    stops = stops.hint("broadcast" if (stop_bytes or 0) <= max_broadcast_bytes else "shuffle_hash")
+    rows = wrap(docs, document=_document(), origin=F.struct("source")).join(stops, "origin")
+    return unwrap(_readings(rows, recipe).where(turn <= F.col("stop")))
+
+
+def _document() -> Column:
+    return F.struct("source", "doc_id")
+
+
+def _plan(docs: DataFrame, recipe: MixRecipe, tokens: Column | None) -> DataFrame:
+    """The mixture's draws, worked out on one narrow row per document."""
     tokens = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
-    document = F.struct("source", "doc_id")
     documents = materialize(
-        docs.select(document.alias("document"), F.greatest(tokens, F.lit(1)).alias("n_tokens"))
+        docs.select(_document().alias("document"), F.greatest(tokens, F.lit(1)).alias("n_tokens"))
         .groupBy("document")
         .agg(F.sum("n_tokens").cast("long").alias("n_tokens"))
         .withColumn("origin", F.struct("document.source"))
     )
     sources = materialize(documents.groupBy("origin").agg(F.sum("n_tokens").alias("supply")))
-    draws = materialize(_draw(documents.join(_weigh(sources, recipe), "origin"), recipe))
-    drawn = attach(wrap(docs, document=document), draws, "document", "inner")
-    return unwrap(drawn, **named(*DRAW_COLUMNS))
+    return _draw(documents.join(_weigh(sources, recipe), "origin"), recipe)
 
 
 def _weigh(sources: DataFrame, recipe: MixRecipe) -> DataFrame:
@@ -122,24 +158,22 @@ def _try_exponents(sources: DataFrame, exponents: list[float]) -> list[Row]:
     return sorted(trials.collect())
 
 
-def _draw(documents: DataFrame, recipe: MixRecipe) -> DataFrame:
-    """One row for each reading of a document whose middle lies within its source's quota."""
+def _readings(documents: DataFrame, recipe: MixRecipe) -> DataFrame:
+    """Each row once for every epoch that its source begins, with its turn in that epoch."""
     seed = F.lit(recipe.seed)
     blocks = F.ceil(F.col("supply") / recipe.block_tokens)
     epochs = F.ceil(F.col("quota") / F.col("supply")).cast("int")
-    readings = (
+    return (
         documents.withColumn("block_no", F.pmod(F.xxhash64(seed, "document"), blocks))
         .select("*", F.explode(F.sequence(F.lit(0), epochs - 1)).alias("epoch"))
         .withColumn("block_turn", F.xxhash64(seed, "origin", "epoch", "block_no"))
         .withColumn("turn", F.xxhash64(seed, "document", "epoch"))
     )
-    order = ["epoch", "block_turn", "turn", "document"]
-    summed = running_sum(
-        cut_into_blocks(readings, "origin", *order), ["origin"], order, F.col("n_tokens")
-    )
+
+
+def _draw(documents: DataFrame, recipe: MixRecipe) -> DataFrame:
+    """One row for each reading of a document whose middle lies within its source's quota."""
+    readings = cut_into_blocks(_readings(documents, recipe), "origin", *READING_ORDER)
+    summed = running_sum(readings, ["origin"], READING_ORDER, F.col("n_tokens"))
     position = (F.col("running") - F.col("n_tokens") / 2) / F.col("quota")
-    return (
-        summed.withColumn("position", position)
-        .where(F.col("position") < 1)
-        .select("document", *DRAW_COLUMNS)
-    )
+    return summed.withColumn("position", position).where(F.col("position") < 1)
