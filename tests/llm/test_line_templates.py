@@ -2,6 +2,9 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
+
+import pytest
 
 from tests.llm.corpora import ODD_ROWS, assert_passed_on, by_id, corpus, prose
 from weekbook.llm.line_templates import drop_template_lines, recurring_templates
@@ -34,7 +37,39 @@ def test_recurring_templates_go_and_all_else_stays(spark):
         ("Page <*> of <*>", 8, 0),
         ("Posted by <*> in the general forum", 8, 0),
     ]
-    assert long.template.count("<*>") == 37
+    assert long == (f"{prose('terms', 150)} <*> {prose('more terms', 150)}", 8, 0)
+
+
+def notice(n_tokens: int, variable: Collection[int], party: int | None = None) -> str:
+    """A line with words of the ``party`` in its ``variable`` places, or else with wildcards."""
+    words = prose(("notice", n_tokens), n_tokens).split()
+    for place in variable:
+        words[place] = "<*>" if party is None else prose((party, place), 1)
+    return " ".join(words)
+
+
+def test_scattered_words_are_all_that_varies_in_a_long_line(spark):
+    shapes = [(32, (4, 15, 28)), (60, (5, 30, 55)), (20_000, range(9, 20_000, 50))]
+    texts = ["\n".join(notice(*shape, party) for shape in shapes) for party in range(6)]
+    docs = corpus(spark, enumerate(texts))
+    found = by_id(drop_template_lines(docs))
+    assert [found[party].dropped_lines for party in range(6)] == [[], *[[0, 1, 2]] * 5]
+    assert set(recurring_templates(docs).collect()) == {(notice(*shape), 6, 0) for shape in shapes}
+
+
+def test_variants_go_wherever_each_of_them_differs(spark):
+    texts = [notice(40, ())] * 5 + [notice(40, [place], place) for place in range(2, 40)]
+    result = drop_template_lines(corpus(spark, enumerate(texts)))
+    assert [row.doc_id for row in result.collect() if row.text] == [0]
+
+
+@pytest.mark.parametrize("percent", [55, 70])
+def test_similarity_holds_to_the_token(spark, percent):
+    shapes = [(100, range(percent, 100)), (200, range(2 * percent - 1, 200))]
+    texts = ["\n".join(notice(*shape, party) for shape in shapes) for party in range(5)]
+    docs = corpus(spark, enumerate(texts))
+    result = drop_template_lines(docs, similarity=percent / 100, keep_first=False)
+    assert [row.dropped_lines for row in result.collect()] == [[0]] * 5
 
 
 def test_fields_with_few_values_are_variable_too(spark):

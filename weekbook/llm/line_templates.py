@@ -1,33 +1,28 @@
 """Drops lines whose template recurs across documents, with Spark's own functions alone.
 
 Lines are parsed like log messages, by a tree of fixed depth. Tokens with a digit are masked, and a
-line's token count and leading tokens lead to its leaf. The rest of the line is cut evenly into
-fields: single tokens in a short line, runs of tokens in a long one. Within a leaf, the fields of a
-line that the most documents share are its constant part and the others are variable. That vote
-doesn't depend on the order in which lines are met, so no leaf is ever gathered in one place.
+line's token count and leading tokens lead to its leaf. Each token in its place is a field, however
+long the line. Within a leaf, the fields of a line that the most documents share are its constant
+part and the others are variable. That vote doesn't depend on the order in which lines are met, so
+no leaf is ever gathered in one place. A line that the vote leaves with a rare template is then
+compared with the recurring ones of its leaf.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekbook.llm.frames import attach, materialize, unwrap, whole_quotient, wrap
+from weekbook.llm.frames import attach, materialize, unwrap, wrap
 
 WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
 
-# The start and the width of a line's leading tokens and of each of its fields.
-Bounds = list[tuple[Column, Column]]
-
 
 def drop_template_lines(
     docs: DataFrame,
     min_documents: int = 5,
     similarity: float = 0.7,
     leading_tokens: int = 2,
-    fields: int = 8,
     keep_first: bool = True,
 ) -> DataFrame:
     """Rewrite ``text`` without its boilerplate, and add ``dropped_lines``, their numbers from 0.
@@ -35,16 +30,21 @@ def drop_template_lines(
     A template's constant part holds at least ``similarity`` of its tokens, and it recurs if its
     lines stand in ``min_documents`` documents. With ``keep_first`` the least of those documents
     keeps them, so that a much-copied text survives once. ``n_dropped_lines`` counts what went.
+    A line in a later document also goes if ``similarity`` of its tokens agree with such a template.
 
     Whole lines count, however long. Blank lines stay, a null text stays null, and a text that loses
     all its lines becomes empty. Rows that share an id count as one document and are all returned.
     A row without an id counts for no template and is never the first. No rows give no rows. Other
     columns are passed on, unless they have one of the names above.
     """
-    templated = _parse(docs, _field_bounds(leading_tokens, fields), min_documents, similarity)
-    repeats = templated.join(_held_by(templated, "template", min_documents), "template")
+    templated = _parse(docs, leading_tokens, min_documents, similarity)
+    recurring = _held_by(templated, "template", min_documents)
+    repeats = templated.join(recurring, "template")
     if keep_first:
         repeats = repeats.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
+    strays = templated.join(recurring, "template", "left_anti")
+    variants = _variants(strays, _patterns(templated, min_documents), keep_first)
+    repeats = repeats.select("document", "line_no").union(variants.select("document", "line_no"))
     dropped = materialize(
         repeats.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
     )
@@ -67,41 +67,43 @@ def recurring_templates(
     min_documents: int = 5,
     similarity: float = 0.7,
     leading_tokens: int = 2,
-    fields: int = 8,
 ) -> DataFrame:
     """What :func:`drop_template_lines` takes for boilerplate, for a person to review.
 
     One row per ``template``, with ``<*>`` for each variable token, the number of ``documents`` that
     hold it, and the first of those.
     """
-    bounds = _field_bounds(leading_tokens, fields)
-    templated = _parse(docs, bounds, min_documents, similarity)
+    templated = _parse(docs, leading_tokens, min_documents, similarity)
     examples = (
         templated.join(_held_by(templated, "template", min_documents), "template")
         .groupBy("template", "documents", "first_doc_id")
-        .agg(F.min(F.struct("document", "line_no", "n_tokens", "constant")).alias("example"))
+        .agg(F.min(F.struct("document", "line_no", "constant")).alias("example"))
         .select("documents", "first_doc_id", "example.*")
     )
-    parts = (
-        F.when(F.array_contains("constant", place), F.slice("tokens", start + 1, width)).otherwise(
-            F.array_repeat(F.lit(WILDCARD), width)
-        )
-        for place, (start, width) in enumerate(bounds)
+    variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), "constant")
+    words = F.concat(
+        F.transform("constant", lambda place: F.get("tokens", place)),
+        F.array_repeat(F.lit(WILDCARD), F.size(variable)),
     )
+    placed = F.arrays_zip(F.concat("constant", variable).alias("place"), words.alias("word"))
+    wording = F.array_join(F.sort_array(placed)["word"], " ")
     return (
         attach(_lines(docs), examples, ["document", "line_no"], "inner")
         .withColumn("tokens", _tokens())
-        .select(F.concat_ws(" ", *parts).alias("template"), "documents", "first_doc_id")
+        .select(wording.alias("template"), "documents", "first_doc_id")
         .distinct()
     )
 
 
-def _parse(docs: DataFrame, bounds: Bounds, min_documents: int, similarity: float) -> DataFrame:
+def _parse(
+    docs: DataFrame, leading_tokens: int, min_documents: int, similarity: float
+) -> DataFrame:
     """The lines that have a template. Those in leaves too small to recur are given up early."""
-    lines = materialize(_route_lines(docs, bounds))
+    # Routing the lines twice spares the disk a copy of all texts.
+    lines = _route_lines(docs, leading_tokens)
     leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= min_documents))
-    candidates = materialize(lines.join(leaves, "leaf", "left_semi"))
-    return materialize(_generalize(candidates, bounds, min_documents, similarity))
+    candidates = materialize(attach(lines, leaves, "leaf", "left_semi"))
+    return materialize(_generalize(candidates, min_documents, similarity))
 
 
 def _document() -> Column:
@@ -109,14 +111,6 @@ def _document() -> Column:
     return F.struct("doc_id", F.hash("text").alias("text_key"))
 
 
-def _field_bounds(leading_tokens: int, fields: int) -> Bounds:
-    """The bounds in a line of ``n_tokens`` tokens; in a short one some widths are 0."""
-    lead = F.least("n_tokens", F.lit(leading_tokens))
-    rest = (F.col("n_tokens") - lead).cast("long")
-    cuts = [F.lit(0), *(lead + whole_quotient(rest * k, fields) for k in range(fields + 1))]
-    return [(start.cast("int"), (end - start).cast("int")) for start, end in pairwise(cuts)]
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per ``line`` that has a token."""
     return (
@@ -138,59 +132,77 @@ def _tokens() -> Column:
     return F.array_remove(F.split(cleaned, " "), "")
 
 
-def _route_lines(docs: DataFrame, bounds: Bounds) -> DataFrame:
-    """One narrow row per line: its ``leaf`` and a hash of each field."""
-    leading, *others = (F.slice("tokens", start + 1, width) for start, width in bounds)
-    return (
-        _lines(docs)
-        .withColumn("tokens", _tokens())
+def _route_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
+    """Each ``line`` with its ``leaf``."""
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading_tokens))
+    return _lines(docs).withColumn("tokens", _tokens()).withColumn("leaf", leaf).drop("tokens")
+
+
+def _generalize(lines: DataFrame, min_documents: int, similarity: float) -> DataFrame:
+    """The ``template`` of each line that has one: its best-supported fields, as few as suffice."""
+    entries = (
+        lines.withColumn("tokens", _tokens())
         .withColumn("n_tokens", F.size("tokens"))
+        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
         .select(
             "document",
+            "document.doc_id",
             "line_no",
+            "leaf",
             "n_tokens",
-            F.xxhash64("n_tokens", leading).alias("leaf"),
-            F.array(F.lit(0), *map(F.hash, others)).alias("values"),
+            "place",
+            F.xxhash64("leaf", "place", "token").alias("field"),
         )
     )
+    support = _held_by(entries, "field", min_documents).drop("first_doc_id")
+    shared = F.sort_array(F.collect_set(F.struct("documents", "place", "field")))
 
-
-def _generalize(
-    lines: DataFrame, bounds: Bounds, min_documents: int, similarity: float
-) -> DataFrame:
-    """The ``template`` of each line that has one: its best-supported fields, as few as suffice."""
-    entries = (
-        lines.withColumn("widths", F.array(*(width for _, width in bounds)))
-        .select("*", F.posexplode("values").alias("place", "value"))
+    # Fields that tie with the weakest one needed are constant too.
+    fewest = _fewest_tokens(similarity)
+    weakest = F.array_position("shared.documents", F.element_at("shared.documents", -fewest))
+    template = F.xxhash64(F.sort_array("needed.field"))
+    return (
+        attach(entries, support, "field", "inner")
+        .groupBy("document", "line_no", "leaf", "n_tokens")
+        .agg(shared.alias("shared"))
+        .where(F.size("shared") >= fewest)
+        .withColumn("needed", F.slice("shared", weakest.cast("int"), F.size("shared")))
         .select(
             "document",
             "document.doc_id",
             "line_no",
-            "n_tokens",
-            "place",
-            F.get("widths", F.col("place")).alias("width"),
-            F.xxhash64("leaf", "place", "value").alias("field"),
+            "leaf",
+            fewest.alias("fewest"),
+            template.alias("template"),
+            F.col("needed.place").alias("constant"),
+            F.col("shared.field").alias("fields"),
         )
-        .where(F.col("width") > 0)
     )
 
-    def enough(some_fields: Column) -> Column:
-        tokens = F.aggregate(some_fields, F.lit(0), lambda total, field: total + field["width"])
-        return tokens / F.col("n_tokens") >= similarity
-
-    def needed(field: Column) -> Column:
-        return ~enough(F.filter("shared", lambda other: other["documents"] > field["documents"]))
 
-    template = F.xxhash64(F.sort_array("needed.field"))
-    return (
-        entries.join(_held_by(entries, "field", min_documents), "field")
-        .groupBy("document", "line_no", "n_tokens")
-        .agg(F.collect_set(F.struct("field", "place", "width", "documents")).alias("shared"))
-        .where(enough(F.col("shared")))
-        .withColumn("needed", F.filter("shared", needed))
-        .withColumns({"template": template, "constant": F.col("needed.place")})
-        .select("document", "document.doc_id", "line_no", "n_tokens", "template", "constant")
+def _patterns(templated: DataFrame, min_documents: int) -> DataFrame:
+    """Each ``wording`` that recurs in a leaf: a constant part, or all shared fields of a line."""
+    constant = F.slice("fields", -F.size("constant"), F.size("constant"))
+    wording = F.explode(F.array_distinct(F.array("fields", constant)))
+    patterns = templated.withColumn("wording", wording).select(
+        "doc_id", F.struct("leaf", "wording").alias("pattern")
     )
+    return _held_by(patterns, "pattern", min_documents)
+
+
+def _variants(lines: DataFrame, patterns: DataFrame, keep_first: bool) -> DataFrame:
+    """The lines that agree with one of the ``patterns`` in enough fields, whichever those are."""
+    agreeing = F.size(F.array_intersect("fields", "pattern.wording"))
+    matches = (F.col("leaf") == F.col("pattern.leaf")) & (agreeing >= F.col("fewest"))
+    if keep_first:
+        matches &= F.col("doc_id").isNull() | (F.col("doc_id") > F.col("first_doc_id"))
+    return lines.join(patterns, matches, "left_semi")
+
+
+def _fewest_tokens(similarity: float) -> Column:
+    """How many of ``n_tokens`` make up ``similarity``; the product alone may round past it."""
+    about = F.floor(F.col("n_tokens") * similarity).cast("int")
+    return F.greatest(about + (about / F.col("n_tokens") < similarity).cast("int"), F.lit(1))
 
 
 def _held_by(rows: DataFrame, key: str, min_documents: int) -> DataFrame:
