@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,12 +29,13 @@ def article(seed: object, n_words: int) -> str:
 def spots(text: str, rule: SpotRule = SpotRule()) -> set[tuple]:
     words, anchors = re.findall(r"\w+", text.lower()), set(rule.anchors.split())
     anchors = set() if anchors.issuperset(words) else anchors
-    content, starts, gap = [], [], 0
-    for word in words:
-        if word not in anchors:
-            starts += [len(content)] if gap == 0 or gap >= rule.max_gap else []
-            content.append(word)
-        gap = 0 if word in anchors else gap + 1
+    content, starts = [], []
+    for is_anchor, run in groupby(words, anchors.__contains__):
+        if not is_anchor:
+            stretch = list(run)
+            whole = len(stretch) == len(words) or len(stretch) > rule.max_gap
+            starts += range(len(content), len(content) + (len(stretch) if whole else 1))
+            content += stretch
     return {tuple(content[start :: rule.distance][: rule.chain_length]) for start in starts}
 
 
@@ -59,6 +61,19 @@ def test_groups_equal_those_of_all_pairs(spark, percent, block_sets):
     assert sorted(map(tuple, result.collect())) == expected
 
 
+@pytest.mark.parametrize("frame, n_words", [("{}", 4), ("{}", 24), ("List of {} and more", 25)])
+def test_every_word_counts_where_anchors_are_missing(spark, frame, n_words):
+    words = prose("list", n_words).split()
+    lists = [words, *([*words[:place], "other", *words[place + 1 :]] for place in range(n_words))]
+    docs = corpus(spark, enumerate(frame.format(" ".join(each)) for each in lists))
+    assert len({row.fingerprint for row in fingerprint_documents(docs).collect()}) == len(lists)
+
+
+def test_lists_that_only_begin_alike_are_not_grouped(spark):
+    docs = corpus(spark, [(n, f"{prose('start', 3)} {prose(n, 15)}") for n in range(2)])
+    assert all(row.group_id == row.doc_id for row in match_fingerprints(docs).collect())
+
+
 def test_odd_rows(odd_docs, no_docs):
     result = fingerprint_documents(odd_docs)
     rows = result.collect()

@@ -34,7 +34,8 @@ class SpotRule:
 
     After each of the ``anchors`` a chain takes ``chain_length`` content words, ``distance`` apart.
     Case and punctuation don't count. So that lists and unknown languages get signatures too, a
-    chain also starts a text, and starts at every word more than ``max_gap`` words past an anchor.
+    chain also starts a text, and starts at every word of a text without anchors and of a stretch of
+    more than ``max_gap`` words without one.
     """
 
     anchors: str = COMMON_WORDS
@@ -54,9 +55,11 @@ class SpotRule:
 
         spotted = np.append(np.diff(np.flatnonzero(is_content), prepend=-1) > 1, True)
         spotted[content.offsets] = True
-        numbers = np.arange(len(spotted))
-        spotted |= numbers - np.maximum.accumulate(numbers * spotted) >= self.max_gap
-        starts = np.flatnonzero(spotted[:-1])
+        stretches = np.diff(np.flatnonzero(spotted))
+        sizes = np.diff(content.offsets)
+        in_long_stretch = np.repeat(stretches > self.max_gap, stretches)
+        in_bare_text = np.repeat(sizes == np.diff(tokens.offsets), sizes)
+        starts = np.flatnonzero(spotted[:-1] | in_long_stretch | in_bare_text)
         return content.chains(starts, self.chain_length, self.distance).distinct()
 
 
