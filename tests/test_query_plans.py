@@ -76,6 +76,19 @@ def test_one_orders_pairs_come_from_several_tasks_under_default_settings(spark,
     assert sum(sizes) == 600 * 3000 and max(sizes) < sum(sizes) / 2
 
 
+def test_dealing_only_long_chunks_still_spreads_one_orders_pairs(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        order_lines=[line("#1", 1, 30)] * 600 + [line("#2", 1, 30), line("#3", 1, 30)],
+        warehouse_charges=[shipment("#1", cost) for cost in range(3000)] + [shipment("#2", 4)],
+    )
+    tables = InputTables(spark, data_dir)
+    ledger = master_ledger(tables.lines, tables.charges, deal="long")
+    tasks = ledger.groupBy(F.spark_partition_id()).agg(F.count(F.struct("*"))).collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == 600 * 3000 + 2 and max(sizes) < sum(sizes) / 2
+
+
 def test_both_sets_of_rules_share_their_scans_and_shuffles(spark, small_dir, plan):
     text = plan(JOBS["rule_change_impact"](spark, small_dir))
     assert (text.count("FileScan"), text.count("Exchange")) == (3, 3)

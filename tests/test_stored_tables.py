@@ -88,6 +88,15 @@ def test_a_filter_on_the_week_skips_other_weeks_files(table, rows, capsys):
     assert all(" = 2)" in scan for scan in scans)
 
 
+def test_the_last_upserts_rows_are_read_outside_the_join(table, rows, capsys):
+    table.upsert(rows((1, "a"), (2, "b"))).upsert(rows((2, "c"))).append(rows((2, "d")))
+    table.read().explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    joined, _, unjoined = scans[:3]
+    assert " < 2)" in joined and " >= 2)" in unjoined
+    assert content(table) == [(1, "a"), (2, "c"), (2, "d")]
+
+
 def test_misuse_is_refused(spark, rows, output):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, output).read()

@@ -10,6 +10,7 @@ from random import Random
 
 import pytest
 from pyarrow.parquet import read_metadata
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import (
     add_rows,
@@ -137,6 +138,24 @@ def test_a_batch_stores_only_what_it_touches(spark, weekly_dir, output, job, tab
     assert [written[version] for version in sorted(written)] == rows_written
 
 
+def test_the_live_ledger_is_stored_without_a_shuffle_by_week(spark, deliver, monkeypatch, capsys):
+    save, plans = DataFrameWriter.save, {"arrivals": [], "ledger": []}
+
+    def explained(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain()
+        plans[Path(path).parent.name].append(capsys.readouterr().out)
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explained)
+    ledger, settings = ("stream_master_ledger", "order_id total_shipping_cost"), spark.conf.getAll
+    deliver(*ledger, order_lines=[line("#1", 1, 30), line("#2", 1, 30)])
+    assert deliver(*ledger, warehouse_charges=[shipment("#1", 4)]) == [("#1", 4), ("#2", None)]
+    assert ["Exchange" in plan for plan in plans["arrivals"]] == [False, False]
+    by_week = r"hashpartitioning\(period_no#\d+, \d+\)"
+    assert [re.search(by_week, plan) for plan in plans["ledger"]] == [None, None]
+    assert spark.conf.getAll == settings
+
+
 def test_returns_withdraw_an_alert(deliver):
     alerts = ("stream_stock_alerts", "remaining level")
     opening = [entry(10, 0)]

@@ -10,7 +10,7 @@ from weekbook.functions.amounts import ratio
 from weekbook.functions.cells import AMOUNT
 from weekbook.functions.charges import is_order_shipment, is_sample, is_sendout, shipment_cost
 from weekbook.functions.packs import classify_pack, classify_sample, line_cogs, to_base_units
-from weekbook.operators.skew import CHUNK, lookup, pack_chunks, unpack_chunks
+from weekbook.operators.skew import CHUNK, Dealt, lookup, pack_chunks, unpack_chunks
 from weekbook.rules import (
     CURRENT_RULES,
     LEGACY_RULES,
@@ -150,14 +150,17 @@ def orders_only_ledger(
     return rows.withColumn("total_shipping_cost", F.lit(None).cast(AMOUNT))
 
 
-def master_ledger(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
+def master_ledger(
+    lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_RULES, deal: Dealt = "all"
+) -> DataFrame:
     """Every order line once per shipment of its order in the same period, plus the samples.
 
     Each row carries the line's and the shipment's full amounts, so multi-line orders repeat a
     shipment's cost and split shipments repeat a line's revenue. Shipments whose order is not in
     the period's export are left out. Unshipped lines appear once, unless the rules drop them.
 
-    The rows come gathered by week, apart from those of orders with many shipments.
+    The rows come gathered by week, apart from those of orders with many shipments. A caller that
+    has no use for that can ``deal`` fewer of them, as :func:`unpack_chunks` describes.
     """
     shipments = pack_chunks(order_shipments(charges, rules), PERIOD_ORDER)
     how = "inner" if rules.shipped_only else "left"
@@ -165,7 +168,7 @@ def master_ledger(lines: DataFrame, charges: DataFrame, rules: Rules = CURRENT_R
     parcel = ("charge_id", "total_shipping_cost")
     samples = project_samples(charges, rules).withColumn(CHUNK, F.array(F.struct(*parcel)))
     rows = costed.unionByName(samples.drop(*parcel), allowMissingColumns=True)
-    return unpack_chunks(rows, "period_no", "line_id").select(*LEDGER_COLUMNS)
+    return unpack_chunks(rows, "period_no", "line_id", deal).select(*LEDGER_COLUMNS)
 
 
 def shipped_only_ledger(lines: DataFrame, charges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ help is anything that brings a key's rows together: joins back to the rows, and
 """
 
 from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ CHUNK_ROWS = 1024
 BLOCK = "block"
 CHUNK = "chunk"
 
+# Which rows are shuffled before their chunks are unpacked.
+Dealt = Literal["all", "long"]
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -52,15 +56,20 @@ def pack_chunks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def unpack_chunks(rows: DataFrame, together: str, row_id: str) -> DataFrame:
+def unpack_chunks(rows: DataFrame, together: str, row_id: str, deal: Dealt = "all") -> DataFrame:
     """One row per element of ``chunk``, and one for a row without a chunk.
 
     The rows are dealt out by the column ``together``, as a write divided by it wants them, except
-    that the longer a chunk is, the more tasks share the rows that carry it.
+    that the longer a chunk is, the more tasks share the rows that carry it. Dealing only the
+    ``long`` chunks still shares those out.
     """
     size = F.greatest(F.array_size(CHUNK), F.lit(1))
     way = F.pmod(F.hash(row_id, F.get(CHUNK, 0)), F.ceil(size * size / 256))
-    dealt = rows.withColumn("way", way).hint("rebalance", together, "way")
+    dealt, stays = rows.withColumn("way", way), F.col("way") == 0
+    if deal == "all":
+        dealt = dealt.hint("rebalance", together, "way")
+    elif deal == "long":
+        dealt = dealt.where(stays).union(dealt.where(~stays).hint("rebalance", together, "way"))
     return dealt.select("*", F.inline_outer(CHUNK)).drop(CHUNK, "way")
 
 

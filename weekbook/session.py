@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,9 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The JVM interprets longer methods instead of compiling them, and typing a wide row makes those.
+_COMPILED_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Tuning only: no job's result depends on these.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,7 +25,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **_COMPILED_CODE,
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,6 +40,32 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Actions and streams started within run under ``settings``; the session's own then return."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def wide_row_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for jobs that type and join whole ledgers, whichever session they are given.
+
+    A join hashes its smaller side instead of sorting both, as long as no partition of that side is
+    larger than the session wants a task's input to be.
+    """
+    task_input = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return _COMPILED_CODE | {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_input}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 

@@ -66,6 +66,8 @@ class StoredTable:
         key: The never-null columns by which :meth:`upsert` replaces rows. They need not be unique.
         by_week: Divide the files by ``period_no``, so that readers skip other weeks.
         file_format: ``parquet``, or ``csv`` for tables that are only ever replaced.
+        gather: Shuffle rows by week before they are written. Without it each task writes a file
+            for every week that it holds: more files, but no row moves.
     """
 
     def __init__(
@@ -75,12 +77,14 @@ class StoredTable:
         key: Sequence[str] = (),
         by_week: bool = False,
         file_format: str = "parquet",
+        gather: bool = True,
     ):
         self._spark = spark
         self._folder = Location(spark, path)
         self.key = list(key)
         self.by_week = by_week
         self._file_format = file_format
+        self._gather = gather
         self._markers: dict[int, _Version] = {}
 
     def exists(self) -> bool:
@@ -147,8 +151,11 @@ class StoredTable:
             return self._scan(versions)
         key = upserts[-1].key
         newest = self._scan(upserts).groupBy(*key).agg(F.max(_VERSION).alias("newest"))
-        rows = lookup(self._scan(versions), newest, key, "left")
-        return rows.where(F.col(_VERSION) >= or_zero("newest"))
+        # Nothing can have replaced the rows from the last upsert on, so they stay out of the join.
+        rows, older = self._scan(versions), F.col(_VERSION) < upserts[-1].number
+        compared = lookup(rows.where(older), newest, key, "left")
+        kept = compared.where(F.col(_VERSION) >= or_zero("newest")).drop("newest")
+        return kept.unionByName(rows.where(~older))
 
     def _write(
         self,
@@ -161,7 +168,7 @@ class StoredTable:
         number = max(self._numbers(), default=0) + 1
         writer = rows.write
         if self.by_week:
-            by_week = rows if gathered else rows.hint("rebalance", "period_no")
+            by_week = rows.hint("rebalance", "period_no") if self._gather and not gathered else rows
             writer = by_week.write.partitionBy("period_no")
         writer.format(self._file_format).options(**_OPTIONS[self._file_format]).save(
             f"{self._folder.path}/{_VERSION}={number}"

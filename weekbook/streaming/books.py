@@ -21,7 +21,7 @@ from weekbook.operators.summary import (
 )
 from weekbook.plans.consolidation import read_figures
 from weekbook.rules import CURRENT_RULES, PERIOD, Rules
-from weekbook.session import checkpoint, output_folder
+from weekbook.session import checkpoint, output_folder, tuned, wide_row_settings
 from weekbook.sinks.tables import StoredTable
 from weekbook.sources.layouts import (
     ORDER_LINES,
@@ -34,6 +34,14 @@ from weekbook.sources.layouts import (
 from weekbook.sources.tables import Archive, InputTables
 from weekbook.streaming.feeds import FILES_PER_BATCH, drain, follow, interleave, recall
 
+# A task sorts what it reads by week. Rows take some twenty times their stored size in memory, so
+# it gets little enough to do that without spilling.
+_LEDGER_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def stream_master_ledger(
     spark: SparkSession,
@@ -48,15 +56,13 @@ def stream_master_ledger(
     """
     folder = f"{output_folder(spark, output_dir)}/live_ledger"
     key = [*PERIOD, "entry_group"]
-    arrivals = StoredTable(spark, f"{folder}/arrivals", key, by_week=True)
-    ledger = StoredTable(spark, f"{folder}/ledger", key, by_week=True)
+    arrivals = StoredTable(spark, f"{folder}/arrivals", key, by_week=True, gather=False)
+    ledger = StoredTable(spark, f"{folder}/ledger", key, by_week=True, gather=False)
     is_line = F.col("line_id").isNotNull()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _, recalled = recall(arrivals, batch, batch_id)
-        # The ledger reads its input several times; the first batch's is just a plain scan.
-        rows = checkpoint(recalled) if batch_id > 0 else recalled
-        rebuilt = master_ledger(rows.where(is_line), rows.where(~is_line), rules)
+        _, rows = recall(arrivals, batch, batch_id)
+        rebuilt = master_ledger(rows.where(is_line), rows.where(~is_line), rules, deal="long")
         ledger.upsert(_with_entry_group(rebuilt, F.when(is_line, F.col("order_id"))))
 
     events = interleave(
@@ -64,7 +70,8 @@ def stream_master_ledger(
         follow(spark, data_dir, WAREHOUSE_CHARGES, files_per_batch).where(is_shipment()),
     )
     order_name = F.coalesce("order_name", "store_order_number")
-    drain(_with_entry_group(events, order_name), folder, on_batch)
+    with tuned(spark, wide_row_settings(spark) | _LEDGER_SETTINGS):
+        drain(_with_entry_group(events, order_name), folder, on_batch)
     return as_doubles(ledger.read().select(*LEDGER_COLUMNS))
 
 

@@ -86,5 +86,7 @@ def recall(
         arrived = in_weeks_of(arrived, added, weeks_around)
     touched = added.select(*history.key).distinct()
     if batch_id > 0:
-        arrived = having_keys(arrived, touched, history.key)
+        # All of the batch's own rows are wanted, so only the earlier ones need the join.
+        earlier = arrived.where(F.col(BATCH) != batch_id)
+        arrived = having_keys(earlier, touched, history.key).unionByName(added)
     return touched, arrived
