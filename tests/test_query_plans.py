@@ -76,6 +76,12 @@ def test_one_orders_pairs_come_from_several_tasks_under_default_settings(spark,
     assert sum(sizes) == 600 * 3000 and max(sizes) < sum(sizes) / 2
 
 
+def test_a_ledger_that_is_not_dealt_out_saves_a_shuffle(spark, small_dir, plan):
+    tables = InputTables(spark, small_dir)
+    text = plan(master_ledger(tables.lines, tables.charges, deal="none"))
+    assert (text.count("FileScan"), text.count("Exchange"), text.count("Join")) == (3, 3, 1)
+
+
 def test_dealing_only_long_chunks_still_spreads_one_orders_pairs(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,

@@ -151,6 +151,29 @@ def test_a_long_ledger_continues_on_further_tabs(spark, wanted, statement, outpu
     assert sorted(int(n) for tab in ledger_tabs for (n,) in tab[1:]) == list(range(size))
 
 
+def test_rows_become_xml_only_after_the_shuffle(spark, wanted, statement, output, capsys):
+    ledger = spark.createDataFrame([(1, "#1")], "store_id long, order_id string")
+    write_workbooks(wanted, output, ledger, statement).explain()
+    after_shuffle, _, before_shuffle = capsys.readouterr().out.partition("Exchange")
+    assert "<row" in after_shuffle and "<row" not in before_shuffle
+
+
+def test_each_of_a_tasks_many_files_reports_its_own_content(spark, configure, output):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    stores = spark.range(1_100).toDF("store_id")
+    ledger = stores.selectExpr("store_id", "explode(array_repeat('</row>', int(store_id % 20)))")
+    statement = stores.selectExpr(
+        "store_id",
+        "stack(2, 1, 'No Gross Profit', 1D, 2, 'Gross Profit', nullif(store_id, 0) * -1E5)"
+        " AS (line_no, label, value)",
+        "'Gross Profit' AS warning",
+    )
+    written = write_workbooks(workbook_names(stores, "Report"), output, ledger, statement)
+    assert sorted(written.collect()) == [
+        (n, "Report.xlsx", n % 20, 2, n * -1e5 or None) for n in range(1_100)
+    ]
+
+
 def test_cells_are_typed_and_a_rerun_replaces_the_file(spark, wanted, statement, output):
     schema = "store_id long, text string, nothing string, amount double, flag boolean"
     for text in ("first run", " <a&row;>\r\n_x0041_\x07_x0042\x00\uffff"):

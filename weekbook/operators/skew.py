@@ -19,7 +19,7 @@ BLOCK = "block"
 CHUNK = "chunk"
 
 # Which rows are shuffled before their chunks are unpacked.
-Dealt = Literal["all", "long"]
+Dealt = Literal["all", "long", "none"]
 
 
 def lookup(
@@ -61,7 +61,7 @@ def unpack_chunks(rows: DataFrame, together: str, row_id: str, deal: Dealt = "al
 
     The rows are dealt out by the column ``together``, as a write divided by it wants them, except
     that the longer a chunk is, the more tasks share the rows that carry it. Dealing only the
-    ``long`` chunks still shares those out.
+    ``long`` chunks still shares those out; ``none`` suits a caller that gathers the rows anyway.
     """
     size = F.greatest(F.array_size(CHUNK), F.lit(1))
     way = F.pmod(F.hash(row_id, F.get(CHUNK, 0)), F.ceil(size * size / 256))

@@ -8,7 +8,7 @@ from weekbook.operators import consolidation, inputs, statement
 from weekbook.operators.ledger import ENTRY_COLUMNS, master_ledger
 from weekbook.operators.summary import SUMMARY_COLUMNS, compare_rules, summarize
 from weekbook.rules import CURRENT_RULES, LEGACY_RULES, PERIOD, Rules
-from weekbook.session import checkpoint, output_folder
+from weekbook.session import checkpoint, output_folder, tuned, wide_row_settings
 from weekbook.sinks.tables import save_csv, save_table
 from weekbook.sinks.workbooks import write_workbooks
 from weekbook.sources.tables import InputTables
@@ -91,11 +91,14 @@ def export_period_workbooks(
     """
     tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
     names = inputs.billing_periods(tables.charges, tables.entries).select(*PERIOD, "report_name")
-    summary = checkpoint(summarize_tables(tables, rules).where(inputs.has_required_inputs()))
-    wanted, lines = names.join(summary, PERIOD, "left_semi"), statement.period_statement(summary)
-    ledger = master_ledger(tables.lines, tables.charges, rules).select(*PERIOD, *ENTRY_COLUMNS)
-    written = write_workbooks(wanted, f"{output}/workbooks", ledger, lines)
-    return save_table(written, f"{output}/workbook_files")
+    rows = master_ledger(tables.lines, tables.charges, rules, deal="none")
+    ledger = rows.select(*PERIOD, *ENTRY_COLUMNS)
+    with tuned(spark, wide_row_settings(spark)):
+        summary = checkpoint(summarize_tables(tables, rules).where(inputs.has_required_inputs()))
+        wanted = names.join(summary, PERIOD, "left_semi")
+        lines = statement.period_statement(summary)
+        written = write_workbooks(wanted, f"{output}/workbooks", ledger, lines)
+        return save_table(written, f"{output}/workbook_files")
 
 
 def rule_change_impact(

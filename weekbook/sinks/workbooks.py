@@ -1,15 +1,18 @@
 """Report workbooks: a ledger tab, a statement tab or both, many files at once.
 
-Spark renders every row as XML before the shuffle. A file has to have one writer, but that writer
-only compresses the stream of rows that it is handed and never holds them.
+Rows are shuffled and sorted as values, and Spark renders them as XML, which is several times as
+long, only on their way to the writer. A file has to have one writer, but that writer only
+compresses the stream of rows that it is handed and never holds them.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import chain, count, groupby, islice
 from operator import itemgetter
 from string import ascii_uppercase
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,7 +25,7 @@ from weekbook.functions import reusable
 from weekbook.functions.labels import NOT_AVAILABLE, escape_formula, value_kind
 from weekbook.locations import Location
 from weekbook.sinks.xlsx import ROW_NUMBER, STYLES, Tab, pack_workbook
-from weekbook.sources.xlsx import MAX_ROWS, Workbook
+from weekbook.sources.xlsx import MAX_ROWS
 
 LEDGER_TAB = "Master Log"
 STATEMENT_TAB = "Financial Summary"
@@ -44,6 +47,10 @@ _XML_ESCAPES = (
 # A workbook's rows reach its writer in this order.
 _NAME, _STATEMENT, _LEDGER = range(3)
 
+_GROSS_PROFIT = re.compile(rb">Gross Profit</t></is></c><c [^>]*><v>([^<]*)</v>")
+
+_FILES_PER_BATCH = 1_000
+
 _WRITTEN = pa.schema(
     {
         "workbook": pa.string(),
@@ -75,25 +82,34 @@ def write_workbooks(
     levels = (F.concat(F.lit(f"{key}="), F.col(key).cast("string")) for key in keys.names)
     workbook = F.concat_ws("/", *levels).alias("workbook")
 
-    def part(rows: DataFrame, number: int, xml: Column, *order: str) -> DataFrame:
-        return rows.select(workbook, F.lit(number).alias("part"), xml.alias("xml"), *order)
+    def part(rows: DataFrame, number: int, *columns: Column | str) -> DataFrame:
+        return rows.select(*keys.names, F.lit(number).alias("part"), *columns)
 
-    parts, fields = [part(wanted, _NAME, F.col("report_name"))], []
+    parts, fields = [part(wanted, _NAME, "report_name")], []
+    xml = F.when(F.col("part") == _NAME, F.col("report_name"))
     if statement is not None:
-        label, note = (_text(escape_formula(F.col(name))) for name in ("label", "warning"))
         style = F.create_map(*map(F.lit, chain(*STYLES.items())))[value_kind(F.col("label"))]
-        value = F.coalesce(_number(F.col("value"), style), _text(F.lit(NOT_AVAILABLE)))
-        parts.append(part(statement, _STATEMENT, _row(label, value, note), "line_no"))
+        texts = (escape_formula(F.col(name)).alias(name) for name in ("label", "warning"))
+        line = F.struct(*texts, "value", style.alias("style")).alias("line")
+        parts.append(part(statement, _STATEMENT, line, "line_no"))
+        label, note = _text(F.col("line.label")), _text(F.col("line.warning"))
+        number = _number(F.col("line.value"), F.col("line.style"))
+        value = F.coalesce(number, _text(F.lit(NOT_AVAILABLE)))
+        xml = xml.when(F.col("part") == _STATEMENT, _row(label, value, note))
     if ledger is not None:
         fields = ledger.drop(*keys.names, "row_no").schema.fields
         order = [name for name in ledger.columns if name == "row_no"]
-        parts.append(part(ledger, _LEDGER, _row(*map(_cell, fields)), *order))
+        entry = F.struct(*(field.name for field in fields)).alias("entry")
+        parts.append(part(ledger, _LEDGER, entry, *order))
+        xml = xml.when(F.col("part") == _LEDGER, _row(*map(_cell, fields)))
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     root = Location(wanted.sparkSession, folder).uri
+    # Files cost far more than their few shuffled bytes suggest, so Spark must not merge the tasks.
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     written = (
-        rows.repartition("workbook")
-        .sortWithinPartitions(*rows.drop("xml").columns)
-        .select("workbook", "part", "xml")
+        rows.repartition(tasks, *keys.names)
+        .sortWithinPartitions(*rows.drop("report_name", "line", "entry").columns)
+        .select(workbook, "part", xml.cast("binary").alias("xml"))
         .mapInArrow(
             partial(_write_files, root, [field.name for field in fields], tab_rows),
             from_arrow_schema(_WRITTEN),
@@ -121,7 +137,7 @@ def _row(*cells: Column) -> Column:
 
 
 def _cell(field: StructField) -> Column:
-    value = F.col(field.name)
+    value = F.col("entry")[field.name]
     if isinstance(field.dataType, BooleanType):
         return F.concat(F.lit(' t="b"'), _number(value.cast("int")))
     return _number(value) if isinstance(field.dataType, NumericType) else _text(value)
@@ -152,9 +168,24 @@ def _text(value: Column) -> Column:
 def _write_files(
     root: str, headings: list[str], tab_rows: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write the workbooks of one partition. Rows of a workbook without a name aren't wanted."""
+    """Write the workbooks of one partition, and report many of them at a time."""
+    rows = chain.from_iterable(
+        zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+        for batch in batches
+    )
+    written = _write_each(root, headings, tab_rows, rows)
+    while some := list(islice(written, _FILES_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), _WRITTEN)
+
+
+def _write_each(
+    root: str, headings: list[str], tab_rows: int, rows: Iterable[tuple]
+) -> Iterator[tuple]:
+    """Write one workbook after another. Rows of a workbook without a name aren't wanted."""
     files, folder = fs.FileSystem.from_uri(root.replace("s3a://", "s3://"))
-    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    blank_tab = Tab(LEDGER_TAB, [LEDGER_WIDTH] * len(headings), [_header(headings)])
+    statement_header = _header(STATEMENT_WIDTHS)
+    draft_name = f".{uuid.uuid4().hex}.draft"
     for workbook, its_rows in groupby(rows, itemgetter(0)):
         opening = {_NAME: [], _STATEMENT: [], _LEDGER: []}
         while not opening[_LEDGER] and (row := next(its_rows, None)):
@@ -162,55 +193,58 @@ def _write_files(
         if not opening[_NAME]:
             continue
         ledger = chain(opening[_LEDGER], map(itemgetter(2), its_rows))
-        tabs = _ledger_tabs(headings, ledger, tab_rows) if headings else []
+        tabs = _ledger_tabs(blank_tab, ledger, tab_rows) if headings else []
         if opening[_STATEMENT]:
-            lines = [_header(STATEMENT_WIDTHS), *opening[_STATEMENT]]
+            lines = [statement_header, *opening[_STATEMENT]]
             tabs = chain(tabs, [Tab(STATEMENT_TAB, list(STATEMENT_WIDTHS.values()), lines)])
-        file_name = f"{opening[_NAME][0]}.xlsx"
-        content = _publish(files, f"{folder}/{workbook}", file_name, tabs)
-        yield pa.record_batch([[value] for value in (workbook, file_name, *content)], _WRITTEN)
+        file_name = f"{opening[_NAME][0].decode()}.xlsx"
+        content = _publish(files, f"{folder}/{workbook}", draft_name, file_name, tabs)
+        yield workbook, file_name, *content
 
 
-def _ledger_tabs(headings: list[str], rows: Iterator[str], tab_rows: int) -> Iterator[Tab]:
+def _ledger_tabs(blank: Tab, rows: Iterator[bytes], tab_rows: int) -> Iterator[Tab]:
     for number in count(1):
         first = list(islice(rows, 1))
         if number > 1 and not first:
             return
-        name = LEDGER_TAB if number == 1 else f"{LEDGER_TAB} {number}"
-        body = chain([_header(headings)], first, islice(rows, tab_rows - 2))
-        yield Tab(name, [LEDGER_WIDTH] * len(headings), body)
+        name = blank.name if number == 1 else f"{blank.name} {number}"
+        yield Tab(name, blank.widths, chain(blank.rows, first, islice(rows, tab_rows - 2)))
 
 
-def _header(headings: Iterable[str]) -> str:
+def _header(headings: Iterable[str]) -> bytes:
     cells = "".join(
         f'<c r="{letter}1" t="inlineStr"><is><t>{heading}</t></is></c>'
         for letter, heading in zip(ascii_uppercase, headings)
     )
-    return f'<row r="1">{cells}</row>'
+    return f'<row r="1">{cells}</row>'.encode()
 
 
-def _publish(files: fs.FileSystem, folder: str, file_name: str, tabs: Iterable[Tab]) -> tuple:
+def _publish(
+    files: fs.FileSystem, folder: str, draft_name: str, file_name: str, tabs: Iterable[Tab]
+) -> tuple:
     """Write a draft, read it back and move it into place. Returns what it holds."""
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    draft = f"{folder}/{draft_name}"
     files.create_dir(folder)
-    with files.open_output_stream(draft, buffer_size=2**16) as file:
-        pack_workbook(file, tabs)
+    with files.open_output_stream(draft, compression=None, buffer_size=2**16) as file:
+        places = pack_workbook(file, tabs)
     with files.open_input_file(draft) as file:
-        content = _read_back(Workbook(file))
+        content = _read_back(ZipFile(file), places)
     files.move(draft, f"{folder}/{file_name}")
     return content
 
 
-def _read_back(book: Workbook) -> tuple[int, int, float | None]:
-    tabs = dict(book.tabs)
-    lines = list(book.rows(tabs.pop(STATEMENT_TAB)))[1:] if STATEMENT_TAB in tabs else []
-    ledger_rows = 0
-    for part in tabs.values():
-        with book.parts.open(part) as stream:
+def _read_back(parts: ZipFile, places: dict[str, str]) -> tuple[int, int, float | None]:
+    """Count the written rows and find the profit in their XML, without parsing every cell."""
+    ledger_rows, lines, profit = 0, 0, None
+    for name, part in places.items():
+        if name == STATEMENT_TAB:
+            xml = parts.read(part)
+            lines, profit = xml.count(b"</row>") - 1, _GROSS_PROFIT.search(xml)
+            continue
+        with parts.open(part) as stream:
             tail = b""
             while chunk := stream.read(2**20):
                 ledger_rows += (tail + chunk).count(b"</row>")
                 tail = chunk[-5:]
         ledger_rows -= 1
-    profit = next((float(line[1]) for line in lines if line[0] == "Gross Profit"), None)
-    return ledger_rows, len(lines), profit
+    return ledger_rows, lines, float(profit[1]) if profit else None

@@ -1,12 +1,13 @@
 """Packing rendered rows into one .xlsx file. Runs inside a task, in constant memory."""
 
 from collections.abc import Iterable
-from itertools import islice
+from functools import lru_cache
+from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
-from zipfile import ZIP_DEFLATED, ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, ZipFile
 
-# Stands for a row's number until that is known. Cell text cannot hold it: its "&" is escaped.
-ROW_NUMBER = "&row;"
+# Stands for a row's number until that is known. In cell text, control characters are escaped.
+ROW_NUMBER = "\x01"
 
 # The cell style of each kind of value, as listed in the style sheet below.
 STYLES = {"money": 1, "percent": 2, "count": 3}
@@ -36,42 +37,56 @@ class Tab(NamedTuple):
 
     name: str
     widths: list[int]
-    rows: Iterable[str]
+    rows: Iterable[bytes]
 
 
-def pack_workbook(file: BinaryIO, tabs: Iterable[Tab]) -> None:
-    """Write the tabs, in order, as a workbook."""
+def pack_workbook(file: BinaryIO, tabs: Iterable[Tab]) -> dict[str, str]:
+    """Write the tabs, in order, as a workbook. Returns the part that holds each tab, by name."""
+    places = {}
     with ZipFile(file, "w", ZIP_DEFLATED, compresslevel=1) as parts:
-        names = []
-        for tab in tabs:
-            names.append(tab.name)
-            with parts.open(f"xl/worksheets/sheet{len(names)}.xml", "w", force_zip64=True) as part:
+        for number, tab in enumerate(tabs, 1):
+            places[tab.name] = f"xl/worksheets/sheet{number}.xml"
+            with parts.open(places[tab.name], "w", force_zip64=True) as part:
                 _write_tab(part, tab)
-        linked = [("worksheet", f"worksheets/sheet{n}.xml") for n in range(1, len(names) + 1)]
-        linked.append(("styles", "styles.xml"))
-        listed = "".join(
-            f'<sheet name="{name}" sheetId="{n}" r:id="rId{n}"/>' for n, name in enumerate(names, 1)
-        )
-        parts.writestr(
-            "xl/workbook.xml",
-            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}"><sheets>{listed}</sheets></workbook>',
-        )
-        parts.writestr("xl/styles.xml", _STYLE_SHEET)
-        parts.writestr("xl/_rels/workbook.xml.rels", _links(linked))
-        parts.writestr("_rels/.rels", _links([("officeDocument", "xl/workbook.xml")]))
-        parts.writestr("[Content_Types].xml", _types([("sheet.main", "workbook.xml"), *linked]))
+        for name, content in _fixed_parts(tuple(places)).items():
+            parts.writestr(name, content, ZIP_STORED)
+    return places
+
+
+@lru_cache
+def _fixed_parts(names: tuple[str, ...]) -> dict[str, str]:
+    """The parts that all workbooks with these tabs share. They are too short to compress."""
+    linked = [("worksheet", f"worksheets/sheet{n}.xml") for n in range(1, len(names) + 1)]
+    linked.append(("styles", "styles.xml"))
+    listed = "".join(
+        f'<sheet name="{name}" sheetId="{n}" r:id="rId{n}"/>' for n, name in enumerate(names, 1)
+    )
+    return {
+        "xl/workbook.xml": (
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}"><sheets>{listed}</sheets></workbook>'
+        ),
+        "xl/styles.xml": _STYLE_SHEET,
+        "xl/_rels/workbook.xml.rels": _links(linked),
+        "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
+        "[Content_Types].xml": _types([("sheet.main", "workbook.xml"), *linked]),
+    }
 
 
 def _write_tab(part: BinaryIO, tab: Tab) -> None:
+    unknown = ROW_NUMBER.encode()
+    numbered = (row.replace(unknown, b"%d" % n) for n, row in enumerate(tab.rows, 1))
+    pieces = chain([_tab_opening(tuple(tab.widths))], numbered, [b"</sheetData></worksheet>"])
+    while some := b"".join(islice(pieces, _ROWS_PER_WRITE)):
+        part.write(some)
+
+
+@lru_cache
+def _tab_opening(widths: tuple[int, ...]) -> bytes:
     columns = "".join(
         f'<col min="{n}" max="{n}" width="{width}" customWidth="1"/>'
-        for n, width in enumerate(tab.widths, 1)
+        for n, width in enumerate(widths, 1)
     )
-    part.write(f'<worksheet xmlns="{_MAIN}"><cols>{columns}</cols><sheetData>'.encode())
-    numbered = (row.replace(ROW_NUMBER, str(n)) for n, row in enumerate(tab.rows, 1))
-    while rows := "".join(islice(numbered, _ROWS_PER_WRITE)):
-        part.write(rows.encode())
-    part.write(b"</sheetData></worksheet>")
+    return f'<worksheet xmlns="{_MAIN}"><cols>{columns}</cols><sheetData>'.encode()
 
 
 def _links(targets: list[tuple[str, str]]) -> str:
