@@ -2,11 +2,14 @@
 
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from tests.builders import bill_file
 from weekbook.plans.files import report_from_saved_files, summary_from_files
-from weekbook.sinks.tables import StoredTable
+from weekbook.sinks.tables import StoredTable, save_table
+from weekbook.sources.decoding import BLOCK_ROWS, _decode
+from weekbook.sources.saved import LEDGERS, SAVED_FORMATS
 
 # The first order was corrected by hand from two boxes for 60 to three for 90.
 LEDGER = """\
@@ -91,6 +94,40 @@ def test_a_hand_correction_counts_on_the_recomputed_basis(spark, save, output):
     assert stored("ledger").count() == 5
 
 
+def test_small_files_are_decoded_into_few_batches_of_bounded_size():
+    contents = [b"total\n%d" % number for number in range(600)]
+    contents += [None, b'total\n"1', b"total" + b"\n5" * 3 * BLOCK_ROWS, b"total\n6"]
+    file = {"store_id": 1, "period_no": 1, "folder": LEDGERS, "file_name": "ledger.csv"}
+    files = [file | {"file_id": n, "file_bytes": content} for n, content in enumerate(contents)]
+    decoded = _decode(SAVED_FORMATS, None, [pa.RecordBatch.from_pylist(files)])
+    batches = [batch.to_pylist() for batch in decoded]
+    assert len(batches) <= 5
+    assert all(sum(len(each["rows"] or ()) for each in batch) < 2 * BLOCK_ROWS for batch in batches)
+    blocks = [block for batch in batches for block in batch]
+    assert [(block["file_id"], block["problem"], block["rows"]) for block in blocks] == [
+        *((number, None, [[str(number)]]) for number in range(600)),
+        (600, "missing", None),
+        (601, "unreadable", None),
+        *[(602, None, [["5"]] * BLOCK_ROWS)] * 3,
+        (603, None, [["6"]]),
+    ]
+
+
+def test_ledgers_are_typed_by_compiled_code_in_any_session(spark, save, configure, monkeypatch):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    configure({setting: "65535"})
+    limits = {}
+
+    def noting_the_limit(rows, path, **layout):
+        limits[path.rpartition("/")[2]] = spark.conf.get(setting)
+        return save_table(rows, path, **layout)
+
+    monkeypatch.setattr("weekbook.plans.reloading.save_table", noting_the_limit)
+    ledger, summary = save("ledger.csv", LEDGER), save("summary.csv", SUMMARY)
+    report_from_saved_files(spark, periods=["1:1"], ledger_files=[ledger], summary_files=[summary])
+    assert (limits["ledger"], spark.conf.get(setting)) == ("8000", "65535")
+
+
 def test_a_saved_ledger_and_a_bill_give_a_summary(spark, save, tmp_path):
     bill = tmp_path / "bill.xlsx"
     bill.write_bytes(bill_file([{"charge_type": "Storage", "storage_fee": "4"}])["file_bytes"])

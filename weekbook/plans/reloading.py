@@ -10,7 +10,7 @@ from weekbook.operators.skew import having_keys
 from weekbook.operators.statement import period_statement, restate_financials
 from weekbook.operators.summary import UNITS_RECOUNTED, summarize_ledger
 from weekbook.rules import PERIOD
-from weekbook.session import checkpoint, concurrently
+from weekbook.session import checkpoint, concurrently, tuned, wide_row_settings
 from weekbook.sinks.tables import save_csv, save_table
 from weekbook.sources import saved
 from weekbook.sources.decoding import decode_files
@@ -27,19 +27,20 @@ def report_saved_files(
     to it count. Writes ``ledger``, ``statement``, ``recomputed_summaries`` (CSV) and
     ``periods_skipped`` under ``reloaded``.
     """
-    folder = f"{output}/reloaded"
+    spark, folder = files.sparkSession, f"{output}/reloaded"
     blocks = checkpoint(decode_files(latest_files(files), saved.SAVED_FORMATS))
     periods = checkpoint(saved.saved_periods(blocks))
     complete = (F.col(saved.LEDGERS) == "ok") & (F.col(saved.SUMMARIES) == "ok")
     usable = having_keys(blocks, periods.where(complete), PERIOD)
 
     rows = harmonize_ledger(saved.saved_ledger_rows(usable)).select(*PERIOD, *ENTRY_COLUMNS)
-    ledger = save_table(rows, f"{folder}/ledger", by_week=True)
-    stated = restate_financials(saved.saved_summary_rows(usable), ledger)
     stock = {"pos_bars": F.lit(pos_bars), "tot_pos_bars": F.lit(tot_pos_bars)}
-    as_saved = checkpoint(stated.withColumns(stock))
-    given = as_saved.select(*PERIOD, "fulfilment_cost", "starting_inventory", *stock)
-    recomputed = checkpoint(summarize_ledger(ledger, given))
+    with tuned(spark, wide_row_settings(spark)):
+        ledger = save_table(rows, f"{folder}/ledger", by_week=True)
+        stated = restate_financials(saved.saved_summary_rows(usable), ledger)
+        as_saved = checkpoint(stated.withColumns(stock))
+        given = as_saved.select(*PERIOD, "fulfilment_cost", "starting_inventory", *stock)
+        recomputed = checkpoint(summarize_ledger(ledger, given))
 
     counted = recomputed.select(*PERIOD, "sendout_bars", *UNITS_RECOUNTED.values())
     both = (
@@ -49,7 +50,7 @@ def report_saved_files(
     )
     lines = period_statement(both, [*PERIOD, "basis"])
     statement, *_ = concurrently(
-        files.sparkSession,
+        spark,
         partial(save_table, lines, f"{folder}/statement", by_week=True),
         partial(save_csv, recomputed.select(*stated.columns), f"{folder}/recomputed_summaries"),
         partial(save_table, periods.where(~complete), f"{folder}/periods_skipped"),

@@ -100,10 +100,18 @@ def csv_records(content: bytes) -> Iterator[Cells]:
 def _decode(
     formats: Mapping[str, str], top_rows: int | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Handing a batch over costs more than decoding a small file, so short blocks share one."""
     for batch in batches:
+        blocks, rows = [], 0
         for file, content in zip(batch.select(FILE_COLUMNS).to_pylist(), batch["file_bytes"]):
             for block in file_blocks(formats.get(file["folder"]), content.as_py(), top_rows):
-                yield pa.RecordBatch.from_pylist([file | block], _BLOCKS)
+                blocks.append(file | block)
+                rows += 1 + len(block.get("rows", ()))
+                if rows >= BLOCK_ROWS:
+                    yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
+                    blocks, rows = [], 0
+        if blocks:
+            yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
 def file_blocks(
